@@ -1,0 +1,13 @@
+"""Control over when a column is computed."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, for a costly value that later steps filter on.
+
+    The optimiser pushes a filter below a projection by copying the expression into it, which
+    would parse a message once per condition. It does not push a filter below a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
