@@ -1,0 +1,293 @@
+"""Run a job. TABLE is a folder or a catalog name; TOPIC is a folder or kafka://servers/name."""
+
+import argparse
+import json
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom import defaults, schemas
+from tickloom.jobs import analyst, maintenance, producer
+from tickloom.jobs.end_to_end import responses_to_figures
+from tickloom.operators.dashboard import Dashboard
+from tickloom.operators.lake import run_sql
+from tickloom.operators.prompts import current_briefing
+from tickloom.plans.catalog import all_queries
+from tickloom.session import build_session
+from tickloom.sources.feed import HttpTransport, PriceFeed
+from tickloom.sources.lakehouse import Lakehouse, ObjectStore
+from tickloom.sources.language_model import KEY_VARIABLE, ChatCompletionsClient, LanguageModel
+from tickloom.sources.tables import Table, open_table
+from tickloom.sources.topics import EARLIEST, LATEST, open_topic
+from tickloom.streaming import ingest, late, prices, windows
+from tickloom.streaming.producer import recurring_requests, start_producer
+from tickloom.streaming.run import StreamRun
+
+Arguments = argparse.Namespace
+
+_SHOWN_ROWS = 1000
+
+
+def _table(args: Arguments, option: str = "table") -> Table | None:
+    target = getattr(args, option)
+    return open_table(target, args.format) if target else None
+
+
+def _read(spark: SparkSession, args: Arguments, option: str, schema: str) -> DataFrame:
+    table = _table(args, option)
+    if not table.exists(spark):
+        raise SystemExit(f"--{option}: {getattr(args, option)} does not exist")
+    return table.read(spark, schema)
+
+
+def _run(args: Arguments) -> StreamRun:
+    return StreamRun(args.checkpoint, None if args.once else args.trigger, args.start)
+
+
+def _feed(args: Arguments) -> PriceFeed:
+    return PriceFeed(HttpTransport(args.url), args.timeout, args.max_in_flight)
+
+
+def _emit(rows: DataFrame, args: Arguments) -> None:
+    if args.output:
+        _table(args, "output").replace(rows)
+    else:
+        rows.show(_SHOWN_ROWS, truncate=False)
+
+
+def produce(spark: SparkSession, args: Arguments) -> None:
+    """Poll the price feed on every trigger and publish its quotes."""
+    requests = recurring_requests(spark, args.coins)
+    log = _table(args, "responses")
+    start_producer(requests, _feed(args), log, args.topic, _run(args), args.source).awaitTermination()
+
+
+def fetch(spark: SparkSession, args: Arguments) -> None:
+    """Send a table of requests to the price feed and log the responses."""
+    requests = _read(spark, args, "requests", schemas.REQUESTS)
+    producer.fetch_responses(requests, _feed(args), _table(args, "responses"))
+
+
+def publish(spark: SparkSession, args: Arguments) -> None:
+    """Publish the quotes in a table of responses."""
+    responses = _read(spark, args, "responses", schemas.RESPONSES)
+    producer.publish_responses(responses, args.topic, args.source)
+
+
+def republish(spark: SparkSession, args: Arguments) -> None:
+    """Publish the stored ticks again."""
+    producer.republish_ticks(_read(spark, args, "table", schemas.TICKS), args.topic)
+
+
+def store(spark: SparkSession, args: Arguments) -> None:
+    """Stream the topic into a tick table."""
+    table, run = _table(args), _run(args)
+    if args.quarantine:
+        query = ingest.start_screened_ingest(spark, args.topic, table, _table(args, "quarantine"), run)
+    elif args.distinct_within:
+        query = ingest.start_distinct_ingest(spark, args.topic, table, run, args.distinct_within)
+    else:
+        query = ingest.start_ingest(spark, args.topic, table, run)
+    query.awaitTermination()
+
+
+def inspect(spark: SparkSession, args: Arguments) -> None:
+    """Print the topic's messages without assuming a schema."""
+    ingest.start_inspection(spark, args.topic, _table(args), _run(args)).awaitTermination()
+
+
+def averages(spark: SparkSession, args: Arguments) -> None:
+    """Keep windowed average prices, in a table or on the console."""
+    if args.final and not args.table:
+        raise SystemExit("--final needs --table")
+    start = windows.start_final_averages if args.final else windows.start_live_averages
+    windowing = windows.Windowing(args.window, args.slide, args.delay)
+    start(spark, args.topic, _table(args), _run(args), windowing).awaitTermination()
+
+
+def late_ticks(spark: SparkSession, args: Arguments) -> None:
+    """Set aside the ticks that the windowed average drops."""
+    late.start_late_ticks(
+        spark, args.topic, _table(args), _table(args, "report"), _run(args), args.window, args.delay
+    ).awaitTermination()
+
+
+def sessions(spark: SparkSession, args: Arguments) -> None:
+    """Record the stretches in which each symbol was quoted without a break."""
+    windows.start_feed_sessions(spark, args.topic, _table(args), _run(args)).awaitTermination()
+
+
+def alerts(spark: SparkSession, args: Arguments) -> None:
+    """Keep a table of price alerts for the watched coins."""
+    watchlists = _read(spark, args, "watchlists", schemas.WATCHLISTS)
+    query = windows.start_price_alerts(spark, args.topic, watchlists, _table(args), _run(args))
+    query.awaitTermination()
+
+
+def current_prices(spark: SparkSession, args: Arguments) -> None:
+    """Keep a table of every symbol's current price."""
+    prices.start_current_prices(spark, args.topic, _table(args), _run(args)).awaitTermination()
+
+
+def indicators(spark: SparkSession, args: Arguments) -> None:
+    """Store each arriving tick with its moving average and volatility."""
+    query = prices.start_indicators(spark, args.topic, _table(args), _run(args), args.length)
+    query.awaitTermination()
+
+
+def dashboard(spark: SparkSession, args: Arguments) -> None:
+    """Print the dashboard's tiles and chart data."""
+    board = Dashboard.refresh(spark, _table(args), args.limit, args.length)
+    if board.recent.isEmpty():
+        print("No ticks have been stored yet.")
+        return
+    board.tiles().show(truncate=False)
+    for chart in (board.price_chart(), board.volume_chart(), board.volatility_chart()):
+        chart.orderBy("ts", "seq").show(args.limit, truncate=False)
+
+
+def end_to_end(spark: SparkSession, args: Arguments) -> None:
+    """Publish responses, ingest them and report each symbol's figures."""
+    responses = _read(spark, args, "responses", schemas.RESPONSES)
+    figures = responses_to_figures(
+        responses, args.topic, _table(args), args.checkpoint, args.source, args.limit, args.length
+    )
+    _emit(figures, args)
+
+
+def answer(spark: SparkSession, args: Arguments) -> None:
+    """Answer the questions that have no answer yet."""
+    client = ChatCompletionsClient(args.model_url, args.key_variable)
+    analyst.answer_questions(
+        _read(spark, args, "questions", schemas.QUESTIONS),
+        current_briefing(_table(args).read(spark, schemas.TICKS), args.limit),
+        LanguageModel(client, args.model, args.max_in_flight),
+        _table(args, "answers"),
+    )
+
+
+def clean(spark: SparkSession, args: Arguments) -> None:
+    """Split a tick table into a clean table and a quarantine."""
+    maintenance.clean_table(spark, _table(args), _table(args, "target"), _table(args, "quarantine"))
+
+
+def backfill(spark: SparkSession, args: Arguments) -> None:
+    """Insert the topic's messages that a tick table lacks."""
+    maintenance.merge_messages(args.topic.read(spark), _table(args))
+
+
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite a tick table into large files, partitioned by day."""
+    maintenance.compact_by_day(spark, _table(args), _table(args, "target"), args.rows_per_file)
+    _emit(maintenance.partition_report(spark, _table(args, "target")), args)
+
+
+def sql(spark: SparkSession, args: Arguments) -> None:
+    """Run SQL over a tick table, which the statement calls `ticks`."""
+    _emit(run_sql(spark, _table(args), args.statement, args.parameters), args)
+
+
+def query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query over a data folder."""
+    _emit(all_queries()[args.name](spark, args.data), args)
+
+
+_TABLE_OPTIONS = {
+    "table": "the job's main table",
+    "target": "the table to write",
+    "requests": "the polls to send",
+    "responses": "the feed's responses",
+    "quarantine": "where faulty rows go",
+    "report": "where the counts per batch go",
+    "watchlists": "the users' watchlists",
+    "questions": "the users' questions",
+    "answers": "where the answers go",
+    "output": "write the result there instead of printing its first rows",
+}
+_OPTIONS = {name: {"metavar": "TABLE", "help": text} for name, text in _TABLE_OPTIONS.items()} | {
+    "format": {"default": "parquet", "help": "the format of catalog tables"},
+    "warehouse": {"help": "set up an Iceberg catalog called `lake` on this folder"},
+    "endpoint": {"help": "an S3-compatible store; credentials come from the environment"},
+    "topic": {"type": open_topic},
+    "checkpoint": {"metavar": "FOLDER"},
+    "trigger": {"default": defaults.COMMIT_INTERVAL, "help": "the time between batches"},
+    "once": {"action": "store_true", "help": "work off what has arrived, then stop"},
+    "start": {"choices": (LATEST, EARLIEST), "default": LATEST, "help": "for a new checkpoint"},
+    "url": {"help": "the address of the price feed"},
+    "coins": {"nargs": "+", "default": [symbol.lower() for symbol in defaults.TRACKED_COINS]},
+    "timeout": {"type": float, "default": defaults.REQUEST_TIMEOUT_SECONDS, "metavar": "SECONDS"},
+    "max-in-flight": {"type": int, "default": 8, "help": "the number of calls open at once"},
+    "source": {"default": defaults.FEED_LABEL, "help": "the feed label on every tick"},
+    "distinct-within": {"metavar": "HORIZON", "help": "drop copies seen within, say, '2 days'"},
+    "window": {"type": int, "default": defaults.WINDOW_SECONDS, "metavar": "SECONDS"},
+    "slide": {"type": int, "metavar": "SECONDS"},
+    "delay": {"type": int, "default": defaults.WATERMARK_SECONDS, "metavar": "SECONDS"},
+    "final": {"action": "store_true", "help": "store each window once, when it has closed"},
+    "limit": {"type": int, "default": defaults.RECENT_TICKS, "help": "the newest ticks to use"},
+    "length": {"type": int, "default": defaults.INDICATOR_LENGTH, "help": "ticks per indicator"},
+    "model-url": {"help": "a chat-completions endpoint"},
+    "model": {"default": "default", "help": "the name of the model"},
+    "key-variable": {"default": KEY_VARIABLE, "help": "the executors' variable with the key"},
+    "rows-per-file": {"type": int, "default": maintenance.ROWS_PER_FILE},
+    "statement": {"metavar": "SQL"},
+    "parameters": {"type": json.loads, "metavar": "JSON", "help": "values for :name or ? markers"},
+    "name": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "data": {"metavar": "FOLDER"},
+}
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The command line: one command per job."""
+    parser = argparse.ArgumentParser(prog="tickloom", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def command(name: str, job: Callable, required: str, optional: str = "", **presets: str) -> None:
+        options = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        for option in f"{required} {optional} format warehouse endpoint".split():
+            options.add_argument(f"--{option}", required=option in required.split(), **_OPTIONS[option])
+        options.set_defaults(job=job, **presets)
+
+    stream, pace, at_once = "topic checkpoint", "trigger once start", "0 seconds"
+    polling = f"{defaults.POLL_SECONDS} seconds"
+    calls = "timeout max-in-flight"
+    command("produce", produce, f"url responses {stream}", f"coins source {calls} {pace}", trigger=polling)
+    command("fetch", fetch, "url requests responses", calls)
+    command("publish", publish, "responses topic", "source")
+    command("republish", republish, "table topic")
+    command("ingest", store, f"{stream} table", f"quarantine distinct-within {pace}")
+    command("inspect", inspect, stream, f"table {pace}", trigger=at_once)
+    command("averages", averages, stream, f"table window slide delay final {pace}", trigger=at_once)
+    command("late-ticks", late_ticks, f"{stream} table report", f"window delay {pace}")
+    command("sessions", sessions, f"{stream} table", pace)
+    command("alerts", alerts, f"{stream} watchlists table", pace)
+    command("current-prices", current_prices, f"{stream} table", pace)
+    command("indicators", indicators, f"{stream} table", f"length {pace}")
+    command("dashboard", dashboard, "table", "limit length")
+    command("end-to-end", end_to_end, f"responses {stream} table", "source limit length output")
+    command("answer", answer, "questions table answers", "limit model-url model key-variable max-in-flight")
+    command("clean", clean, "table target quarantine")
+    command("backfill", backfill, "topic table")
+    command("compact", compact, "table target", "rows-per-file output")
+    command("sql", sql, "table statement", "parameters output")
+    command("query", query, "name data", "output")
+    return parser
+
+
+def session_settings(args: Arguments) -> dict[str, str]:
+    """The settings for the object store and the catalog that the command line names."""
+    store = ObjectStore(args.endpoint) if args.endpoint else None
+    if args.warehouse:
+        return Lakehouse(args.warehouse, store=store).settings()
+    return store.settings() if store else {}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the command line names."""
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if args.job is store and args.quarantine and args.distinct_within:
+        parser.error("--quarantine and --distinct-within exclude each other")
+    logging.basicConfig()
+    logging.getLogger("tickloom").setLevel(logging.INFO)
+    args.job(build_session(f"tickloom {args.command}", session_settings(args)), args)

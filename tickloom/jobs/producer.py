@@ -22,12 +22,8 @@ GOOD_QUOTES = (
 BAD_QUOTES = "poll_id bigint, coin_no int, symbol string, verdict string, after_bad boolean"
 
 
-def fetch_responses(requests: DataFrame, feed: PriceFeed, log: Table) -> None:
-    """Send the requests that ``log`` has no row for, and add a row for each.
-
-    The log can be read as a table of responses by the other jobs here.
-    """
-    logged = log.read(requests.sparkSession, RESPONSE_LOG)
+def logged_replies(replies: DataFrame) -> DataFrame:
+    """The feed's replies with their ``outcome``. Only a successful one keeps its body."""
     status = F.col("http_status")
     outcome = (
         F.when(F.col("fetched_at").isNull(), "unanswered")
@@ -35,10 +31,25 @@ def fetch_responses(requests: DataFrame, feed: PriceFeed, log: Table) -> None:
         .when(status >= FIRST_ERROR_STATUS, "http_error")
         .otherwise("ok")
     )
-    replies = feed.send(requests.join(logged, "poll_id", "left_anti")).withColumns(
-        {"outcome": outcome, "body": F.when(outcome == "ok", F.col("body"))}
+    return replies.select(
+        "poll_id",
+        "ids_param",
+        "currency",
+        outcome.alias("outcome"),
+        "fetched_at",
+        status,
+        F.when(outcome == "ok", F.col("body")).alias("body"),
+        "error",
     )
-    log.append(replies.select(*logged.columns))
+
+
+def fetch_responses(requests: DataFrame, feed: PriceFeed, log: Table) -> None:
+    """Send the requests that ``log`` has no row for, and add a row for each.
+
+    The log can be read as a table of responses by the other jobs here.
+    """
+    logged = log.read(requests.sparkSession, RESPONSE_LOG)
+    log.append(logged_replies(feed.send(requests.join(logged, "poll_id", "left_anti"))))
 
 
 def publish_responses(responses: DataFrame, topic: Topic, source: str = FEED_LABEL) -> None:

@@ -10,6 +10,7 @@ from tickloom.plans.outputs import Outputs
 from tickloom.session import parallelism
 from tickloom.sources import datasets
 from tickloom.sources.feed import PriceFeed, replay_recording, with_recordings
+from tickloom.streaming.producer import start_producer
 
 
 def fetch_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,18 @@ def publish_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return producer.published_quotes(topic.read(spark))
 
 
+def stream_producer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole producer on the requests as a stream, against a replay of the recorded feed."""
+    outputs = Outputs(spark, "producer")
+    requests = with_recordings(
+        datasets.request_stream(spark, data_dir), datasets.responses(spark, data_dir)
+    )
+    feed = PriceFeed(replay_recording, max_in_flight=parallelism(spark))
+    log = outputs.table("responses")
+    start_producer(requests, feed, log, outputs.topic, outputs.run).awaitTermination()
+    return producer.published_quotes(outputs.topic.read(spark))
+
+
 def validate_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each coin of each response on its own, keeping the good and quarantining the bad."""
     outputs = Outputs(spark, "validate")

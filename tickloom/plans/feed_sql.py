@@ -45,6 +45,8 @@ SELECT poll_id, coin_no, strftime(fetched_at, '%Y-%m-%dT%H:%M:%S.%f') AS event_t
 FROM {_PUBLISHED}
 """
 
+STREAM_PRODUCER = f"SELECT * FROM ({PUBLISH_QUOTES}) SEMI JOIN quote_requests USING (poll_id)"
+
 VALIDATE_QUOTES = f"""
 SELECT poll_id, coin_no, symbol, verdict, CASE WHEN verdict = 'ok' THEN price END AS price,
        CASE WHEN verdict = 'ok' THEN volume END AS volume, after_bad

@@ -36,6 +36,11 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.REQUESTS).parquet(_path(data_dir, "quote_requests"))
 
 
+def request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polls as a stream."""
+    return follow_parquet(spark, _path(data_dir, "quote_requests"), schemas.REQUESTS)
+
+
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the price feed answered. A response may be recorded more than once."""
     return spark.read.schema(schemas.RESPONSES).parquet(_path(data_dir, "quote_responses"))

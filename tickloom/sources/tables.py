@@ -7,7 +7,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tickloom.session import configured
 from tickloom.sources import files
@@ -67,6 +67,14 @@ class Table(ABC):
             return no_rows(spark, schema)
         return self._scan(spark, schema, partition_by)
 
+    def read_partition(
+        self, spark: SparkSession, schema: Schema, partition_by: str, value: str
+    ) -> DataFrame:
+        """The rows of one partition of a table that is partitioned by a text column."""
+        with_partition = StructType([*_struct(schema), StructField(partition_by, StringType())])
+        rows = self.read(spark, with_partition, partition_by)
+        return rows.where(F.col(partition_by) == value).drop(partition_by)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent."""
         spark = rows.sparkSession
@@ -142,6 +150,12 @@ class FolderTable(Table):
     def create(self, spark: SparkSession, schema: Schema, partition_by: str | None = None) -> None:
         files.make_folder(spark, self.path)
 
+    def read_partition(
+        self, spark: SparkSession, schema: Schema, partition_by: str, value: str
+    ) -> DataFrame:
+        # Going straight to the partition's folder saves listing all the others.
+        return FolderTable(f"{self.path}/{partition_by}={value}").read(spark, schema)
+
     def replace(self, rows: DataFrame) -> None:
         # Only a folder of the library's own is overwritten, so a mistyped path loses no files.
         rows.write.mode("overwrite").parquet(f"{self.path}/edition=current")

@@ -51,9 +51,8 @@ def start_indicators(
     state = FolderTable(f"{run.checkpoint}/recent-ticks")
 
     def advance(batch: DataFrame, commit: Commit) -> None:
-        turn = commit.batch_id % 2
-        both_turns = state.read(batch.sparkSession, f"{schemas.PRICES}, turn int", "turn")
-        history = both_turns.where(F.col("turn") != turn).drop("turn")
+        turn, last_turn = ("odd", "even") if commit.batch_id % 2 else ("even", "odd")
+        history = state.read_partition(batch.sparkSession, schemas.PRICES, "turn", last_turn)
         position, frontier = F.struct(*TICK_ORDER), F.col("frontier")
         frontiers = history.groupBy("symbol").agg(F.max(position).alias("frontier"))
         fresh = lookup(batch, frontiers, ["symbol"]).where(frontier.isNull() | (position > frontier))

@@ -37,6 +37,10 @@ class Commit:
         """Add rows exactly once: they form a partition, which a rerun of the batch replaces."""
         table.replace_partitions(rows.withColumn(COMMIT, F.lit(self.label)), COMMIT)
 
+    def read(self, spark: SparkSession, table: Table, schema: str) -> DataFrame:
+        """The rows that this batch has appended to ``table``."""
+        return table.read_partition(spark, schema, COMMIT, self.label)
+
 
 @dataclass(frozen=True)
 class StreamRun:
