@@ -4,8 +4,7 @@ Left to itself ``from_json`` is too forgiving to audit a feed with. It accepts s
 ``NaN``, ignores whatever follows the first value, and reads ``"1"`` and ``1`` as the same text.
 The expressions here close those gaps without leaving the JVM.
 
-``members`` hands out values as *marked text*: a string is its content after a leading mark, JSON
-null is null, and any other value is JSON text. The functions below it read marked text.
+A name that is repeated in an object keeps its first place and its last value.
 """
 
 from collections.abc import Callable
@@ -14,13 +13,13 @@ from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StringType, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_TEXT_MAP = MapType(StringType(), StringType())
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
-_NUMERIC_TEXT = r"\A\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
-_MARK = "'"
+_NUMERIC_TEXT = r"\A\s*+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+# An escape or a raw control character: all that can be wrong inside a string.
+_STRING_HAZARD = r"[\\\x00-\x1f]"
 
 
 def utf8_text(payload: Column) -> Column:
@@ -28,22 +27,6 @@ def utf8_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, evaluating ``value`` once however often ``use`` mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
-def _parse_padded(text: Column, value_type: DataType) -> Column:
-    """``[text,null]`` parsed: it has two elements exactly if ``text`` is one JSON value.
-
-    The padding makes the parser read to the end of the text. A text that closes the array by
-    itself would cut that short, so any text with a bracket is counted separately.
-    """
-    alone = ~text.contains("]") | (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
-    padded = F.concat(F.lit("["), text, F.lit(",null]"))
-    return F.when(alone, F.from_json(padded, ArrayType(value_type), _STRICT))
-
-
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one valid JSON value; never null."""
     return F.array_size(_parse_padded(text, StringType())).eqNullSafe(2)
@@ -51,7 +34,20 @@ def is_json(text: Column) -> Column:
 
 def document_kind(text: Column) -> Column:
     """The JSON type of a whole text; null if the text is not valid JSON."""
-    return F.when(is_json(text), _kind(F.regexp_extract(text, r"\S", 0), string_start='"'))
+    return F.when(is_json(text), kind_of(F.regexp_extract(text, r"\S", 0)))
+
+
+def kind_of(value: Column) -> Column:
+    """The JSON type of a value, which its first character tells. Null stands for JSON null."""
+    first = F.substring(value, 1, 1)
+    return (
+        F.when(first == '"', "string")
+        .when(first.between("-", "9"), "number")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("null")
+    )
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
@@ -59,7 +55,7 @@ def parse_object(text: Column, schema: StructType) -> Column:
 
     A member of the wrong type is null and leaves the other fields intact.
     """
-    text_fields = [field.name for field in schema if field.dataType == StringType()]
+    text_fields = [field.name for field in schema if field.dataType != DoubleType()]
 
     def checked(padded: Column) -> Column:
         # The parser turns a string with broken syntax into a null field and carries on.
@@ -70,84 +66,98 @@ def parse_object(text: Column, schema: StructType) -> Column:
     return _once(_parse_padded(text, schema), checked)
 
 
-def _parse_map(text: Column) -> Column:
-    return _once(
-        _parse_padded(text, _TEXT_MAP), lambda padded: F.when(F.array_size(padded) == 2, padded[0])
-    )
-
-
 def member_names(text: Column) -> Column:
-    """An object's distinct top-level names in document order; null if ``text`` is no object."""
-    return F.array_distinct(F.map_keys(_parse_map(text)))
+    """An object's top-level names in document order; null if ``text`` is no object."""
+    return F.array_distinct(F.map_keys(_parse_map(text, StringType())))
 
 
-def members(text: Column) -> Column:
-    """An object's top-level members as an array of ``(name, value)``; null if it is no object.
+def quoted_members(text: Column) -> Column:
+    """An object as a map of texts in which names and strings keep their opening quote.
 
-    Members keep their document order. A repeated name keeps its first place and its last value.
+    So ``kind_of`` can tell ``"1"`` from ``1``. Null if ``text`` is no object. A variant would
+    keep the types too, but rejects a whole document for a repeated name anywhere in it.
     """
-    marked = F.regexp_replace(text, _STRING_TOKEN, f'"{_MARK}$1"')
+    quoted = F.regexp_replace(text, _STRING_TOKEN, r'"\\"$1"')
+    return _without_repeats(_once(quoted, lambda bound: _parse_map(bound, StringType())))
 
-    def without_repeats(entries: Column) -> Column:
-        names = F.array_distinct(entries["name"])
-        return F.when(F.array_size(names) == F.array_size(entries), entries).otherwise(
-            F.transform(names, lambda name: member(entries, name))
-        )
 
-    return _once(_entries(_parse_map(marked)), without_repeats)
+def unquoted(name: Column) -> Column:
+    """A key of ``quoted_members`` as the member's name."""
+    return F.substr(name, F.lit(2))
 
 
-def _entries(marked_map: Column) -> Column:
-    return F.transform(
-        F.map_entries(marked_map),
-        lambda entry: F.struct(_unmarked(entry["key"]).alias("name"), entry["value"].alias("value")),
-    )
+def member_kind(members: Column, name: Column | str) -> Column:
+    """The JSON type of one of the ``quoted_members``; an absent one counts as JSON null."""
+    return kind_of(F.try_element_at(members, F.concat(F.lit('"'), F.lit(name))))
+
+
+def objects_by_name(text: Column, schema: StructType) -> Column:
+    """An object of objects as a map of structs in document order; null if ``text`` is no object.
+
+    A member that is no object has a null value.
+    """
+    # One parse does for nearly every text, but it gives up at a member that is no object.
+    has_sound_strings = ~text.rlike(_STRING_HAZARD) | is_json(text)
+    at_once = F.when(has_sound_strings, _parse_map(text, schema))
+
+    def one_by_one(members: Column) -> Column:
+        return F.transform_values(
+            _parse_map(text, StringType()),
+            lambda name, value: F.when(
+                member_kind(members, name) == "object", F.from_json(value, schema)
+            ),
+        )
+
+    return _without_repeats(F.coalesce(at_once, _once(quoted_members(text), one_by_one)))
+
 
+def as_string(variant: Column) -> Column:
+    """The content of a variant that is a JSON string; else null."""
+    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
 
-def _unmarked(value: Column) -> Column:
-    return F.substr(value, F.lit(len(_MARK) + 1))
 
+def as_number(variant: Column) -> Column:
+    """A variant that is a JSON number or a numeric string, as a double; else null."""
+    return F.regexp_substr(variant.cast("string"), F.lit(_NUMERIC_TEXT)).cast("double")
 
-def _kind(first_character: Column, string_start: str) -> Column:
-    kinds = {
-        "{": "object",
-        "[": "array",
-        string_start: "string",
-        "t": "boolean",
-        "f": "boolean",
-        "n": "null",
-    }
-    table = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
-    return F.coalesce(F.try_element_at(table, first_character), F.lit("number"))
 
+def as_integer(variant: Column) -> Column:
+    """A variant that is a JSON number without fraction or exponent; else null."""
+    return F.when(F.schema_of_variant(variant) == "BIGINT", variant.try_cast("bigint"))
 
-def nested_members(value: Column) -> Column:
-    """The members of a marked value, for use with ``member``; null if it is no object."""
-    return F.when(value.startswith("{"), _entries(F.from_json(value, _TEXT_MAP)))
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, evaluating ``value`` once however often ``use`` mentions it."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
 
-def member(entries: Column, name: Column | str) -> Column:
-    """The last ``(name, value)`` entry of that name; null if the member is absent."""
-    return F.try_element_at(F.filter(entries, lambda entry: entry["name"] == name), F.lit(-1))
 
+def _parse_padded(text: Column, value_type: DataType) -> Column:
+    """``[text,null]`` parsed: it has two elements exactly if ``text`` is one JSON value.
 
-def value_kind(value: Column) -> Column:
-    """The JSON type of a marked value."""
-    return _kind(F.coalesce(F.substring(value, 1, 1), F.lit("n")), string_start=_MARK)
+    The padding makes the parser read to the end of the text. A text that closes the array by
+    itself would cut that short, so any text with a bracket is counted separately.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    padded = F.concat(F.lit("["), text, F.lit(",null]"))
+    return F.when(~text.contains("]") | alone, F.from_json(padded, ArrayType(value_type), _STRICT))
 
 
-def as_string(value: Column) -> Column:
-    """The content of a marked value that is a JSON string; else null."""
-    return F.when(value.startswith(_MARK), _unmarked(value))
+def _parse_map(text: Column, value_type: DataType) -> Column:
+    return _once(
+        _parse_padded(text, MapType(StringType(), value_type)),
+        lambda padded: F.when(F.array_size(padded) == 2, padded[0]),
+    )
 
 
-def as_number(value: Column) -> Column:
-    """A marked value that is a JSON number or a numeric string, as a double; else null."""
-    content = _unmarked(value)
-    digits = F.when(~value.startswith(_MARK), value).when(content.rlike(_NUMERIC_TEXT), content)
-    return digits.try_cast("double")
+def _without_repeats(parsed: Column) -> Column:
+    def resolved(members: Column) -> Column:
+        def last_value(name: Column) -> Column:
+            return F.element_at(F.filter(F.map_entries(members), lambda m: m["key"] == name), -1)
 
+        names = F.array_distinct(F.map_keys(members))
+        has_repeats = F.array_size(names) < F.size(members)
+        return F.when(has_repeats, F.map_from_entries(F.transform(names, last_value))).otherwise(
+            members
+        )
 
-def as_integer(value: Column) -> Column:
-    """A marked value that is a JSON number without fraction or exponent; else null."""
-    return F.when(value.rlike(r"\A-?\d+\z"), value).try_cast("decimal(38,0)")
+    return _once(parsed, resolved)

@@ -5,7 +5,7 @@ Both tables are partitioned by day, and an update rewrites only the days in whic
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
@@ -21,20 +21,42 @@ from tickloom.operators.indicators import (
 from tickloom.operators.joins import lookup
 from tickloom.operators.messages import unstored
 from tickloom.operators.ticks import charted, symbol_series
-from tickloom.sources.tables import Table
+from tickloom.sources.tables import Table, require_apart
 from tickloom.workspace import materialize
 
+_DAY = "tick_day"
 _PRICE_COLUMNS = ("seq", "symbol", "ts", "price")
 _TOTAL_COLUMNS = ("ticks", "priced_ticks", "price_sum")
 _TOTALS = "struct<ticks: bigint, priced_ticks: bigint, price_sum: double>"
-_WINDOWS = f"window_start timestamp, symbol string, built {_TOTALS}, added {_TOTALS}, tick_day date"
+_WINDOWS = f"window_start timestamp, symbol string, built {_TOTALS}, added {_TOTALS}"
+
+
+def _read_days(spark: SparkSession, table: Table, schema: str) -> DataFrame:
+    return table.read(spark, f"{schema}, {_DAY} date", _DAY)
+
+
+def _write_days(rows: DataFrame, table: Table) -> None:
+    table.replace_partitions(rows.hint("rebalance", _DAY), _DAY)
+
+
+def _dated_prices(ticks: DataFrame) -> DataFrame:
+    return charted(ticks).select(*_PRICE_COLUMNS, utc_date("ts").alias(_DAY))
+
+
+def _with_unseen(known: DataFrame, offered: DataFrame) -> DataFrame:
+    return known.unionByName(offered.join(known, "seq", "left_anti"), allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
 class IndicatorTable:
-    """The moving average and volatility of every tick."""
+    """The moving average and volatility of every tick.
+
+    ``day_ends`` holds each symbol's last few ticks of each day. It stands in for the days before
+    the earliest new tick, so an update does not even read those.
+    """
 
     table: Table
+    day_ends: Table
     length: int = INDICATOR_LENGTH
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -43,39 +65,52 @@ class IndicatorTable:
 
     def build(self, ticks: DataFrame) -> None:
         """Compute the table from the whole history."""
-        rows = self._computed(charted(ticks))
-        self.table.replace_partitions(rows.hint("rebalance", "tick_day"), "tick_day")
+        require_apart(ticks.sparkSession, self.table, self.day_ends)
+        dated = _dated_prices(ticks)
+        _write_days(self._computed(dated), self.table)
+        _write_days(self._last_of_days(dated), self.day_ends)
 
     def add(self, ticks: DataFrame) -> None:
         """Insert the ticks that the table lacks, and correct the rows that follow late ones.
 
-        Each symbol is recomputed from its earliest new tick on, starting from the few stored
-        ticks before that. Only rows whose figures differ are written.
+        Only rows whose figures change are written. A stopped call is completed by repeating it.
         """
-        stored = self.read(ticks.sparkSession)
-        offered = materialize(charted(ticks).select(*_PRICE_COLUMNS), "offered-ticks")
-        fresh = unstored(offered, stored)
-        starts = materialize(fresh.groupBy("symbol").agg(F.min("ts").alias("since")), "starts")
-        figures = F.struct(sma_name(self.length), "volatility")
-        touched = lookup(stored, starts, ["symbol"], "inner").select(
-            *_PRICE_COLUMNS, figures.alias("before"), (F.col("ts") >= F.col("since")).alias("open")
+        offered = materialize(_dated_prices(ticks), "offered-ticks")
+        changed = (
+            self._computed(materialize(self._stretches(offered), "stretches"))
+            .where(F.col("is_open") & ~self._figures().eqNullSafe(F.col("stored_figures")))
+            .drop("is_open", "stored_figures")
         )
-        stretch = (
-            indicator_history(touched.where(~F.col("open")), self.length)
-            .unionByName(touched.where("open"))
-            .unionByName(fresh.withColumn("open", F.lit(True)), allowMissingColumns=True)
+        self.table.upsert(materialize(changed, "changed-indicators"), ["seq"], _DAY)
+        self.day_ends.merge(
+            offered, _DAY, lambda stored, fresh: self._last_of_days(_with_unseen(stored, fresh))
         )
-        changed = (
-            self._computed(materialize(stretch, "stretch"), "before", "open")
-            .where(F.col("open") & ~figures.eqNullSafe(F.col("before")))
-            .drop("before", "open")
+
+    def _stretches(self, offered: DataFrame) -> DataFrame:
+        """Each symbol's ticks from its earliest offered one on, and the few that lead up to it."""
+        spark = offered.sparkSession
+        starts = materialize(offered.groupBy("symbol").agg(F.min("ts").alias("since")), "starts")
+        is_recent = F.col(_DAY) >= F.lit(starts.agg(utc_date(F.min("since"))).first()[0])
+        stored = _read_days(spark, self.table, indicator_schema(self.length)).where(is_recent)
+        earlier = _read_days(spark, self.day_ends, schemas.PRICES).where(~is_recent)
+        known = stored.select(*offered.columns, self._figures().alias("stored_figures"))
+        touched = (
+            lookup(known.unionByName(earlier, allowMissingColumns=True), starts, ["symbol"], "inner")
+            .withColumn("is_open", F.col("ts") >= F.col("since"))
+            .select(*known.columns, "is_open")
         )
-        self.table.upsert(materialize(changed, "changed-indicators"), ["seq"], "tick_day")
+        reopened = _with_unseen(touched.where("is_open"), offered.withColumn("is_open", F.lit(True)))
+        return reopened.unionByName(indicator_history(touched.where("NOT is_open"), self.length))
 
-    def _computed(self, ticks: DataFrame, *keep: str) -> DataFrame:
+    def _figures(self) -> Column:
+        return F.struct(sma_name(self.length), "volatility")
+
+    def _computed(self, ticks: DataFrame) -> DataFrame:
         rows = with_indicators(symbol_series(ticks), self.length).to_frame()
-        day = utc_date("ts").alias("tick_day")
-        return rows.select(*_PRICE_COLUMNS, sma_name(self.length), "volatility", day, *keep)
+        return rows.select(*ticks.columns, sma_name(self.length), "volatility")
+
+    def _last_of_days(self, ticks: DataFrame) -> DataFrame:
+        return indicator_history(ticks, self.length, per=["symbol", _DAY])
 
 
 @dataclass(frozen=True)
@@ -99,7 +134,7 @@ class WindowTable:
             for name in _TOTAL_COLUMNS
         }
         return (
-            self.table.read(spark, _WINDOWS, "tick_day")
+            _read_days(spark, self.table, _WINDOWS)
             .withColumns(totals)
             .select(
                 "window_start",
@@ -113,8 +148,8 @@ class WindowTable:
 
     def build(self, ticks: DataFrame) -> None:
         """Compute the table from the stored ticks. Start with an empty ledger."""
-        rows = self._totals(ticks, "built").withColumn("added", F.lit(None).cast(_TOTALS))
-        self.table.replace_partitions(rows.hint("rebalance", "tick_day"), "tick_day")
+        require_apart(ticks.sparkSession, self.table, self.ledger)
+        _write_days(self._totals(ticks, "built"), self.table)
 
     def add(self, ticks: DataFrame) -> None:
         """Fold in ticks that the table was not built from."""
@@ -124,13 +159,22 @@ class WindowTable:
         self.ledger.append(unstored(offered, self.ledger.read(spark, schemas.PRICES)))
         since = offered.agg(F.unix_micros(floor_time(F.min("ts"), self.seconds))).first()[0]
         added = self.ledger.read(spark, schemas.PRICES).where(F.col("ts") >= instant(since))
-        rows = self._totals(added, "added").withColumn("built", F.lit(None).cast(_TOTALS))
-        self.table.upsert(rows, ["window_start", "symbol"], "tick_day", keep=["built"])
+        self.table.merge(self._totals(added, "added"), _DAY, _with_newer_totals)
 
     def _totals(self, ticks: DataFrame, name: str) -> DataFrame:
+        totals = F.struct(*_TOTAL_COLUMNS).cast(_TOTALS)
         return window_totals(ticks, self.seconds).select(
             "window_start",
             "symbol",
-            F.struct(*_TOTAL_COLUMNS).cast(_TOTALS).alias(name),
-            utc_date("window_start").alias("tick_day"),
+            *[F.when(F.lit(part == name), totals).alias(part) for part in ("built", "added")],
+            utc_date("window_start").alias(_DAY),
         )
+
+
+def _with_newer_totals(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    # The ledger only grows, so of two totals taken from it the newer has at least as many ticks.
+    return (
+        stored.unionByName(fresh)
+        .groupBy("window_start", "symbol", _DAY)
+        .agg(F.max("built").alias("built"), F.max("added").alias("added"))
+    )

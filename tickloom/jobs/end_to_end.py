@@ -24,7 +24,7 @@ def responses_to_figures(
 ) -> DataFrame:
     """Publish the responses, ingest the topic, and return each stored symbol's figures."""
     spark = responses.sparkSession
-    publish_responses(responses, topic, source)
+    publish_responses(responses, topic, source, in_poll_order=True)
     start_ingest(spark, topic, table, StreamRun.catch_up(checkpoint)).awaitTermination()
     ticks = table.read(spark, schemas.TICKS)
     shown = Dashboard.of(ticks, limit, length).figures().drop("first_ts", "last_ts")

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.clock import utc_date
-from tickloom.operators.messages import decode, unstored
-from tickloom.operators.quality import cleaned, rejected
+from tickloom.functions.clock import parse_iso, utc_date
+from tickloom.operators.messages import PAYLOAD_SCHEMA, decode, unstored
+from tickloom.operators.quality import with_verdict
 from tickloom.session import configured, parallelism
 from tickloom.sources.lakehouse import Lakehouse
 from tickloom.sources.tables import CatalogTable, FolderTable, Table, require_apart
 from tickloom.sources.topics import follow_parquet
 from tickloom.streaming.run import StreamRun
+from tickloom.workspace import cached
 
 REJECTED_TICKS = f"{schemas.TICKS}, verdict string"
 MERGED_TICKS = f"{schemas.TICKS}, inserted boolean"
@@ -28,9 +29,10 @@ _FILE_FILL = 0.8
 def clean_table(spark: SparkSession, source: Table, clean: Table, quarantine: Table) -> None:
     """Split the stored ticks into a clean table and a quarantine, replacing both."""
     require_apart(spark, source, clean, quarantine)
-    ticks = source.read(spark, schemas.TICKS)
-    clean.replace(cleaned(ticks))
-    quarantine.replace(rejected(ticks, clean.read(spark, schemas.TICKS)))
+    is_ok = F.col("verdict") == "ok"
+    with cached(with_verdict(source.read(spark, schemas.TICKS))) as judged:
+        clean.replace(judged.where(is_ok).drop("verdict"))
+        quarantine.replace(judged.where(~is_ok))
 
 
 def merge_messages(messages: DataFrame, table: Table) -> None:
@@ -43,6 +45,18 @@ def merge_messages(messages: DataFrame, table: Table) -> None:
     table.append(decode(missing).withColumn("inserted", F.lit(True)))
 
 
+def adopt_table(spark: SparkSession, source: Table, target: Table) -> None:
+    """Make a tick table out of one that has only the five message fields.
+
+    The rows are numbered in the order of the files. Their numbers are negative, so they never
+    collide with those of messages that are ingested later.
+    """
+    require_apart(spark, source, target)
+    seq = F.monotonically_increasing_id() - (1 << 62)
+    ts = parse_iso(F.col("event_time"))
+    target.replace(source.read(spark, PAYLOAD_SCHEMA).select(seq.alias("seq"), "*", ts.alias("ts")))
+
+
 def compact_by_day(
     spark: SparkSession, source: Table, target: Table, rows_per_file: int = ROWS_PER_FILE
 ) -> None:

@@ -52,13 +52,16 @@ def fetch_responses(requests: DataFrame, feed: PriceFeed, log: Table) -> None:
     log.append(logged_replies(feed.send(requests.join(logged, "poll_id", "left_anti"))))
 
 
-def publish_responses(responses: DataFrame, topic: Topic, source: str = FEED_LABEL) -> None:
-    """Publish one message per good quote, in poll order, skipping failed and unreadable polls.
+def publish_responses(
+    responses: DataFrame, topic: Topic, source: str = FEED_LABEL, in_poll_order: bool = False
+) -> None:
+    """Publish one message per good quote, skipping failed and unreadable polls.
 
     A message's key is ``poll_id:coin_no``. It traces the message to its response, and it spreads
-    a busy symbol over all partitions of the topic.
+    a busy symbol over all partitions of the topic. With ``in_poll_order`` a folder topic numbers
+    the messages in that order, which decides between ticks of the same instant.
     """
-    ticks = quote_ticks(judged_quotes(responses, in_poll_order=True), source)
+    ticks = quote_ticks(judged_quotes(responses, in_poll_order), source)
     topic.publish(encode(ticks, F.concat_ws(":", "poll_id", "coin_no")))
 
 

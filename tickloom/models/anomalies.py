@@ -72,4 +72,4 @@ def score(
 def anomaly_scores(ticks: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Learn the profiles from ``ticks`` and score the same ticks."""
     measures = materialize(tick_measures(ticks), "tick-measures")
-    return score(measures, normal_profiles(measures), threshold)
+    return score(measures, materialize(normal_profiles(measures), "normal-profiles"), threshold)

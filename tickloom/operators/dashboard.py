@@ -4,18 +4,18 @@ The limit comes first and spans all symbols. Indicators see only the ticks insid
 up again at its start, and a quiet symbol may not appear at all.
 """
 
-from collections.abc import Mapping, Sequence
+import time
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.defaults import BASE_SYMBOL, INDICATOR_LENGTH, RECENT_TICKS, TRACKED_COINS
-from tickloom.functions.clock import clock_label
+from tickloom.defaults import INDICATOR_LENGTH, RECENT_TICKS, TRACKED_COINS
+from tickloom.functions.clock import HOUR, MICROS, clock_label, instant
 from tickloom.functions.numbers import dollars, finite
 from tickloom.operators.indicators import sma_name, with_indicators
-from tickloom.operators.series import split_series
 from tickloom.operators.ticks import (
     TICK_ORDER,
     charted,
@@ -57,8 +57,17 @@ class Dashboard:
         limit: int = RECENT_TICKS,
         length: int = INDICATOR_LENGTH,
     ) -> "Dashboard":
-        """Scan the table once, so that all views show the same ticks while ingest goes on."""
-        return cls(materialize(newest(table.read(spark, schemas.TICKS), limit), "recent"), length)
+        """Fix the slice now, so that all views show the same ticks while ingest goes on.
+
+        In a live table the last hour fills the slice, and all older files are skipped. Only if it
+        does not is the whole table read.
+        """
+        ticks = table.read(spark, schemas.TICKS)
+        an_hour_ago = instant(int(time.time() - HOUR) * MICROS)
+        recent = materialize(newest(ticks.where(F.col("ts") >= an_hour_ago), limit), "recent")
+        if recent.count() < limit:
+            recent = materialize(newest(ticks, limit), "recent")
+        return cls(recent, length)
 
     def snapshot(self) -> DataFrame:
         """Every tick that has a symbol, with its indicators."""
@@ -131,78 +140,3 @@ def shown_price(symbol: str) -> Column:
     """Aggregate: the last finite price of ``symbol`` among the group's ticks, or 0."""
     own_price = F.when(F.col("symbol") == symbol, finite(F.col("price")))
     return F.coalesce(last_known(own_price), F.lit(0.0))
-
-
-def _slices_at(questions: DataFrame, ticks: DataFrame, limit: int) -> DataFrame:
-    """``(question_id, recent)``: the last ``limit`` ticks at each question, oldest first.
-
-    Ticks and questions are merged in time order and the ticks packed into pages of ``limit``. A
-    question's slice then lies within two neighbouring pages, so the work is one sort of the ticks
-    plus ``limit`` steps per question.
-    """
-    tick_rows = ticks.where(F.col("ts").isNotNull()).select(
-        F.lit("").alias("series"),
-        "ts",
-        F.lit(False).alias("is_question"),
-        F.col("seq").alias("id"),
-        F.struct(*TICK_ORDER, "symbol", finite(F.col("price")).alias("price")).alias("tick"),
-    )
-    question_rows = questions.select(
-        F.lit("").alias("series"),
-        F.col("asked_at").alias("ts"),
-        F.lit(True).alias("is_question"),
-        F.col("question_id").alias("id"),
-    )
-    merged = tick_rows.unionByName(question_rows, allowMissingColumns=True)
-    series = split_series(merged, ["series"], ["ts", "is_question", "id"])
-    page_keys = [*series.segment_keys, "page"]
-
-    def attach_slices(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        seen = F.count("tick").over(window.rowsBetween(Window.unboundedPreceding, 0))
-        rows = rows.withColumn("seen", seen).withColumn("page", F.floor((F.col("seen") - 1) / limit))
-        page_before = F.lag("ticks").over(Window.partitionBy(*series.segment_keys).orderBy("page"))
-        pages = (
-            rows.groupBy(*page_keys)
-            .agg(F.sort_array(F.collect_list("tick")).alias("ticks"))
-            .withColumn("earlier", F.coalesce(page_before, F.array()))
-        )
-        on_page = (F.col("seen") - F.col("page") * limit).cast("int")
-        recent = F.concat(F.slice("earlier", on_page + 1, limit), F.slice("ticks", 1, on_page))
-        asked = rows.where("is_question")
-        return asked.join(pages.hint("merge"), page_keys).withColumn("recent", recent)
-
-    sliced = series.trailing(limit, attach_slices, per=F.col("is_question"))
-    return sliced.to_frame().select(F.col("id").alias("question_id"), "recent")
-
-
-def views_at_questions(
-    questions: DataFrame,
-    ticks: DataFrame,
-    limit: int = RECENT_TICKS,
-    symbols: Sequence[str] = tuple(TRACKED_COINS),
-    mean_of: str = BASE_SYMBOL,
-) -> DataFrame:
-    """What the dashboard showed when each question was asked, for auditing the answers."""
-    recent, averaged = F.col("recent"), F.col("averaged")
-
-    def prices(symbol: str) -> Column:
-        own = F.filter(recent, lambda tick: (tick["symbol"] == symbol) & tick["price"].isNotNull())
-        return own["price"]
-
-    def last(values: Column) -> Column:
-        return F.try_element_at(values, F.lit(-1))
-
-    total = F.aggregate(averaged, F.lit(0.0), lambda so_far, price: so_far + price)
-    return (
-        _slices_at(questions, ticks, limit)
-        .withColumn("averaged", prices(mean_of))
-        .select(
-            "question_id",
-            F.array_size(recent).alias("slice_ticks"),
-            F.array_size(F.array_compact(F.array_distinct(recent["symbol"]))).alias("slice_symbols"),
-            F.get(recent, 0)["ts"].alias("oldest_ts"),
-            last(recent)["ts"].alias("newest_ts"),
-            *[F.coalesce(last(prices(name)), F.lit(0.0)).alias(name.lower()) for name in symbols],
-            F.try_divide(total, F.array_size(averaged)).alias(f"{mean_of.lower()}_mean"),
-        )
-    )

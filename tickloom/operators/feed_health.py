@@ -7,7 +7,7 @@ from tickloom.defaults import POLL_SECONDS
 from tickloom.functions import json_text
 from tickloom.functions.clock import HOUR, MICROS, floor_time, micros_between, seconds_between
 from tickloom.operators.columns import with_computed_once
-from tickloom.operators.quotes import FIRST_ERROR_STATUS, UPDATED_MEMBER, successful
+from tickloom.operators.quotes import FIRST_ERROR_STATUS, UPDATED_MEMBER, coins, successful
 
 _TOO_MANY_REQUESTS = 429
 _OUTCOMES = ("unanswered", "failed", "rate_limited", "http_errors", "unreadable", "readable")
@@ -93,14 +93,11 @@ def missed_coins(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 def quote_ages(responses: DataFrame) -> DataFrame:
     """Per symbol, how old the feed's quotes already were when they were fetched."""
-    figures = json_text.nested_members(F.col("value"))
-    updated = json_text.as_integer(json_text.member(figures, UPDATED_MEMBER)["value"])
     age = (F.unix_micros("fetched_at") - F.col("updated").cast("double") * MICROS) / MICROS
     return (
-        successful(responses)
-        .select("fetched_at", F.inline(json_text.members(F.col("body"))))
-        .withColumn("updated", updated)
-        .groupBy(F.upper("name").alias("symbol"))
+        coins(successful(responses), UPDATED_MEMBER)
+        .withColumn("updated", json_text.as_integer(F.col("figures")[UPDATED_MEMBER]))
+        .groupBy("symbol")
         .agg(
             F.count("*").alias("quotes"),
             F.count("updated").alias("dated_quotes"),

@@ -3,6 +3,8 @@
 Indicators count ticks, not time: a series runs on across gaps and days.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tickloom import schemas
 from tickloom.defaults import INDICATOR_LENGTH
 from tickloom.functions.clock import MINUTE, clock_label, floor_time
 from tickloom.functions.numbers import relative_change
-from tickloom.operators.series import Series, running_max
+from tickloom.operators.series import Series
 from tickloom.operators.ticks import TICK_ORDER, charted, newest_per, symbol_series
 
 # A price this close to its average, relatively, is on neither side of it.
@@ -85,34 +87,39 @@ def with_indicators(series: Series, length: int = INDICATOR_LENGTH) -> Series:
     return series.trailing(length, compute, per=F.col("price").isNull())
 
 
-def indicator_history(ticks: DataFrame, length: int = INDICATOR_LENGTH) -> DataFrame:
-    """The few ticks per symbol that decide the indicators of all later ones.
+def indicator_history(
+    ticks: DataFrame, length: int = INDICATOR_LENGTH, per: Sequence[str] = ("symbol",)
+) -> DataFrame:
+    """The few ticks of each group that decide the indicators of all later ones.
 
     They are the last ``length`` ticks with a price and the last ``length`` without.
     """
     kinds = ticks.withColumn("_has_price", F.col("price").isNotNull())
-    return newest_per(kinds, ["symbol", "_has_price"], length).drop("_has_price")
+    return newest_per(kinds, [*per, "_has_price"], length).drop("_has_price")
 
 
 def crossovers(ticks: DataFrame, length: int = INDICATOR_LENGTH) -> DataFrame:
     """The ticks whose price has moved to the other side of its moving average."""
-    average = F.col(sma_name(length))
+    average, direction = F.col(sma_name(length)), F.col("direction")
     distance = F.col("price") - average
-    above = distance > 0
-    return (
-        with_moving_average(symbol_series(charted(ticks)), length)
-        .transform(lambda rows: rows.where(F.abs(distance) > _SIDE_TOLERANCE * F.abs(average)))
-        .running(before=True, previous=running_max(F.struct(*TICK_ORDER, above.alias("above"))))
-        .to_frame()
-        .where(F.col("previous.above") != above)
-        .select(
-            "seq",
-            "symbol",
-            "ts",
-            "price",
-            average,
-            F.when(above, "up").otherwise("down").alias("direction"),
+    series = with_moving_average(symbol_series(charted(ticks)), length)
+
+    def turns(rows: DataFrame) -> DataFrame:
+        return (
+            rows.where(F.abs(distance) > _SIDE_TOLERANCE * F.abs(average))
+            .withColumn("direction", F.when(distance > 0, "up").otherwise("down"))
+            .withColumn("stays", direction.eqNullSafe(F.lag(direction).over(series.window)))
+            .where(~F.col("stays"))
         )
+
+    def confirm_first_turns(rows: DataFrame, window: WindowSpec, is_first: Column) -> DataFrame:
+        crosses = ~is_first | (direction != F.lag(direction).over(window))
+        return rows.withColumn("crosses", crosses).where("crosses")
+
+    return (
+        series.transform(turns)
+        .stitched(confirm_first_turns)
+        .select("seq", "symbol", "ts", "price", average, direction)
     )
 
 

@@ -50,7 +50,7 @@ def price_as_of(
     merged = quotes.unionByName(asked, allowMissingColumns=True)
     return (
         split_series(merged, ["series"], ["ts", "is_probe", "id"])
-        .trailing(1, carry_quote, per=F.col("is_probe"))
+        .trailing(1, carry_quote, per=F.when(~F.col("is_probe"), True))
         .to_frame()
         .where("is_probe")
         .select(

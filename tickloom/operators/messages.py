@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, VariantType
 
 from tickloom.functions import json_text
 from tickloom.functions.clock import parse_iso
@@ -38,6 +38,12 @@ def encode(ticks: DataFrame, key: Column) -> DataFrame:
     return ticks.select(key.cast("string").alias("key"), payload.cast("binary").alias("payload"))
 
 
+def _parsed(messages: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
+    texts = messages.select(*keep, payload_text().alias("_text"))
+    parsed = with_computed_once(texts, "_members", json_text.parse_object(F.col("_text"), schema))
+    return parsed.select(*keep, "_members.*")
+
+
 def decode(
     messages: DataFrame, fields: Sequence[str] = FIELDS, keep: Sequence[str] = ("seq",)
 ) -> DataFrame:
@@ -47,10 +53,7 @@ def decode(
     number that is quoted, nulls only itself. ``ts`` is the parsed ``event_time`` if that is among
     the fields. Members that are not asked for are skipped, so fewer fields parse faster.
     """
-    schema = StructType([PAYLOAD_SCHEMA[name] for name in fields])
-    texts = messages.select(*keep, payload_text().alias("_text"))
-    parsed = with_computed_once(texts, "_tick", json_text.parse_object(F.col("_text"), schema))
-    ticks = parsed.select(*keep, "_tick.*")
+    ticks = _parsed(messages, StructType([PAYLOAD_SCHEMA[name] for name in fields]), keep)
     if "event_time" not in fields:
         return ticks
     return with_computed_once(ticks, "ts", parse_iso(F.col("event_time")))
@@ -67,54 +70,54 @@ def string_members(messages: DataFrame, name: str) -> DataFrame:
 
     ``decode`` is more lenient: it keeps the text of a value of any other type.
     """
-    value = json_text.member(json_text.members(payload_text()), name)["value"]
-    values = with_computed_once(messages, "_value", value)
-    return values.select(json_text.as_string(F.col("_value")).alias(name)).dropna()
+    values = _parsed(messages, StructType([StructField(name, VariantType())]), keep=())
+    return with_computed_once(values, name, json_text.as_string(F.col(name))).dropna()
 
 
 def inspect(messages: DataFrame) -> DataFrame:
     """What each message holds, without assuming a schema: its JSON type, member names and text."""
-    text, kind, size = F.col("_text"), F.col("_kind"), F.length("payload")
-    names = F.array_join(F.sort_array(json_text.member_names(text)), ",")
+    text, names, kind, size = F.col("_text"), F.col("_names"), F.col("_kind"), F.length("payload")
     # In valid JSON a raw line break can only be white space between tokens.
     one_line = F.regexp_replace(text, r"[\r\n]+", " ")
     return (
         messages.withColumn("_text", payload_text())
-        .withColumn("_kind", json_text.document_kind(text))
+        .withColumn("_names", json_text.member_names(text))
+        .withColumn(
+            "_kind", F.when(names.isNull(), json_text.document_kind(text)).otherwise("object")
+        )
         .select(
             "seq",
             size.alias("payload_bytes"),
             F.coalesce(kind, F.when(size > 0, "invalid").otherwise("missing")).alias("json_kind"),
-            F.when(kind == "object", names).alias("member_names"),
+            F.array_join(F.sort_array(names), ",").alias("member_names"),
             F.when(kind.isNotNull(), one_line).alias("rendered"),
         )
     )
 
 
-def with_fault(messages: DataFrame) -> DataFrame:
-    """Add ``reason``: why decoding would silently lose part of a message; null if it would not.
+def screen(messages: DataFrame) -> DataFrame:
+    """Each message with its tick, and the ``reason`` if decoding has lost part of it.
 
     Absent, null and unknown members are no fault, and neither is a message without any payload.
+    Only the few messages that decode with a gap are parsed a second time, to find out why.
     """
-    entries = F.col("_members")
-
-    def value(name: str) -> Column:
-        return json_text.member(entries, name)["value"]
+    members = F.col("_members")
+    has_gap = F.col("price").isNull() | F.col("volume").isNull() | F.col("ts").isNull()
 
     def is_no_number(name: str) -> Column:
-        return ~json_text.value_kind(value(name)).isin("number", "null")
+        return ~json_text.member_kind(members, name).isin("number", "null")
 
-    unreadable_time = parse_iso(json_text.as_string(F.col("_time"))).isNull()
     reason = (
-        F.when(entries.isNull() & (F.length("payload") > 0), "not_object")
+        F.when(members.isNull() & (F.length("payload") > 0), "not_object")
         .when(is_no_number("price"), "bad_price")
         .when(is_no_number("volume"), "bad_volume")
-        .when(F.col("_time").isNotNull() & unreadable_time, "bad_time")
+        .when(F.col("event_time").isNotNull() & F.col("ts").isNull(), "bad_time")
     )
+    second_look = F.when(has_gap, json_text.quoted_members(payload_text()))
     return (
-        with_computed_once(messages, "_members", json_text.members(payload_text()))
-        .withColumn("_time", value("event_time"))
-        .select(*messages.columns, reason.alias("reason"))
+        with_computed_once(decode(messages, keep=messages.columns), "_members", second_look)
+        .withColumn("reason", F.when(has_gap, reason))
+        .drop("_members")
     )
 
 

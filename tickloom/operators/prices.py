@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import BASE_SYMBOL, TRACKED_COINS
-from tickloom.functions.clock import MINUTE, floor_time, seconds_between, shift_time
+from tickloom.functions.clock import MINUTE, floor_time, seconds_between, shift_time, utc_date
 from tickloom.functions.numbers import dollars, is_finite
 from tickloom.operators.joins import lookup, price_as_of
+from tickloom.operators.series import running_max, split_timeline
 from tickloom.operators.ticks import TICK_ORDER, charted, last_known, placed, tradable
+from tickloom.workspace import materialize
 
 
 def last_prices(ticks: DataFrame) -> DataFrame:
@@ -90,22 +92,20 @@ def minute_board(ticks: DataFrame, symbols: Sequence[str] = tuple(TRACKED_COINS)
         last_known(F.when((F.col("symbol") == symbol) & is_finite(price), price))
         for symbol in symbols
     ]
-    so_far = (
-        Window.partitionBy("coin").orderBy("minute_start").rowsBetween(Window.unboundedPreceding, 0)
-    )
-    columns = [
-        F.coalesce(F.max(F.when(F.col("coin") == coin, price)), F.lit(0.0)).alias(symbol.lower())
-        for coin, symbol in enumerate(symbols)
-    ]
-    return (
+    minutes = materialize(
         ticks.where(F.col("ts").isNotNull())
         .groupBy(floor_time("ts", MINUTE).alias("minute_start"))
-        .agg(F.array(*closes).alias("closes"))
-        .select("minute_start", F.posexplode("closes").alias("coin", "close"))
-        .withColumn("price", F.last("close", ignorenulls=True).over(so_far))
-        .groupBy("minute_start")
-        .agg(*columns)
+        .agg(F.array(*closes).alias("closes")),
+        "minute-closes",
     )
+    latest, shown = {}, []
+    for coin, symbol in enumerate(symbols):
+        close = F.col("closes")[coin]
+        dated = F.when(close.isNotNull(), F.struct("minute_start", close.alias("price")))
+        latest[f"coin_{coin}"] = running_max(dated)
+        shown.append(F.coalesce(f"coin_{coin}.price", F.lit(0.0)).alias(symbol.lower()))
+    board = split_timeline(minutes, ["minute_start"]).running(**latest)
+    return board.to_frame().select("minute_start", *shown)
 
 
 def relative_prices(

@@ -137,7 +137,7 @@ def named_coin_prices(
     )
     candidates = questions.select("question_id", "asked_at", F.explode(words).alias("symbol"))
     mentions = materialize(
-        lookup(candidates, ticks.select("symbol").distinct(), ["symbol"], "inner"), "mentions"
+        lookup(candidates, ticks.select("symbol").distinct(), ["symbol"], "left_semi"), "mentions"
     )
     is_current = F.col("is_current")
     asked_or_earlier = F.when(is_current, F.col("asked_at")).otherwise(

@@ -6,49 +6,39 @@ from pyspark.sql import functions as F
 from tickloom.defaults import INDICATOR_LENGTH, POLL_SECONDS
 from tickloom.functions.clock import MICROS, MINUTE, floor_time, micros_between, shift_time
 from tickloom.functions.numbers import relative_change
-from tickloom.operators.series import running_max
+from tickloom.operators.series import ends_window, running_count, split_series
 from tickloom.operators.ticks import TICK_ORDER, is_tradable, placed, symbol_series, tradable
 
 # Two ticks are copies if they agree in all of these.
 TICK_IDENTITY = ("ts", "symbol", "price", "volume", "source")
 
 
-def _normalized(ticks: DataFrame) -> DataFrame:
-    return ticks.withColumn("symbol", F.upper(F.nullif(F.trim("symbol"), F.lit(""))))
+def with_verdict(ticks: DataFrame) -> DataFrame:
+    """Every tick with its symbol trimmed and in upper case, and a ``verdict``.
 
-
-def _fault() -> Column:
-    return (
+    The verdict is the first that applies of ``no_symbol``, ``no_time``, ``bad_price`` and
+    ``duplicate``, else ``ok``. Of copies, the one with the least ``seq`` is no duplicate. They
+    form a series, so even a tick that was sent a billion times is spread over many tasks.
+    """
+    normalized = ticks.withColumn("symbol", F.upper(F.nullif(F.trim("symbol"), F.lit(""))))
+    # Structs are equal where both hold a null. The plain number in front makes the sort fast.
+    keys = {"micros": F.zeroifnull(F.unix_micros("ts")), "tick": F.struct(*TICK_IDENTITY)}
+    copies = split_series(normalized.withColumns(keys).drop(*TICK_IDENTITY), list(keys), ["seq"])
+    verdict = (
         F.when(F.col("symbol").isNull(), "no_symbol")
         .when(F.col("ts").isNull(), "no_time")
         .when(~is_tradable(F.col("price")).eqNullSafe(True), "bad_price")
+        .when(F.col("copy_no") > 1, "duplicate")
+        .otherwise("ok")
     )
-
-
-def cleaned(ticks: DataFrame) -> DataFrame:
-    """The usable ticks with symbols trimmed and in upper case; of copies, the least ``seq``.
-
-    Copies are merged in every task before the shuffle, so no task meets all copies of one tick.
-    """
     return (
-        _normalized(ticks)
-        .where(_fault().isNull())
-        .groupBy(*TICK_IDENTITY)
-        .agg(F.min("seq").alias("seq"), F.min_by("event_time", "seq").alias("event_time"))
-        .select(*ticks.columns)
+        copies.running(copy_no=running_count())
+        .to_frame()
+        .select("*", "tick.*")
+        .select(*ticks.columns, verdict.alias("verdict"))
     )
 
 
-def rejected(ticks: DataFrame, clean: DataFrame) -> DataFrame:
-    """The ticks that ``cleaned`` left out, each with a ``verdict``.
-
-    The verdict is the first that applies of ``no_symbol``, ``no_time``, ``bad_price`` and
-    ``duplicate``.
-    """
-    others = _normalized(ticks.join(clean, "seq", "left_anti"))
-    return others.withColumn("verdict", F.coalesce(_fault(), F.lit("duplicate")))
-
-
 def outages(ticks: DataFrame, poll_seconds: int = POLL_SECONDS, min_missed: int = 4) -> DataFrame:
     """The gaps in each symbol's series in which at least ``min_missed`` polls brought nothing.
 
@@ -77,32 +67,52 @@ def outages(ticks: DataFrame, poll_seconds: int = POLL_SECONDS, min_missed: int
 
 def frozen_quotes(ticks: DataFrame, min_ticks: int = INDICATOR_LENGTH) -> DataFrame:
     """The stretches of at least ``min_ticks`` in which a symbol's price and volume stood still."""
+    series = symbol_series(tradable(ticks))
+    runs = series.transform(lambda rows: _runs(rows, series.window, min_ticks))
+    return runs.stitched(_join_runs).where(F.col("ticks") >= min_ticks)
+
+
+def _same_quote(window: WindowSpec, rows_back: int) -> Column:
+    price, volume = F.col("price"), F.col("volume")
+    same_price = price.eqNullSafe(F.lag(price, rows_back).over(window))
+    return same_price & volume.eqNullSafe(F.lag(volume, rows_back).over(window))
+
 
-    def mark_starts(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        price, volume = F.col("price"), F.col("volume")
-        unchanged = price.eqNullSafe(F.lag(price).over(window)) & volume.eqNullSafe(
-            F.lag(volume).over(window)
+def _runs(ticks: DataFrame, window: WindowSpec, min_ticks: int) -> DataFrame:
+    """The first tick of each run that is long enough, or that may go on outside the window."""
+    place = F.col("place")
+    this = F.struct(place, "ts", "is_last")
+    return (
+        ticks.withColumns(
+            {
+                "place": F.row_number().over(window),
+                "is_last": ends_window(window),
+                "starts": ~_same_quote(window, 1),
+                "ends": ~_same_quote(window, -1),
+            }
         )
-        return rows.withColumn("repeats", unchanged)
+        .where(F.col("starts") | F.col("ends"))
+        .withColumn("last", F.when(F.col("ends"), this).otherwise(F.lead(this).over(window)))
+        .where("starts")
+        .withColumn("ticks", F.col("last.place") - place + 1)
+        .where((F.col("ticks") >= min_ticks) | (place == 1) | F.col("last.is_last"))
+    )
+
 
-    start = F.when(~F.col("repeats"), F.struct(*TICK_ORDER))
-    # A run is counted from its repeats alone, which keeps all moving quotes out of the shuffle.
-    counted = F.col("repeats") if min_ticks > 1 else F.lit(True)
+def _join_runs(runs: DataFrame, window: WindowSpec, is_first: Column) -> DataFrame:
+    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+    start = F.when(~F.col("continues"), F.struct(*TICK_ORDER))
     return (
-        symbol_series(tradable(ticks))
-        .trailing(1, mark_starts)
-        .running(start=running_max(start))
-        .to_frame()
-        .where(counted)
+        runs.withColumn("continues", is_first & _same_quote(window, 1))
+        .withColumn("start", F.max(start).over(so_far))
         .groupBy(
             "symbol", F.col("start.seq").alias("first_seq"), F.col("start.ts").alias("first_ts")
         )
         .agg(
-            F.max("ts").alias("last_ts"),
-            (F.count_if("repeats") + 1).alias("ticks"),
+            F.max("last.ts").alias("last_ts"),
+            F.sum("ticks").alias("ticks"),
             F.max("price").alias("price"),
         )
-        .where(F.col("ticks") >= min_ticks)
     )
 
 

@@ -4,13 +4,13 @@ A response body maps coin ids to their figures:
 ``{"bitcoin": {"usd": 1.5, "usd_24h_vol": 20.25, "last_updated_at": 1741177664}}``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, VariantType
 
 from tickloom.defaults import FEED_LABEL
 from tickloom.functions import json_text
 from tickloom.functions.clock import iso_text
-from tickloom.operators.columns import with_computed_once
 
 # The feed's names for a coin's price, its trailing 24-hour volume and its update time.
 PRICE_MEMBER = "usd"
@@ -21,20 +21,29 @@ FIRST_ERROR_STATUS = 400
 
 
 def successful(responses: DataFrame) -> DataFrame:
-    """``(poll_id, fetched_at, body)`` of each poll that was answered without error, once."""
+    """``(poll_id, fetched_at, body)`` of each poll that was answered without error, once.
+
+    Rows with the same ``poll_id`` are copies. Every task drops its own before the shuffle.
+    """
     return (
         responses.where(F.col("error").isNull() & (F.col("http_status") < FIRST_ERROR_STATUS))
         .select("poll_id", "fetched_at", "body")
-        .distinct()
+        .dropDuplicates(["poll_id"])
     )
 
 
-def _judge(coin_id: Column, figures: Column) -> Column:
-    volume = json_text.member(figures, VOLUME_MEMBER)
-    return F.struct(
-        coin_id.alias("coin_id"),
-        json_text.as_number(json_text.member(figures, PRICE_MEMBER)["value"]).alias("price"),
-        F.when(volume.isNull(), 0.0).otherwise(json_text.as_number(volume["value"])).alias("volume"),
+def coins(bodies: DataFrame, *members: str) -> DataFrame:
+    """A row per coin of each readable ``body``: ``coin_no`` from 1, ``symbol`` and ``figures``.
+
+    ``figures`` holds the named ``members`` as variants, so that an absent one, which is null,
+    differs from an explicit JSON null.
+    """
+    schema = StructType([StructField(name, VariantType()) for name in members])
+    entries = F.posexplode(json_text.objects_by_name(F.col("body"), schema))
+    return (
+        bodies.select("*", entries.alias("coin_no", "symbol", "figures"))
+        .withColumns({"coin_no": F.col("coin_no") + 1, "symbol": F.upper("symbol")})
+        .drop("body")
     )
 
 
@@ -42,33 +51,38 @@ def judged_quotes(responses: DataFrame, in_poll_order: bool = False) -> DataFram
     """One row per coin of each readable response, with a verdict on its figures.
 
     A coin needs a numeric price. Its volume may be absent and is then 0, but must otherwise be
-    numeric too. ``after_bad`` tells whether an earlier coin of the response failed. Coins are
-    judged inside their response's row, so the only shuffle is the one that drops repeated rows.
+    numeric too. ``after_bad`` tells whether an earlier coin of the response failed. Its window
+    reuses the shuffle that drops repeated responses; ``in_poll_order`` costs a second one.
     """
     bodies = successful(responses)
     if in_poll_order:
-        bodies = bodies.orderBy("poll_id")
-    coins = F.col("_coins")
-    figures = F.transform(coins["value"], json_text.nested_members)
-    is_bad = F.transform("_quotes", lambda coin: coin["price"].isNull() | coin["volume"].isNull())
-    price, volume = F.col("quote.price"), F.col("quote.volume")
+        bodies = bodies.repartitionByRange("poll_id")
+    sent_volume = F.col("figures")[VOLUME_MEMBER]
+    numbers = {
+        "price": json_text.as_number(F.col("figures")[PRICE_MEMBER]),
+        "volume": F.when(sent_volume.isNull(), 0.0).otherwise(json_text.as_number(sent_volume)),
+    }
+    price, volume = F.col("price"), F.col("volume")
     is_ok = price.isNotNull() & volume.isNotNull()
     verdict = F.when(is_ok, "ok").when(price.isNull(), "bad_price").otherwise("bad_volume")
+    earlier_coins = (
+        Window.partitionBy("poll_id").orderBy("coin_no").rowsBetween(Window.unboundedPreceding, -1)
+    )
     return (
-        bodies.transform(with_computed_once, "_coins", json_text.members(F.col("body")))
-        .transform(with_computed_once, "_quotes", F.zip_with(coins["name"], figures, _judge))
-        .withColumn("_first_bad", F.array_position(is_bad, True))
-        .select("poll_id", "fetched_at", "_first_bad", F.posexplode("_quotes").alias("pos", "quote"))
+        coins(bodies.withColumn("event_time", iso_text("fetched_at")), PRICE_MEMBER, VOLUME_MEMBER)
+        .withColumns(numbers)
         .select(
             "poll_id",
-            (F.col("pos") + 1).alias("coin_no"),
+            "coin_no",
             "fetched_at",
-            F.upper("quote.coin_id").alias("symbol"),
+            "event_time",
+            "symbol",
             verdict.alias("verdict"),
             F.when(is_ok, price).alias("price"),
             F.when(is_ok, volume).alias("volume"),
-            F.col("_first_bad").between(1, F.col("pos")).alias("after_bad"),
+            (F.count_if(~is_ok).over(earlier_coins) > 0).alias("after_bad"),
         )
+        .sortWithinPartitions("poll_id", "coin_no")
     )
 
 
@@ -83,7 +97,7 @@ def quote_ticks(
     return (good if keep_after_bad else good.where(~F.col("after_bad"))).select(
         "poll_id",
         "coin_no",
-        iso_text("fetched_at").alias("event_time"),
+        "event_time",
         "symbol",
         "price",
         "volume",

@@ -46,8 +46,10 @@ def drawdowns(ticks: DataFrame) -> DataFrame:
     fall = 1 - price / peak_price
     # The least of these is the deepest tick, and of equally deep ones the first.
     trough = F.struct((-fall).alias("depth"), *TICK_ORDER, price)
+    series = symbol_series(tradable(ticks))
     spells = (
-        symbol_series(tradable(ticks))
+        # Shuffling first keeps the two structs out of the shuffle, which halves it.
+        series.transform(lambda rows: rows.repartition(*series.segment_keys))
         .running(
             before=True,
             opened=running_max(F.struct(price, *TICK_ORDER)),

@@ -8,7 +8,8 @@ billion times, still lands in one bucket.
 of its own order, and windows run per segment. What a segment needs from those before it is small:
 
 * ``Series.trailing`` lends it the last few rows, for frames that look a fixed number of rows back;
-* ``Series.running`` gives it one total, for frames that reach to the start of the series.
+* ``Series.running`` gives it one total, for frames that reach to the start of the series;
+* ``Series.stitched`` lets each segment work alone, and then repairs the results at the cuts.
 
 Results equal those of a plain window wherever the cuts fall. The rows are shuffled once, and if no
 series is long the plan is the plain window.
@@ -35,7 +36,11 @@ UNCUT_SEGMENTS = 4
 PROBES_PER_SEGMENT = 64
 
 SEGMENT = "_segment"
-IS_CUT = "_is_cut"
+# Null in a series that was not cut.
+_LAST_SEGMENT = "_last_segment"
+_IS_LENT = "_is_lent"
+_ONLY_KEY = "_timeline"
+_BOOKKEEPING = (SEGMENT, _LAST_SEGMENT, _IS_LENT, _ONLY_KEY)
 
 
 class Running(NamedTuple):
@@ -66,6 +71,11 @@ def running_max(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def ends_window(window: WindowSpec) -> Column:
+    """Whether a row is the last of its window."""
+    return F.lead(F.lit(False), default=True).over(window)
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows that form one ordered series per key. Made by ``split_series``."""
@@ -88,7 +98,7 @@ class Series:
 
     def to_frame(self) -> DataFrame:
         """The rows without the segments' bookkeeping."""
-        return self.rows.drop(SEGMENT, IS_CUT)
+        return self.rows.drop(*_BOOKKEEPING)
 
     def reversed(self) -> "Series":
         """The same segments read from the end, so that looking back looks ahead."""
@@ -98,26 +108,40 @@ class Series:
         """Filter the rows or add columns to them."""
         return replace(self, rows=change(self.rows))
 
+    def cut_ones(self) -> "Series":
+        """Only the series that were cut. There must be some."""
+        return replace(self, rows=self.rows.where(F.col(_LAST_SEGMENT).isNotNull()))
+
+    def padded(self, rows_back: int, per: Column | None = None) -> "Series":
+        """Start every segment with copies of the ``rows_back`` rows before it.
+
+        With ``per``, that many rows are copied for each of its few values, so that "the last row
+        with a price" is found however old it is. Rows for which it is null are never copied.
+        """
+        rows = self.rows.withColumn(_IS_LENT, F.lit(False))
+        if self.has_cuts and rows_back > 0:
+            lent = self._lent_rows(rows_back, F.lit(True) if per is None else per)
+            rows = rows.unionByName(lent.withColumn(_IS_LENT, F.lit(True)))
+        return replace(self, rows=rows)
+
     def trailing(
         self,
         rows_back: int,
         compute: Callable[[DataFrame, WindowSpec], DataFrame],
         per: Column | None = None,
     ) -> "Series":
-        """Let ``compute`` add window columns that look at most ``rows_back`` rows back.
+        """Let ``compute`` add window columns that look no further back than ``padded`` allows.
 
-        With ``per``, a condition, they may look that far back among the rows that meet it and
-        among those that do not. So "the last row with a price" is found however old it is.
+        The cut series are read twice, so this should be the first step after the split.
         """
-        if not self.has_cuts or rows_back == 0:
-            return replace(self, rows=compute(self.rows, self.window))
-        padded = self.rows.withColumn("_lent", F.lit(False)).unionByName(
-            self._lent_rows(rows_back, [] if per is None else [per]).withColumn("_lent", F.lit(True))
-        )
-        return replace(self, rows=compute(padded, self.window).where(~F.col("_lent")).drop("_lent"))
+        computed = compute(self.padded(rows_back, per).rows, self.window)
+        return replace(self, rows=computed.where(~F.col(_IS_LENT)).drop(_IS_LENT))
 
     def running(self, *, before: bool = False, **measures: Running) -> "Series":
-        """Add aggregates over all rows up to this one, or with ``before`` up to the previous."""
+        """Add aggregates over all rows up to this one, or with ``before`` up to the previous.
+
+        The cut series are read twice, so the measures should not depend on other windows.
+        """
         so_far = self.window.rowsBetween(Window.unboundedPreceding, -1 if before else 0)
         rows = self.rows.withColumns(
             {name: spec.aggregate(spec.value).over(so_far) for name, spec in measures.items()}
@@ -131,33 +155,47 @@ class Series:
             for name, spec in measures.items()
         }
         rows = rows.join(carried, list(self.segment_keys), "left").withColumns(combined)
-        return replace(self, rows=rows.drop("_earlier"))
+        return replace(self, rows=rows.select(*self.rows.columns, *measures))
+
+    def stitched(self, repair: Callable[[DataFrame, WindowSpec, Column], DataFrame]) -> DataFrame:
+        """The rows after ``repair`` has corrected what each segment got wrong at its start.
+
+        ``repair`` receives the rows, a window, and whether a row is the first of its segment. In
+        that window such a row follows its true predecessor. Only the segments' first and last
+        rows come together per series; all others stay apart.
+        """
+        opens = F.col("_opens")
+        rows = self.rows.withColumn("_opens", F.row_number().over(self.window) == 1)
+        window = self.window
+        if self.has_cuts:
+            is_inner = ~opens & ~ends_window(self.window)
+            rows = rows.withColumn("_inside", F.when(is_inner, F.col(SEGMENT)))
+            window = Window.partitionBy(*self.keys, "_inside").orderBy(*self._along(self.order))
+        return repair(rows, window, opens).drop("_opens", "_inside", *_BOOKKEEPING)
 
     def _along(self, columns: Sequence[str]) -> list[Column]:
         return [F.desc(name) if self.descending else F.asc(name) for name in columns]
 
-    def _lent_rows(self, count: int, kinds: list[Column]) -> DataFrame:
+    def _lent_rows(self, count: int, kind: Column) -> DataFrame:
         """For each segment, copies of the last ``count`` rows of each kind that precede it."""
-        from_end = Window.partitionBy(*self.segment_keys, *kinds).orderBy(
+        from_end = Window.partitionBy(*self.segment_keys, "_kind").orderBy(
             *self.reversed()._along(self.order)
         )
         tails = (
-            self.rows.where(IS_CUT)
+            self.cut_ones()
+            .rows.withColumn("_kind", kind)
+            .where(F.col("_kind").isNotNull())
             .withColumn("_from_end", F.row_number().over(from_end))
             .where(F.col("_from_end") <= count)
         )
         # A row is needed up to the segment in which `count` newer rows of its kind have appeared.
-        step, furthest = (-1, F.min) if self.descending else (1, F.max)
-        same_kind = Window.partitionBy(*self.keys, *kinds).orderBy(*self._along(self.order))
-        needed_until = F.coalesce(
-            F.lead(SEGMENT, count).over(same_kind),
-            furthest(SEGMENT).over(Window.partitionBy(*self.keys)),
-        )
+        step, furthest = (-1, F.lit(0)) if self.descending else (1, F.col(_LAST_SEGMENT))
+        same_kind = Window.partitionBy(*self.keys, "_kind").orderBy(*self._along(self.order))
         return (
-            tails.withColumn("_until", needed_until)
+            tails.withColumn("_until", F.coalesce(F.lead(SEGMENT, count).over(same_kind), furthest))
             .where(F.col("_until") != F.col(SEGMENT))
             .withColumn(SEGMENT, F.explode(F.sequence(F.col(SEGMENT) + step, "_until")))
-            .drop("_from_end", "_until")
+            .drop("_kind", "_from_end", "_until")
         )
 
     def _earlier_totals(self, measures: dict[str, Running]) -> DataFrame:
@@ -172,8 +210,8 @@ class Series:
             spec.aggregate(F.col(name)).over(earlier).alias(name) for name, spec in measures.items()
         ]
         return (
-            self.rows.where(IS_CUT)
-            .groupBy(*self.segment_keys)
+            self.cut_ones()
+            .rows.groupBy(*self.segment_keys)
             .agg(*totals)
             .select(*self.segment_keys, F.struct(*carried).alias("_earlier"))
         )
@@ -185,7 +223,7 @@ def short_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def split_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
-    """One series per value of ``keys``, sorted by ``order``, with the long ones cut into segments.
+    """One series per non-null value of ``keys``, sorted by ``order``, with the long ones cut.
 
     ``order`` should be unique within a series, as rows that tie in it stay in one segment. The
     cuts are found now, by two light passes over those columns, so materialise costly input first.
@@ -196,7 +234,7 @@ def split_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         return whole
     # MAX_SEGMENTS bounds the number of cuts, and with it the broadcast.
     rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), list(keys), "left")
-    rows = rows.withColumns({IS_CUT: F.col("_cuts").isNotNull(), SEGMENT: F.lit(0)})
+    rows = rows.withColumns({_LAST_SEGMENT: F.array_size("_cuts"), SEGMENT: F.lit(0)})
     # A row's segment is the number of cuts before it. The binary search is unrolled into
     # projections, which stay in generated code and read the broadcast array in place.
     segment, position = F.col(SEGMENT), F.struct(*order)
@@ -205,7 +243,13 @@ def split_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         further = segment + (1 << bit)
         passed = F.get("_cuts", further - 1) < position
         rows = rows.withColumn(SEGMENT, F.when(passed, further).otherwise(segment))
-    return replace(whole, rows=rows.drop("_cuts"), has_cuts=True)
+    rows = rows.select(*whole.rows.columns, SEGMENT, _LAST_SEGMENT)
+    return replace(whole, rows=rows, has_cuts=True)
+
+
+def split_timeline(rows: DataFrame, order: Sequence[str]) -> Series:
+    """All rows as a single series, cut into segments if it is long."""
+    return split_series(rows.withColumn(_ONLY_KEY, F.lit(0)), [_ONLY_KEY], order)
 
 
 def rows_per_segment(spark: SparkSession, total_rows: int) -> int:

@@ -18,6 +18,7 @@ from tickloom.functions.clock import (
 from tickloom.operators.bars import minute_returns
 from tickloom.operators.messages import decode, string_members
 from tickloom.operators.ticks import placed, tradable
+from tickloom.session import parallelism
 from tickloom.workspace import materialize
 
 # 2^14 registers give a standard error of about 0.8%.
@@ -60,11 +61,15 @@ def value_at_risk(ticks: DataFrame, min_minutes: int = 20, rank_error: float = 0
 
 
 def arrival_lags(messages: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Per source, how long after their event time messages reach the topic, in microseconds."""
+    """Per source, how long after their event time messages reach the topic, in microseconds.
+
+    A source's sketches are merged in one task, so there is one per core and not one per file.
+    """
     lag = micros_between("ts", "logged_at")
     return (
         decode(messages, ("event_time", "source"), keep=["logged_at"])
         .where(F.col("ts").isNotNull())
+        .coalesce(parallelism(messages.sparkSession))
         .groupBy("source")
         .agg(
             F.count("*").alias("messages"),

@@ -1,6 +1,7 @@
 """Averages that suit an irregular feed better than the mean of the last few ticks."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 from tickloom.defaults import INDICATOR_LENGTH
 from tickloom.functions.clock import HOUR, MICROS, MINUTE, floor_time, micros_between, shift_time
 from tickloom.operators.series import (
-    IS_CUT,
     SEGMENT,
     Running,
     Series,
@@ -20,7 +20,6 @@ from tickloom.operators.series import (
     split_series,
 )
 from tickloom.operators.ticks import charted, symbol_series, tradable
-from tickloom.workspace import materialize
 
 
 def _solve_recurrence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,7 +40,7 @@ def _solve_recurrence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _recurrence(series: Series, keep: Column, add: Column) -> DataFrame:
-    """Add ``level = add + keep * previous level``. ``keep`` must be 0 where a segment starts."""
+    """Add ``level = add + keep * previous level``, valid from a segment's first ``keep`` of 0."""
     rows = series.rows.withColumns({"keep": keep, "level": add})
     ordered = rows.sortWithinPartitions(*series.segment_keys, *series.order)
     return ordered.mapInArrow(_solve_recurrence, rows.schema).drop("keep")
@@ -51,50 +50,50 @@ def exponential_average(ticks: DataFrame, span: int = INDICATOR_LENGTH) -> DataF
     """The exponential moving average over each symbol's whole history, as ``ema_<span>``.
 
     It starts at the symbol's first price, and a tick without a price repeats the previous value.
-    Each segment is smoothed as if the series began there. The average is linear in its start
-    value, so the value that a segment really inherits is then added exactly, by its decay.
+    The average is linear in its start value. So the value that each segment of a long series
+    inherits follows exactly from one weighted sum per earlier segment.
     """
     weight = 2 / (span + 1)
-    price, prices_seen, level = F.col("price"), F.col("prices_seen"), F.col("level")
     series = symbol_series(charted(ticks).select("seq", "symbol", "ts", "price"))
     so_far = series.window.rowsBetween(Window.unboundedPreceding, 0)
-    counted = {
-        "prices_seen": F.count(price).over(so_far),
-        "first_price": F.first(price, ignorenulls=True).over(so_far),
-    }
-    keep = F.when(price.isNull(), F.signum(prices_seen)).otherwise(
-        F.when(prices_seen > 1, 1 - weight).otherwise(0.0)
-    )
-    add = F.when(price.isNull(), 0.0).when(prices_seen > 1, price * weight).otherwise(price)
-    smoothed = _recurrence(series.transform(lambda rows: rows.withColumns(counted)), keep, add)
-    average = F.when(prices_seen > 0, level)
+    rows = series.rows.withColumn("prices_seen", F.count("price").over(so_far))
     if series.has_cuts:
-        smoothed = materialize(smoothed, "smoothed")
-        # One row per segment of a cut series, so the series' segment limit bounds the broadcast.
-        inherited = F.broadcast(_inherited_levels(smoothed, 1 - weight))
-        smoothed = smoothed.join(inherited, ["symbol", SEGMENT], "left")
-        shortfall = F.col("inherited") - F.coalesce("first_price", F.lit(0.0))
-        average = F.coalesce(level + F.pow(1 - weight, prices_seen) * shortfall, average)
-    return smoothed.select("seq", "symbol", "ts", "price", average.alias(f"ema_{span}"))
-
-
-def _inherited_levels(smoothed: DataFrame, decay: float) -> DataFrame:
-    """The true average just before each segment; null before the symbol's first price."""
-    earlier = Window.partitionBy("symbol").orderBy(SEGMENT)
-    earlier_prices = F.sum("prices").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+        # One row per segment of a cut series, so the limit on segments bounds the broadcast.
+        levels = F.broadcast(_inherited_levels(series.cut_ones(), weight))
+        rows = rows.join(levels, list(series.segment_keys), "left")
+    else:
+        rows = rows.withColumn("inherited", F.lit(None).cast("double"))
+    price, prices_seen, inherited = F.col("price"), F.col("prices_seen"), F.col("inherited")
+    keep = F.when(price.isNull(), 1.0).when(prices_seen > 1, 1 - weight).otherwise(0.0)
+    opening = F.coalesce(price * weight + inherited * (1 - weight), price)
+    add = F.when(price.isNull(), 0.0).when(prices_seen > 1, price * weight).otherwise(opening)
+    average = F.when(prices_seen > 0, F.col("level")).otherwise(inherited)
+    return _recurrence(replace(series, rows=rows), keep, add).select(
+        "seq", "symbol", "ts", "price", average.alias(f"ema_{span}")
+    )
+
+
+def _inherited_levels(series: Series, weight: float) -> DataFrame:
+    """The average just before each segment; null before the symbol's first price."""
+    price, later_prices = F.col("price"), F.col("later_prices")
+    after = series.reversed().window.rowsBetween(Window.unboundedPreceding, -1)
+    by_segment = Window.partitionBy("symbol").orderBy(SEGMENT)
+    earlier_prices = F.sum("prices").over(by_segment.rowsBetween(Window.unboundedPreceding, -1))
     segments = (
-        smoothed.where(IS_CUT)
+        series.rows.withColumn("later_prices", F.count(price).over(after))
         .groupBy("symbol", SEGMENT)
         .agg(
-            F.max("prices_seen").alias("prices"),
-            F.max_by("level", "prices_seen").alias("end_level"),
-            F.coalesce(F.max("first_price"), F.lit(0.0)).alias("start_level"),
+            F.count(price).alias("prices"),
+            F.sum(price * weight * F.pow(1 - weight, later_prices)).alias("own_share"),
+            F.max_by(price, F.when(price.isNotNull(), later_prices)).alias("first_price"),
         )
+        .fillna(0.0, ["own_share", "first_price"])
         .withColumn("has_begun", earlier_prices > 0)
     )
-    keep = F.when(F.col("has_begun"), F.pow(decay, "prices")).otherwise(0.0)
-    add = F.col("end_level") - keep * F.col("start_level")
-    inherited = F.when(F.col("has_begun"), F.lag("level").over(earlier))
+    has_begun, decay = F.col("has_begun"), F.pow(1 - weight, "prices")
+    keep = F.when(has_begun, decay).otherwise(0.0)
+    add = F.col("own_share") + F.when(has_begun, 0.0).otherwise(decay * F.col("first_price"))
+    inherited = F.when(has_begun, F.lag("level").over(by_segment))
     return _recurrence(short_series(segments, ["symbol"], [SEGMENT]), keep, add).select(
         "symbol", SEGMENT, inherited.alias("inherited")
     )

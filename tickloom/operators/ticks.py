@@ -1,7 +1,7 @@
 """Which ticks count, and in what order.
 
 Ticks are ordered by ``ts``, with ``seq`` breaking ties. Symbols compare exactly and repeated
-ticks all count; ``quality.cleaned`` is the place that normalises and deduplicates.
+ticks all count; ``quality.with_verdict`` is the place that normalises and deduplicates.
 """
 
 import math

@@ -17,10 +17,10 @@ def field_census(messages: DataFrame) -> DataFrame:
         name.isin(*NUMBER_FIELDS) & kind.isin("number", "null")
     )
     return (
-        messages.select("logged_at", F.inline(json_text.members(payload_text())))
+        messages.select("logged_at", F.explode(json_text.quoted_members(payload_text())))
         .groupBy(
-            F.col("name").alias("member_name"),
-            json_text.value_kind(F.col("value")).alias("json_kind"),
+            json_text.unquoted(F.col("key")).alias("member_name"),
+            json_text.kind_of(F.col("value")).alias("json_kind"),
         )
         .agg(
             F.count("*").alias("messages"),

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import bars, indicators, prices
-from tickloom.operators.dashboard import Dashboard, views_at_questions
+from tickloom.operators.dashboard import Dashboard
+from tickloom.operators.past_views import views_at_questions
 from tickloom.operators.ticks import newest
 from tickloom.sources import datasets
 

@@ -72,7 +72,8 @@ def _new_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build an indicator table from the stored ticks, then update it with the topic's new ones."""
-    indicators = IndicatorTable(Outputs(spark, "indicators").table("indicators"))
+    outputs = Outputs(spark, "indicators")
+    indicators = IndicatorTable(outputs.table("indicators"), outputs.table("day-ends"))
     indicators.build(datasets.ticks(spark, data_dir))
     indicators.add(_new_ticks(spark, data_dir))
     return indicators.read(spark)

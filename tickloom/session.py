@@ -1,16 +1,20 @@
 """Spark session settings. The jobs give the same results on a session without them."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# Every write and every stream uses these, unless its session says otherwise.
+JOB_SETTINGS = {
     # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+SESSION_SETTINGS = {
+    **JOB_SETTINGS,
+    "spark.sql.session.timeZone": "UTC",
     # Recording the Python line of every column expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -21,13 +25,13 @@ def build_session(
     name: str = "tickloom", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the library's settings, overridden by ``settings``."""
-    merged = {**SETTINGS, **(settings or {})}
+    merged = {**SESSION_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks of the session run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks of the session run in this process's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -49,3 +53,16 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def defaulted(spark: SparkSession, settings: Mapping[str, object]) -> AbstractContextManager[None]:
+    """Like ``configured``, but only for the settings that the session leaves open."""
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    return configured(spark, unset)
+
+
+@contextmanager
+def writing(rows: DataFrame) -> Iterator[DataFrameWriter]:
+    """The writer of ``rows``, with ``JOB_SETTINGS`` in force."""
+    with defaulted(rows.sparkSession, JOB_SETTINGS):
+        yield rows.write

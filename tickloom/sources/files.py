@@ -1,7 +1,8 @@
 """Small file operations on whatever file system a path names."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The number of bytes in the file or under the folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents if they are absent."""
     system, location = _locate(spark, path)
@@ -31,6 +38,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"Cannot create {path}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder with a random name under ``parent``, removed again when the block ends."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    make_folder(spark, path)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and without relative parts, for comparing locations."""
     system, location = _locate(spark, path)

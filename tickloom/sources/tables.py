@@ -1,7 +1,7 @@
 """Tables that jobs read and write: a folder of Parquet files, or a table in a catalog."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tickloom.session import configured
+from tickloom.session import configured, writing
 from tickloom.sources import files
 
 Schema = StructType | str
@@ -75,6 +75,10 @@ class Table(ABC):
         rows = self.read(spark, with_partition, partition_by)
         return rows.where(F.col(partition_by) == value).drop(partition_by)
 
+    def write_partition(self, rows: DataFrame, partition_by: str, value: str) -> None:
+        """Make ``rows`` the content of one such partition."""
+        self.replace_partitions(rows.withColumn(partition_by, F.lit(value)), partition_by)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent."""
         spark = rows.sparkSession
@@ -86,53 +90,35 @@ class Table(ABC):
             )
         self._append(rows)
 
-    def upsert(
+    def merge(
         self,
         rows: DataFrame,
-        keys: Sequence[str],
         partition_by: str,
-        newest_by: Sequence[str] = (),
-        keep: Sequence[str] = (),
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> None:
-        """Insert ``rows``, updating stored rows with the same ``keys``; null equals null.
+        """Rewrite the partitions that ``rows`` fall in as ``combine(stored rows, rows)``.
 
-        A stored row retains its ``keep`` columns, and stays whole if it is greater in the
-        ``newest_by`` columns. Only the touched partitions are read and rewritten, so a key must
-        always fall in the same partition. ``rows`` must be unique in ``keys``, and is read twice.
+        No other partition is read. ``rows`` is read more than once, so it should be cheap to.
         """
         spark = rows.sparkSession
         touched = [row[0] for row in rows.select(partition_by).distinct().collect()]
-        if not touched:
-            return
         if None in touched:
-            raise ValueError(f"Cannot upsert rows whose {partition_by} is null")
-        if self.exists(spark):
-            stored = self._scan(spark, rows.schema, partition_by)
-            identity = list(dict.fromkeys([*keys, partition_by]))
-            stored = stored.where(F.col(partition_by).isin(touched))
-            rows = _merged(stored, rows, identity, newest_by, keep)
-        self.replace_partitions(rows.hint("rebalance", partition_by), partition_by)
-
-
-def _merged(
-    stored: DataFrame,
-    rows: DataFrame,
-    keys: Sequence[str],
-    newest_by: Sequence[str],
-    keep: Sequence[str],
-) -> DataFrame:
-    updated = [name for name in rows.columns if name not in (*keys, *keep)]
-    return (
-        stored.withColumn("_incoming", F.lit(False))
-        .unionByName(rows.withColumn("_incoming", F.lit(True)))
-        .groupBy(*keys)
-        .agg(
-            F.max_by(F.struct(*updated), F.struct(*newest_by, "_incoming")).alias("_row"),
-            *[F.min_by(name, "_incoming").alias(name) for name in keep],
-        )
-        .select(*keys, *keep, "_row.*")
-        .select(*rows.columns)
-    )
+            raise ValueError(f"Cannot merge rows whose {partition_by} is null")
+        if touched:
+            stored = self.read(spark, rows.schema.simpleString(), partition_by)
+            merged = combine(stored.where(F.col(partition_by).isin(touched)), rows)
+            self.replace_partitions(merged.hint("rebalance", partition_by), partition_by)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], partition_by: str) -> None:
+        """Insert ``rows`` in the place of stored rows with the same ``keys``, which are not null.
+
+        ``rows`` must be unique in ``keys``, and a key must always fall in the same partition.
+        """
+
+        def incoming_win(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            return incoming.unionByName(stored.join(incoming, list(keys), "left_anti"))
+
+        self.merge(rows, partition_by, incoming_win)
 
 
 @dataclass(frozen=True)
@@ -156,13 +142,19 @@ class FolderTable(Table):
         # Going straight to the partition's folder saves listing all the others.
         return FolderTable(f"{self.path}/{partition_by}={value}").read(spark, schema)
 
+    def write_partition(self, rows: DataFrame, partition_by: str, value: str) -> None:
+        with writing(rows) as writer:
+            writer.mode("overwrite").parquet(f"{self.path}/{partition_by}={value}")
+
     def replace(self, rows: DataFrame) -> None:
         # Only a folder of the library's own is overwritten, so a mistyped path loses no files.
-        rows.write.mode("overwrite").parquet(f"{self.path}/edition=current")
+        self.write_partition(rows, "edition", "current")
 
     def replace_partitions(self, rows: DataFrame, partition_by: str) -> None:
-        writer = rows.write.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        with writing(rows) as writer:
+            writer.option("partitionOverwriteMode", "dynamic").parquet(
+                self.path, mode="overwrite", partitionBy=partition_by
+            )
 
     def _scan(self, spark: SparkSession, schema: Schema, partition_by: str | None) -> DataFrame:
         return spark.read.schema(schema).parquet(
@@ -170,7 +162,8 @@ class FolderTable(Table):
         )
 
     def _append(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path)
+        with writing(rows) as writer:
+            writer.mode("append").parquet(self.path)
 
 
 @dataclass(frozen=True)
@@ -198,7 +191,7 @@ class CatalogTable(Table):
 
     def replace(self, rows: DataFrame) -> None:
         self.create(rows.sparkSession, rows.schema)
-        self._in_table_order(rows).write.insertInto(self.name, overwrite=True)
+        self._insert(rows, overwrite=True)
 
     def replace_partitions(self, rows: DataFrame, partition_by: str) -> None:
         spark = rows.sparkSession
@@ -207,7 +200,7 @@ class CatalogTable(Table):
         if [column.name for column in columns if column.isPartition] != [partition_by]:
             raise ValueError(f"{self.name} is not partitioned by {partition_by}")
         with configured(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-            self._in_table_order(rows).write.insertInto(self.name, overwrite=True)
+            self._insert(rows, overwrite=True)
 
     def _scan(self, spark: SparkSession, schema: Schema, partition_by: str | None) -> DataFrame:
         # Streams write through sessions of their own, which this one's file cache does not see.
@@ -215,10 +208,12 @@ class CatalogTable(Table):
         return spark.table(self.name).to(_struct(schema))
 
     def _append(self, rows: DataFrame) -> None:
-        self._in_table_order(rows).write.insertInto(self.name)
+        self._insert(rows, overwrite=False)
 
-    def _in_table_order(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*rows.sparkSession.table(self.name).columns)
+    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        in_table_order = rows.select(*rows.sparkSession.table(self.name).columns)
+        with writing(in_table_order) as writer:
+            writer.insertInto(self.name, overwrite)
 
 
 def open_table(target: str, table_format: str = "parquet") -> Table:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.clock import instant
+from tickloom.session import parallelism
 from tickloom.sources import files
 from tickloom.sources.tables import FolderTable
 
@@ -22,6 +23,8 @@ LATEST = "latest"
 
 # A Kafka message's seq is its offset with the partition number in the low bits.
 _PARTITION_BITS = 16
+# Payloads compress so well that a file too small for Spark to split is still long work to parse.
+_SMALL_BYTES_PER_CORE = 8 << 20
 
 
 class Topic(ABC):
@@ -66,7 +69,7 @@ class FolderTopic(Topic):
 
     def publish(self, messages: DataFrame) -> None:
         """Append the messages, with ``seq`` rising in the order of the DataFrame."""
-        newest = self.read(messages.sparkSession).agg(F.max("seq")).first()[0]
+        newest = self._scan(messages.sparkSession).agg(F.max("seq")).first()[0]
         first_seq = 0 if newest is None else newest + 1
         self.restore(
             messages.withColumns(
@@ -84,7 +87,7 @@ class FolderTopic(Topic):
         FolderTable(self.path).append(logged)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return FolderTable(self.path).read(spark, schemas.MESSAGES)
+        return self._spread(self._scan(spark))
 
     def follow(self, spark: SparkSession, start: str, checkpoint: str) -> DataFrame:
         def decide() -> str:
@@ -92,17 +95,27 @@ class FolderTopic(Topic):
 
         messages = follow_parquet(spark, self.path, schemas.MESSAGES)
         position = json.loads(files.remember(spark, f"{checkpoint}/start-position", decide))
-        if position is None:
-            return messages
-        micros, seq = position
-        logged_at = F.col("logged_at")
-        return messages.where(
-            (logged_at > instant(micros)) | ((logged_at == instant(micros)) & (F.col("seq") > seq))
-        )
+        if position is not None:
+            logged_at, end, last_seq = F.col("logged_at"), instant(position[0]), position[1]
+            is_later = (logged_at > end) | ((logged_at == end) & (F.col("seq") > last_seq))
+            messages = messages.where(is_later)
+        return self._spread(messages)
+
+    def _scan(self, spark: SparkSession) -> DataFrame:
+        return FolderTable(self.path).read(spark, schemas.MESSAGES)
+
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        """Deal a topic of a few small files out to all cores. A large one is never shuffled."""
+        spark = messages.sparkSession
+        cores = parallelism(spark)
+        has_few_files = 0 < len(self._scan(spark).inputFiles()) < cores
+        if has_few_files and files.size(spark, self.path) < cores * _SMALL_BYTES_PER_CORE:
+            return messages.repartition(cores, "seq")
+        return messages
 
     def _end(self, spark: SparkSession) -> tuple[int, int] | None:
         position = F.struct(F.unix_micros("logged_at"), "seq")
-        return self.read(spark).agg(F.max(position)).first()[0]
+        return self._scan(spark).agg(F.max(position)).first()[0]
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -127,9 +140,13 @@ class KafkaTopic(Topic):
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read_options(self, start: str) -> dict[str, str]:
-        """The connector's options for reading from ``start``."""
-        return {**self._connection(), "subscribe": self.name, "startingOffsets": start}
+    def read_options(self, start: str, tasks: int) -> dict[str, str]:
+        """The connector's options for reading from ``start``.
+
+        The offsets are split into ``tasks`` ranges, so a busy partition is not one task's work.
+        """
+        reading = {"subscribe": self.name, "startingOffsets": start, "minPartitions": str(tasks)}
+        return {**reading, **self._connection()}
 
     def write_options(self) -> dict[str, str]:
         """The connector's options for publishing."""
@@ -140,10 +157,12 @@ class KafkaTopic(Topic):
         records.write.format("kafka").options(**self.write_options()).save()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.read.load(format="kafka", **self.read_options(EARLIEST)))
+        options = self.read_options(EARLIEST, parallelism(spark))
+        return from_kafka_records(spark.read.load(format="kafka", **options))
 
     def follow(self, spark: SparkSession, start: str, checkpoint: str) -> DataFrame:
-        return from_kafka_records(spark.readStream.load(format="kafka", **self.read_options(start)))
+        options = self.read_options(start, parallelism(spark))
+        return from_kafka_records(spark.readStream.load(format="kafka", **options))
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}

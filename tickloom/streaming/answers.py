@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
 from tickloom.defaults import BASE_SYMBOL
-from tickloom.functions.clock import instant
+from tickloom.functions.clock import DAY, MICROS, instant
 from tickloom.operators.joins import price_as_of
 from tickloom.operators.prompts import DEMO, answer_mode, template_answer
-from tickloom.operators.ticks import newest, priced
+from tickloom.operators.ticks import priced
 from tickloom.sources.tables import Table
 from tickloom.streaming.run import Commit, StreamRun
 from tickloom.workspace import cached
@@ -17,30 +17,40 @@ from tickloom.workspace import cached
 TEMPLATE_ANSWERS = "question_id bigint, price double, price_ts timestamp, answer string"
 
 
+def _in_force(quotes: DataFrame, first: int, last: int) -> DataFrame:
+    """The quotes that held at some time from ``first`` to ``last``, in epoch microseconds.
+
+    Older files are skipped, unless there was no quote in the whole day before ``first``.
+    """
+    ts = F.col("ts")
+    earlier = quotes.where(ts <= instant(first))
+    for candidates in (earlier.where(ts >= instant(first - DAY * MICROS)), earlier):
+        opening = candidates.agg(F.unix_micros(F.max(ts))).first()[0]
+        if opening is not None:
+            return quotes.where(ts.between(instant(opening), instant(last)))
+    return quotes.where(ts <= instant(last))
+
+
 def start_template_answers(
     questions: DataFrame, ticks: Table, answers: Table, run: StreamRun
 ) -> StreamingQuery:
-    """Answer a stream's demo questions with the base coin's price when each was asked.
-
-    A batch sorts only the ticks from the last one before its first question to its last question.
-    """
+    """Answer a stream's demo questions with the base coin's price when each was asked."""
 
     def answer(batch: DataFrame, commit: Commit) -> None:
-        ts, asked_at = F.col("ts"), F.unix_micros("asked_at")
+        asked_at = F.unix_micros("asked_at")
+        first, last = batch.agg(F.min(asked_at), F.max(asked_at)).first()
+        if first is None:
+            return
         stored = priced(ticks.read(batch.sparkSession, schemas.TICKS))
-        quotes = stored.where(F.col("symbol") == BASE_SYMBOL)
-        with cached(batch) as asked:
-            first, last = asked.agg(F.min(asked_at), F.max(asked_at)).first()
-            opening = newest(quotes.where(ts <= instant(first)), 1).select(F.unix_micros(ts)).first()
-            in_force = quotes.where(ts.between(instant(opening[0] if opening else first), instant(last)))
-            price = F.coalesce("quote_price", F.lit(0.0))
-            rows = price_as_of(asked, in_force, "asked_at", "question_id").select(
-                "question_id",
-                price.alias("price"),
-                F.col("quote_ts").alias("price_ts"),
-                template_answer(price).alias("answer"),
-            )
-            commit.append(rows, answers)
+        quotes = _in_force(stored.where(F.col("symbol") == BASE_SYMBOL), first, last)
+        price = F.coalesce("quote_price", F.lit(0.0))
+        rows = price_as_of(batch, quotes, "asked_at", "question_id").select(
+            "question_id",
+            price.alias("price"),
+            F.col("quote_ts").alias("price_ts"),
+            template_answer(price).alias("answer"),
+        )
+        commit.append(rows, answers)
 
     demo = questions.where(answer_mode() == DEMO).select("question_id", "asked_at")
     return run.to_batches(demo, answer)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators.messages import decode, inspect, with_fault
+from tickloom.operators.messages import FIELDS, decode, inspect, screen
 from tickloom.operators.quality import TICK_IDENTITY
 from tickloom.operators.ticks import placed
 from tickloom.sources.tables import Table, require_apart
@@ -32,13 +32,14 @@ def start_screened_ingest(
 ) -> StreamingQuery:
     """Append sound messages to ``table`` as ticks, and faulty ones unchanged to ``quarantine``."""
     require_apart(spark, table, quarantine)
+    is_faulty = F.col("reason").isNotNull()
 
     def route(batch: DataFrame, commit: Commit) -> None:
-        with cached(batch) as messages:
-            commit.append(decode(messages.where(F.col("reason").isNull())), table)
-            commit.append(messages.where(F.col("reason").isNotNull()), quarantine)
+        with cached(batch.withColumn("payload", F.when(is_faulty, F.col("payload")))) as screened:
+            commit.append(screened.where(~is_faulty).select("seq", *FIELDS, "ts"), table)
+            commit.append(screened.where(is_faulty).drop(*FIELDS, "ts"), quarantine)
 
-    return run.to_batches(with_fault(run.follow(spark, topic)), route)
+    return run.to_batches(screen(run.follow(spark, topic)), route)
 
 
 def start_distinct_ingest(

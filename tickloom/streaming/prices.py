@@ -27,11 +27,17 @@ def start_current_prices(
     replayed batches cannot set a price back.
     """
 
-    def update(batch: DataFrame, commit: Commit) -> None:
+    def newest(ticks: DataFrame) -> DataFrame:
         bucket = F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int")
-        newest = batch.groupBy("symbol").agg(F.max(F.struct(*TICK_ORDER, "price")).alias("tick"))
-        with cached(newest.select("symbol", "tick.*", bucket.alias("bucket"))) as rows:
-            table.upsert(rows, ["symbol"], "bucket", newest_by=TICK_ORDER)
+        return (
+            ticks.groupBy("symbol")
+            .agg(F.max(F.struct(*TICK_ORDER, "price")).alias("tick"))
+            .select("symbol", "tick.*", bucket.alias("bucket"))
+        )
+
+    def update(batch: DataFrame, commit: Commit) -> None:
+        with cached(newest(batch)) as rows:
+            table.merge(rows, "bucket", lambda stored, fresh: newest(stored.unionByName(fresh)))
 
     ticks = placed(decode_prices(run.follow(spark, topic))).where(F.col("price").isNotNull())
     return run.to_batches(ticks, update)
@@ -62,7 +68,6 @@ def start_indicators(
         with cached(joined) as ticks:
             rows = with_indicators(symbol_series(ticks), length).to_frame().where("is_new")
             commit.append(rows.select(*batch.columns, sma_name(length), "volatility"), table)
-            kept = indicator_history(ticks.drop("is_new"), length)
-            state.replace_partitions(kept.withColumn("turn", F.lit(turn)), "turn")
+            state.write_partition(indicator_history(ticks.drop("is_new"), length), "turn", turn)
 
     return run.to_batches(charted(decode_prices(run.follow(spark, topic))), advance)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.defaults import COMMIT_INTERVAL
-from tickloom.session import configured, is_local, parallelism
+from tickloom.session import JOB_SETTINGS, defaulted, is_local, parallelism
 from tickloom.sources import files
 from tickloom.sources.tables import CatalogTable, Table
 from tickloom.sources.topics import EARLIEST, LATEST, Topic
@@ -35,7 +35,7 @@ class Commit:
 
     def append(self, rows: DataFrame, table: Table) -> None:
         """Add rows exactly once: they form a partition, which a rerun of the batch replaces."""
-        table.replace_partitions(rows.withColumn(COMMIT, F.lit(self.label)), COMMIT)
+        table.write_partition(rows, COMMIT, self.label)
 
     def read(self, spark: SparkSession, table: Table, schema: str) -> DataFrame:
         """The rows that this batch has appended to ``table``."""
@@ -103,13 +103,13 @@ class StreamRun:
         timing = {"processingTime": self.trigger} if self.trigger else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).trigger(**timing)
         # A stream copies the session's settings when it starts.
-        with configured(rows.sparkSession, _stream_settings(rows.sparkSession)):
+        with defaulted(rows.sparkSession, _stream_settings(rows.sparkSession)):
             return start(writer.option("checkpointLocation", f"{self.checkpoint}/query"))
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, object]:
-    """The library's choices for whatever the session leaves open."""
     settings: dict[str, object] = {
+        **JOB_SETTINGS,
         # Sessions are merged before the shuffle, so a hot symbol sends sessions and not ticks.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
@@ -129,4 +129,4 @@ def _stream_settings(spark: SparkSession) -> dict[str, object]:
             ),
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         }
-    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    return settings

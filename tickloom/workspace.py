@@ -7,9 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.session import is_local
+from tickloom.session import configured, is_local, writing
+from tickloom.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCOPE_SETTING = "spark.tickloom.scratchScope"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,8 +32,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/tickloom/{application}/{label}-{uuid.uuid4().hex[:12]}"
+    parent = spark.conf.get(_SCOPE_SETTING, None) or _application_folder(spark)
+    return f"{parent}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/tickloom/{spark.sparkContext.applicationId}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate results of a ``with`` block in a new folder that ends with it.
+
+    DataFrames from inside the block may depend on them, so write or collect those before it ends.
+    """
+    with (
+        files.temporary_folder(spark, _application_folder(spark)) as folder,
+        configured(spark, {_SCOPE_SETTING: folder}),
+    ):
+        yield
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -42,7 +61,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path)
+    with writing(rows) as writer:
+        writer.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
