@@ -105,7 +105,7 @@ class Table(ABC):
         if None in touched:
             raise ValueError(f"Cannot merge rows whose {partition_by} is null")
         if touched:
-            stored = self.read(spark, rows.schema.simpleString(), partition_by)
+            stored = self.read(spark, rows.schema.toNullable(), partition_by)
             merged = combine(stored.where(F.col(partition_by).isin(touched)), rows)
             self.replace_partitions(merged.hint("rebalance", partition_by), partition_by)
 
