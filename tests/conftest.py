@@ -3,7 +3,7 @@ import os
 import pytest
 
 from tests.odd_data import write_odd_data
-from tickloom.operators.series import SEGMENT_ROWS_SETTING
+from tickloom.operators.cuts import SEGMENT_ROWS_SETTING
 from tickloom.session import build_session, configured
 from tickloom.sources.tables import FolderTable
 from tickloom.sources.topics import FolderTopic

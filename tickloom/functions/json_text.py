@@ -8,14 +8,13 @@ A name that is repeated in an object keeps its first place and its last value.
 """
 
 from collections.abc import Callable
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_COMPLAINT = "_rejected_text"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _NUMERIC_TEXT = r"\A\s*+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 # An escape or a raw control character: all that can be wrong inside a string.
@@ -50,20 +49,26 @@ def kind_of(value: Column) -> Column:
     )
 
 
-def parse_object(text: Column, schema: StructType) -> Column:
-    """A JSON object as a struct; null if ``text`` is anything else.
+def parse_fields(text: Column, schema: StructType) -> Column:
+    """The members of a JSON object as a struct, to be trusted only where ``is_object`` holds.
 
     A member of the wrong type is null and leaves the other fields intact.
     """
-    text_fields = [field.name for field in schema if field.dataType != DoubleType()]
+    with_complaint = StructType([*schema, StructField(_COMPLAINT, StringType())])
+    return F.from_json(text, with_complaint, {**_STRICT, "columnNameOfCorruptRecord": _COMPLAINT})
 
-    def checked(padded: Column) -> Column:
-        # The parser turns a string with broken syntax into a null field and carries on.
-        value = F.get(padded, 0)
-        filled = reduce(and_, (value[name].isNotNull() for name in text_fields), F.lit(True))
-        return F.when((F.array_size(padded) == 2) & (filled | is_json(text)), value)
 
-    return _once(_parse_padded(text, schema), checked)
+def is_object(text: Column, fields: Column) -> Column:
+    """Whether the ``text`` that ``parse_fields`` made ``fields`` of is exactly one JSON object.
+
+    It is if the parser had no complaint and the text ends at its first closing brace. Only the
+    few other texts are read a second time.
+    """
+    before_brace = F.substring_index(text, "}", 1)
+    is_plain = fields[_COMPLAINT].isNull() & (
+        F.octet_length(before_brace) + 1 == F.octet_length(text)
+    )
+    return is_plain | (document_kind(text) == "object")
 
 
 def member_names(text: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.indicators import with_indicators
 from tickloom.operators.joins import lookup
+from tickloom.operators.sketches import for_sketching
 from tickloom.operators.ticks import charted, is_volume, symbol_series
 from tickloom.workspace import materialize
 
@@ -40,7 +41,7 @@ def normal_profiles(measures: DataFrame) -> DataFrame:
         spread = F.greatest((quantiles[2] - quantiles[0]) / _DECILE_RANGE, F.lit(least))
         profile = F.struct(quantiles[1].alias("center"), spread.alias("spread"))
         profiles.append(profile.alias(f"normal_{name}"))
-    return measures.groupBy("symbol").agg(*profiles)
+    return for_sketching(measures).groupBy("symbol").agg(*profiles)
 
 
 def score(

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.indicators import with_returns
-from tickloom.operators.series import running_count, split_series
+from tickloom.operators.series import Series, running_count
 from tickloom.operators.ticks import is_volume, symbol_series, tradable
 from tickloom.workspace import materialize
 
@@ -25,7 +25,8 @@ def _median_moves(usable: DataFrame) -> DataFrame:
     returns = with_returns(symbol_series(usable)).to_frame()
     moves = returns.select("symbol", "seq", F.abs("strict_return").alias("move")).dropna()
     return (
-        split_series(materialize(moves, "moves"), ["symbol"], ["move", "seq"])
+        Series(materialize(moves, "moves"), ["symbol"], ["move", "seq"])
+        .split()
         .running(from_least=running_count())
         .reversed()
         .running(from_greatest=running_count())

@@ -2,9 +2,11 @@
 
 The loadings are the leading singular vector of the sparse matrix of symbols by minutes. There can
 be any number of symbols, but a year has only half a million minutes. So the iteration runs on
-vectors over minutes, while the matrix stays on the executors and is read once per step.
+vectors over minutes, while the matrix stays on the executors and is read once per step. A history
+with too many minutes to broadcast is iterated by joins instead.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -13,8 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.joins import lookup
 from tickloom.workspace import materialize
 
+# Four years of minutes.
+MAX_BROADCAST_MINUTES = 1 << 21
 # The numbers broadcast in one step. A longer history takes fewer vectors a step, and more steps.
 _BROADCAST_VALUES = 1 << 22
 _MAX_VECTORS = 16
@@ -71,40 +76,23 @@ def _leading_eigenpair(
     raise RuntimeError(f"The market factor did not settle in {_MAX_STEPS} steps")
 
 
-def factor_loadings(returns: DataFrame, tolerance: float = 5e-4) -> DataFrame:
-    """``(symbol, minutes, loading)`` for one-minute returns, neither centred nor scaled.
-
-    The loadings have length 1 and a sum that is not negative. They explain all but ``tolerance``
-    of what the best loadings explain, and are null if no price ever moves.
-    """
-    # One row per symbol, of at most one entry per minute.
-    entries = F.collect_list(F.struct(F.unix_seconds("minute_start").alias("at"), "minute_return"))
+def _by_broadcast(returns: DataFrame, market: pa.Table, tolerance: float) -> DataFrame:
+    minutes = market["at"].to_numpy()
+    # One row per symbol, of at most one entry for each of those minutes.
+    entries = F.collect_list(F.struct("at", "minute_return"))
     symbols = materialize(
         returns.groupBy("symbol").agg(
             entries["at"].alias("times"), entries["minute_return"].alias("returns")
         ),
         "returns-by-symbol",
     )
-    market = (
-        symbols.select(F.inline(F.arrays_zip("times", "returns")))
-        .groupBy("times")
-        .agg(F.sum("returns").alias("total"), F.max(F.col("returns") != 0).alias("moves"))
-        .toArrow()
-        .sort_by("times")
-    )
-    if not pc.any(market["moves"]).as_py():
-        count = F.array_size("times").cast("bigint")
-        return symbols.select("symbol", count.alias("minutes")).withColumn(
-            "loading", F.lit(None).cast("double")
-        )
-    minutes = market["times"].to_numpy()
     strength, factor = _leading_eigenpair(
         lambda vectors: _gram_product(symbols.drop("symbol"), minutes, vectors),
         len(minutes),
         tolerance,
     )
-    sign = -1.0 if factor @ market["total"].to_numpy() < 0 else 1.0
-    shared = returns.sparkSession.sparkContext.broadcast((minutes, sign * factor / strength**0.5))
+    scale = math.copysign(strength**-0.5, factor @ market["total"].to_numpy())
+    shared = returns.sparkSession.sparkContext.broadcast((minutes, scale * factor))
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         times, weights = shared.value
@@ -114,3 +102,52 @@ def factor_loadings(returns: DataFrame, tolerance: float = 5e-4) -> DataFrame:
             yield pa.record_batch([batch["symbol"], *figures], ["symbol", "minutes", "loading"])
 
     return symbols.mapInArrow(load, "symbol string, minutes bigint, loading double")
+
+
+def _by_joins(returns: DataFrame, tolerance: float) -> DataFrame:
+    """Power iteration in which both the loadings and the factor are tables."""
+    loading, image, move = F.col("loading"), F.col("image"), F.col("minute_return")
+    loadings = _minute_counts(returns).withColumn("loading", F.xxhash64("symbol") / 2.0**63)
+    for _ in range(_MAX_STEPS):
+        factor = (
+            lookup(returns, loadings, ["symbol"], "inner")
+            .groupBy("at")
+            .agg(F.sum(loading * move).alias("factor"))
+        )
+        images = (
+            lookup(returns, factor, ["at"], "inner")
+            .groupBy("symbol")
+            .agg(F.sum(F.col("factor") * move).alias("image"))
+        )
+        step = materialize(loadings.join(images, "symbol"), "loadings")
+        sums = map(F.sum, (loading * loading, loading * image, image * image, image))
+        before, overlap, after, total = step.agg(*sums).first()
+        scaled = image * math.copysign(after**-0.5, total)
+        loadings = step.select("symbol", "minutes", scaled.alias("loading"))
+        if before * after <= overlap**2 * (1 + tolerance**2):
+            return loadings
+    raise RuntimeError(f"The market factor did not settle in {_MAX_STEPS} steps")
+
+
+def _minute_counts(returns: DataFrame) -> DataFrame:
+    return returns.groupBy("symbol").agg(F.count("*").alias("minutes"))
+
+
+def factor_loadings(
+    returns: DataFrame, tolerance: float = 5e-4, max_minutes: int = MAX_BROADCAST_MINUTES
+) -> DataFrame:
+    """``(symbol, minutes, loading)`` for one-minute returns, neither centred nor scaled.
+
+    The loadings have length 1 and a sum that is not negative, and are null if no price ever
+    moves. They are final once another step would turn them by less than ``tolerance`` radians.
+    """
+    at = F.unix_seconds("minute_start").alias("at")
+    returns = materialize(returns.select("symbol", at, "minute_return"), "minute-returns")
+    moves = F.bool_or(F.col("minute_return") != 0)
+    minutes, has_moves = returns.agg(F.count_distinct("at"), moves).first()
+    if not has_moves:
+        return _minute_counts(returns).withColumn("loading", F.lit(None).cast("double"))
+    if minutes > max_minutes:
+        return _by_joins(returns, tolerance)
+    market = returns.groupBy("at").agg(F.sum("minute_return").alias("total"))
+    return _by_broadcast(returns, market.toArrow().sort_by("at"), tolerance)

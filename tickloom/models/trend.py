@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR, MICROS, micros_between, seconds_between, utc_date
 from tickloom.operators.joins import lookup
+from tickloom.operators.sketches import for_sketching
 from tickloom.operators.ticks import tradable
 from tickloom.workspace import materialize
 
@@ -139,14 +140,7 @@ def _improve(days: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _fit_in_passes(days: DataFrame, large: DataFrame) -> list[DataFrame]:
-    lines = materialize(
-        lookup(days, large, _KEYS, "inner")
-        .groupBy(*_KEYS)
-        .agg(F.count_distinct("ts").alias("times"))
-        .where(F.col("times") >= MIN_DISTINCT_TIMES)
-        .join(_flat_lines(lookup(days, large, _KEYS, "inner")), list(_KEYS)),
-        "trial-lines",
-    )
+    lines = materialize(_flat_lines(lookup(days, large, _KEYS, "inner")), "trial-lines")
     allowed = F.col("bound") * (1 + _RELATIVE_SLACK) + F.col("mean_price") * _PRICE_SLACK
     is_final = F.col("mean_abs_error") <= allowed
     finished = []
@@ -162,23 +156,31 @@ def _fit_in_passes(days: DataFrame, large: DataFrame) -> list[DataFrame]:
 
 
 def _flat_lines(days: DataFrame) -> DataFrame:
-    return days.groupBy(*_KEYS).agg(
-        F.count("*").alias("ticks"),
-        F.min("ts").alias("first_ts"),
-        F.percentile_approx("ts", 0.5, 1000).alias("middle_ts"),
-        F.avg("price").alias("mean_price"),
-        F.percentile_approx("price", 0.5, 1000).alias("start_price"),
-        F.lit(0.0).alias("slope_per_hour"),
-        F.lit(0.0).alias("bound"),
+    """The first trial line of each day with enough distinct times: its median price."""
+    # A sketch of 2^6 entries counts exactly as long as it is not full.
+    distinct_times = F.theta_sketch_estimate(F.theta_sketch_agg(F.unix_micros("ts"), 6))
+    return (
+        for_sketching(days)
+        .groupBy(*_KEYS)
+        .agg(
+            F.count("*").alias("ticks"),
+            distinct_times.alias("times"),
+            F.min("ts").alias("first_ts"),
+            F.percentile_approx("ts", 0.5, 1000).alias("middle_ts"),
+            F.avg("price").alias("mean_price"),
+            F.percentile_approx("price", 0.5, 1000).alias("start_price"),
+        )
+        .where(F.col("times") >= MIN_DISTINCT_TIMES)
+        .withColumns({"slope_per_hour": F.lit(0.0), "bound": F.lit(0.0)})
     )
 
 
 def daily_trends(ticks: DataFrame, max_in_one_piece: int = MAX_TICKS_IN_ONE_PIECE) -> DataFrame:
     """Per symbol and day: the line ``start_price + slope_per_hour * hours since first_ts``."""
     days = tradable(ticks).select("symbol", utc_date("ts").alias("tick_day"), "ts", "price")
-    oversized = days.groupBy(*_KEYS).count().where(F.col("count") > max_in_one_piece).drop("count")
-    if oversized.isEmpty():
+    oversized = days.groupBy(*_KEYS).count().where(F.col("count") > max_in_one_piece)
+    large = materialize(oversized.drop("count"), "large-days")
+    if large.isEmpty():
         return _fit_whole(days)
-    large = materialize(oversized, "large-days")
     small = _fit_whole(lookup(days, large, _KEYS, "left_anti"))
-    return reduce(lambda first, second: first.unionByName(second), _fit_in_passes(days, large), small)
+    return reduce(lambda done, more: done.unionByName(more), _fit_in_passes(days, large), small)

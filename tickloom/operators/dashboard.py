@@ -22,7 +22,7 @@ from tickloom.operators.ticks import (
     last_known,
     newest,
     newest_per,
-    short_symbol_series,
+    symbol_series,
 )
 from tickloom.sources.tables import Table
 from tickloom.workspace import materialize
@@ -71,8 +71,9 @@ class Dashboard:
 
     def snapshot(self) -> DataFrame:
         """Every tick that has a symbol, with its indicators."""
-        series = with_indicators(short_symbol_series(charted(self.recent)), self.length)
-        return series.to_frame().select(
+        series = symbol_series(charted(self.recent), is_short=True)
+        rows = with_indicators(series, self.length).to_frame()
+        return rows.select(
             "seq",
             "symbol",
             "ts",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.defaults import POLL_SECONDS
 from tickloom.functions import json_text
 from tickloom.functions.clock import HOUR, MICROS, floor_time, micros_between, seconds_between
-from tickloom.operators.columns import with_computed_once
+from tickloom.functions.evaluation import computed_once
 from tickloom.operators.quotes import FIRST_ERROR_STATUS, UPDATED_MEMBER, coins, successful
 
 _TOO_MANY_REQUESTS = 429
@@ -63,9 +63,8 @@ def hourly_poll_health(
 
 def missed_coins(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """The coin ids that were asked for but left out of an otherwise readable response."""
-    answered = with_computed_once(
-        successful(responses), "answered", json_text.member_names(F.col("body"))
-    ).where(F.col("answered").isNotNull())
+    names = computed_once(json_text.member_names(F.col("body")))
+    answered = successful(responses).select("poll_id", names.alias("answered")).dropna()
     asked = F.array_distinct(F.array_compact("ids"))
     # Array differences take linear time, where a search per id would be quadratic in long lists.
     outcomes = F.create_map(
@@ -76,7 +75,7 @@ def missed_coins(requests: DataFrame, responses: DataFrame) -> DataFrame:
     )
     missed = F.col("missed")
     return (
-        requests.join(answered.select("poll_id", "answered"), "poll_id")
+        requests.join(answered, "poll_id")
         .select("producer_id", "requested_at", F.explode(outcomes).alias("missed", "coin_ids"))
         .withColumn("coin_id", F.explode("coin_ids"))
         .groupBy("coin_id")

@@ -12,7 +12,7 @@ from tickloom import schemas
 from tickloom.defaults import INDICATOR_LENGTH
 from tickloom.functions.clock import MINUTE, clock_label, floor_time
 from tickloom.functions.numbers import relative_change
-from tickloom.operators.series import Series
+from tickloom.operators.series import Segments, Series
 from tickloom.operators.ticks import TICK_ORDER, charted, newest_per, symbol_series
 
 # A price this close to its average, relatively, is on neither side of it.
@@ -53,12 +53,12 @@ def _add_returns(rows: DataFrame, window: WindowSpec) -> DataFrame:
     )
 
 
-def with_moving_average(series: Series, length: int = INDICATOR_LENGTH) -> Series:
+def with_moving_average(series: Series, length: int = INDICATOR_LENGTH) -> Segments:
     """Add the mean of the last ``length`` prices; null unless all of them are there."""
     return series.trailing(length - 1, lambda rows, window: _add_average(rows, window, length))
 
 
-def with_returns(series: Series) -> Series:
+def with_returns(series: Series) -> Segments:
     """Add tick-to-tick returns as fractions; null where the divisor is missing or zero.
 
     ``price_return`` is taken from ``filled_price``, which carries the last price across missing
@@ -69,10 +69,10 @@ def with_returns(series: Series) -> Series:
         strict = relative_change(F.col("price"), F.lag("price").over(window))
         return _add_returns(rows.withColumn("strict_return", strict), window)
 
-    return series.trailing(1, compute, per=F.col("price").isNull())
+    return series.trailing(1, compute, anchor=F.col("price").isNotNull())
 
 
-def with_indicators(series: Series, length: int = INDICATOR_LENGTH) -> Series:
+def with_indicators(series: Series, length: int = INDICATOR_LENGTH) -> Segments:
     """Add the moving average, ``price_return`` and ``volatility`` on one sort.
 
     Volatility is the sample standard deviation of the last ``length`` returns, not annualised,
@@ -84,7 +84,7 @@ def with_indicators(series: Series, length: int = INDICATOR_LENGTH) -> Series:
         averaged = _add_average(rows, window, length)
         return _add_returns(averaged, window).withColumn("volatility", spread)
 
-    return series.trailing(length, compute, per=F.col("price").isNull())
+    return series.trailing(length, compute, anchor=F.col("price").isNotNull())
 
 
 def indicator_history(
@@ -102,13 +102,13 @@ def crossovers(ticks: DataFrame, length: int = INDICATOR_LENGTH) -> DataFrame:
     """The ticks whose price has moved to the other side of its moving average."""
     average, direction = F.col(sma_name(length)), F.col("direction")
     distance = F.col("price") - average
-    series = with_moving_average(symbol_series(charted(ticks)), length)
+    segments = with_moving_average(symbol_series(charted(ticks)), length)
 
     def turns(rows: DataFrame) -> DataFrame:
         return (
             rows.where(F.abs(distance) > _SIDE_TOLERANCE * F.abs(average))
             .withColumn("direction", F.when(distance > 0, "up").otherwise("down"))
-            .withColumn("stays", direction.eqNullSafe(F.lag(direction).over(series.window)))
+            .withColumn("stays", direction.eqNullSafe(F.lag(direction).over(segments.window)))
             .where(~F.col("stays"))
         )
 
@@ -117,7 +117,7 @@ def crossovers(ticks: DataFrame, length: int = INDICATOR_LENGTH) -> DataFrame:
         return rows.withColumn("crosses", crosses).where("crosses")
 
     return (
-        series.transform(turns)
+        segments.transform(turns)
         .stitched(confirm_first_turns)
         .select("seq", "symbol", "ts", "price", average, direction)
     )

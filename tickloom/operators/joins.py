@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.operators.series import split_series
+from tickloom.operators.series import Series
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -18,44 +18,44 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.hint("rebalance"), list(keys), how)
 
 
+def with_last_quote(rows: DataFrame, by_symbol: bool = False) -> DataFrame:
+    """The rows marked ``is_probe``, each with ``quote_ts`` and ``quote_price``.
+
+    All other rows are quotes, and a probe gets the last one at or before its own ``ts``. With
+    ``by_symbol`` it sees only those of its own symbol. Probes and quotes form one ordered series,
+    so no probe is ever paired with more than one quote.
+    """
+    is_quote, order = ~F.col("is_probe"), ["ts", "is_probe", "seq"]
+
+    def carry_quote(segment: DataFrame, window: WindowSpec) -> DataFrame:
+        so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+        return segment.withColumns(
+            {
+                f"quote_{name}": F.last(F.when(is_quote, F.col(name)), True).over(so_far)
+                for name in ("ts", "price")
+            }
+        )
+
+    series = Series(rows, ["symbol"], order) if by_symbol else Series.single(rows, order)
+    return series.trailing(1, carry_quote, is_quote).to_frame().where("is_probe").drop("is_probe")
+
+
 def price_as_of(
     probes: DataFrame, ticks: DataFrame, at: str, probe_id: str, by_symbol: bool = False
 ) -> DataFrame:
     """Add ``quote_ts`` and ``quote_price``: the last of ``ticks`` at or before each probe's time.
 
     ``at`` names the probes' time and ``probe_id`` a bigint that tells simultaneous probes apart.
-    With ``by_symbol`` a probe sees only the ticks of its own ``symbol``. Probes and ticks are
-    merged into one ordered series, so no probe is ever paired with more than one tick.
+    With ``by_symbol`` a probe sees only the ticks of its own ``symbol``.
     """
-    series_key = F.col("symbol") if by_symbol else F.lit("")
-    quotes = ticks.select(
-        series_key.alias("series"),
-        "ts",
-        F.lit(False).alias("is_probe"),
-        F.col("seq").alias("id"),
-        F.struct("ts", "price").alias("quote"),
-    )
+    keys = ["symbol"] if by_symbol else []
+    quotes = ticks.select(*keys, "ts", F.lit(False).alias("is_probe"), "seq", "price")
     asked = probes.select(
-        series_key.alias("series"),
+        *keys,
         F.col(at).alias("ts"),
         F.lit(True).alias("is_probe"),
-        F.col(probe_id).alias("id"),
+        F.col(probe_id).alias("seq"),
         F.struct(*probes.columns).alias("probe"),
     )
-
-    def carry_quote(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        so_far = window.rowsBetween(Window.unboundedPreceding, 0)
-        return rows.withColumn("quote", F.last("quote", ignorenulls=True).over(so_far))
-
     merged = quotes.unionByName(asked, allowMissingColumns=True)
-    return (
-        split_series(merged, ["series"], ["ts", "is_probe", "id"])
-        .trailing(1, carry_quote, per=F.when(~F.col("is_probe"), True))
-        .to_frame()
-        .where("is_probe")
-        .select(
-            "probe.*",
-            F.col("quote.ts").alias("quote_ts"),
-            F.col("quote.price").alias("quote_price"),
-        )
-    )
+    return with_last_quote(merged, by_symbol).select("probe.*", "quote_ts", "quote_price")

@@ -8,8 +8,8 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType, V
 
 from tickloom.functions import json_text
 from tickloom.functions.clock import parse_iso
+from tickloom.functions.evaluation import computed_once
 from tickloom.functions.numbers import finite
-from tickloom.operators.columns import with_computed_once
 
 # The members of a tick message.
 PAYLOAD_SCHEMA = StructType(
@@ -39,9 +39,13 @@ def encode(ticks: DataFrame, key: Column) -> DataFrame:
 
 
 def _parsed(messages: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
-    texts = messages.select(*keep, payload_text().alias("_text"))
-    parsed = with_computed_once(texts, "_members", json_text.parse_object(F.col("_text"), schema))
-    return parsed.select(*keep, "_members.*")
+    text, fields = F.col("_text"), F.col("_fields")
+    return (
+        messages.select(*keep, payload_text().alias("_text"))
+        .withColumn("_fields", computed_once(json_text.parse_fields(text, schema)))
+        .withColumn("_fields", computed_once(F.when(json_text.is_object(text, fields), fields)))
+        .select(*keep, *[f"_fields.{name}" for name in schema.names])
+    )
 
 
 def decode(
@@ -56,7 +60,7 @@ def decode(
     ticks = _parsed(messages, StructType([PAYLOAD_SCHEMA[name] for name in fields]), keep)
     if "event_time" not in fields:
         return ticks
-    return with_computed_once(ticks, "ts", parse_iso(F.col("event_time")))
+    return ticks.withColumn("ts", computed_once(parse_iso(F.col("event_time"))))
 
 
 def decode_prices(messages: DataFrame, keep: Sequence[str] = ("seq",)) -> DataFrame:
@@ -71,7 +75,7 @@ def string_members(messages: DataFrame, name: str) -> DataFrame:
     ``decode`` is more lenient: it keeps the text of a value of any other type.
     """
     values = _parsed(messages, StructType([StructField(name, VariantType())]), keep=())
-    return with_computed_once(values, name, json_text.as_string(F.col(name))).dropna()
+    return values.withColumn(name, computed_once(json_text.as_string(F.col(name)))).dropna()
 
 
 def inspect(messages: DataFrame) -> DataFrame:
@@ -115,7 +119,8 @@ def screen(messages: DataFrame) -> DataFrame:
     )
     second_look = F.when(has_gap, json_text.quoted_members(payload_text()))
     return (
-        with_computed_once(decode(messages, keep=messages.columns), "_members", second_look)
+        decode(messages, keep=messages.columns)
+        .withColumn("_members", computed_once(second_look))
         .withColumn("reason", F.when(has_gap, reason))
         .drop("_members")
     )

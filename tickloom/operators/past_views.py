@@ -1,19 +1,33 @@
-"""The dashboard as it stood at moments in the past, for auditing what an answer could rest on."""
+"""The dashboard as it stood at moments in the past, for auditing what an answer could rest on.
 
-from collections.abc import Sequence
+Joining each question with its slice would multiply the questions by the slice's length. Instead
+ticks and questions are shuffled once into one timeline. Each task walks its segments in order and
+keeps only the last slice of ticks in memory.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.defaults import BASE_SYMBOL, RECENT_TICKS, TRACKED_COINS
 from tickloom.functions.numbers import finite
-from tickloom.operators.series import Series, split_timeline
+from tickloom.operators.cuts import IS_LENT
+from tickloom.operators.series import Series
 
 
-def _timeline(questions: DataFrame, ticks: DataFrame) -> Series:
-    """Ticks and questions as one series, in which a question follows the ticks of its instant."""
+def _timeline(questions: DataFrame, ticks: DataFrame, limit: int) -> DataFrame:
+    """Ticks and questions in order. A question's slice is the ``slice_ticks`` ticks before it."""
+    is_question = F.col("is_question")
     tick_rows = ticks.where(F.col("ts").isNotNull()).select(
-        "ts", F.lit(False).alias("is_question"), F.col("seq").alias("id"), "symbol", "price"
+        "ts",
+        F.lit(False).alias("is_question"),
+        F.col("seq").alias("id"),
+        "symbol",
+        finite(F.col("price")).alias("price"),
     )
     question_rows = questions.select(
         F.col("asked_at").alias("ts"),
@@ -21,45 +35,54 @@ def _timeline(questions: DataFrame, ticks: DataFrame) -> Series:
         F.col("question_id").alias("id"),
     )
     merged = tick_rows.unionByName(question_rows, allowMissingColumns=True)
-    return split_timeline(merged, ["ts", "is_question", "id"])
+    segments = Series.single(merged, ["ts", "is_question", "id"]).padded(limit, ~is_question)
+    seen = F.count_if(~is_question).over(segments.window.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        segments.rows.withColumn("slice_ticks", F.least(seen, F.lit(limit)).cast("int"))
+        .where(~(is_question & F.col(IS_LENT)))
+        .sortWithinPartitions(*segments.segment_keys, *segments.order)
+        .select(*merged.columns, "slice_ticks")
+    )
 
 
-def _slices_at(questions: DataFrame, ticks: DataFrame, limit: int) -> DataFrame:
-    """``(question_id, recent)``: the last ``limit`` ticks at each question, oldest first.
+class _Slices:
+    """The slices of some questions, as matrices with a row per question and the newest tick first.
 
-    The ticks are packed into pages of ``limit``, so a question's slice lies within two
-    neighbouring pages. The work is one shuffle of the ticks plus ``limit`` steps per question.
+    ``ends`` tells how many of ``ticks`` precede each question, and ``sizes`` how many it sees.
     """
-    is_question, seen, page = F.col("is_question"), F.col("seen"), F.col("page")
-    series = _timeline(questions, ticks).padded(limit, per=F.when(~is_question, True))
-    so_far = series.window.rowsBetween(Window.unboundedPreceding, 0)
-    tick = F.struct(seen, "ts", "symbol", finite(F.col("price")).alias("price"))
-    question = F.struct("id", (seen - page * limit).cast("int").alias("seen_on_page"))
-    # A page's ticks become one row, which a row for each of the page's questions follows.
-    pages = (
-        series.rows.withColumn("seen", F.count_if(~is_question).over(so_far))
-        .withColumn("page", F.floor((seen - 1) / limit))
-        .groupBy(*series.segment_keys, page, F.when(is_question, question).alias("question"))
-        .agg(F.sort_array(F.collect_list(tick)).alias("ticks"))
-    )
-    before = (
-        Window.partitionBy(*series.segment_keys)
-        .orderBy(page, "question")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
 
-    def of_last_page(name: str) -> Column:
-        on_pages = F.when(F.col("question").isNull(), F.col(name))
-        return F.coalesce(F.last(on_pages, ignorenulls=True).over(before), F.array())
+    def __init__(self, ticks: pa.RecordBatch, ends: np.ndarray, sizes: np.ndarray) -> None:
+        self.ticks, self.ends, self.sizes = ticks, ends, sizes
+        symbols = ticks["symbol"].dictionary_encode()
+        self.names = symbols.dictionary
+        # Every row ends in at least one place of -1, which reads no symbol and no price.
+        ages = np.arange(sizes.max() + 1)
+        places = np.where(ages < sizes[:, None], ends[:, None] - 1 - ages, -1)
+        self.codes = np.append(symbols.indices.fill_null(-1), np.int32(-1))[places]
+        self.prices = np.append(ticks["price"].fill_null(np.nan), np.nan)[places]
 
-    seen_on_page = F.col("question.seen_on_page")
-    recent = F.concat(F.slice("older", seen_on_page + 1, limit), F.slice("newer", 1, seen_on_page))
-    return (
-        pages.withColumn("newer", of_last_page("ticks"))
-        .withColumn("older", of_last_page("newer"))
-        .where(F.col("question").isNotNull())
-        .select(F.col("question.id").alias("question_id"), recent.alias("recent"))
-    )
+    def symbol_counts(self) -> pa.Array:
+        steps = np.diff(np.sort(self.codes, axis=1), axis=1)
+        return pa.array(np.count_nonzero(steps, axis=1), pa.int32())
+
+    def time_spans(self) -> list[pa.Array]:
+        edges = (self.ends - self.sizes, self.ends - 1)
+        return [self.ticks["ts"].take(pa.array(edge, mask=self.sizes == 0)) for edge in edges]
+
+    def last_prices(self, symbol: str) -> np.ndarray:
+        quoted = self._quoted(symbol)
+        newest = self.prices[np.arange(len(quoted)), quoted.argmax(axis=1)]
+        return np.where(quoted.any(axis=1), newest, 0.0)
+
+    def mean_prices(self, symbol: str) -> pa.Array:
+        quoted = self._quoted(symbol)
+        counts = quoted.sum(axis=1)
+        means = self.prices.sum(axis=1, where=quoted) / np.maximum(counts, 1)
+        return pa.array(means, mask=counts == 0)
+
+    def _quoted(self, symbol: str) -> np.ndarray:
+        code = self.names.index(symbol).as_py()
+        return (self.codes == code) & (code >= 0) & ~np.isnan(self.prices)
 
 
 def views_at_questions(
@@ -69,27 +92,40 @@ def views_at_questions(
     symbols: Sequence[str] = tuple(TRACKED_COINS),
     mean_of: str = BASE_SYMBOL,
 ) -> DataFrame:
-    """What the dashboard showed when each question was asked, for auditing the answers."""
-    recent, averaged = F.col("recent"), F.col("averaged")
+    """What the newest ``limit`` ticks showed when each question was asked.
 
-    def prices(symbol: str) -> Column:
-        own = F.filter(recent, lambda tick: (tick["symbol"] == symbol) & tick["price"].isNotNull())
-        return own["price"]
+    Each of ``symbols`` has a column with its last price in the slice, or 0.
+    """
 
-    def last(values: Column) -> Column:
-        return F.try_element_at(values, F.lit(-1))
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = []
+        for batch in batches:
+            is_tick = pc.invert(batch["is_question"]).to_numpy(zero_copy_only=False)
+            ticks = pa.concat_batches([*carried, batch.filter(is_tick)])
+            carried = [ticks.slice(max(len(ticks) - limit, 0))]
+            asked = batch.filter(~is_tick)
+            if len(asked) == 0:
+                continue
+            ends = len(ticks) - is_tick.sum() + np.cumsum(is_tick)[~is_tick]
+            slices = _Slices(ticks, ends, asked["slice_ticks"].to_numpy())
+            figures = [
+                asked["id"],
+                asked["slice_ticks"],
+                slices.symbol_counts(),
+                *slices.time_spans(),
+                *map(slices.last_prices, symbols),
+                slices.mean_prices(mean_of),
+            ]
+            yield pa.record_batch(figures, names=list(columns))
 
-    total = F.aggregate(averaged, F.lit(0.0), lambda so_far, price: so_far + price)
-    return (
-        _slices_at(questions, ticks, limit)
-        .withColumn("averaged", prices(mean_of))
-        .select(
-            "question_id",
-            F.array_size(recent).alias("slice_ticks"),
-            F.array_size(F.array_compact(F.array_distinct(recent["symbol"]))).alias("slice_symbols"),
-            F.get(recent, 0)["ts"].alias("oldest_ts"),
-            last(recent)["ts"].alias("newest_ts"),
-            *[F.coalesce(last(prices(name)), F.lit(0.0)).alias(name.lower()) for name in symbols],
-            F.try_divide(total, F.array_size(averaged)).alias(f"{mean_of.lower()}_mean"),
-        )
-    )
+    columns = {
+        "question_id": "bigint",
+        "slice_ticks": "int",
+        "slice_symbols": "int",
+        "oldest_ts": "timestamp",
+        "newest_ts": "timestamp",
+        **{symbol.lower(): "double" for symbol in symbols},
+        f"{mean_of.lower()}_mean": "double",
+    }
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+    return _timeline(questions, ticks, limit).mapInArrow(walk, schema)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import BASE_SYMBOL, TRACKED_COINS
-from tickloom.functions.clock import MINUTE, floor_time, seconds_between, shift_time, utc_date
+from tickloom.functions.clock import MINUTE, floor_time, seconds_between, shift_time
 from tickloom.functions.numbers import dollars, is_finite
-from tickloom.operators.joins import lookup, price_as_of
-from tickloom.operators.series import running_max, split_timeline
+from tickloom.operators.joins import lookup, with_last_quote
+from tickloom.operators.series import Series, running_max
 from tickloom.operators.ticks import TICK_ORDER, charted, last_known, placed, tradable
 from tickloom.workspace import materialize
 
@@ -104,7 +104,7 @@ def minute_board(ticks: DataFrame, symbols: Sequence[str] = tuple(TRACKED_COINS)
         dated = F.when(close.isNotNull(), F.struct("minute_start", close.alias("price")))
         latest[f"coin_{coin}"] = running_max(dated)
         shown.append(F.coalesce(f"coin_{coin}.price", F.lit(0.0)).alias(symbol.lower()))
-    board = split_timeline(minutes, ["minute_start"]).running(**latest)
+    board = Series.single(minutes, ["minute_start"]).split().running(**latest)
     return board.to_frame().select("minute_start", *shown)
 
 
@@ -113,10 +113,9 @@ def relative_prices(
 ) -> DataFrame:
     """Every other coin's ticks in units of ``base``, if that has a recent enough price."""
     usable = tradable(ticks).select("seq", "symbol", "ts", "price")
-    is_base = F.col("symbol") == base
     fresh = F.col("quote_ts") >= shift_time("ts", -max_age_seconds)
     base_price = F.when(fresh, F.col("quote_price"))
-    return price_as_of(usable.where(~is_base), usable.where(is_base), "ts", "seq").select(
+    return with_last_quote(usable.withColumn("is_probe", F.col("symbol") != base)).select(
         *usable.columns,
         F.when(fresh, F.col("quote_ts")).alias("base_ts"),
         base_price.alias("base_price"),

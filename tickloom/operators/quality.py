@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.defaults import INDICATOR_LENGTH, POLL_SECONDS
 from tickloom.functions.clock import MICROS, MINUTE, floor_time, micros_between, shift_time
 from tickloom.functions.numbers import relative_change
-from tickloom.operators.series import ends_window, running_count, split_series
+from tickloom.operators.series import Series, ends_window, running_count
 from tickloom.operators.ticks import TICK_ORDER, is_tradable, placed, symbol_series, tradable
 
 # Two ticks are copies if they agree in all of these.
@@ -23,7 +23,7 @@ def with_verdict(ticks: DataFrame) -> DataFrame:
     normalized = ticks.withColumn("symbol", F.upper(F.nullif(F.trim("symbol"), F.lit(""))))
     # Structs are equal where both hold a null. The plain number in front makes the sort fast.
     keys = {"micros": F.zeroifnull(F.unix_micros("ts")), "tick": F.struct(*TICK_IDENTITY)}
-    copies = split_series(normalized.withColumns(keys).drop(*TICK_IDENTITY), list(keys), ["seq"])
+    copies = Series(normalized.withColumns(keys).drop(*TICK_IDENTITY), list(keys), ["seq"])
     verdict = (
         F.when(F.col("symbol").isNull(), "no_symbol")
         .when(F.col("ts").isNull(), "no_time")
@@ -32,7 +32,8 @@ def with_verdict(ticks: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        copies.running(copy_no=running_count())
+        copies.split()
+        .running(copy_no=running_count())
         .to_frame()
         .select("*", "tick.*")
         .select(*ticks.columns, verdict.alias("verdict"))
@@ -67,8 +68,8 @@ def outages(ticks: DataFrame, poll_seconds: int = POLL_SECONDS, min_missed: int
 
 def frozen_quotes(ticks: DataFrame, min_ticks: int = INDICATOR_LENGTH) -> DataFrame:
     """The stretches of at least ``min_ticks`` in which a symbol's price and volume stood still."""
-    series = symbol_series(tradable(ticks))
-    runs = series.transform(lambda rows: _runs(rows, series.window, min_ticks))
+    segments = symbol_series(tradable(ticks)).split()
+    runs = segments.transform(lambda rows: _runs(rows, segments.window, min_ticks))
     return runs.stitched(_join_runs).where(F.col("ticks") >= min_ticks)
 
 

@@ -9,7 +9,7 @@ from tickloom.operators.bars import minute_returns
 from tickloom.operators.correlations import MIN_SHARED_MINUTES, correlation, varies
 from tickloom.operators.indicators import with_indicators
 from tickloom.operators.joins import lookup
-from tickloom.operators.series import running_count, running_max, running_min, split_series
+from tickloom.operators.series import Series, running_count, running_max, running_min
 from tickloom.operators.ticks import TICK_ORDER, charted, symbol_series, tradable
 from tickloom.workspace import materialize
 
@@ -29,7 +29,8 @@ def volatility_ranking(ticks: DataFrame, length: int = INDICATOR_LENGTH) -> Data
     )
     ranked = materialize(daily, "daily-volatility").withColumn("calm", -F.col("mean_volatility"))
     return (
-        split_series(ranked, ["tick_day"], ["calm", "symbol"])
+        Series(ranked, ["tick_day"], ["calm", "symbol"])
+        .split()
         .running(risk_rank=running_count())
         .to_frame()
         .select(*daily.columns, F.col("risk_rank").cast("int"))
@@ -46,10 +47,10 @@ def drawdowns(ticks: DataFrame) -> DataFrame:
     fall = 1 - price / peak_price
     # The least of these is the deepest tick, and of equally deep ones the first.
     trough = F.struct((-fall).alias("depth"), *TICK_ORDER, price)
-    series = symbol_series(tradable(ticks))
+    segments = symbol_series(tradable(ticks)).split()
     spells = (
         # Shuffling first keeps the two structs out of the shuffle, which halves it.
-        series.transform(lambda rows: rows.repartition(*series.segment_keys))
+        segments.transform(lambda rows: rows.repartition(*segments.segment_keys))
         .running(
             before=True,
             opened=running_max(F.struct(price, *TICK_ORDER)),

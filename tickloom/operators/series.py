@@ -4,12 +4,12 @@ A window partitioned by symbol sorts a symbol's whole history in a single task,
 be a third of the table. Fixed time buckets do not cure that: one burst, or one tick resent a
 billion times, still lands in one bucket.
 
-``split_series`` therefore cuts every long series into *segments* of about equal size, at quantiles
-of its own order, and windows run per segment. What a segment needs from those before it is small:
+A long ``Series`` is therefore cut into ``Segments`` of about equal size, and windows run per
+segment. What a segment needs from those before it is small:
 
 * ``Series.trailing`` lends it the last few rows, for frames that look a fixed number of rows back;
-* ``Series.running`` gives it one total, for frames that reach to the start of the series;
-* ``Series.stitched`` lets each segment work alone, and then repairs the results at the cuts.
+* ``Segments.running`` gives it one total, for frames that reach to the start of the series;
+* ``Segments.stitched`` lets each segment work alone, and then repairs the results at the cuts.
 
 Results equal those of a plain window wherever the cuts fall. The rows are shuffled once, and if no
 series is long the plan is the plain window.
@@ -19,28 +19,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.session import parallelism
-
-SEGMENT_ROWS_SETTING = "spark.tickloom.segmentRows"
-DEFAULT_SEGMENT_ROWS = 2_000_000
-MIN_SEGMENT_ROWS = 256
-# Segments grow rather than exceed this number, which bounds all that is collected or broadcast.
-MAX_SEGMENTS = 100_000
-# A series stays whole unless it fills more segments than this.
-UNCUT_SEGMENTS = 4
-PROBES_PER_SEGMENT = 64
-
-SEGMENT = "_segment"
-# Null in a series that was not cut.
-_LAST_SEGMENT = "_last_segment"
-_IS_LENT = "_is_lent"
+from tickloom.operators.cuts import IS_LENT, LAST_SEGMENT, SEGMENT, find_cuts
+
 _ONLY_KEY = "_timeline"
-_BOOKKEEPING = (SEGMENT, _LAST_SEGMENT, _IS_LENT, _ONLY_KEY)
+_BOOKKEEPING = (SEGMENT, LAST_SEGMENT, IS_LENT, _ONLY_KEY)
 
 
 class Running(NamedTuple):
@@ -78,18 +63,101 @@ def ends_window(window: WindowSpec) -> Column:
 
 @dataclass(frozen=True)
 class Series:
-    """Rows that form one ordered series per key. Made by ``split_series``."""
+    """Rows that form one series per non-null value of ``keys``, sorted by ``order``.
+
+    ``order`` should be unique within a series, as rows that tie in it stay in one segment. Finding
+    the cuts reads those columns at once, so materialise costly input first. ``is_short`` skips
+    that for series that are known to be short, such as those within a top-N slice.
+    """
+
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    is_short: bool = False
+
+    @classmethod
+    def single(cls, rows: DataFrame, order: Sequence[str]) -> "Series":
+        """All rows as one series."""
+        return cls(rows.withColumn(_ONLY_KEY, F.lit(0)), [_ONLY_KEY], order)
+
+    def split(self) -> "Segments":
+        """The long series cut into segments, and each other one as a single segment."""
+        cuts = None if self.is_short else find_cuts(self.rows, self.keys, self.order)
+        rows = cuts.assign(self.rows) if cuts else self.rows
+        return Segments(rows, self.keys, self.order, has_cuts=cuts is not None)
+
+    def padded(self, rows_back: int, anchor: Column | bool = True) -> "Segments":
+        """Segments that start with copies, marked ``IS_LENT``, of rows before them.
+
+        The copies include the last ``rows_back`` rows, and the last ``rows_back`` rows for which
+        ``anchor`` holds, so that "the last row with a price" is found however old it is.
+
+        Nearly always these rows lie just before each cut, and are copied as they pass by. Only if
+        a whole segment may lack them are the cut series read a second time to find them.
+        """
+        if rows_back == 0:
+            return self.split().transform(_as_own)
+        keys, order = self.keys, self.order
+        cuts = None if self.is_short else find_cuts(self.rows, keys, order, rows_back, anchor)
+        if cuts is None:
+            return Segments(_as_own(self.rows), keys, order, has_cuts=False)
+        if cuts.have_lead_ins:
+            rows = cuts.assign_overlapping(self.rows)
+        else:
+            own = cuts.assign(self.rows)
+            rows = _as_own(own).unionByName(self._lent_rows(own, rows_back, anchor))
+        return Segments(rows, keys, order, has_cuts=True)
+
+    def trailing(
+        self,
+        rows_back: int,
+        compute: Callable[[DataFrame, WindowSpec], DataFrame],
+        anchor: Column | bool = True,
+    ) -> "Segments":
+        """Let ``compute`` add window columns that look no further back than ``padded`` allows."""
+        segments = self.padded(rows_back, anchor)
+        computed = compute(segments.rows, segments.window)
+        return replace(segments, rows=computed.where(~F.col(IS_LENT)))
+
+    def _lent_rows(self, rows: DataFrame, count: int, anchor: Column | bool) -> DataFrame:
+        """For each segment, copies of the last ``count`` anchors and other rows before it."""
+        newest_first = [F.desc(name) for name in self.order]
+        from_end = Window.partitionBy(*self.keys, SEGMENT, "_is_anchor").orderBy(*newest_first)
+        tails = (
+            rows.where(F.col(LAST_SEGMENT).isNotNull())
+            .withColumn("_is_anchor", F.lit(anchor))
+            .withColumn("_from_end", F.row_number().over(from_end))
+            .where(F.col("_from_end") <= count)
+        )
+        # A row is needed up to the segment in which `count` newer rows of its kind have appeared.
+        same_kind = Window.partitionBy(*self.keys, "_is_anchor").orderBy(*self.order)
+        needed_until = F.coalesce(F.lead(SEGMENT, count).over(same_kind), LAST_SEGMENT)
+        return (
+            tails.withColumn("_until", needed_until)
+            .where(F.col("_until") > F.col(SEGMENT))
+            .withColumn(SEGMENT, F.explode(F.sequence(F.col(SEGMENT) + 1, "_until")))
+            .select(*rows.columns, F.lit(True).alias(IS_LENT))
+        )
+
+
+def _as_own(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(IS_LENT, F.lit(False))
+
+
+@dataclass(frozen=True)
+class Segments:
+    """Series whose rows are assigned to segments that each fit a task. Made by ``Series``."""
 
     rows: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    has_cuts: bool = False
+    keys: Sequence[str]
+    order: Sequence[str]
+    has_cuts: bool
     descending: bool = False
 
     @property
-    def segment_keys(self) -> tuple[str, ...]:
+    def segment_keys(self) -> list[str]:
         """The columns that identify a segment."""
-        return (*self.keys, SEGMENT) if self.has_cuts else self.keys
+        return [*self.keys, SEGMENT] if self.has_cuts else [*self.keys]
 
     @property
     def window(self) -> WindowSpec:
@@ -100,44 +168,19 @@ class Series:
         """The rows without the segments' bookkeeping."""
         return self.rows.drop(*_BOOKKEEPING)
 
-    def reversed(self) -> "Series":
+    def reversed(self) -> "Segments":
         """The same segments read from the end, so that looking back looks ahead."""
         return replace(self, descending=not self.descending)
 
-    def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Series":
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Segments":
         """Filter the rows or add columns to them."""
         return replace(self, rows=change(self.rows))
 
-    def cut_ones(self) -> "Series":
+    def cut_ones(self) -> "Segments":
         """Only the series that were cut. There must be some."""
-        return replace(self, rows=self.rows.where(F.col(_LAST_SEGMENT).isNotNull()))
-
-    def padded(self, rows_back: int, per: Column | None = None) -> "Series":
-        """Start every segment with copies of the ``rows_back`` rows before it.
-
-        With ``per``, that many rows are copied for each of its few values, so that "the last row
-        with a price" is found however old it is. Rows for which it is null are never copied.
-        """
-        rows = self.rows.withColumn(_IS_LENT, F.lit(False))
-        if self.has_cuts and rows_back > 0:
-            lent = self._lent_rows(rows_back, F.lit(True) if per is None else per)
-            rows = rows.unionByName(lent.withColumn(_IS_LENT, F.lit(True)))
-        return replace(self, rows=rows)
-
-    def trailing(
-        self,
-        rows_back: int,
-        compute: Callable[[DataFrame, WindowSpec], DataFrame],
-        per: Column | None = None,
-    ) -> "Series":
-        """Let ``compute`` add window columns that look no further back than ``padded`` allows.
-
-        The cut series are read twice, so this should be the first step after the split.
-        """
-        computed = compute(self.padded(rows_back, per).rows, self.window)
-        return replace(self, rows=computed.where(~F.col(_IS_LENT)).drop(_IS_LENT))
+        return replace(self, rows=self.rows.where(F.col(LAST_SEGMENT).isNotNull()))
 
-    def running(self, *, before: bool = False, **measures: Running) -> "Series":
+    def running(self, *, before: bool = False, **measures: Running) -> "Segments":
         """Add aggregates over all rows up to this one, or with ``before`` up to the previous.
 
         The cut series are read twice, so the measures should not depend on other windows.
@@ -148,13 +191,13 @@ class Series:
         )
         if not self.has_cuts:
             return replace(self, rows=rows)
-        # One row per segment of a cut series, so MAX_SEGMENTS bounds the broadcast.
+        # One row per segment of a cut series, so the limit on segments bounds the broadcast.
         carried = F.broadcast(self._earlier_totals(measures))
         combined = {
             name: spec.combine(F.col(f"_earlier.{name}"), F.col(name))
             for name, spec in measures.items()
         }
-        rows = rows.join(carried, list(self.segment_keys), "left").withColumns(combined)
+        rows = rows.join(carried, self.segment_keys, "left").withColumns(combined)
         return replace(self, rows=rows.select(*self.rows.columns, *measures))
 
     def stitched(self, repair: Callable[[DataFrame, WindowSpec, Column], DataFrame]) -> DataFrame:
@@ -176,28 +219,6 @@ class Series:
     def _along(self, columns: Sequence[str]) -> list[Column]:
         return [F.desc(name) if self.descending else F.asc(name) for name in columns]
 
-    def _lent_rows(self, count: int, kind: Column) -> DataFrame:
-        """For each segment, copies of the last ``count`` rows of each kind that precede it."""
-        from_end = Window.partitionBy(*self.segment_keys, "_kind").orderBy(
-            *self.reversed()._along(self.order)
-        )
-        tails = (
-            self.cut_ones()
-            .rows.withColumn("_kind", kind)
-            .where(F.col("_kind").isNotNull())
-            .withColumn("_from_end", F.row_number().over(from_end))
-            .where(F.col("_from_end") <= count)
-        )
-        # A row is needed up to the segment in which `count` newer rows of its kind have appeared.
-        step, furthest = (-1, F.lit(0)) if self.descending else (1, F.col(_LAST_SEGMENT))
-        same_kind = Window.partitionBy(*self.keys, "_kind").orderBy(*self._along(self.order))
-        return (
-            tails.withColumn("_until", F.coalesce(F.lead(SEGMENT, count).over(same_kind), furthest))
-            .where(F.col("_until") != F.col(SEGMENT))
-            .withColumn(SEGMENT, F.explode(F.sequence(F.col(SEGMENT) + step, "_until")))
-            .drop("_kind", "_from_end", "_until")
-        )
-
     def _earlier_totals(self, measures: dict[str, Running]) -> DataFrame:
         """For each segment, the measures over all segments before it."""
         earlier = (
@@ -215,67 +236,3 @@ class Series:
             .agg(*totals)
             .select(*self.segment_keys, F.struct(*carried).alias("_earlier"))
         )
-
-
-def short_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
-    """Series that the caller knows to be short, such as those within a top-N slice."""
-    return Series(rows, tuple(keys), tuple(order))
-
-
-def split_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
-    """One series per non-null value of ``keys``, sorted by ``order``, with the long ones cut.
-
-    ``order`` should be unique within a series, as rows that tie in it stay in one segment. The
-    cuts are found now, by two light passes over those columns, so materialise costly input first.
-    """
-    whole = short_series(rows, keys, order)
-    cuts = _find_cuts(whole)
-    if not cuts:
-        return whole
-    # MAX_SEGMENTS bounds the number of cuts, and with it the broadcast.
-    rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), list(keys), "left")
-    rows = rows.withColumns({_LAST_SEGMENT: F.array_size("_cuts"), SEGMENT: F.lit(0)})
-    # A row's segment is the number of cuts before it. The binary search is unrolled into
-    # projections, which stay in generated code and read the broadcast array in place.
-    segment, position = F.col(SEGMENT), F.struct(*order)
-    most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = segment + (1 << bit)
-        passed = F.get("_cuts", further - 1) < position
-        rows = rows.withColumn(SEGMENT, F.when(passed, further).otherwise(segment))
-    rows = rows.select(*whole.rows.columns, SEGMENT, _LAST_SEGMENT)
-    return replace(whole, rows=rows, has_cuts=True)
-
-
-def split_timeline(rows: DataFrame, order: Sequence[str]) -> Series:
-    """All rows as a single series, cut into segments if it is long."""
-    return split_series(rows.withColumn(_ONLY_KEY, F.lit(0)), [_ONLY_KEY], order)
-
-
-def rows_per_segment(spark: SparkSession, total_rows: int) -> int:
-    """A segment size at which no uncut series exceeds one core's share of the rows."""
-    largest = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
-    fair = max(total_rows // (parallelism(spark) * UNCUT_SEGMENTS), MIN_SEGMENT_ROWS)
-    return max(min(fair, largest), total_rows // MAX_SEGMENTS + 1)
-
-
-def _find_cuts(series: Series) -> pa.Table | None:
-    """The sorted cut positions of each long series, estimated from evenly drawn probes."""
-    total_rows = series.rows.count()
-    segment_rows = rows_per_segment(series.rows.sparkSession, total_rows)
-    if total_rows <= UNCUT_SEGMENTS * segment_rows:
-        return None
-    probes_per_segment = min(PROBES_PER_SEGMENT, segment_rows)
-    probes = series.rows.select(*series.keys, *series.order).sample(
-        probes_per_segment / segment_rows, seed=0
-    )
-    everything = series.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_long = F.count("*").over(everything) > UNCUT_SEGMENTS * probes_per_segment
-    ends_segment = F.row_number().over(series.window) % probes_per_segment == 0
-    return (
-        probes.withColumn("_chosen", is_long & ends_segment)
-        .where("_chosen")
-        .groupBy(*series.keys)
-        .agg(F.sort_array(F.collect_list(F.struct(*series.order))).alias("_cuts"))
-        .toArrow()
-    )

@@ -18,11 +18,19 @@ from tickloom.functions.clock import (
 from tickloom.operators.bars import minute_returns
 from tickloom.operators.messages import decode, string_members
 from tickloom.operators.ticks import placed, tradable
-from tickloom.session import parallelism
 from tickloom.workspace import materialize
 
 # 2^14 registers give a standard error of about 0.8%.
 _DISTINCT_PRECISION = 14
+MAX_SKETCHES_PER_GROUP = 10_000
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """``rows`` in a bounded number of tasks, without a shuffle.
+
+    Every task makes a sketch of a hot group, and a single task has to merge them all.
+    """
+    return rows.coalesce(MAX_SKETCHES_PER_GROUP)
 
 
 def _quantiles(column: Column | str, rank_error: float, **levels: float) -> list[Column]:
@@ -37,7 +45,7 @@ def _quantiles(column: Column | str, rank_error: float, **levels: float) -> list
 def daily_price_bands(ticks: DataFrame, rank_error: float = 0.01) -> DataFrame:
     """Each symbol's daily median price and its 5% to 95% band."""
     return (
-        tradable(ticks)
+        for_sketching(tradable(ticks))
         .groupBy("symbol", utc_date("ts").alias("tick_day"))
         .agg(
             F.count("*").alias("ticks"),
@@ -61,15 +69,12 @@ def value_at_risk(ticks: DataFrame, min_minutes: int = 20, rank_error: float = 0
 
 
 def arrival_lags(messages: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Per source, how long after their event time messages reach the topic, in microseconds.
-
-    A source's sketches are merged in one task, so there is one per core and not one per file.
-    """
+    """Per source, how long after their event time messages reach the topic, in microseconds."""
     lag = micros_between("ts", "logged_at")
     return (
         decode(messages, ("event_time", "source"), keep=["logged_at"])
         .where(F.col("ts").isNotNull())
-        .coalesce(parallelism(messages.sparkSession))
+        .transform(for_sketching)
         .groupBy("source")
         .agg(
             F.count("*").alias("messages"),

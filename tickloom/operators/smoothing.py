@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from tickloom.defaults import INDICATOR_LENGTH
 from tickloom.functions.clock import HOUR, MICROS, MINUTE, floor_time, micros_between, shift_time
+from tickloom.operators.cuts import SEGMENT
 from tickloom.operators.series import (
-    SEGMENT,
     Running,
+    Segments,
     Series,
     running_max,
     running_min,
     running_sum,
-    short_series,
-    split_series,
 )
 from tickloom.operators.ticks import charted, symbol_series, tradable
 
@@ -39,10 +38,10 @@ def _solve_recurrence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield batch.set_column(batch.schema.get_field_index("level"), "level", pa.array(level))
 
 
-def _recurrence(series: Series, keep: Column, add: Column) -> DataFrame:
+def _recurrence(segments: Segments, keep: Column, add: Column) -> DataFrame:
     """Add ``level = add + keep * previous level``, valid from a segment's first ``keep`` of 0."""
-    rows = series.rows.withColumns({"keep": keep, "level": add})
-    ordered = rows.sortWithinPartitions(*series.segment_keys, *series.order)
+    rows = segments.rows.withColumns({"keep": keep, "level": add})
+    ordered = rows.sortWithinPartitions(*segments.segment_keys, *segments.order)
     return ordered.mapInArrow(_solve_recurrence, rows.schema).drop("keep")
 
 
@@ -54,13 +53,13 @@ def exponential_average(ticks: DataFrame, span: int = INDICATOR_LENGTH) -> DataF
     inherits follows exactly from one weighted sum per earlier segment.
     """
     weight = 2 / (span + 1)
-    series = symbol_series(charted(ticks).select("seq", "symbol", "ts", "price"))
-    so_far = series.window.rowsBetween(Window.unboundedPreceding, 0)
-    rows = series.rows.withColumn("prices_seen", F.count("price").over(so_far))
-    if series.has_cuts:
+    segments = symbol_series(charted(ticks).select("seq", "symbol", "ts", "price")).split()
+    so_far = segments.window.rowsBetween(Window.unboundedPreceding, 0)
+    rows = segments.rows.withColumn("prices_seen", F.count("price").over(so_far))
+    if segments.has_cuts:
         # One row per segment of a cut series, so the limit on segments bounds the broadcast.
-        levels = F.broadcast(_inherited_levels(series.cut_ones(), weight))
-        rows = rows.join(levels, list(series.segment_keys), "left")
+        levels = F.broadcast(_inherited_levels(segments.cut_ones(), weight))
+        rows = rows.join(levels, segments.segment_keys, "left")
     else:
         rows = rows.withColumn("inherited", F.lit(None).cast("double"))
     price, prices_seen, inherited = F.col("price"), F.col("prices_seen"), F.col("inherited")
@@ -68,19 +67,19 @@ def exponential_average(ticks: DataFrame, span: int = INDICATOR_LENGTH) -> DataF
     opening = F.coalesce(price * weight + inherited * (1 - weight), price)
     add = F.when(price.isNull(), 0.0).when(prices_seen > 1, price * weight).otherwise(opening)
     average = F.when(prices_seen > 0, F.col("level")).otherwise(inherited)
-    return _recurrence(replace(series, rows=rows), keep, add).select(
+    return _recurrence(replace(segments, rows=rows), keep, add).select(
         "seq", "symbol", "ts", "price", average.alias(f"ema_{span}")
     )
 
 
-def _inherited_levels(series: Series, weight: float) -> DataFrame:
+def _inherited_levels(segments: Segments, weight: float) -> DataFrame:
     """The average just before each segment; null before the symbol's first price."""
     price, later_prices = F.col("price"), F.col("later_prices")
-    after = series.reversed().window.rowsBetween(Window.unboundedPreceding, -1)
+    after = segments.reversed().window.rowsBetween(Window.unboundedPreceding, -1)
     by_segment = Window.partitionBy("symbol").orderBy(SEGMENT)
     earlier_prices = F.sum("prices").over(by_segment.rowsBetween(Window.unboundedPreceding, -1))
-    segments = (
-        series.rows.withColumn("later_prices", F.count(price).over(after))
+    totals = (
+        segments.rows.withColumn("later_prices", F.count(price).over(after))
         .groupBy("symbol", SEGMENT)
         .agg(
             F.count(price).alias("prices"),
@@ -94,9 +93,8 @@ def _inherited_levels(series: Series, weight: float) -> DataFrame:
     keep = F.when(has_begun, decay).otherwise(0.0)
     add = F.col("own_share") + F.when(has_begun, 0.0).otherwise(decay * F.col("first_price"))
     inherited = F.when(has_begun, F.lag("level").over(by_segment))
-    return _recurrence(short_series(segments, ["symbol"], [SEGMENT]), keep, add).select(
-        "symbol", SEGMENT, inherited.alias("inherited")
-    )
+    chains = Series(totals, ["symbol"], [SEGMENT], is_short=True).split()
+    return _recurrence(chains, keep, add).select("symbol", SEGMENT, inherited.alias("inherited"))
 
 
 def trailing_span_average(ticks: DataFrame, seconds: int = 5 * MINUTE) -> DataFrame:
@@ -136,7 +134,8 @@ def trailing_span_average(ticks: DataFrame, seconds: int = 5 * MINUTE) -> DataFr
 
     span_ticks = F.col("own_ticks") + F.col("earlier_ticks")
     return (
-        split_series(places, ["symbol", "pane"], ["offset", "role", "seq"])
+        Series(places, ["symbol", "pane"], ["offset", "role", "seq"])
+        .split()
         .running(**totals("own", own_pane))
         .transform(lambda rows: rows.where(role != own_pane))
         .reversed()
@@ -173,9 +172,9 @@ def hourly_time_weighted_average(ticks: DataFrame, max_stand_seconds: int = MINU
     stood = micros_between(
         F.greatest("ts", "hour_start"), F.least("until", shift_time("hour_start", HOUR))
     )
+    newest_first = {"falling_ts": -F.unix_micros("ts"), "falling_seq": F.bitwise_not("seq")}
     return (
-        symbol_series(tradable(ticks))
-        .reversed()
+        Series(tradable(ticks).withColumns(newest_first), ["symbol"], list(newest_first))
         .trailing(1, add_end)
         .to_frame()
         .where(F.col("until") > F.col("ts"))

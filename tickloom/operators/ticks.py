@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.defaults import RECENT_TICKS
 from tickloom.functions.numbers import finite, is_finite
-from tickloom.operators.series import Series, running_count, short_series, split_series
+from tickloom.operators.series import Series, running_count
 
 TICK_ORDER = ("ts", "seq")
 
@@ -47,14 +47,9 @@ def is_volume(volume: Column) -> Column:
     return (volume >= 0) & (volume < math.inf)
 
 
-def symbol_series(ticks: DataFrame) -> Series:
-    """Each symbol's history of any length, ready for window functions."""
-    return split_series(ticks, ["symbol"], TICK_ORDER)
-
-
-def short_symbol_series(ticks: DataFrame) -> Series:
-    """The same for ticks that were already limited to a few per symbol."""
-    return short_series(ticks, ["symbol"], TICK_ORDER)
+def symbol_series(ticks: DataFrame, is_short: bool = False) -> Series:
+    """Each symbol's history. Set ``is_short`` if the ticks are limited to a few per symbol."""
+    return Series(ticks, ["symbol"], TICK_ORDER, is_short)
 
 
 def first_known(value: Column) -> Column:
@@ -83,6 +78,6 @@ def newest_per(ticks: DataFrame, keys: Sequence[str], count: int = RECENT_TICKS)
         newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, TICK_ORDER))
         aged = ticks.withColumn("_age", F.row_number().over(newest_first))
     else:
-        series = split_series(ticks, keys, TICK_ORDER).reversed()
-        aged = series.running(_age=running_count()).to_frame()
+        backwards = Series(ticks, keys, TICK_ORDER).split().reversed()
+        aged = backwards.running(_age=running_count()).to_frame()
     return aged.where(F.col("_age") <= count).select(*ticks.columns)

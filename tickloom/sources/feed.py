@@ -4,7 +4,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import Any
 
@@ -126,4 +126,4 @@ class PriceFeed:
             reply = self.transport(request, self.timeout)
         except Exception as failure:
             reply = Reply(_now(), error=f"{type(failure).__name__}: {failure}")
-        return asdict(reply) if reply else {}
+        return vars(reply) if reply else {}

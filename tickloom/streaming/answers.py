@@ -12,7 +12,6 @@ from tickloom.operators.prompts import DEMO, answer_mode, template_answer
 from tickloom.operators.ticks import priced
 from tickloom.sources.tables import Table
 from tickloom.streaming.run import Commit, StreamRun
-from tickloom.workspace import cached
 
 TEMPLATE_ANSWERS = "question_id bigint, price double, price_ts timestamp, answer string"
 
