@@ -1,11 +1,12 @@
 import os
+import uuid
 
 import pytest
 
 from tests.odd_data import write_odd_data
 from tickloom.operators.cuts import SEGMENT_ROWS_SETTING
 from tickloom.session import build_session, configured
-from tickloom.sources.tables import FolderTable
+from tickloom.sources.tables import CatalogTable, FolderTable
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.run import StreamRun
 
@@ -20,6 +21,7 @@ def spark(tmp_path_factory):
             # Far from UTC and off the full hour, so that any use of the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.ui.showConsoleProgress": "false",
@@ -40,6 +42,18 @@ def odd_dir(tmp_path_factory):
     return write_odd_data(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def folder(request):
+    """Each of the two data folders."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def calls(spark):
+    """A counter that tasks can add to."""
+    return spark.sparkContext.accumulator(0)
+
+
 @pytest.fixture
 def tiny_segments(spark):
     """Cut every series of more than a few rows, as only a hot symbol is cut in production."""
@@ -59,6 +73,11 @@ def table(tmp_path):
     return FolderTable(str(tmp_path / "table"))
 
 
+@pytest.fixture(params=["folder", "catalog"])
+def any_table(request, table):
+    return table if request.param == "folder" else CatalogTable(f"table_{uuid.uuid4().hex}")
+
+
 @pytest.fixture
 def side_table(tmp_path):
     return FolderTable(str(tmp_path / "side-table"))

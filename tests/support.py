@@ -1,8 +1,11 @@
 """Helpers that build small inputs and compare results."""
 
+import io
 import json
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -62,6 +65,21 @@ def message_frame(spark, payloads, first_seq=1):
     return frame(spark, rows, schemas.MESSAGES)
 
 
+def forget_last_commit(run):
+    """Leave a stream's checkpoint as a crash would, just after the last batch wrote its output."""
+    commits = Path(run.checkpoint, "query", "commits")
+    last = max(int(file.name) for file in commits.glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
+def plan_of(rows):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def duck(data_dir, statement):
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
