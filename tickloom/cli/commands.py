@@ -282,7 +282,7 @@ def build_indicators(spark: SparkSession, args: Namespace) -> None:
 
 @command("topic", "target", "ledger", optional=["length"])
 def update_indicators(spark: SparkSession, args: Namespace) -> None:
-    """Add the topic's new and late ticks to that table."""
+    """Add the topic's new and late ticks to a table of indicators."""
     ticks = decode_prices(args.topic.read(spark))
     IndicatorTable(args.target, args.ledger, args.length).add(ticks)
 
@@ -296,7 +296,7 @@ def build_averages(spark: SparkSession, args: Namespace) -> None:
 
 @command("topic", "table", "target", "ledger", optional=["window"])
 def update_averages(spark: SparkSession, args: Namespace) -> None:
-    """Add the topic's new and late ticks to that table.
+    """Add the topic's new and late ticks to a table of window averages.
 
     --table must still hold just the ticks that the averages were built from.
     """
