@@ -10,10 +10,10 @@ from tickloom.plans.risk_sql import WATCHLIST_CORRELATIONS
 from tickloom.sources import datasets
 
 
-def test_a_list_cut_into_tiles_gives_each_pair_once(spark, odd_dir):
-    ticks, watchlists = datasets.ticks(spark, odd_dir), datasets.watchlists(spark, odd_dir)
-    found = watched_correlations(ticks, watchlists, tile_symbols=2)
-    assert_same_rows(found, duck(odd_dir, WATCHLIST_CORRELATIONS))
+def test_small_tiles_and_blocks_give_the_same_pairs(spark, folder):
+    ticks, watchlists = datasets.ticks(spark, folder), datasets.watchlists(spark, folder)
+    found = watched_correlations(ticks, watchlists, tile_symbols=2, block_size=40)
+    assert_same_rows(found, duck(folder, WATCHLIST_CORRELATIONS))
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):

@@ -123,7 +123,10 @@ def as_string(variant: Column) -> Column:
 
 def as_number(variant: Column) -> Column:
     """A variant that is a JSON number or a numeric string, as a double; else null."""
-    return F.regexp_substr(variant.cast("string"), F.lit(_NUMERIC_TEXT)).cast("double")
+    # A plain cast would also accept true, "NaN" and "1d".
+    from_text = F.regexp_substr(variant.cast("string"), F.lit(_NUMERIC_TEXT)).cast("double")
+    is_doubtful = F.schema_of_variant(variant).isin("STRING", "BOOLEAN")
+    return F.when(is_doubtful, from_text).otherwise(variant.try_cast("double"))
 
 
 def as_integer(variant: Column) -> Column:

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.bars import packed_returns
 from tickloom.operators.joins import lookup
 from tickloom.workspace import materialize
 
@@ -76,16 +77,11 @@ def _leading_eigenpair(
     raise RuntimeError(f"The market factor did not settle in {_MAX_STEPS} steps")
 
 
-def _by_broadcast(returns: DataFrame, market: pa.Table, tolerance: float) -> DataFrame:
+def _by_broadcast(returns: DataFrame, tolerance: float) -> DataFrame:
+    totals = returns.groupBy(F.unix_seconds("minute_start").alias("at"))
+    market = totals.agg(F.sum("minute_return").alias("total")).toArrow().sort_by("at")
     minutes = market["at"].to_numpy()
-    # One row per symbol, of at most one entry for each of those minutes.
-    entries = F.collect_list(F.struct("at", "minute_return"))
-    symbols = materialize(
-        returns.groupBy("symbol").agg(
-            entries["at"].alias("times"), entries["minute_return"].alias("returns")
-        ),
-        "returns-by-symbol",
-    )
+    symbols = materialize(packed_returns(returns), "packed-returns")
     strength, factor = _leading_eigenpair(
         lambda vectors: _gram_product(symbols.drop("symbol"), minutes, vectors),
         len(minutes),
@@ -98,8 +94,8 @@ def _by_broadcast(returns: DataFrame, market: pa.Table, tolerance: float) -> Dat
         times, weights = shared.value
         for batch in batches:
             rows, columns, values = _unpack(batch, times)
-            figures = [np.bincount(rows), np.bincount(rows, values * weights[columns])]
-            yield pa.record_batch([batch["symbol"], *figures], ["symbol", "minutes", "loading"])
+            loadings = pa.array(np.bincount(rows, values * weights[columns]))
+            yield batch.select(["symbol", "minutes"]).append_column("loading", loadings)
 
     return symbols.mapInArrow(load, "symbol string, minutes bigint, loading double")
 
@@ -111,11 +107,11 @@ def _by_joins(returns: DataFrame, tolerance: float) -> DataFrame:
     for _ in range(_MAX_STEPS):
         factor = (
             lookup(returns, loadings, ["symbol"], "inner")
-            .groupBy("at")
+            .groupBy("minute_start")
             .agg(F.sum(loading * move).alias("factor"))
         )
         images = (
-            lookup(returns, factor, ["at"], "inner")
+            lookup(returns, factor, ["minute_start"], "inner")
             .groupBy("symbol")
             .agg(F.sum(F.col("factor") * move).alias("image"))
         )
@@ -141,13 +137,11 @@ def factor_loadings(
     The loadings have length 1 and a sum that is not negative, and are null if no price ever
     moves. They are final once another step would turn them by less than ``tolerance`` radians.
     """
-    at = F.unix_seconds("minute_start").alias("at")
-    returns = materialize(returns.select("symbol", at, "minute_return"), "minute-returns")
+    returns = materialize(returns, "minute-returns")
     moves = F.bool_or(F.col("minute_return") != 0)
-    minutes, has_moves = returns.agg(F.count_distinct("at"), moves).first()
+    minutes, has_moves = returns.agg(F.count_distinct("minute_start"), moves).first()
     if not has_moves:
         return _minute_counts(returns).withColumn("loading", F.lit(None).cast("double"))
     if minutes > max_minutes:
         return _by_joins(returns, tolerance)
-    market = returns.groupBy("at").agg(F.sum("minute_return").alias("total"))
-    return _by_broadcast(returns, market.toArrow().sort_by("at"), tolerance)
+    return _by_broadcast(returns, tolerance)

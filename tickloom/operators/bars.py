@@ -145,3 +145,17 @@ def minute_returns(ticks: DataFrame) -> DataFrame:
         .select("symbol", F.col("bar_start").alias("minute_start"), change.alias("minute_return"))
         .where(F.abs("minute_return") <= MAX_MINUTE_RETURN)
     )
+
+
+def packed_returns(returns: DataFrame) -> DataFrame:
+    """``minute_returns`` as a row per symbol: its number of ``minutes``, ``times`` and ``returns``.
+
+    The times are epoch seconds, in order. An array has at most one entry per minute of history.
+    """
+    entry = F.struct(F.unix_seconds("minute_start").alias("at"), "minute_return")
+    entries = F.sort_array(F.collect_list(entry))
+    return returns.groupBy("symbol").agg(
+        F.count("*").alias("minutes"),
+        entries["at"].alias("times"),
+        entries["minute_return"].alias("returns"),
+    )

@@ -1,35 +1,41 @@
 """Which of the coins that users watch together also move together.
 
 Coins are never compared all against all: only pairs that share a watchlist are looked at.
+
+Joining those pairs with the returns would shuffle a row per pair and minute. Instead the coins
+are hashed into shards, and the pairs between two shards form a *block*. A block's task receives
+each series that it needs once, so even a coin on every list is sent only once per shard.
 """
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.bars import minute_returns
+from tickloom.operators.bars import minute_returns, packed_returns
 from tickloom.operators.components import connected_components
 from tickloom.operators.joins import lookup
 from tickloom.operators.prices import watchlist_entries
+from tickloom.session import parallelism
 from tickloom.workspace import materialize
 
 MIN_SHARED_MINUTES = 10
 # A longer watchlist is paired in tiles of about this many symbols a side, each a task's work.
 TILE_SYMBOLS = 256
+# About the most pairs in a block, returns in a shard, and returns compared in one step.
+BLOCK_SIZE = 1_000_000
 
-
-def varies(column: str) -> Column:
-    """Aggregate: whether the values differ. A variance could be rounding noise instead of 0."""
-    return F.min(column) < F.max(column)
-
-
-def correlation(first: str, second: str) -> Column:
-    """Aggregate: Pearson's correlation; null if either side is constant."""
-    spread = F.stddev_pop(first) * F.stddev_pop(second)
-    return F.when(varies(first) & varies(second), F.try_divide(F.covar_pop(first, second), spread))
+_MOMENTS = (
+    "sparse string, dense string, lists bigint, shared_minutes bigint, "
+    "covariation double, spread double"
+)
 
 
 def _watched_pairs(entries: DataFrame, tile_symbols: int) -> DataFrame:
-    """``(sparse, dense, lists)`` for the symbols that share a list, the one with fewer minutes first.
+    """``(sparse, dense, lists)`` for the symbols that share a list; ``sparse`` has fewer minutes.
 
     A list is cut into tiles by a hash of the symbol, and each pair of tiles is a join key of its
     own, so that a huge list is spread over the cluster.
@@ -41,52 +47,107 @@ def _watched_pairs(entries: DataFrame, tile_symbols: int) -> DataFrame:
         F.pmod(F.xxhash64("symbol"), F.col("tiles")).alias("own_tile"),
         F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other_tile"),
     )
-    rows = tiled.toDF("watchlist_id", "sparse", "tile_row", "tile_column")
-    columns = tiled.toDF("watchlist_id", "dense", "tile_column", "tile_row")
+    keys = ["watchlist_id", "tile_row", "tile_column"]
+    # An entry is a short row but yields many pairs, so tiles are dealt out by number, not size.
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = tiled.toDF("watchlist_id", "sparse", "tile_row", "tile_column").repartition(tasks, *keys)
     return (
-        rows.join(columns, ["watchlist_id", "tile_row", "tile_column"])
+        rows.join(tiled.toDF("watchlist_id", "dense", "tile_column", "tile_row"), keys)
         .where(F.col("sparse") < F.col("dense"))
         .groupBy(F.col("sparse.symbol").alias("sparse"), F.col("dense.symbol").alias("dense"))
         .agg(F.count("*").alias("lists"))
     )
 
 
+def _block(pairs: DataFrame, series: DataFrame, block_size: int) -> Column:
+    """A pair's block. There are enough for all cores, and for each to fit in memory."""
+    pair_count = pairs.agg(F.count("*")).scalar()
+    returns, compared = series.agg(F.zeroifnull(F.sum("minutes")), pair_count).first()
+    blocks = max(compared / block_size, 2 * parallelism(pairs.sparkSession))
+    shards = math.ceil(max(returns / block_size, math.sqrt(2 * blocks)))
+    one, other = (F.pmod(F.xxhash64(coin), F.lit(shards)) for coin in ("sparse", "dense"))
+    return F.least(one, other) * shards + F.greatest(one, other)
+
+
+class _BlockReturns:
+    """The packed returns of a block's coins, laid end to end."""
+
+    def __init__(self, series: pa.Table) -> None:
+        self.sizes = series["minutes"].to_numpy()
+        self.values = pc.list_flatten(series["returns"]).to_numpy()
+        times = pc.list_flatten(series["times"]).to_numpy()
+        # A key stands for a coin and a time. The keys are sorted.
+        self.stride = np.ptp(times) + 1
+        self.keys = np.repeat(np.arange(len(series)), self.sizes) * self.stride + times
+
+    def moments(self, sparse: np.ndarray, dense: np.ndarray) -> list[np.ndarray]:
+        """Per pair of coins: their shared minutes, and the two sides of Pearson's fraction."""
+        sizes = self.sizes[sparse]
+        pair = np.repeat(np.arange(len(sparse)), sizes)
+        own = np.arange(len(pair)) + (np.cumsum(self.sizes)[sparse] - np.cumsum(sizes))[pair]
+        wanted = self.keys[own] + ((dense - sparse) * self.stride)[pair]
+        other = np.searchsorted(self.keys[:-1], wanted)
+        is_shared = self.keys[other] == wanted
+        pair = pair[is_shared]
+        shared = np.bincount(pair, minlength=len(sparse))
+
+        def total(values: np.ndarray) -> np.ndarray:
+            return np.bincount(pair, values, len(sparse)).astype(float)
+
+        def centred(places: np.ndarray) -> np.ndarray:
+            values = self.values[places[is_shared]]
+            # Taking off the first value leaves exact zeros where a return is constant.
+            values -= values[(np.cumsum(shared) - shared)[pair]]
+            return values - (total(values) / np.maximum(shared, 1))[pair]
+
+        x, y = centred(own), centred(other)
+        return [shared, total(x * y), np.sqrt(total(x * x) * total(y * y))]
+
+
 def watched_correlations(
     ticks: DataFrame,
     watchlists: DataFrame,
     min_minutes: int = MIN_SHARED_MINUTES,
     tile_symbols: int = TILE_SYMBOLS,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """The correlation of one-minute returns for each pair of coins on a common watchlist.
 
-    Coins with too few returns are dropped before any pair is formed. A pair is followed through
-    the minutes of its sparser coin, so a coin on every list is not copied once per partner.
+    Coins with too few returns are dropped before any pair is formed. The correlation is null if
+    either return is constant over the shared minutes.
     """
-    returns = materialize(minute_returns(ticks), "minute-returns")
-    eligible = (
-        returns.groupBy("symbol")
-        .agg(F.count("*").alias("minutes"))
-        .where(F.col("minutes") >= min_minutes)
-    )
-    entries = lookup(watchlist_entries(watchlists), eligible, ["symbol"], "inner")
-    # A pair is one short row but stands for much work, so pairs are dealt out by number, not size.
-    tasks = int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = _watched_pairs(entries, tile_symbols).repartition(tasks, "sparse")
-    return (
-        pairs.join(returns.toDF("sparse", "minute_start", "sparse_return"), "sparse")
-        .join(returns.toDF("dense", "minute_start", "dense_return"), ["dense", "minute_start"])
-        .groupBy("sparse", "dense", "lists")
-        .agg(
-            F.count("*").alias("shared_minutes"),
-            correlation("sparse_return", "dense_return").alias("correlation"),
+
+    def correlate(pairs: pa.Table, series: pa.Table) -> pa.Table:
+        returns = _BlockReturns(series)
+        sparse, dense = (
+            pc.index_in(pairs[coin], series["symbol"]).cast("int64").to_numpy()
+            for coin in ("sparse", "dense")
         )
+        steps = 1 + np.flatnonzero(np.diff(np.cumsum(returns.sizes[sparse]) // block_size))
+        parts = map(returns.moments, np.split(sparse, steps), np.split(dense, steps))
+        pairs = pairs.drop_columns("block")
+        for name, pieces in zip(("shared_minutes", "covariation", "spread"), zip(*parts)):
+            pairs = pairs.append_column(name, list(pieces))
+        return pairs
+
+    eligible = packed_returns(minute_returns(ticks)).where(F.col("minutes") >= min_minutes)
+    series = materialize(eligible, "packed-returns")
+    entries = lookup(watchlist_entries(watchlists), series, ["symbol"], "inner")
+    pairs = materialize(_watched_pairs(entries, tile_symbols), "watched-pairs")
+    block = _block(pairs, series, block_size).alias("block")
+    needed = pairs.select(block, F.explode(F.array("sparse", "dense")).alias("symbol")).distinct()
+    return (
+        pairs.select("*", block)
+        .groupBy("block")
+        .cogroup(needed.join(series, "symbol").groupBy("block"))
+        .applyInArrow(correlate, _MOMENTS)
         .where(F.col("shared_minutes") >= min_minutes)
         .select(
             F.least("sparse", "dense").alias("symbol_a"),
             F.greatest("sparse", "dense").alias("symbol_b"),
             "lists",
             "shared_minutes",
-            "correlation",
+            F.try_divide("covariation", "spread").alias("correlation"),
         )
     )
 

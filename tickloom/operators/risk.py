@@ -1,12 +1,12 @@
 """How risky each coin is, alone and against the base coin."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import BASE_SYMBOL, INDICATOR_LENGTH
 from tickloom.functions.clock import utc_date
 from tickloom.operators.bars import minute_returns
-from tickloom.operators.correlations import MIN_SHARED_MINUTES, correlation, varies
+from tickloom.operators.correlations import MIN_SHARED_MINUTES
 from tickloom.operators.indicators import with_indicators
 from tickloom.operators.joins import lookup
 from tickloom.operators.series import Series, running_count, running_max, running_min
@@ -80,6 +80,11 @@ def drawdowns(ticks: DataFrame) -> DataFrame:
     )
 
 
+def _varies(column: str) -> Column:
+    """Aggregate: whether the values differ. A variance could be rounding noise instead of 0."""
+    return F.min(column) < F.max(column)
+
+
 def betas(
     ticks: DataFrame, base: str = BASE_SYMBOL, min_minutes: int = MIN_SHARED_MINUTES
 ) -> DataFrame:
@@ -88,15 +93,16 @@ def betas(
     base_returns = minute_returns(ticks.where(is_base)).select(
         "minute_start", F.col("minute_return").alias("base_return")
     )
-    slope = F.try_divide(F.covar_pop("minute_return", "base_return"), F.var_pop("base_return"))
-    beta = F.when(varies("base_return"), F.when(varies("minute_return"), slope).otherwise(0.0))
+    covariance = F.when(_varies("minute_return"), F.covar_pop("minute_return", "base_return"))
+    base_variance = F.when(_varies("base_return"), F.var_pop("base_return"))
+    spread = F.stddev_pop("minute_return") * F.sqrt(base_variance)
     return (
         lookup(minute_returns(ticks.where(~is_base)), base_returns, ["minute_start"], "inner")
         .groupBy("symbol")
         .agg(
             F.count("*").alias("shared_minutes"),
-            beta.alias("beta"),
-            correlation("minute_return", "base_return").alias("correlation"),
+            F.try_divide(F.zeroifnull(covariance), base_variance).alias("beta"),
+            F.try_divide(covariance, spread).alias("correlation"),
         )
         .where(F.col("shared_minutes") >= min_minutes)
     )
