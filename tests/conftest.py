@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
         },
     )

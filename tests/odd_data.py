@@ -55,7 +55,8 @@ def _ticks(rng):
     rows += [("BITCOIN", 3300, 101.5, math.nan)] * 250
     rows += [("ETHEREUM", 3400.5, None, -1.0)] * 40
     rows += [("NEVER-PRICED", seconds, None, 0.0) for seconds in range(0, 3000, 75)]
-    rows += [("LATE-START", step * 300, None if step < 15 else 5.0 + step % 4) for step in range(40)]
+    rows += [("LATE-START", step * 300, None) for step in range(15)]
+    rows += [("LATE-START", step * 300, 5.0 + step % 4) for step in range(15, 40)]
     rows += [("RISING", step * 60, 1.0 + step, math.inf) for step in range(20)]
     rows += [("BITCOIN", None, 5.0), ("TIMELESS", None, 5.0), (None, None, None, None, None)]
     rng.shuffle(rows)
@@ -73,7 +74,8 @@ def _messages(rng):
                 arrivals += [(seconds + delay, body)] * rng.choice([1, 1, 1, 3])
     rng.shuffle(arrivals)
     return [
-        (seq, seq % 4, at(seconds), None, body) for seq, (seconds, body) in enumerate(arrivals, 3600)
+        (seq, seq % 4, at(seconds), None, body)
+        for seq, (seconds, body) in enumerate(arrivals, 3600)
     ]
 
 
@@ -96,7 +98,8 @@ def _polls(rng):
         poll_id, seconds = (number - 75) * 2**56, 3400 + rng.randrange(0, 400, 5)
         asked = rng.sample(coins, rng.randrange(1, 6))
         ids = rng.choice([asked] * 6 + [None, [], [None], [*asked, None, "BITCOIN", *asked]])
-        requests.append((poll_id, rng.choice([1, 1, 2]), at(seconds), ids, rng.choice(["usd", None])))
+        producer_id, currency = rng.choice([1, 1, 2]), rng.choice(["usd", None])
+        requests.append((poll_id, producer_id, at(seconds), ids, currency))
         body = json.dumps(
             {
                 coin: rng.choice(odd_figures)
@@ -119,7 +122,8 @@ def write_odd_data(folder):
     rng = random.Random(7)
     requests, responses = _polls(rng)
     symbols = [*BUSY, *BUSY, *RARE, "PEGGED", "RISING", "NEVER-PRICED", "UNKNOWN"]
-    entries = [(rng.randrange(8), rng.choice([1, 2, 3, None]), rng.choice(symbols)) for _ in range(70)]
+    slots = [1, 2, 3, None]
+    entries = [(rng.randrange(8), rng.choice(slots), rng.choice(symbols)) for _ in range(70)]
     texts = [
         None,
         "",

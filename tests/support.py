@@ -100,7 +100,8 @@ def _as_arrow(result):
 
 def _order(row):
     exact = [(value is None, value) for value in row if not isinstance(value, float | None)]
-    numbers = [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]
+    doubles = [value for value in row if isinstance(value, float)]
+    numbers = [math.inf if math.isnan(value) else value for value in doubles]
     return [value is None for value in row], exact, numbers
 
 

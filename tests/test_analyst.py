@@ -36,7 +36,7 @@ def echo_model(calls, name="small", refused="refuse"):
 
 
 def test_the_briefing_sums_up_only_the_slice(spark):
-    rows = [("OLD", 0, 9.0), ("b", 1, 2.0), ("BITCOIN", 2, 1.0), ("BITCOIN", 3, 2.0), ("C", 3, None)]
+    rows = [("OLD", 0, 9), ("b", 1, 2), ("BITCOIN", 2, 1), ("BITCOIN", 3, 2), ("C", 3, None)]
     assert current_briefing(tick_frame(spark, rows), limit=4) == Briefing(
         "BITCOIN 1.500000\nb 2.000000", 2.0
     )

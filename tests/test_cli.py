@@ -52,6 +52,12 @@ def test_from_responses_to_the_dashboard(tickloom, output, odd_dir, capsys):
     assert rows_of(output("ticks bigint")) == [(published,)]
 
 
+def test_the_producer_warns_of_failed_polls(tickloom, output, caplog):
+    tickloom(f"produce {NO_FEED} --responses {{out}} --topic {{tmp}}/topic {ONCE}")
+    assert rows_of(output("outcome string")) == [("failed",)]
+    assert "unknown url type" in caplog.text
+
+
 def test_a_query_result_outlives_its_intermediate_tables(tickloom, output, odd_dir):
     tickloom("query --name stream_ingest --data {data} --output {out}")
     expected = duck(odd_dir, ingest_sql.STREAM_INGEST).select(["seq", "price"])
@@ -67,7 +73,6 @@ def test_a_query_without_an_output_is_printed(tickloom, odd_dir, capsys):
 @pytest.mark.parametrize(
     "lines",
     [
-        [f"produce {NO_FEED} --responses {{out}} --topic {{tmp}}/topic {ONCE}"],
         [f"fetch {NO_FEED} --requests {{data}}/quote_requests.parquet --responses {{out}}"],
         [f"validate {RESPONSES} --target {{tmp}}/good --quarantine {{out}}"],
         [f"republish {TICKS} --topic {{out}}"],
@@ -81,6 +86,7 @@ def test_a_query_without_an_output_is_printed(tickloom, odd_dir, capsys):
         [f"current-prices {STREAM} --table {{out}}"],
         [f"indicators {STREAM} --table {{out}} --length 3"],
         [f"end-to-end {RESPONSES} --topic {{tmp}}/t --checkpoint {{tmp}}/c --table {{out}}"],
+        [f"ask --question 'Up or down?' {TICKS} --output {{out}}"],
         [f"answer --questions {QUESTIONS} {TICKS} --answers {{out}}"],
         [f"answer-cached --questions {QUESTIONS} {TICKS} --cache {{out}}"],
         [f"answer-stream --inbox {QUESTIONS} {TICKS} --answers {{out}} {ONCE}"],
@@ -124,6 +130,13 @@ def test_every_command_explains_itself(name, capsys):
     assert all(f"--{option}" in printed for option in COMMANDS[name].required)
 
 
+@pytest.mark.parametrize("option", ["--limit 0", "--length -1", "--format iceberg"])
+def test_a_bad_value_is_named(option, capsys):
+    with pytest.raises(SystemExit):
+        cli.parse(f"dashboard --table lake/ticks {option}".split())
+    assert option.split()[1] in capsys.readouterr().err.splitlines()[-1]
+
+
 def test_storage_options_become_session_settings():
     line = "dashboard --table lake.t --format iceberg --warehouse s3a://w --endpoint s.invalid"
     settings = cli.session_settings(cli.parse(line.split()))

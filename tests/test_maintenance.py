@@ -7,7 +7,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, column_of, message_frame, payload, rows_of, tick_frame
+from tests.support import (
+    assert_same_rows,
+    column_of,
+    duck,
+    message_frame,
+    payload,
+    rows_of,
+    tick_frame,
+)
 from tickloom import schemas
 from tickloom.jobs import maintenance
 from tickloom.jobs.derived_tables import IndicatorTable, WindowTable
@@ -15,6 +23,8 @@ from tickloom.operators.bars import window_averages
 from tickloom.operators.indicators import with_indicators
 from tickloom.operators.quality import with_verdict
 from tickloom.operators.ticks import charted, symbol_series
+from tickloom.plans.lake import compact_lake_by_day
+from tickloom.plans.lake_sql import TICKS_PER_DAY
 from tickloom.sources import datasets
 from tickloom.sources.lakehouse import Lakehouse
 from tickloom.sources.tables import FolderTable
@@ -48,8 +58,8 @@ def test_cleaning_again_changes_nothing(spark, odd_dir, table, side_table):
     source = datasets.tick_table(odd_dir)
     for _ in range(2):
         maintenance.clean_table(spark, source, table, side_table)
-    clean, rejected, stored = (one.read(spark, schemas.TICKS) for one in (table, side_table, source))
-    assert rows_of(clean.union(rejected), "seq") == rows_of(stored, "seq")
+    clean, rejected = table.read(spark, schemas.TICKS), side_table.read(spark, schemas.TICKS)
+    assert rows_of(clean.union(rejected), "seq") == rows_of(datasets.ticks(spark, odd_dir), "seq")
     assert_same_rows(with_verdict(clean), clean.withColumn("verdict", F.lit("ok")))
 
 
@@ -75,6 +85,11 @@ def test_compaction_keeps_every_row_once(spark, odd_dir, any_table):
         assert ticks / 100 <= data_files <= ticks / 50 + 2
 
 
+def test_the_compacted_days_match_their_sql(spark, folder):
+    report = compact_lake_by_day(spark, folder).where("data_files >= 1").drop("data_files")
+    assert_same_rows(report, duck(folder, TICKS_PER_DAY))
+
+
 def test_an_adopted_table_gets_numbers_that_no_message_has(spark, table, side_table):
     ticks = tick_frame(spark, [("A", 1, 1.0), ("A", 1, 1.0), (None, None, None)])
     table.append(ticks.drop("seq").withColumnRenamed("ts", "timestamp"))

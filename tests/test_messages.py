@@ -31,7 +31,8 @@ def test_a_bad_member_nulls_only_itself(spark):
 
 
 def test_anything_but_one_object_decodes_to_a_null_row(spark):
-    payloads = [None, b"", b"no", b'[{"price": 1}]', b'{"price": 1} x', b'{"price": 1, "s": "\xff"}']
+    payloads = [None, b"", b"no", b'[{"price": 1}]', b'{"price": 1} x']
+    payloads.append(b'{"price": 1, "not UTF-8": "\xff"}')
     decoded = rows_of(messages.decode(message_frame(spark, payloads)))
     assert decoded == [(seq, *[None] * 6) for seq in range(1, 7)]
 

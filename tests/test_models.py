@@ -75,7 +75,8 @@ def test_trend_lines_have_the_least_absolute_error(spark, folder):
 
 
 def test_days_too_large_for_one_task_are_fitted_as_well(spark, folder):
-    assert_best_lines(trend.daily_trends(datasets.ticks(spark, folder), max_in_one_piece=40), folder)
+    lines = trend.daily_trends(datasets.ticks(spark, folder), max_in_one_piece=40)
+    assert_best_lines(lines, folder)
 
 
 @settings(deadline=None, database=None, derandomize=True)
@@ -146,7 +147,8 @@ def test_a_forecast_learns_nothing_from_the_test_days(spark):
 
 
 def spread_around_means(points, labels):
-    return sum(len(part) * part.var(axis=0).sum() for part in (points[labels == one] for one in set(labels)))
+    parts = (points[labels == cluster] for cluster in set(labels))
+    return sum(len(part) * part.var(axis=0).sum() for part in parts)
 
 
 def standardized(rows):
@@ -162,9 +164,13 @@ def test_risk_clusters_have_exact_features_and_are_settled(spark, folder, tiny_s
     assert (np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1) == labels).all()
 
 
-def test_risk_clusters_are_the_best_of_all_assignments(spark):
+@pytest.mark.parametrize("scatter", [5, 1e-4], ids=["scattered", "two tight groups"])
+def test_risk_clusters_are_the_best_of_all_assignments(spark, scatter):
     rng = random.Random(2)
-    coins = [(f"C{number}", rng.lognormvariate(0, 2), rng.uniform(0, 20)) for number in range(8)]
+    coins = [
+        (f"C{number}", rng.gauss(number % 2, scatter), rng.gauss(number % 2, scatter))
+        for number in range(8)
+    ]
     features = frame(spark, coins, "symbol string, typical_move double, log_volume double")
     found = clusters.risk_profiles(features).toArrow().to_pandas()
     points = standardized(found)

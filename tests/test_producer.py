@@ -5,6 +5,7 @@ import json
 import urllib.error
 import urllib.parse
 import urllib.request
+from dataclasses import replace
 from datetime import datetime, timezone
 
 import pytest
@@ -16,6 +17,7 @@ from tickloom.jobs import producer
 from tickloom.jobs.end_to_end import responses_to_figures
 from tickloom.operators.quotes import judged_quotes, quote_ticks
 from tickloom.sources.feed import HttpTransport, PriceFeed, QuoteRequest, Reply
+from tickloom.sources.tables import FolderTable
 from tickloom.streaming.producer import recurring_requests, start_producer
 
 BODIES = [
@@ -103,6 +105,23 @@ def test_each_request_is_sent_once_and_a_failure_becomes_a_row(spark, feed, call
     ]
 
 
+def test_a_stopped_fetch_keeps_the_portions_that_it_finished(spark, feed, calls, table):
+    class FailsAfterOnePortion(FolderTable):
+        def append(self, rows):
+            if self.exists(spark):
+                raise OSError("lost the cluster")
+            super().append(rows)
+
+    requests, feed = request_frame(spark, range(30)), replace(feed, calls_per_commit=10)
+    with pytest.raises(OSError, match="lost the cluster"):
+        producer.fetch_responses(requests, feed, FailsAfterOnePortion(table.path))
+    assert 0 < calls.value < 30
+    producer.fetch_responses(requests, feed, table)
+    assert calls.value == 30
+    logged = table.read(spark, producer.RESPONSE_LOG)
+    assert rows_of(logged, "poll_id") == rows_of(requests, "poll_id")
+
+
 def test_no_more_tasks_poll_than_requests_may_be_in_flight(spark, feed):
     replies = feed.send(request_frame(spark, range(10, 90)).repartition(8))
     assert len(set(column_of(replies, "body", by="poll_id"))) == feed.max_in_flight
@@ -110,7 +129,8 @@ def test_no_more_tasks_poll_than_requests_may_be_in_flight(spark, feed):
 
 def test_a_repeated_batch_does_not_poll_again(spark, feed, calls, table, topic, run):
     def poll():
-        start_producer(recurring_requests(spark, ["coin"]), feed, table, topic, run).awaitTermination()
+        requests = recurring_requests(spark, ["coin"])
+        start_producer(requests, feed, table, topic, run).awaitTermination()
 
     poll()
     forget_last_commit(run)

@@ -2,26 +2,48 @@
 
 from importlib import import_module
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, duck
+from tests.support import TABLES, assert_same_rows, duck, plan_of
 from tickloom.plans.catalog import all_queries
 
+# Steps that pair all rows with all rows, or that call Python row by row.
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 def statement_of(query):
     return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
 
 
-STATED = [pytest.param(query, id=name) for name, query in all_queries().items() if statement_of(query)]
+QUERIES = all_queries()
+STATED = [name for name, query in QUERIES.items() if statement_of(query)]
+
+
+@pytest.fixture(scope="module")
+def empty_dir(odd_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for file in (f"{name}.parquet" for name in TABLES):
+        pq.write_table(pq.read_schema(f"{odd_dir}/{file}").empty_table(), folder / file)
+    return str(folder)
 
 
-@pytest.mark.parametrize("query", STATED)
-def test_matches_sql_on_market_data(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir), duck(data_dir, statement_of(query)))
+@pytest.mark.parametrize("name", STATED)
+def test_matches_sql_on_market_data(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    assert_same_rows(result, duck(data_dir, statement_of(QUERIES[name])))
+    plan = plan_of(result)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
-@pytest.mark.parametrize("query", STATED)
-def test_matches_sql_on_odd_rows_with_every_series_cut(spark, odd_dir, tiny_segments, query):
-    expected = duck(odd_dir, statement_of(query))
+@pytest.mark.parametrize("name", STATED)
+def test_matches_sql_on_odd_rows_with_every_series_cut(spark, odd_dir, tiny_segments, name):
+    expected = duck(odd_dir, statement_of(QUERIES[name]))
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, odd_dir), expected)
+    assert_same_rows(QUERIES[name](spark, odd_dir), expected)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_runs_on_empty_tables(spark, empty_dir, name):
+    result, statement = QUERIES[name](spark, empty_dir), statement_of(QUERIES[name])
+    assert_same_rows(result, duck(empty_dir, statement) if statement else result.limit(0))

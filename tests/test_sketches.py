@@ -3,8 +3,10 @@
 from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import duck, records_of
+from tests.support import duck, records_of, rows_of
+from tickloom.operators.sketches import active_symbols, hot_symbols
 from tickloom.plans import sketches, sketches_sql
 
 
@@ -56,3 +58,29 @@ def test_active_symbols(spark, folder):
         assert (row["hour_start"], row["ticks"]) == (exact["hour_start"], exact["ticks"])
         for name in ("hour_symbols", "day_symbols"):
             assert row[name] == pytest.approx(exact[name], rel=0.05, abs=2)
+
+
+def test_repeated_ticks_do_not_change_the_estimate_of_many_symbols(spark):
+    number = F.col("id")
+    ticks = spark.range(200_000).select(
+        number.cast("string").alias("symbol"), F.timestamp_seconds(number % 2 * 3600).alias("ts")
+    )
+    once, twice = (
+        rows_of(active_symbols(rows), "day_symbols", "hour_symbols")
+        for rows in (ticks.coalesce(1), ticks.union(ticks).repartition(7))
+    )
+    assert once == twice
+    assert once[-1] == pytest.approx((200_000, 100_000), rel=0.05)
+
+
+def test_hot_symbols_stand_out_from_many_rare_ones(spark):
+    number = F.col("id")
+    symbol = (
+        F.when(number % 100 == 0, "SPREAD")
+        .when(number >= 98_900, "LATE")
+        .when(number < 700, "ALMOST")
+        .otherwise(number.cast("string"))
+    )
+    payload = F.to_json(F.struct(symbol.alias("symbol"))).cast("binary")
+    found = hot_symbols(spark.range(100_000).select(payload.alias("payload")))
+    assert rows_of(found) == [("LATE", 1089, 100_000), ("SPREAD", 1000, 100_000)]

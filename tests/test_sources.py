@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support import at, column_of, frame, rows_of
 from tickloom import workspace
@@ -61,6 +62,7 @@ def test_addresses_choose_the_connector():
     assert open_table("lake.ticks", "iceberg") == CatalogTable("lake.ticks", "iceberg")
     assert open_topic("/data/topic") == FolderTopic("/data/topic")
     assert open_topic("kafka://one:9092,two:9092/ticks") == KafkaTopic("one:9092,two:9092", "ticks")
+    assert open_topic("kafka://one/t?a=1&b=2") == KafkaTopic("one", "t", {"a": "1", "b": "2"})
     with pytest.raises(ValueError, match="kafka://servers/topic"):
         open_topic("kafka://one:9092")
 
@@ -71,6 +73,11 @@ def test_a_folder_topic_numbers_messages_in_the_order_of_publishing(spark, topic
     assert column_of(topic.read(spark), "key") == list("abcde")
 
 
+def test_a_missing_topic_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        FolderTopic(str(tmp_path / "mistyped")).read(spark)
+
+
 def test_kafka_records_get_a_number_that_is_unique_over_partitions(spark):
     records = frame(
         spark,

@@ -20,7 +20,7 @@ from tickloom.operators.indicators import indicator_schema, with_indicators
 from tickloom.operators.messages import decode_prices
 from tickloom.operators.ticks import symbol_series
 from tickloom.sources.tables import FolderTable
-from tickloom.sources.topics import LATEST, follow_parquet
+from tickloom.sources.topics import LATEST, follow_parquet, open_topic
 from tickloom.streaming import answers, ingest, late, prices, windows
 from tickloom.streaming.run import COMMIT, StreamRun
 
@@ -62,13 +62,21 @@ def test_the_start_position_counts_only_for_a_new_checkpoint(spark, topic, table
     assert column_of(table.read(spark, schemas.TICKS), "price") == [104, 120, 999, 115, 1]
 
 
+def test_a_backlog_can_be_worked_off_in_bounded_batches(spark, topic, table, run):
+    topic.restore(message_frame(spark, DELIVERIES[0]).repartitionByRange(4, "seq"))
+    paced = open_topic(f"{topic.path}?maxFilesPerTrigger=2")
+    ingest.start_ingest(spark, paced, table, run).awaitTermination()
+    batches = table.read(spark, f"seq bigint, {COMMIT} string", COMMIT).groupBy(COMMIT).count()
+    assert column_of(batches, "count", by=COMMIT) == [2, 2]
+
+
 def test_a_stream_starts_at_the_end_and_commits_each_minute_by_default():
     assert StreamRun("folder") == StreamRun("folder", "1 minute", "latest")
     with pytest.raises(ValueError, match="starts at"):
         StreamRun("folder", start="yesterday")
 
 
-def test_each_message_ends_in_the_table_or_the_quarantine(spark, topic, table, side_table, run, play):
+def test_each_message_is_stored_or_quarantined(spark, topic, table, side_table, run, play):
     faulty = [b"\xff\xfe", payload("A", 2, "7")]
     play(
         lambda: ingest.start_screened_ingest(spark, topic, table, side_table, run),
@@ -122,7 +130,8 @@ def test_late_ticks_are_those_that_the_average_drops(spark, topic, table, side_t
 def test_a_window_is_stored_once_when_it_closes(spark, topic, table, run, play):
     play(lambda: windows.start_final_averages(spark, topic, table, run), *DELIVERIES[:2])
     stored = table.read(spark, windows.AVERAGES)
-    assert rows_of(stored, "window_start", "ticks", "avg_price") == [(at(0), 3, 102), (at(30), 1, 110)]
+    closed = [(at(0), 3, 102), (at(30), 1, 110)]
+    assert rows_of(stored, "window_start", "ticks", "avg_price") == closed
 
 
 def test_an_open_session_goes_on_after_a_restart(spark, topic, table, run, play):

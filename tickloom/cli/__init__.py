@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -71,5 +72,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tickloom").setLevel(logging.INFO)
     try:
         execute(build_session(f"tickloom {args.command}", session_settings(args)), args)
-    except UsageError as problem:
+    except (UsageError, AnalysisException) as problem:
         raise SystemExit(f"tickloom {args.command}: {problem}") from None

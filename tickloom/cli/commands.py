@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
@@ -218,6 +219,21 @@ def end_to_end(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
+@command("question", "table", optional=(*_MODEL, "output"))
+def ask(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer one question: with the model if --model-url is given, else from the template."""
+    briefing = _briefing(spark, args)
+    if briefing is None:
+        raise UsageError("no ticks have been stored yet")
+    question = spark.range(1).select(
+        F.col("id").alias("question_id"),
+        F.lit(args.model_url is None).alias("demo_mode"),
+        F.lit(True).alias("has_key"),
+        F.lit(args.question).alias("question"),
+    )
+    return analyst.routed_answers(question, briefing, _model(args))
+
+
 @command("questions", "table", "answers", optional=_MODEL)
 def answer(spark: SparkSession, args: Namespace) -> None:
     """Answer the questions that have no answer yet."""

@@ -1,6 +1,7 @@
 """The command line's options. An option means the same in every command that takes it."""
 
 import json
+from typing import Any
 
 from tickloom import defaults
 from tickloom.jobs.maintenance import ROWS_PER_FILE
@@ -13,6 +14,17 @@ class UsageError(Exception):
     """The options are well-formed, but no job can run with them."""
 
 
+def positive_integer(text: str) -> int:
+    """The value of an option that counts something."""
+    if int(text) < 1:
+        raise ValueError(text)
+    return int(text)
+
+
+def _count(default: int | None, meaning: str) -> dict[str, Any]:
+    return {"type": positive_integer, "default": default, "help": f"{meaning} (%(default)s)"}
+
+
 TABLE_OPTIONS = {
     "table": "the job's main table",
     "target": "the table to write",
@@ -40,8 +52,8 @@ _STREAM_OPTIONS = {
     "once": {"action": "store_true", "help": "work off what has arrived, then stop"},
     "start": {"choices": (LATEST, EARLIEST), "default": LATEST, "help": "for a new checkpoint"},
     "distinct-within": {"metavar": "HORIZON", "help": "drop copies seen within, say, '2 days'"},
-    "window": {"type": int, "default": defaults.WINDOW_SECONDS, "help": "seconds per window"},
-    "slide": {"type": int, "help": "seconds from one window's start to the next"},
+    "window": _count(defaults.WINDOW_SECONDS, "seconds per window"),
+    "slide": _count(None, "seconds from one window's start to the next"),
     "delay": {"type": int, "default": defaults.WATERMARK_SECONDS, "help": "seconds of lateness"},
     "final": {"action": "store_true", "help": "store each window once, when it has closed"},
     "inbox": {"metavar": "FOLDER", "help": "a folder that Parquet files arrive in"},
@@ -51,15 +63,16 @@ _SERVICE_OPTIONS = {
     "coins": {"nargs": "+", "default": [symbol.lower() for symbol in defaults.TRACKED_COINS]},
     "timeout": {"type": float, "default": defaults.REQUEST_TIMEOUT_SECONDS, "metavar": "SECONDS"},
     "source": {"default": defaults.FEED_LABEL, "help": "the feed label on every tick"},
-    "max-in-flight": {"type": int, "default": 8, "help": "the number of calls open at once"},
+    "max-in-flight": _count(defaults.MAX_IN_FLIGHT, "the number of calls open at once"),
+    "question": {"metavar": "TEXT"},
     "model-url": {"help": "a chat-completions endpoint"},
     "model": {"default": "default", "help": "the name of the model"},
     "key-variable": {"default": KEY_VARIABLE, "help": "the executors' variable with the key"},
 }
 _BATCH_OPTIONS = {
-    "limit": {"type": int, "default": defaults.RECENT_TICKS, "help": "the newest ticks to use"},
-    "length": {"type": int, "default": defaults.INDICATOR_LENGTH, "help": "ticks per indicator"},
-    "rows-per-file": {"type": int, "default": ROWS_PER_FILE},
+    "limit": _count(defaults.RECENT_TICKS, "the newest ticks to use"),
+    "length": _count(defaults.INDICATOR_LENGTH, "ticks per indicator"),
+    "rows-per-file": _count(ROWS_PER_FILE, "the most rows in a file"),
     "statement": {"metavar": "SQL"},
     "parameters": {"type": json.loads, "metavar": "JSON", "help": "values for :name or ? markers"},
     "name": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},

@@ -11,6 +11,10 @@ CURRENCY = "usd"
 POLL_SECONDS = 15
 REQUEST_TIMEOUT_SECONDS = 10
 
+# Outside services: the calls that are open at once, and the calls between two stored results.
+MAX_IN_FLIGHT = 8
+CALLS_PER_COMMIT = 10_000
+
 # The streams.
 WINDOW_SECONDS = 30
 WATERMARK_SECONDS = 60

@@ -1,4 +1,7 @@
-"""The analyst: answers to users' questions, from a template or from a language model."""
+"""The analyst: answers to users' questions, from a template or from a language model.
+
+Answers are stored portion by portion, so a run that is stopped loses only its last few calls.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +18,7 @@ from tickloom.operators.prompts import (
 )
 from tickloom.sources.language_model import LanguageModel
 from tickloom.sources.tables import Table, no_rows
+from tickloom.workspace import portions
 
 ANSWERS = "question_id bigint, mode string, answer string, error string"
 CACHE = "prompt_id string, answer string, error string, tried_at timestamp"
@@ -32,17 +36,23 @@ def answer_questions(
     if briefing is None:
         return
     answered = answers.read(questions.sparkSession, ANSWERS)
-    mode = F.col("mode")
-    pending = questions.join(answered, "question_id", "left_anti").withColumn("mode", answer_mode())
-    direct = pending.where(mode != MODEL).select(
+    pending = questions.join(answered, "question_id", "left_anti")
+    for portion in portions(pending, "question_id", model.calls_per_commit):
+        answers.append(routed_answers(portion, briefing, model))
+
+
+def routed_answers(questions: DataFrame, briefing: Briefing, model: LanguageModel) -> DataFrame:
+    """Each question's answer or error. The model is called whenever the result is computed."""
+    mode = answer_mode()
+    direct = questions.where(mode != MODEL).select(
         "question_id",
-        mode,
+        mode.alias("mode"),
         F.when(mode == DEMO, template_answer(F.lit(briefing.base_price))).alias("answer"),
         F.when(mode == NO_KEY, MISSING_KEY_ERROR).alias("error"),
     )
-    prompts = _with_prompt(pending.where(mode == MODEL), briefing)
+    prompts = _with_prompt(questions.where(mode == MODEL), briefing)
     modelled = model.complete(prompts, "question_id").withColumn("mode", F.lit(MODEL))
-    answers.append(direct.unionByName(modelled))
+    return direct.unionByName(modelled)
 
 
 def answer_through_cache(
@@ -64,8 +74,10 @@ def answer_through_cache(
         .withColumn("prompt_id", F.sha2(F.concat_ws("\n", F.lit(model.name), "prompt"), 256))
     )
     known = cache.read(spark, CACHE).where(F.col("answer").isNotNull())
-    tried = model.complete(prompts.join(known, "prompt_id", "left_anti"), "prompt_id")
-    cache.append(tried.withColumn("tried_at", F.current_timestamp()))
+    pending = prompts.join(known, "prompt_id", "left_anti")
+    for portion in portions(pending, "prompt_id", model.calls_per_commit):
+        tried = model.complete(portion, "prompt_id")
+        cache.append(tried.withColumn("tried_at", F.current_timestamp()))
     best = F.max_by(F.struct("answer", "error"), F.struct(F.col("answer").isNotNull(), "tried_at"))
     outcomes = cache.read(spark, CACHE).groupBy("prompt_id").agg(best.alias("outcome"))
     return prompts.join(outcomes, "prompt_id").select("first_question_id", "questions", "outcome.*")

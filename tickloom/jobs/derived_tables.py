@@ -95,11 +95,13 @@ class IndicatorTable:
         earlier = _read_days(spark, self.day_ends, schemas.PRICES).where(~is_recent)
         known = stored.select(*offered.columns, self._figures().alias("stored_figures"))
         touched = (
-            lookup(known.unionByName(earlier, allowMissingColumns=True), starts, ["symbol"], "inner")
+            known.unionByName(earlier, allowMissingColumns=True)
+            .transform(lookup, starts, ["symbol"], "inner")
             .withColumn("is_open", F.col("ts") >= F.col("since"))
             .select(*known.columns, "is_open")
         )
-        reopened = _with_unseen(touched.where("is_open"), offered.withColumn("is_open", F.lit(True)))
+        fresh = offered.withColumn("is_open", F.lit(True))
+        reopened = _with_unseen(touched.where("is_open"), fresh)
         return reopened.unionByName(indicator_history(touched.where("NOT is_open"), self.length))
 
     def _figures(self) -> Column:
@@ -128,7 +130,8 @@ class WindowTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every window. ``change`` tells whether added ticks updated or inserted it, else null."""
-        change = F.when(F.col("built").isNull(), "insert").when(F.col("added").isNotNull(), "update")
+        built, added = F.col("built"), F.col("added")
+        change = F.when(built.isNull(), "insert").when(added.isNotNull(), "update")
         totals = {
             name: F.coalesce(f"built.{name}", F.lit(0)) + F.coalesce(f"added.{name}", F.lit(0))
             for name in _TOTAL_COLUMNS

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import FEED_LABEL
-from tickloom.operators.messages import decode, encode
+from tickloom.operators.messages import FIELDS, decode, encode
 from tickloom.operators.quotes import FIRST_ERROR_STATUS, judged_quotes, quote_ticks
 from tickloom.sources.feed import PriceFeed
 from tickloom.sources.tables import Table, require_apart
 from tickloom.sources.topics import Topic
-from tickloom.workspace import cached
+from tickloom.workspace import cached, portions
 
 RESPONSE_LOG = (
     "poll_id bigint, ids_param string, currency string, outcome string, fetched_at timestamp, "
@@ -46,10 +46,13 @@ def logged_replies(replies: DataFrame) -> DataFrame:
 def fetch_responses(requests: DataFrame, feed: PriceFeed, log: Table) -> None:
     """Send the requests that ``log`` has no row for, and add a row for each.
 
+    Rows are stored portion by portion, so a run that is stopped loses only its last few calls.
     The log can be read as a table of responses by the other jobs here.
     """
     logged = log.read(requests.sparkSession, RESPONSE_LOG)
-    log.append(logged_replies(feed.send(requests.join(logged, "poll_id", "left_anti"))))
+    pending = requests.join(logged, "poll_id", "left_anti")
+    for portion in portions(pending, "poll_id", feed.calls_per_commit):
+        log.append(logged_replies(feed.send(portion)))
 
 
 def publish_responses(
@@ -68,10 +71,9 @@ def publish_responses(
 def published_quotes(messages: DataFrame) -> DataFrame:
     """The messages of ``publish_responses`` read back as ticks with their place in a response."""
     place = F.split("key", ":")
-    return (
-        decode(messages, keep=["key"])
-        .select(place[0].cast("bigint").alias("poll_id"), place[1].cast("int").alias("coin_no"), "*")
-        .drop("key", "ts")
+    ticks = decode(messages, keep=["key"])
+    return ticks.select(
+        place[0].cast("bigint").alias("poll_id"), place[1].cast("int").alias("coin_no"), *FIELDS
     )
 
 

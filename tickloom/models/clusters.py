@@ -13,8 +13,10 @@ MIN_TICKS = 6
 FEATURES = ("typical_move", "log_volume")
 
 # Grid cells per standard deviation near the mean. They widen further out, so that even a billion
-# symbols fill no more than about a hundred thousand.
-_GRID_DENSITY = 16
+# symbols fill no more than about a hundred thousand of the first grid's. A finer grid is tried
+# only if few cells are filled, and has at most 256 cells in each of those.
+_GRID_DENSITIES = [16**power for power in range(1, 9)]
+_ENOUGH_CELLS_PER_CLUSTER = 6
 _RESTARTS = 40
 _MAX_STEPS = 100
 _SETTLED_DISTANCE = 1e-6
@@ -67,6 +69,17 @@ def _group_means(features: DataFrame, group: Column, axes: list[Column]) -> np.n
     return np.array([row[1:] for row in sorted(figures.collect())], dtype=float)
 
 
+def _grid_summary(features: DataFrame, axes: list[Column], clusters: int) -> np.ndarray:
+    """``_group_means`` of the cells of the coarsest grid that tells enough symbols apart."""
+    for density in _GRID_DENSITIES:
+        cell = F.array(*[F.floor(F.asinh(axis) * density) for axis in axes])
+        grid = _group_means(features, cell, axes)
+        symbols = sum(size for size, *_ in grid)
+        if len(grid) >= min(symbols, _ENOUGH_CELLS_PER_CLUSTER * clusters):
+            break
+    return grid
+
+
 def _best_start(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
     """The best of many k-means++ runs on weighted points."""
     if len(points) <= clusters:
@@ -108,8 +121,7 @@ def risk_profiles(features: DataFrame, clusters: int = 4) -> DataFrame:
     """
     features = materialize(features, "risk-features")
     axes = _standardized(features)
-    cell = F.array(*[F.floor(F.asinh(axis) * _GRID_DENSITY) for axis in axes])
-    grid = _group_means(features, cell, axes)
+    grid = _grid_summary(features, axes, clusters)
     if len(grid) == 0:
         return features.withColumn("cluster", F.lit(0))
     centers = _best_start(grid[:, 1:], grid[:, 0], clusters)

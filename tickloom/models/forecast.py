@@ -80,7 +80,9 @@ def forecast_direction(training: DataFrame, test: DataFrame) -> Forecast:
     else:
         chance = F.lit((ups + 1) / (examples + 2))
     p_up = F.least(F.greatest(chance, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
-    predictions = test.select("symbol", "minute_start", went_up.alias("went_up"), p_up.alias("p_up"))
+    predictions = test.select(
+        "symbol", "minute_start", went_up.alias("went_up"), p_up.alias("p_up")
+    )
     p_outcome = F.when(F.col("went_up"), F.col("p_up")).otherwise(1 - F.col("p_up"))
     return _reported(predictions, -F.log(p_outcome), "log loss")
 

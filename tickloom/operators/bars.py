@@ -64,7 +64,9 @@ def price_rollup(
         )
     )
     windows = [
-        F.struct(F.lit(size).alias("window_seconds"), floor_time("start", size).alias("window_start"))
+        F.struct(
+            F.lit(size).alias("window_seconds"), floor_time("start", size).alias("window_start")
+        )
         for size in sorted(set(resolutions))
     ]
     return (

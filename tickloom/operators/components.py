@@ -39,7 +39,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether each node that has a lesser neighbour has no other."""
     tangled = (F.min("neighbor") < F.col("node")) & (F.count("*") > 1)
-    return _both_ways(edges).groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()
+    nodes = _both_ways(edges).groupBy("node").agg(tangled.alias("tangled"))
+    return nodes.where("tangled").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -66,8 +66,8 @@ class Series:
     """Rows that form one series per non-null value of ``keys``, sorted by ``order``.
 
     ``order`` should be unique within a series, as rows that tie in it stay in one segment. Finding
-    the cuts reads those columns at once, so materialise costly input first. ``is_short`` skips
-    that for series that are known to be short, such as those within a top-N slice.
+    the cuts reads the rows an extra time, so materialise input that is costly or may change.
+    ``is_short`` skips that for series known to be short, such as those within a top-N slice.
     """
 
     rows: DataFrame
@@ -78,7 +78,9 @@ class Series:
     @classmethod
     def single(cls, rows: DataFrame, order: Sequence[str]) -> "Series":
         """All rows as one series."""
-        return cls(rows.withColumn(_ONLY_KEY, F.lit(0)), [_ONLY_KEY], order)
+        # The key is always 0. A literal would be folded away, and joins on it become nested loops.
+        key = F.hash(order[0]).bitwiseAND(0)
+        return cls(rows.withColumn(_ONLY_KEY, key), [_ONLY_KEY], order)
 
     def split(self) -> "Segments":
         """The long series cut into segments, and each other one as a single segment."""

@@ -20,7 +20,7 @@ from tickloom.operators.messages import decode, string_members
 from tickloom.operators.ticks import placed, tradable
 from tickloom.workspace import materialize
 
-# 2^14 registers give a standard error of about 0.8%.
+# 2^14 entries give a standard error of about 0.8%.
 _DISTINCT_PRECISION = 14
 MAX_SKETCHES_PER_GROUP = 10_000
 
@@ -88,21 +88,23 @@ def arrival_lags(messages: DataFrame, rank_error: float = 0.001) -> DataFrame:
 def active_symbols(ticks: DataFrame) -> DataFrame:
     """The number of symbols quoted in each hour, and in the 24 hours that end with it.
 
-    Ticks are read once into a HyperLogLog sketch per hour; the daily figure merges those.
+    Ticks are read once into a theta sketch per hour; the daily figure merges those. Unlike that of
+    Spark's mergeable HyperLogLog, its estimate does not depend on the order of the rows.
     """
     # The sketch would skip an empty string, which is a symbol like any other here.
-    sketch = F.hll_sketch_agg(F.xxhash64("symbol"), _DISTINCT_PRECISION)
+    sketch = F.theta_sketch_agg(F.xxhash64("symbol"), _DISTINCT_PRECISION)
+    day_sketch = F.theta_union_agg("sketch", _DISTINCT_PRECISION)
     own_figures = F.when(F.col("hours_later") == 0, F.struct("ticks", "hour_symbols"))
     return (
         placed(ticks)
         .groupBy(floor_time("ts", HOUR).alias("hour"))
         .agg(F.count("*").alias("ticks"), sketch.alias("sketch"))
-        .withColumn("hour_symbols", F.hll_sketch_estimate("sketch"))
+        .withColumn("hour_symbols", F.theta_sketch_estimate("sketch"))
         .withColumn("hours_later", F.explode(F.sequence(F.lit(0), F.lit(DAY // HOUR - 1))))
         .groupBy(shift_time("hour", F.col("hours_later") * HOUR).alias("hour_start"))
         .agg(
             F.max(own_figures).alias("own"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("day_symbols"),
+            F.theta_sketch_estimate(day_sketch).alias("day_symbols"),
         )
         .where(F.col("own").isNotNull())
         .select("hour_start", "own.*", "day_symbols")

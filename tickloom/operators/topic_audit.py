@@ -44,10 +44,8 @@ def reconcile(messages: DataFrame, ticks: DataFrame) -> DataFrame:
     marked = messages.select("seq", "topic_partition", "logged_at").join(in_table, "seq", "left")
     is_stored = F.col("in_table").isNotNull()
     # With their size known, the frontiers reach the messages without a shuffle on so few keys.
-    frontiers = materialize(
-        marked.where(is_stored).groupBy("topic_partition").agg(F.max("logged_at").alias("frontier")),
-        "frontiers",
-    )
+    partitions = marked.where(is_stored).groupBy("topic_partition")
+    frontiers = materialize(partitions.agg(F.max("logged_at").alias("frontier")), "frontiers")
     is_skipped = ~is_stored & (F.col("logged_at") < F.col("frontier")).eqNullSafe(True)
     return (
         lookup(marked, frontiers, ["topic_partition"])

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import analyst
 from tickloom.operators import prompts
+from tickloom.plans.offline import offline_limits
 from tickloom.plans.outputs import Outputs
-from tickloom.session import parallelism
 from tickloom.sources import datasets
 from tickloom.sources.language_model import ChatCompletionsClient, DigestClient, LanguageModel
 from tickloom.streaming import answers
@@ -20,7 +20,7 @@ MAX_QUESTION_CHARACTERS = 4000
 def _dry_run_model(spark: SparkSession, briefing: prompts.Briefing | None) -> LanguageModel:
     preamble = len(briefing.prompt("")) if briefing else 0
     client = DigestClient(preamble + MAX_QUESTION_CHARACTERS)
-    return LanguageModel(client, "digest", max_in_flight=parallelism(spark))
+    return LanguageModel(client, "digest", **offline_limits(spark))
 
 
 def _answered(

@@ -22,7 +22,20 @@ from tickloom.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_AREAS = (feed, topic, ingest, live, lake, dashboard, history, quality, risk, sketches, models, analyst)
+_AREAS = (
+    feed,
+    topic,
+    ingest,
+    live,
+    lake,
+    dashboard,
+    history,
+    quality,
+    risk,
+    sketches,
+    models,
+    analyst,
+)
 
 
 def all_queries() -> dict[str, Query]:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tickloom.jobs import producer
 from tickloom.jobs.end_to_end import responses_to_figures
 from tickloom.operators import feed_health
+from tickloom.plans.offline import offline_limits
 from tickloom.plans.outputs import Outputs
-from tickloom.session import parallelism
 from tickloom.sources import datasets
 from tickloom.sources.feed import PriceFeed, replay_recording, with_recordings
 from tickloom.streaming.producer import start_producer
@@ -19,7 +19,7 @@ def fetch_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = with_recordings(
         datasets.requests(spark, data_dir), datasets.responses(spark, data_dir)
     )
-    feed = PriceFeed(replay_recording, max_in_flight=parallelism(spark))
+    feed = PriceFeed(replay_recording, **offline_limits(spark))
     producer.fetch_responses(requests, feed, log)
     return log.read(spark, producer.RESPONSE_LOG).drop("error")
 
@@ -37,8 +37,9 @@ def stream_producer(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = with_recordings(
         datasets.request_stream(spark, data_dir), datasets.responses(spark, data_dir)
     )
-    feed = PriceFeed(replay_recording, max_in_flight=parallelism(spark))
+    feed = PriceFeed(replay_recording, **offline_limits(spark))
     log = outputs.table("responses")
+    outputs.topic.create(spark)
     start_producer(requests, feed, log, outputs.topic, outputs.run).awaitTermination()
     return producer.published_quotes(outputs.topic.read(spark))
 

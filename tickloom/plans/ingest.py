@@ -41,8 +41,9 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             replay.deliver(*deliveries[run_no])
         ingest.start_ingest(spark, replay.topic, table, outputs.run).awaitTermination()
         counts = row_counts(table.read(spark, schemas.TICKS)).first().asDict()
-        reports.append({"run_no": run_no, "rows_added": counts["table_rows"] - rows_before, **counts})
-        rows_before = counts["table_rows"]
+        rows_added = counts["table_rows"] - rows_before
+        reports.append({"run_no": run_no, "rows_added": rows_added, **counts})
+        rows_before += rows_added
     report = spark.createDataFrame(pa.Table.from_pylist(reports))
     return report.withColumn("run_no", F.col("run_no").cast("int"))
 

@@ -56,7 +56,8 @@ def stream_late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: late.start_late_ticks(spark, outputs.topic, table, report, outputs.run),
     )
     delivery = floor_time("logged_at", DELIVERY_SECONDS)
-    return table.read(spark, late.LATE_TICKS).withColumn("delivery_start", delivery).drop("logged_at")
+    ticks = table.read(spark, late.LATE_TICKS)
+    return ticks.withColumn("delivery_start", delivery).drop("logged_at")
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,7 @@ QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ts DESC, seq DESC) = 1
 STREAM_INDICATORS = f"""
 WITH in_order AS (
     SELECT * FROM {_PLACED}
-    QUALIFY delivery_start = min(delivery_start) OVER (PARTITION BY symbol ORDER BY ts DESC, seq DESC))
+    QUALIFY delivery_start = min(delivery_start)
+                             OVER (PARTITION BY symbol ORDER BY ts DESC, seq DESC))
 SELECT seq, symbol, ts, price, sma_5, volatility FROM {indicators("in_order")}
 """

@@ -2,7 +2,8 @@
 
 from tickloom.plans.shared_sql import CHARTED, MINUTE_RETURNS, TRADABLE, indicators
 
-_CORRELATION = """CASE WHEN count(DISTINCT a.minute_return) > 1 AND count(DISTINCT b.minute_return) > 1
+_CORRELATION = """
+    CASE WHEN count(DISTINCT a.minute_return) > 1 AND count(DISTINCT b.minute_return) > 1
     THEN corr(a.minute_return, b.minute_return) END"""
 
 DAILY_VOLATILITY_RANKING = f"""

@@ -40,4 +40,6 @@ def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_topic_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that the ingest stored, skipped or has yet to reach, by partition and hour."""
-    return topic_audit.reconcile(datasets.messages(spark, data_dir), datasets.ticks(spark, data_dir))
+    return topic_audit.reconcile(
+        datasets.messages(spark, data_dir), datasets.ticks(spark, data_dir)
+    )

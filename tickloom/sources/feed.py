@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickloom.defaults import CURRENCY, REQUEST_TIMEOUT_SECONDS
+from tickloom.defaults import CALLS_PER_COMMIT, CURRENCY, MAX_IN_FLIGHT, REQUEST_TIMEOUT_SECONDS
 
 REPLIES = (
     "poll_id bigint, ids_param string, currency string, fetched_at timestamp, http_status int, "
@@ -97,7 +97,8 @@ class PriceFeed:
 
     transport: Transport
     timeout: float = REQUEST_TIMEOUT_SECONDS
-    max_in_flight: int = 8
+    max_in_flight: int = MAX_IN_FLIGHT
+    calls_per_commit: int = CALLS_PER_COMMIT
 
     def send(self, requests: DataFrame) -> DataFrame:
         """One row per request, with its reply or its failure. A request is not tried twice.

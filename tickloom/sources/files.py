@@ -25,10 +25,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The number of bytes in the file or under the folder."""
+def parquet_sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The bytes in each Parquet file at or under ``path``, listed only as far as they are read."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+
+    def under(folder) -> Iterator[int]:
+        for entry in system.listStatus(folder):
+            name = entry.getPath().getName()
+            if entry.isDirectory() and not name.startswith(("_", ".")):
+                yield from under(entry.getPath())
+            elif name.endswith(".parquet"):
+                yield entry.getLen()
+
+    return under(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

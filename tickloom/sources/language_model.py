@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tickloom.defaults import CALLS_PER_COMMIT, MAX_IN_FLIGHT
+
 Messages = Sequence[Mapping[str, str]]
 # Takes a model name and chat messages. Returns the answer's text, or raises.
 Client = Callable[[str, Messages], str]
@@ -64,11 +66,12 @@ class DigestClient:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A client, the model to ask it for, and how many calls may be open at once."""
+    """A client, the model to ask it for, and the limits within which it is used."""
 
     client: Client
     name: str
-    max_in_flight: int = 8
+    max_in_flight: int = MAX_IN_FLIGHT
+    calls_per_commit: int = CALLS_PER_COMMIT
 
     def complete(self, prompts: DataFrame, key: str) -> DataFrame:
         """``(key, answer, error)`` for ``(key, prompt)`` rows; a failed call fills ``error``.

@@ -8,6 +8,8 @@ import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import islice
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from tickloom.sources.tables import FolderTable
 EARLIEST = "earliest"
 LATEST = "latest"
 
+_DATA_FILES = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": True}
 # A Kafka message's seq is its offset with the partition number in the low bits.
 _PARTITION_BITS = 16
 # Payloads compress so well that a file too small for Spark to split is still long work to parse.
@@ -36,32 +39,32 @@ class Topic(ABC):
 
     @abstractmethod
     def read(self, spark: SparkSession) -> DataFrame:
-        """All messages that the topic holds now."""
+        """All messages that the topic holds now. A topic that does not exist is an error."""
 
     @abstractmethod
     def follow(self, spark: SparkSession, start: str, checkpoint: str) -> DataFrame:
         """The messages as a stream. ``start`` counts only while ``checkpoint`` is new."""
 
 
-def follow_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def follow_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """A stream of the rows in a Parquet file, or in a folder that Parquet files arrive in."""
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, but not a plain file.
         folder, name = files.full_path(spark, path).rsplit("/", 1)
         path = f"{folder}/{{{name}}}"
-    return spark.readStream.schema(schema).parquet(
-        path, pathGlobFilter="*.parquet", recursiveFileLookup=True
-    )
+    reader = spark.readStream.schema(schema).options(**options)
+    return reader.parquet(path, **_DATA_FILES)
 
 
 @dataclass(frozen=True)
 class FolderTopic(Topic):
     """A topic kept as Parquet files, for archives, replays and runs without a broker.
 
-    It takes one publisher at a time.
+    It takes one publisher at a time. ``options`` go to Spark's file source, for a batch size.
     """
 
     path: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def create(self, spark: SparkSession) -> None:
         """Create the topic if it is absent, so that consumers can start before any publisher."""
@@ -87,13 +90,13 @@ class FolderTopic(Topic):
         FolderTable(self.path).append(logged)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._spread(self._scan(spark))
+        return self._spread(spark.read.schema(schemas.MESSAGES).parquet(self.path, **_DATA_FILES))
 
     def follow(self, spark: SparkSession, start: str, checkpoint: str) -> DataFrame:
         def decide() -> str:
             return json.dumps(self._end(spark) if start == LATEST else None)
 
-        messages = follow_parquet(spark, self.path, schemas.MESSAGES)
+        messages = follow_parquet(spark, self.path, schemas.MESSAGES, **self.options)
         position = json.loads(files.remember(spark, f"{checkpoint}/start-position", decide))
         if position is not None:
             logged_at, end, last_seq = F.col("logged_at"), instant(position[0]), position[1]
@@ -108,8 +111,8 @@ class FolderTopic(Topic):
         """Deal a topic of a few small files out to all cores. A large one is never shuffled."""
         spark = messages.sparkSession
         cores = parallelism(spark)
-        has_few_files = 0 < len(self._scan(spark).inputFiles()) < cores
-        if has_few_files and files.size(spark, self.path) < cores * _SMALL_BYTES_PER_CORE:
+        sizes = list(islice(files.parquet_sizes(spark, self.path), cores))
+        if 0 < len(sizes) < cores and sum(sizes) < cores * _SMALL_BYTES_PER_CORE:
             return messages.repartition(cores, "seq")
         return messages
 
@@ -169,10 +172,15 @@ class KafkaTopic(Topic):
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://host:port,host:port/name``, or else in the folder of that path."""
-    if not address.startswith("kafka://"):
-        return FolderTopic(address)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
+    """The topic at ``kafka://host:port,host:port/name``, or else in the folder of that path.
+
+    Options for the connector may follow, as in ``?maxOffsetsPerTrigger=1000000``.
+    """
+    place, _, query = address.partition("?")
+    options = dict(parse_qsl(query))
+    if not place.startswith("kafka://"):
+        return FolderTopic(place, options)
+    servers, _, name = place.removeprefix("kafka://").partition("/")
     if not servers or not name:
-        raise ValueError(f"Expected kafka://servers/topic, got {address}")
-    return KafkaTopic(servers, name)
+        raise ValueError(f"Expected kafka://servers/topic, got {place}")
+    return KafkaTopic(servers, name, options)

@@ -61,7 +61,8 @@ def start_indicators(
         history = state.read_partition(batch.sparkSession, schemas.PRICES, "turn", last_turn)
         position, frontier = F.struct(*TICK_ORDER), F.col("frontier")
         frontiers = history.groupBy("symbol").agg(F.max(position).alias("frontier"))
-        fresh = lookup(batch, frontiers, ["symbol"]).where(frontier.isNull() | (position > frontier))
+        is_in_order = frontier.isNull() | (position > frontier)
+        fresh = lookup(batch, frontiers, ["symbol"]).where(is_in_order)
         joined = history.withColumn("is_new", F.lit(False)).unionByName(
             fresh.drop("frontier").withColumn("is_new", F.lit(True))
         )

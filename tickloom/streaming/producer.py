@@ -1,5 +1,6 @@
 """The producer as a stream: requests come in, and tick messages go out."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from tickloom.sources.tables import Table
 from tickloom.sources.topics import Topic
 from tickloom.streaming.run import Commit, StreamRun
 
+log = logging.getLogger(__name__)
+
 
 def recurring_requests(spark: SparkSession, coin_ids: Sequence[str]) -> DataFrame:
     """A stream with one request for ``coin_ids`` per trigger, so the trigger is the poll rate."""
@@ -27,21 +30,32 @@ def recurring_requests(spark: SparkSession, coin_ids: Sequence[str]) -> DataFram
 def start_producer(
     requests: DataFrame,
     feed: PriceFeed,
-    log: Table,
+    responses: Table,
     topic: Topic,
     run: StreamRun,
     source: str = FEED_LABEL,
 ) -> StreamingQuery:
-    """Send a stream of requests to the feed, log the responses and publish their quotes.
+    """Send a stream of requests to the feed, store the responses and publish their quotes.
 
-    A batch that is run again takes its responses from the log instead of polling again. It may
-    publish them a second time, as exact copies that a distinct ingest drops.
+    A batch that is run again takes its stored responses instead of polling again. It may publish
+    them a second time, as exact copies that a distinct ingest drops.
     """
 
     def poll(batch: DataFrame, commit: Commit) -> None:
         spark = batch.sparkSession
-        if commit.read(spark, log, RESPONSE_LOG).isEmpty():
-            commit.append(logged_replies(feed.send(batch)), log)
-        publish_responses(commit.read(spark, log, RESPONSE_LOG), topic, source)
+        if commit.read(spark, responses, RESPONSE_LOG).isEmpty():
+            commit.append(logged_replies(feed.send(batch)), responses)
+        stored = commit.read(spark, responses, RESPONSE_LOG)
+        _warn_of_failures(stored)
+        publish_responses(stored, topic, source)
 
     return run.to_batches(requests, poll)
+
+
+def _warn_of_failures(responses: DataFrame) -> None:
+    status = F.concat(F.lit("status "), F.col("http_status").cast("string"))
+    cause = F.coalesce("error", status, "outcome")
+    failed = responses.where(F.col("outcome") != "ok")
+    count, example = failed.agg(F.count("*"), F.min(cause)).first()
+    if count:
+        log.warning("Failed polls in this batch: %d (%s)", count, example)

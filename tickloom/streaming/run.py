@@ -6,7 +6,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.defaults import COMMIT_INTERVAL
@@ -93,9 +92,8 @@ class StreamRun:
 
     def to_console(self, rows: DataFrame, mode: str = "append") -> StreamingQuery:
         """Print the first rows of each batch, with no value cut short."""
-        return self._launch(
-            rows, mode, lambda out: out.start(format="console", truncate=False, numRows=_CONSOLE_ROWS)
-        )
+        options = {"truncate": False, "numRows": _CONSOLE_ROWS}
+        return self._launch(rows, mode, lambda out: out.start(format="console", **options))
 
     def _launch(
         self, rows: DataFrame, mode: str, start: Callable[[DataStreamWriter], StreamingQuery]

@@ -1,11 +1,13 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.session import configured, is_local, writing
 from tickloom.sources import files
@@ -66,6 +68,25 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def portions(rows: DataFrame, key: str, size: int) -> Iterator[DataFrame]:
+    """All ``rows`` in parts of about ``size``, so that a slow job can store its progress.
+
+    ``key`` is unique. Several parts are first written out, so they stay fixed while the job runs.
+    """
+    count = math.ceil(rows.count() / size)
+    if count <= 1:
+        yield rows
+        return
+    spark = rows.sparkSession
+    path = new_folder(spark, "portions")
+    numbered = rows.withColumn("portion", F.pmod(F.xxhash64(key), F.lit(count)))
+    with writing(numbered.hint("rebalance", "portion")) as writer:
+        writer.parquet(path, partitionBy="portion")
+    stored = spark.read.schema(numbered.schema).parquet(path)
+    for number in range(count):
+        yield stored.where(F.col("portion") == number).drop("portion")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions in a ``with`` block. Lost parts are computed again."""
