@@ -120,6 +120,17 @@ def test_the_state_of_closed_windows_is_released(spark, topic, run):
     assert on_console.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_on_a_cluster_the_state_is_kept_off_the_heap(spark, topic, table, run, monkeypatch):
+    monkeypatch.setattr("tickloom.streaming.run.is_local", lambda session: False)
+    for number, payloads in enumerate(DELIVERIES[:2]):
+        topic.restore(message_frame(spark, payloads, first_seq=100 * number))
+        query = windows.start_live_averages(spark, topic, table, run)
+        query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    current = windows.current_averages(spark, table)
+    assert column_of(current, "avg_price", by="window_start") == [10, 102, 110, 120]
+
+
 def test_late_ticks_are_those_that_the_average_drops(spark, topic, table, side_table, run, play):
     play(lambda: late.start_late_ticks(spark, topic, table, side_table, run), *DELIVERIES)
     assert rows_of(table.read(spark, late.LATE_TICKS), "price", "window_end") == [(999.0, at(30))]

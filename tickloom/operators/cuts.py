@@ -22,6 +22,7 @@ MAX_SEGMENTS = 100_000
 # A series stays whole unless it fills more segments than this.
 UNCUT_SEGMENTS = 4
 PROBES_PER_SEGMENT = 100
+MAX_PROBES = MAX_SEGMENTS * PROBES_PER_SEGMENT
 
 SEGMENT = "_segment"
 # Null in a series that was not cut.
@@ -85,6 +86,12 @@ def rows_per_segment(spark: SparkSession, total_rows: int) -> int:
     return max(min(fair, largest), total_rows // MAX_SEGMENTS + 1)
 
 
+def _probes_per_segment(total_rows: int, segment_rows: int, rows_back: int) -> int:
+    """If affordable, enough that ``rows_back`` probes span at most a tenth of a segment."""
+    wanted = max(PROBES_PER_SEGMENT, 10 * rows_back)
+    return min(wanted, segment_rows, MAX_PROBES * segment_rows // total_rows)
+
+
 def find_cuts(
     rows: DataFrame,
     keys: Sequence[str],
@@ -101,7 +108,7 @@ def find_cuts(
     segment_rows = rows_per_segment(rows.sparkSession, total_rows)
     if total_rows <= UNCUT_SEGMENTS * segment_rows:
         return None
-    per_segment = min(PROBES_PER_SEGMENT, segment_rows)
+    per_segment = _probes_per_segment(total_rows, segment_rows, rows_back)
     probes = rows.sample(per_segment / segment_rows, seed=0).select(
         *keys, F.struct(*order).alias("_at"), F.lit(anchor).alias("_is_anchor")
     )

@@ -80,7 +80,7 @@ class HttpTransport:
 
 def with_recordings(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Attach to each request its recorded response, for ``replay_recording``."""
-    recordings = responses.distinct().select(
+    recordings = responses.dropDuplicates(["poll_id"]).select(
         "poll_id", F.struct("fetched_at", "http_status", "body", "error").alias("attachment")
     )
     return requests.join(recordings, "poll_id", "left")
