@@ -121,6 +121,22 @@ def test_an_updated_indicator_table_equals_a_rebuilt_one(spark, growing_history,
     assert first_day_files(table) == untouched
 
 
+def test_a_very_late_tick_reopens_only_the_days_that_it_affects(spark, table, side_table):
+    prices = [[1, 2, 3, 4, 5, 6], [None] * 7, [7, 8, 9, 8], [7, 6], [5, 4, 3]]
+    rows = [("A", day * DAY, price) for day, of_day in enumerate(prices) for price in of_day]
+    ticks = tick_frame(spark, [("A", 60, 50.0), *rows])
+    indicators = IndicatorTable(table, side_table)
+    indicators.build(ticks.where("seq > 1"))
+    # The last day is damaged on purpose while the update runs, so reading it would fail.
+    [last_day] = Path(table.path, "tick_day=2024-01-05").glob("*.parquet")
+    content = last_day.read_bytes()
+    last_day.write_bytes(content[::-1])
+    indicators.add(ticks.where("seq = 1"))
+    last_day.write_bytes(content)
+    found = indicators.read(spark)
+    assert_same_rows(found, with_indicators(symbol_series(ticks)).to_frame().select(*found.columns))
+
+
 def test_an_updated_window_table_equals_a_rebuilt_one(
     spark, growing_history, table, side_table, monkeypatch
 ):

@@ -87,6 +87,15 @@ def test_each_message_is_stored_or_quarantined(spark, topic, table, side_table,
     assert column_of(side_table.read(spark, ingest.FAULTY_MESSAGES), "payload") == faulty
 
 
+def test_the_console_shows_whole_values(spark, topic, run, capsys):
+    long_message = payload("A" * 500, 0, 1)
+    topic.restore(message_frame(spark, [b"no JSON", long_message]))
+    ingest.start_inspection(spark, topic, None, run).awaitTermination()
+    printed = capsys.readouterr().out
+    assert "Batch 0: 2 rows" in printed
+    assert long_message.decode() in printed
+
+
 def test_copies_are_recognised_across_restarts(spark, topic, any_table, run, play):
     respelt = b'{"price": 1.0, "symbol": "A", "event_time": "2024-01-01T01:00:01+01:00"}'
     play(

@@ -1,11 +1,11 @@
 """Tables computed from the ticks, kept up to date without recomputing the history.
 
-Both tables are partitioned by day, and an update rewrites only the days in which a row changes.
+Both tables are partitioned by day, and an update reads and rewrites only the days that it affects.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom import schemas
@@ -39,6 +39,11 @@ def _write_days(rows: DataFrame, table: Table) -> None:
     table.replace_partitions(rows.hint("rebalance", _DAY), _DAY)
 
 
+def _in_days_of(rows: DataFrame) -> Column:
+    """A filter for the days that ``rows`` fall in, by which a scan skips all other partitions."""
+    return F.col(_DAY).isin([day for (day,) in rows.select(_DAY).distinct().collect()])
+
+
 def _dated_prices(ticks: DataFrame) -> DataFrame:
     return charted(ticks).select(*_PRICE_COLUMNS, utc_date("ts").alias(_DAY))
 
@@ -51,8 +56,8 @@ def _with_unseen(known: DataFrame, offered: DataFrame) -> DataFrame:
 class IndicatorTable:
     """The moving average and volatility of every tick.
 
-    ``day_ends`` holds each symbol's last few ticks of each day. It stands in for the days before
-    the earliest new tick, so an update does not even read those.
+    ``day_ends`` holds each symbol's last few ticks of each day. It stands in for all days that
+    the new ticks cannot affect, so an update does not even read those.
     """
 
     table: Table
@@ -87,22 +92,35 @@ class IndicatorTable:
         )
 
     def _stretches(self, offered: DataFrame) -> DataFrame:
-        """Each symbol's ticks from its earliest offered one on, and the few that lead up to it."""
-        spark = offered.sparkSession
-        starts = materialize(offered.groupBy("symbol").agg(F.min("ts").alias("since")), "starts")
-        is_recent = F.col(_DAY) >= F.lit(starts.agg(utc_date(F.min("since"))).first()[0])
-        stored = _read_days(spark, self.table, indicator_schema(self.length)).where(is_recent)
-        earlier = _read_days(spark, self.day_ends, schemas.PRICES).where(~is_recent)
-        known = stored.select(*offered.columns, self._figures().alias("stored_figures"))
-        touched = (
-            known.unionByName(earlier, allowMissingColumns=True)
-            .transform(lookup, starts, ["symbol"], "inner")
-            .withColumn("is_open", F.col("ts") >= F.col("since"))
-            .select(*known.columns, "is_open")
+        """All ticks of each symbol's open days, and the last few of its other days."""
+        spark, keys = offered.sparkSession, ["symbol", _DAY]
+        day_ends = _read_days(spark, self.day_ends, schemas.PRICES)
+        open_days = materialize(self._open_days(offered, day_ends), "open-days")
+        stored = (
+            _read_days(spark, self.table, indicator_schema(self.length))
+            .where(_in_days_of(open_days))
+            .transform(lookup, open_days, keys, "left_semi")
+            .select(*offered.columns, self._figures().alias("stored_figures"))
+        )
+        closed = day_ends.join(open_days, "symbol", "left_semi").join(open_days, keys, "left_anti")
+        reopened = _with_unseen(stored, offered).withColumn("is_open", F.lit(True))
+        return reopened.unionByName(closed, allowMissingColumns=True)
+
+    def _open_days(self, offered: DataFrame, day_ends: DataFrame) -> DataFrame:
+        """A symbol's days with an offered tick, and those of its next ``length`` prices."""
+        by_day = Window.partitionBy("symbol").orderBy(_DAY)
+        up_to_last_offer = F.max(F.when(F.col("is_offered"), F.col("prices_so_far"))).over(by_day)
+        prices_between = F.col("prices_so_far") - F.col("prices") - up_to_last_offer
+        return (
+            offered.select("symbol", _DAY, F.lit(True).alias("is_offered"))
+            .unionByName(day_ends, allowMissingColumns=True)
+            .groupBy("symbol", _DAY)
+            .agg(F.bool_or("is_offered").alias("is_offered"), F.count("price").alias("prices"))
+            .withColumn("prices_so_far", F.sum("prices").over(by_day))
+            .withColumn("is_open", prices_between < self.length)
+            .where("is_open")
+            .select("symbol", _DAY)
         )
-        fresh = offered.withColumn("is_open", F.lit(True))
-        reopened = _with_unseen(touched.where("is_open"), fresh)
-        return reopened.unionByName(indicator_history(touched.where("NOT is_open"), self.length))
 
     def _figures(self) -> Column:
         return F.struct(sma_name(self.length), "volatility")
@@ -162,7 +180,9 @@ class WindowTable:
         self.ledger.append(unstored(offered, self.ledger.read(spark, schemas.PRICES)))
         since = offered.agg(F.unix_micros(floor_time(F.min("ts"), self.seconds))).first()[0]
         added = self.ledger.read(spark, schemas.PRICES).where(F.col("ts") >= instant(since))
-        self.table.merge(self._totals(added, "added"), _DAY, _with_newer_totals)
+        days = offered.select(utc_date(floor_time("ts", self.seconds)).alias(_DAY))
+        totals = self._totals(added, "added").where(_in_days_of(days))
+        self.table.merge(materialize(totals, "added-totals"), _DAY, _with_newer_totals)
 
     def _totals(self, ticks: DataFrame, name: str) -> DataFrame:
         totals = F.struct(*_TOTAL_COLUMNS).cast(_TOTALS)

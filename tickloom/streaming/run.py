@@ -13,6 +13,7 @@ from tickloom.session import JOB_SETTINGS, defaulted, is_local, parallelism
 from tickloom.sources import files
 from tickloom.sources.tables import CatalogTable, Table
 from tickloom.sources.topics import EARLIEST, LATEST, Topic
+from tickloom.workspace import cached
 
 COMMIT = "commit"
 
@@ -91,9 +92,17 @@ class StreamRun:
         return self._launch(rows, mode, lambda out: out.foreachBatch(on_batch).start())
 
     def to_console(self, rows: DataFrame, mode: str = "append") -> StreamingQuery:
-        """Print the first rows of each batch, with no value cut short."""
-        options = {"truncate": False, "numRows": _CONSOLE_ROWS}
-        return self._launch(rows, mode, lambda out: out.start(format="console", **options))
+        """Print each batch's size and first rows, with no value cut short.
+
+        Spark's own console sink would first gather the whole batch in this process.
+        """
+
+        def show(batch: DataFrame, commit: Commit) -> None:
+            with cached(batch) as kept:
+                print(f"Batch {commit.batch_id}: {kept.count()} rows")
+                kept.show(_CONSOLE_ROWS, truncate=False)
+
+        return self.to_batches(rows, show, mode)
 
     def _launch(
         self, rows: DataFrame, mode: str, start: Callable[[DataStreamWriter], StreamingQuery]
