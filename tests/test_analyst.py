@@ -3,6 +3,7 @@
 import io
 import json
 import urllib.request
+from dataclasses import replace
 
 import pytest
 
@@ -43,12 +44,13 @@ def test_the_briefing_sums_up_only_the_slice(spark):
     assert current_briefing(tick_frame(spark, [])) is None
 
 
-def test_only_routed_questions_reach_the_model_and_only_once(spark, table, calls):
+def test_only_routed_questions_reach_the_model_and_only_once(spark, any_table, calls):
     rows = [(None, True, "a"), (False, None, "b"), (False, True, "{c} %s"), (False, True, "refuse")]
+    model = replace(echo_model(calls), calls_per_commit=1)
     for _ in range(2):
-        analyst.answer_questions(question_frame(spark, rows), BRIEFING, echo_model(calls), table)
+        analyst.answer_questions(question_frame(spark, rows), BRIEFING, model, any_table)
     prompt = "Analyze these prices: BITCOIN 1.500000. User Question: {c} %s"
-    assert rows_of(table.read(spark, analyst.ANSWERS)) == [
+    assert rows_of(any_table.read(spark, analyst.ANSWERS)) == [
         (1, "demo", "Bitcoin is trading around $42,000.", None),
         (2, "no_key", None, "Please provide an API Key."),
         (3, "model", f"small to user: {prompt}", None),

@@ -1,6 +1,6 @@
 """The analyst: answers to users' questions, from a template or from a language model.
 
-Answers are stored portion by portion, so a run that is stopped loses only its last few calls.
+The model's answers are stored in portions, so a run that is stopped loses only its last few calls.
 """
 
 from pyspark.sql import DataFrame
@@ -37,22 +37,31 @@ def answer_questions(
         return
     answered = answers.read(questions.sparkSession, ANSWERS)
     pending = questions.join(answered, "question_id", "left_anti")
-    for portion in portions(pending, "question_id", model.calls_per_commit):
-        answers.append(routed_answers(portion, briefing, model))
+    answers.append(_direct_answers(pending, briefing))
+    routed = pending.where(answer_mode() == MODEL)
+    for portion in portions(routed, "question_id", model.calls_per_commit):
+        answers.append(_model_answers(portion, briefing, model))
 
 
 def routed_answers(questions: DataFrame, briefing: Briefing, model: LanguageModel) -> DataFrame:
     """Each question's answer or error. The model is called whenever the result is computed."""
+    modelled = _model_answers(questions.where(answer_mode() == MODEL), briefing, model)
+    return _direct_answers(questions, briefing).unionByName(modelled)
+
+
+def _direct_answers(questions: DataFrame, briefing: Briefing) -> DataFrame:
     mode = answer_mode()
-    direct = questions.where(mode != MODEL).select(
+    return questions.where(mode != MODEL).select(
         "question_id",
         mode.alias("mode"),
         F.when(mode == DEMO, template_answer(F.lit(briefing.base_price))).alias("answer"),
         F.when(mode == NO_KEY, MISSING_KEY_ERROR).alias("error"),
     )
-    prompts = _with_prompt(questions.where(mode == MODEL), briefing)
-    modelled = model.complete(prompts, "question_id").withColumn("mode", F.lit(MODEL))
-    return direct.unionByName(modelled)
+
+
+def _model_answers(questions: DataFrame, briefing: Briefing, model: LanguageModel) -> DataFrame:
+    outcomes = model.complete(_with_prompt(questions, briefing), "question_id")
+    return outcomes.select("question_id", F.lit(MODEL).alias("mode"), "answer", "error")
 
 
 def answer_through_cache(
