@@ -114,8 +114,11 @@ def test_parse_iso_applies_offsets_and_invents_nothing(spark):
         "2024-01-01T00:00:05": datetime(2024, 1, 1, 0, 0, 5),
         "2024-01-01T00:00:05.25Z": datetime(2024, 1, 1, 0, 0, 5, 250000),
         "2024-01-01T05:30:05+05:30": datetime(2024, 1, 1, 0, 0, 5),
+        "2024-01-01T08:15": datetime(2024, 1, 1, 8, 15),
+        "2024-01-01T08:15Z": datetime(2024, 1, 1, 8, 15),
+        "2024-01-01T08:15-01:30": datetime(2024, 1, 1, 9, 45),
         "1969-12-31T23:59:59.000001": datetime(1969, 12, 31, 23, 59, 59, 1),
-        **dict.fromkeys([*malformed, "soon", "", None]),
+        **dict.fromkeys([*malformed, "2024-01-01T08", "2024-01-01T08:15:", "soon", "", None]),
     }
     assert evaluate(spark, expected, "string", clock.parse_iso) == list(expected.values())
 
@@ -135,6 +138,7 @@ def test_times_are_cut_and_shown_in_utc_also_before_the_epoch(spark):
 @pytest.mark.parametrize("decimals", [0, 2])
 def test_dollars_round_like_python(spark, decimals):
     prices = [1234567.891, 2.675, 0.125, 42000.5, 42001.5, -1.0, 0.0, 0.000004, 0.005, 0.5]
+    prices += [2.0**53, 2.0**60, -(2.0**62)]
     found = evaluate(spark, prices, "double", lambda price: numbers.dollars(price, decimals))
     assert found == [f"${price:,.{decimals}f}" for price in prices]
 

@@ -20,6 +20,8 @@ def test_a_bad_member_nulls_only_itself(spark):
         b'{"price": "1.5", "volume": 2.0, "symbol": "A"}',
         b'{"price": {"price": 3}, "volume": "NaN", "Symbol": "B", "source": "s"}',
         b'{"price": 1, "price": 2}',
+        b'{"price": 1, "volume": "x", "pric\\u0065": "x", "volume": 3}',
+        b'{"price": 1, "volume": 2, "price": null, "volume": [3]}',
     ]
     assert rows_of(messages.decode(message_frame(spark, payloads))) == [
         (1, "2024-01-01T00:00:05.25", "A", 7.0, None, None, at(5.25)),
@@ -27,6 +29,8 @@ def test_a_bad_member_nulls_only_itself(spark):
         (3, None, "A", None, 2.0, None, None),
         (4, None, None, None, None, "s", None),
         (5, None, None, 2.0, None, None, None),
+        (6, None, None, None, 3.0, None, None),
+        (7, *[None] * 6),
     ]
 
 

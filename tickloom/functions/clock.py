@@ -8,7 +8,8 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_ISO_DATE_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?"
+_ISO_MINUTE = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d"
+_ISO_DATE_TIME = rf"{_ISO_MINUTE}:\d\d(?:\.\d+)?"
 _ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
@@ -54,10 +55,15 @@ def iso_text(ts: Column | str) -> Column:
 def parse_iso(text: Column) -> Column:
     """An ISO-8601 date and time as an instant, UTC if it has no zone; null if malformed.
 
-    A plain cast would also accept a bare year or time of day and invent the rest.
+    The seconds may be left out. A plain cast would also accept a bare year or time of day, and
+    invent the rest.
     """
-    zoned = F.when(text.rlike(rf"{_ISO_DATE_TIME}\z"), F.concat(text, F.lit("Z"))).when(
-        text.rlike(rf"{_ISO_DATE_TIME}{_ISO_ZONE}\z"), text
+    with_seconds = F.regexp_replace(text, _ISO_MINUTE, "$0:00")
+    zoned = (
+        F.when(text.rlike(rf"{_ISO_DATE_TIME}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"{_ISO_DATE_TIME}{_ISO_ZONE}\z"), text)
+        .when(text.rlike(rf"{_ISO_MINUTE}\z"), F.concat(with_seconds, F.lit("Z")))
+        .when(text.rlike(rf"{_ISO_MINUTE}{_ISO_ZONE}\z"), with_seconds)
     )
     return zoned.try_cast("timestamp_ltz")
 

@@ -71,6 +71,17 @@ def is_object(text: Column, fields: Column) -> Column:
     return is_plain | (document_kind(text) == "object")
 
 
+def last_number(text: Column, fields: Column, name: str) -> Column:
+    """A numeric member of ``parse_fields``; null if the name's last value is no number.
+
+    The parser would keep an earlier value then. It complains too, so only a few texts that hold the
+    name twice, or an escape that could hide it, are read a second time.
+    """
+    is_doubtful = fields[_COMPLAINT].isNotNull() & text.rlike(rf'(?s)"{name}".*"{name}"|\\u')
+    is_outdated = is_doubtful & (member_kind(quoted_members(text), name) != "number")
+    return F.when(is_outdated, None).otherwise(fields[name])
+
+
 def member_names(text: Column) -> Column:
     """An object's top-level names in document order; null if ``text`` is no object."""
     return F.array_distinct(F.map_keys(_parse_map(text, StringType())))

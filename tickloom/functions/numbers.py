@@ -29,7 +29,10 @@ def relative_change(value: Column, base: Column) -> Column:
 
 def dollars(value: Column, decimals: int = 2) -> Column:
     """Text like ``$1,234.50``, rounding the double's exact value half to even."""
-    return F.concat(F.lit("$"), F.format_number(value, decimals))
+    # So large a double is whole, and only as an integer is it shown with all its digits.
+    whole = F.when(F.abs(value) >= 2.0**53, value.try_cast("bigint"))
+    digits = F.coalesce(F.format_number(whole, decimals), F.format_number(value, decimals))
+    return F.concat(F.lit("$"), digits)
 
 
 def _mean_text(prices: Sequence[float]) -> str | None:

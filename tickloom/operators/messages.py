@@ -40,11 +40,16 @@ def encode(ticks: DataFrame, key: Column) -> DataFrame:
 
 def _parsed(messages: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
     text, fields = F.col("_text"), F.col("_fields")
+
+    def member(field: StructField) -> Column:
+        is_number = field.dataType == DoubleType()
+        return json_text.last_number(text, fields, field.name) if is_number else fields[field.name]
+
     return (
         messages.select(*keep, payload_text().alias("_text"))
         .withColumn("_fields", computed_once(json_text.parse_fields(text, schema)))
         .withColumn("_fields", computed_once(F.when(json_text.is_object(text, fields), fields)))
-        .select(*keep, *[f"_fields.{name}" for name in schema.names])
+        .select(*keep, *[member(field).alias(field.name) for field in schema])
     )
 
 

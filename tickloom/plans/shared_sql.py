@@ -71,8 +71,9 @@ DECODED = rf"""(
            CASE WHEN json_type(tick, 'volume') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
                 THEN (tick ->> 'volume')::DOUBLE END AS volume,
            tick ->> 'source' AS source,
-           CASE WHEN regexp_full_match(event_time, '{_ISO_TIME}') THEN event_time || 'Z'
-                WHEN regexp_full_match(event_time, '{_ISO_TIME}(Z|[+-][\d:]+)') THEN event_time
+           regexp_replace(event_time, '(T\d\d:\d\d)([Z+-]|$)', '\1:00\2') AS full_time,
+           CASE WHEN regexp_full_match(full_time, '{_ISO_TIME}') THEN full_time || 'Z'
+                WHEN regexp_full_match(full_time, '{_ISO_TIME}(Z|[+-][\d:]+)') THEN full_time
            END AS zoned_time,
            {utc("try_cast(zoned_time AS TIMESTAMPTZ)")} AS ts,
            {bucket("logged_at", 43200)} AS delivery_start
