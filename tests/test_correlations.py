@@ -3,19 +3,39 @@
 import random
 from itertools import pairwise
 
-from tests.support import assert_same_rows, duck, frame, rows_of
+import numpy as np
+import pytest
+
+from tests.support import assert_same_rows, duck, frame, rows_of, tick_frame
+from tickloom import schemas
 from tickloom.operators.components import connected_components
 from tickloom.operators.correlations import watched_correlations
 from tickloom.plans.risk_sql import WATCHLIST_CORRELATIONS
 from tickloom.sources import datasets
 
 
-def test_small_tiles_and_blocks_give_the_same_pairs(spark, folder):
+def test_small_tiles_blocks_and_stretches_give_the_same_pairs(spark, folder):
     ticks, watchlists = datasets.ticks(spark, folder), datasets.watchlists(spark, folder)
-    found = watched_correlations(ticks, watchlists, tile_symbols=2, block_size=40)
+    sizes = {"tile_symbols": 2, "block_size": 40, "stretch_minutes": 700}
+    found = watched_correlations(ticks, watchlists, **sizes)
     assert_same_rows(found, duck(folder, WATCHLIST_CORRELATIONS))
 
 
+def test_a_history_of_several_stretches_agrees_with_numpy(spark):
+    rng = np.random.default_rng(1)
+    returns = rng.normal(0, 0.001, (2, 25_000)) + np.linspace(-0.001, 0.001, 25_000)
+    closes = zip("AB", np.cumprod(1 + returns, axis=1).tolist())
+    ticks = [(symbol, 60 * n, price) for symbol, prices in closes for n, price in enumerate(prices)]
+    # Two bursts, weeks apart, in which every return is exactly one quarter.
+    ticks += [("C", 60 * (start + n), 1.25**n) for start in (0, 24_000) for n in range(8)]
+    watchlists = frame(spark, [(1, 1, symbol) for symbol in "ABC"], schemas.WATCHLISTS)
+    assert rows_of(watched_correlations(tick_frame(spark, ticks), watchlists)) == [
+        ("A", "B", 1, 24_999, pytest.approx(np.corrcoef(returns[:, 1:])[0, 1], rel=1e-9)),
+        ("A", "C", 1, 14, None),
+        ("B", "C", 1, 14, None),
+    ]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     nodes = random.Random(9).sample(range(1000), 300)
     chain, (hub, *spokes), ring = nodes[:200], nodes[200:290], nodes[290:]

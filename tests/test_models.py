@@ -8,12 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import assert_same_rows, duck, frame, records_of, rows_of, tick_frame
+from tests.support import assert_same_rows, at, duck, frame, records_of, rows_of, tick_frame
 from tickloom.models import anomalies, clusters, factor, forecast, trend
 from tickloom.operators.bars import minute_returns
 from tickloom.plans import models, models_sql, quality
 from tickloom.plans.shared_sql import CHARTED, MINUTE_RETURNS
-from tickloom.sources import datasets
 
 DAY = 86400
 LAGS = ["lag_1", "lag_2", "lag_3"]
@@ -34,9 +33,12 @@ def test_market_factor_is_the_leading_singular_vector(spark, folder):
     assert_leading_loadings(models.market_factor(spark, folder), folder)
 
 
-def test_a_history_too_long_to_broadcast_gives_the_same_factor(spark, odd_dir):
-    returns = minute_returns(datasets.ticks(spark, odd_dir))
-    assert_leading_loadings(factor.factor_loadings(returns, max_minutes=1), odd_dir)
+@pytest.mark.parametrize("rivals", [[204], range(1000, 101_000)], ids=["one", "very many"])
+def test_the_factor_is_found_among_rivals_that_are_nearly_as_strong(spark, rivals):
+    rows = [(f"S{n}", at(60 * n), 0.102 if n == 323 else 0.1) for n in (323, *rivals)]
+    returns = frame(spark, rows, "symbol string, minute_start timestamp, minute_return double")
+    strongest = factor.factor_loadings(returns).where("symbol = 'S323'")
+    assert abs(strongest.first().loading) == pytest.approx(1)
 
 
 def test_a_market_that_never_moves_has_no_factor(spark):
@@ -74,9 +76,13 @@ def test_trend_lines_have_the_least_absolute_error(spark, folder):
     assert_best_lines(models.robust_price_trend(spark, folder), folder)
 
 
-def test_days_too_large_for_one_task_are_fitted_as_well(spark, folder):
-    lines = trend.daily_trends(datasets.ticks(spark, folder), max_in_one_piece=40)
-    assert_best_lines(lines, folder)
+def test_a_day_of_very_many_ticks_gets_as_good_a_line(spark):
+    rng = np.random.default_rng(5)
+    hours = np.arange(80_000) / 3600
+    prices = np.abs(100 + 2 * hours + np.sin(hours) + rng.standard_cauchy(len(hours)) / 10)
+    ticks = tick_frame(spark, [("A", seconds, price) for seconds, price in enumerate(prices)])
+    [(error,)] = rows_of(trend.daily_trends(ticks), "mean_abs_error")
+    assert 1 - 1e-9 <= error / least_absolute_error(hours, prices) <= 1.01
 
 
 @settings(deadline=None, database=None, derandomize=True)
@@ -107,6 +113,13 @@ def with_intercept(features):
     return np.column_stack([np.ones(len(features)), features])
 
 
+def roc_area(scores, went_up):
+    """How often a minute that went up scores above one that did not; a tie counts half."""
+    ups, others = np.asarray(scores)[went_up], np.sort(np.asarray(scores)[~went_up])
+    below = np.searchsorted(others, ups, "left") + np.searchsorted(others, ups, "right")
+    return below.mean() / 2 / len(others)
+
+
 def test_direction_forecast_is_as_good_as_newtons_logistic_regression(spark, folder):
     training, test = held_out(models.next_move_classifier(spark, folder), folder)
     x, weights = with_intercept(training[LAGS]), np.zeros(4)
@@ -122,6 +135,7 @@ def test_direction_forecast_is_as_good_as_newtons_logistic_regression(spark, fol
     assert test["p_up"].between(0, 1, inclusive="neither").all()
     expected = 1 / (1 + np.exp(-with_intercept(test[LAGS]) @ weights))
     assert log_loss(test["p_up"]) <= 1.01 * log_loss(expected)
+    assert roc_area(test["p_up"], test["went_up"]) >= 0.97 * roc_area(expected, test["went_up"])
 
 
 def test_move_forecast_is_as_good_as_least_squares(spark, folder):
@@ -133,6 +147,21 @@ def test_move_forecast_is_as_good_as_least_squares(spark, folder):
     assert (test["predicted_move"] >= 0).all()
     squared_error = ((test["predicted_move"] - actual) ** 2).mean()
     assert squared_error <= 1.02 * ((expected - actual) ** 2).mean()
+    assert actual.corr(test["predicted_move"]) >= 0.9 * np.corrcoef(expected, actual)[0, 1]
+
+
+@pytest.mark.parametrize("closes", [3, 4, 12])
+def test_a_forecast_is_fitted_however_few_the_examples(spark, closes):
+    def zigzag(start, count):
+        return [("A", start + 60 * step, 100.0 + step % 2 * 25) for step in range(count)]
+
+    examples = forecast.split_examples(tick_frame(spark, zigzag(0, closes) + zigzag(5 * DAY, 6)), 1)
+    chances = rows_of(forecast.forecast_direction(*examples).predictions, "went_up", "p_up")
+    sizes = forecast.forecast_move_size(*examples)
+    has_both_outcomes = closes > 3
+    assert all((p_up > 0.5) == (went_up and has_both_outcomes) for went_up, p_up in chances)
+    assert (sizes.test_loss < 1e-12) == has_both_outcomes
+    assert sizes.predictions.schema["predicted_move"].metadata["test_loss"] == sizes.test_loss
 
 
 def test_a_forecast_learns_nothing_from_the_test_days(spark):

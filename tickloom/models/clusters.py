@@ -18,8 +18,8 @@ FEATURES = ("typical_move", "log_volume")
 _GRID_DENSITIES = [16**power for power in range(1, 9)]
 _ENOUGH_CELLS_PER_CLUSTER = 6
 _RESTARTS = 40
-_MAX_STEPS = 100
-_SETTLED_DISTANCE = 1e-6
+# Clusters are settled once at most this share of the symbols is nearer to another one's mean.
+_UNSETTLED_SHARE = 0.001
 
 
 def _median_moves(usable: DataFrame) -> DataFrame:
@@ -89,21 +89,22 @@ def _best_start(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.nd
     def distances(centers: np.ndarray) -> np.ndarray:
         return ((points[:, None] - centers) ** 2).sum(axis=2)
 
+    def spread(centers: np.ndarray) -> float:
+        return weights @ distances(centers).min(axis=1)
+
     def run() -> np.ndarray:
         centers, odds = points[:0], weights
         for _ in range(clusters):
             centers = np.vstack([centers, random.choice(points, p=odds / odds.sum())])
             odds = weights * distances(centers).min(axis=1)
-        for _ in range(_MAX_STEPS):
+        before = np.inf
+        while (now := spread(centers)) < before:
             shares = np.eye(len(centers))[distances(centers).argmin(axis=1)].T * weights
             shares = shares[shares.any(axis=1)]
-            before, centers = centers, shares @ points / shares.sum(axis=1, keepdims=True)
-            if np.array_equal(before, centers):
-                break
+            before, centers = now, shares @ points / shares.sum(axis=1, keepdims=True)
         return centers
 
-    runs = (run() for _ in range(_RESTARTS))
-    return min(runs, key=lambda centers: weights @ distances(centers).min(axis=1))
+    return min((run() for _ in range(_RESTARTS)), key=spread)
 
 
 def _nearest(axes: list[Column], centers: np.ndarray) -> Column:
@@ -117,7 +118,9 @@ def risk_profiles(features: DataFrame, clusters: int = 4) -> DataFrame:
     """Add ``cluster``: k-means on the standardised features, numbered from the calmest up.
 
     A few wild coins make single k-means runs unreliable, and restarts are costly on all symbols.
-    So the restarts run on a grid summary, and only the best is then refined on all symbols.
+    So the restarts run on a grid summary, and only the best is then refined on all symbols. Each
+    step of that lowers the spread, so it ends; it does once all but a thousandth of the symbols are
+    nearest to their own cluster's mean.
     """
     features = materialize(features, "risk-features")
     axes = _standardized(features)
@@ -126,8 +129,9 @@ def risk_profiles(features: DataFrame, clusters: int = 4) -> DataFrame:
         return features.withColumn("cluster", F.lit(0))
     centers = _best_start(grid[:, 1:], grid[:, 0], clusters)
     centers = centers[np.argsort(centers[:, 0], kind="stable")]
-    for _ in range(_MAX_STEPS):
-        before, centers = centers, _group_means(features, _nearest(axes, centers), axes)[:, 1:]
-        if before.shape == centers.shape and np.abs(before - centers).max() < _SETTLED_DISTANCE:
-            break
-    return features.withColumn("cluster", _nearest(axes, centers))
+    while True:
+        cluster = _nearest(axes, centers)
+        centers = _group_means(features, cluster, axes)[:, 1:]
+        would_move = (_nearest(axes, centers) != cluster).cast("int")
+        if features.agg(F.avg(would_move)).first()[0] <= _UNSETTLED_SHARE:
+            return features.withColumn("cluster", cluster)

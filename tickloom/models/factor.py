@@ -1,147 +1,118 @@
 """The market factor: the one common move that explains most of all coins' returns.
 
-The loadings are the leading singular vector of the sparse matrix of symbols by minutes. There can
-be any number of symbols, but a year has only half a million minutes. So the iteration runs on
-vectors over minutes, while the matrix stays on the executors and is read once per step. A history
-with too many minutes to broadcast is iterated by joins instead.
+The loadings are the leading singular vector of the sparse matrix of symbols by minutes, found by a
+restarted block Krylov iteration. The vectors are a table with a row for each symbol, and a product
+with the matrix is two joins. Only the vectors' inner products, a few thousand numbers, are ever
+collected, so the method is the same for any number of symbols and minutes.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.bars import packed_returns
 from tickloom.operators.joins import lookup
 from tickloom.workspace import materialize
 
-# Four years of minutes.
-MAX_BROADCAST_MINUTES = 1 << 21
-# The numbers broadcast in one step. A longer history takes fewer vectors a step, and more steps.
-_BROADCAST_VALUES = 1 << 22
-_MAX_VECTORS = 16
+# The vectors that are multiplied in one step, and the best ones that are kept for the next.
+_FRESH_VECTORS, _KEPT_VECTORS = 12, 36
+# A direction of which the basis holds less than this is rounding noise.
+_LEAST_SQUARED_LENGTH = 1e-8
 _MAX_STEPS = 500
 
 
-def _unpack(batch: pa.RecordBatch, minutes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """A batch of symbols as the rows, columns and values of a sparse matrix."""
-    rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["times"]).to_numpy())
-    columns = np.searchsorted(minutes, batch["times"].flatten().to_numpy())
-    return rows, columns, batch["returns"].flatten().to_numpy()
-
-
-def _gram_product(symbols: DataFrame, minutes: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """For each column of ``vectors``: the symbols' returns, weighted by their overlap with it."""
-    shared = symbols.sparkSession.sparkContext.broadcast((minutes, vectors.T.copy()))
-    names = [f"v{index}" for index in range(vectors.shape[1])]
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        times, probes = shared.value
-        sums = np.zeros_like(probes)
-        for batch in batches:
-            rows, columns, values = _unpack(batch, times)
-            for probe, total in zip(probes, sums):
-                overlaps = np.bincount(rows, values * probe[columns])
-                total += np.bincount(columns, values * overlaps[rows], len(times))
-        touched = np.flatnonzero(sums.any(axis=0))
-        yield pa.record_batch([touched, *sums[:, touched]], names=["minute", *names])
-
-    schema = ", ".join(["minute bigint", *[f"{name} double" for name in names]])
-    summed = symbols.mapInArrow(multiply, schema).groupBy("minute").sum(*names).toArrow()
-    shared.destroy()
-    product = np.zeros_like(vectors)
-    product[summed["minute"].to_numpy()] = np.column_stack(summed.columns[1:])
-    return product
-
-
-def _leading_eigenpair(
-    multiply: Callable[[np.ndarray], np.ndarray], size: int, tolerance: float
-) -> tuple[float, np.ndarray]:
-    """Restarted block Krylov iteration, which needs far fewer passes than power iteration."""
-    width = min(size, _MAX_VECTORS, max(1, _BROADCAST_VALUES // size))
-    basis = np.linalg.qr(np.random.default_rng(0).standard_normal((size, width)))[0]
-    image = multiply(basis)
-    for _ in range(_MAX_STEPS):
-        values, rotation = np.linalg.eigh(basis.T @ image)
-        best = rotation[:, -3 * width :]
-        basis, image = basis @ best, image @ best
-        residuals = image[:, -width:] - basis[:, -width:] * values[-width:]
-        if np.linalg.norm(residuals[:, -1]) <= tolerance * values[-1]:
-            return values[-1], basis[:, -1]
-        fresh = np.linalg.qr(np.hstack([basis, residuals[:, ::-1]]))[0][:, basis.shape[1] :]
-        basis, image = np.hstack([basis, fresh]), np.hstack([image, multiply(fresh)])
-    raise RuntimeError(f"The market factor did not settle in {_MAX_STEPS} steps")
+def _as_matrix(rows: pa.Array) -> np.ndarray:
+    return rows.flatten().to_numpy().reshape(len(rows), -1)
 
 
-def _by_broadcast(returns: DataFrame, tolerance: float) -> DataFrame:
-    totals = returns.groupBy(F.unix_seconds("minute_start").alias("at"))
-    market = totals.agg(F.sum("minute_return").alias("total")).toArrow().sort_by("at")
-    minutes = market["at"].to_numpy()
-    symbols = materialize(packed_returns(returns), "packed-returns")
-    strength, factor = _leading_eigenpair(
-        lambda vectors: _gram_product(symbols.drop("symbol"), minutes, vectors),
-        len(minutes),
-        tolerance,
-    )
-    scale = math.copysign(strength**-0.5, factor @ market["total"].to_numpy())
-    shared = returns.sparkSession.sparkContext.broadcast((minutes, scale * factor))
-
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        times, weights = shared.value
-        for batch in batches:
-            rows, columns, values = _unpack(batch, times)
-            loadings = pa.array(np.bincount(rows, values * weights[columns]))
-            yield batch.select(["symbol", "minutes"]).append_column("loading", loadings)
-
-    return symbols.mapInArrow(load, "symbol string, minutes bigint, loading double")
-
-
-def _by_joins(returns: DataFrame, tolerance: float) -> DataFrame:
-    """Power iteration in which both the loadings and the factor are tables."""
-    loading, image, move = F.col("loading"), F.col("image"), F.col("minute_return")
-    loadings = _minute_counts(returns).withColumn("loading", F.xxhash64("symbol") / 2.0**63)
-    for _ in range(_MAX_STEPS):
-        factor = (
-            lookup(returns, loadings, ["symbol"], "inner")
-            .groupBy("minute_start")
-            .agg(F.sum(loading * move).alias("factor"))
-        )
-        images = (
-            lookup(returns, factor, ["minute_start"], "inner")
-            .groupBy("symbol")
-            .agg(F.sum(F.col("factor") * move).alias("image"))
-        )
-        step = materialize(loadings.join(images, "symbol"), "loadings")
-        sums = map(F.sum, (loading * loading, loading * image, image * image, image))
-        before, overlap, after, total = step.agg(*sums).first()
-        scaled = image * math.copysign(after**-0.5, total)
-        loadings = step.select("symbol", "minutes", scaled.alias("loading"))
-        if before * after <= overlap**2 * (1 + tolerance**2):
-            return loadings
-    raise RuntimeError(f"The market factor did not settle in {_MAX_STEPS} steps")
+def _combined(vectors: Column, weights: np.ndarray) -> Column:
+    """The linear combinations of a block of vectors that the columns of ``weights`` name."""
+
+    @F.arrow_udf("array<double>")
+    def combine(rows: pa.Array) -> pa.Array:
+        bounds = np.arange(len(rows) + 1) * weights.shape[1]
+        return pa.ListArray.from_arrays(bounds, (_as_matrix(rows) @ weights).ravel())
+
+    return combine(vectors)
+
+
+def _inner_products(symbols: DataFrame, vectors: Column) -> np.ndarray:
+    """The inner product of every two of a block of vectors."""
 
+    def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (_as_matrix(batch[0]) for batch in batches)
+        sums = np.ravel(sum((block.T @ block for block in blocks), 0.0))
+        yield pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
 
-def _minute_counts(returns: DataFrame) -> DataFrame:
-    return returns.groupBy("symbol").agg(F.count("*").alias("minutes"))
+    parts = symbols.select(vectors.alias("vectors")).mapInArrow(in_parts, "cell long, value double")
+    cells = parts.groupBy("cell").sum("value").toArrow().sort_by("cell")
+    return cells[1].to_numpy().reshape(math.isqrt(len(cells)), -1)
 
 
-def factor_loadings(
-    returns: DataFrame, tolerance: float = 5e-4, max_minutes: int = MAX_BROADCAST_MINUTES
-) -> DataFrame:
+def _weighted_returns(returns: DataFrame, weights: DataFrame, over: str, per: str) -> DataFrame:
+    """For each ``per``, the sum of its returns times the ``fresh`` weights of their ``over``."""
+    sums = [F.sum(F.col("fresh")[at] * F.col("minute_return")) for at in range(_FRESH_VECTORS)]
+    weighted = lookup(returns, weights.select(over, "fresh"), [over], "inner")
+    return weighted.groupBy(per).agg(F.array(*sums).alias("fresh"))
+
+
+def _extended(symbols: DataFrame, returns: DataFrame) -> DataFrame:
+    """Add the ``fresh`` vectors to the ``basis``, and their products to its ``images``."""
+    # Stored, the sides have a measured size; the returns are shuffled only if a side is large.
+    symbols = materialize(symbols, "factor-vectors")
+    factors = materialize(_weighted_returns(returns, symbols, "symbol", "minute_start"), "factors")
+    products = _weighted_returns(returns, factors, "minute_start", "symbol")
+    joined = symbols.join(products.withColumnRenamed("fresh", "products"), "symbol")
+    longer = {"basis": F.concat("basis", "fresh"), "images": F.concat("images", "products")}
+    return materialize(joined.withColumns(longer).drop("fresh", "products"), "factor-basis")
+
+
+def _ritz_pairs(overlaps: np.ndarray, strengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The strongest orthonormal combinations of a basis, with what each explains; best first."""
+    lengths = np.sqrt(np.diag(overlaps))
+    scale = np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths > 0)
+    squared, directions = np.linalg.eigh(overlaps * np.outer(scale, scale))
+    is_real = squared > _LEAST_SQUARED_LENGTH
+    orthonormal = scale[:, None] * directions[:, is_real] / np.sqrt(squared[is_real])
+    values, rotation = np.linalg.eigh(orthonormal.T @ strengths @ orthonormal)
+    return values[::-1], (orthonormal @ rotation)[:, ::-1]
+
+
+def factor_loadings(returns: DataFrame, tolerance: float = 5e-4) -> DataFrame:
     """``(symbol, minutes, loading)`` for one-minute returns, neither centred nor scaled.
 
     The loadings have length 1 and a sum that is not negative, and are null if no price ever
-    moves. They are final once another step would turn them by less than ``tolerance`` radians.
+    moves. They are final once the matrix would turn them by less than ``tolerance`` radians and a
+    further step has found nothing better. Raises if that does not happen.
     """
     returns = materialize(returns, "minute-returns")
-    moves = F.bool_or(F.col("minute_return") != 0)
-    minutes, has_moves = returns.agg(F.count_distinct("minute_start"), moves).first()
-    if not has_moves:
-        return _minute_counts(returns).withColumn("loading", F.lit(None).cast("double"))
-    if minutes > max_minutes:
-        return _by_joins(returns, tolerance)
-    return _by_broadcast(returns, tolerance)
+    counts = returns.groupBy("symbol").agg(F.count("*").alias("minutes"))
+    if returns.where(F.col("minute_return") != 0).isEmpty():
+        return counts.withColumn("loading", F.lit(None).cast("double"))
+    none = F.array().cast("array<double>")
+    draws = F.array(*(F.xxhash64("symbol", F.lit(at)) / 2.0**63 for at in range(_FRESH_VECTORS)))
+    symbols, explained = counts.withColumns({"basis": none, "images": none, "fresh": draws}), 0.0
+    both = F.concat("basis", "images")
+    for _ in range(_MAX_STEPS):
+        symbols = _extended(symbols, returns)
+        products = _inner_products(symbols, F.array_append(both, 1.0))
+        basis, images = slice(0, len(products) // 2), slice(len(products) // 2, -1)
+        values, weights = _ritz_pairs(products[basis, basis], products[basis, images])
+        best, gain, explained = weights[:, :1], 1 - explained / values[0], values[0]
+        squared_turn = (best.T @ products[images, images] @ best).item() / explained**2 - 1
+        if squared_turn <= tolerance**2 and gain <= tolerance:
+            sign = math.copysign(1, (products[-1, basis] @ best).item())
+            loading = _combined(F.col("basis"), sign * best)[0]
+            return symbols.select("symbol", "minutes", loading.alias("loading"))
+        # What the matrix makes of the best vectors, less their own part: the next directions.
+        residuals = np.vstack([-weights * values, weights]) / explained
+        fresh = residuals.take(range(_FRESH_VECTORS), axis=1, mode="wrap")
+        kept = _combined(F.col("basis"), weights[:, :_KEPT_VECTORS])
+        kept_images = _combined(F.col("images"), weights[:, :_KEPT_VECTORS])
+        symbols = symbols.withColumns(
+            {"fresh": _combined(both, fresh), "basis": kept, "images": kept_images}
+        )
+    raise RuntimeError(f"The market factor did not settle in {_MAX_STEPS} steps")

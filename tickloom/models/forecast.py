@@ -1,6 +1,5 @@
 """Forecasts of a coin's next minute from its last few, fitted on earlier days only."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
@@ -11,25 +10,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, utc_date
-from tickloom.operators.bars import minute_returns, preceding
+from tickloom.operators.bars import minute_returns, with_preceding
 from tickloom.workspace import materialize
 
 LAGS = 3
 TEST_DAYS = 2
-# With fewer training examples a fit would be noise, so their average is forecast instead.
-MIN_TRAINING_EXAMPLES = 50
 
 _LEAST_PROBABILITY = 1e-9
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Forecast:
-    """Predictions for the test days, and their mean loss; None if there are no predictions."""
+    """Predictions for the test days, and their mean loss; None if there are no predictions.
+
+    The loss is also in the metadata of the predicted column, which a written table keeps.
+    """
 
     predictions: DataFrame
     test_loss: float | None
+    summary: str
 
 
 def split_examples(
@@ -39,11 +38,9 @@ def split_examples(
 
     The test examples are those of the table's last ``test_days`` dates.
     """
-    earlier = {
-        f"lag_{lag}": preceding("minute_return", "minute_start", MINUTE, lag)
-        for lag in range(1, lags + 1)
-    }
-    examples = materialize(minute_returns(ticks).withColumns(earlier).dropna(), "examples")
+    names = [f"lag_{lag}" for lag in range(1, lags + 1)]
+    lagged = with_preceding(minute_returns(ticks), "minute_return", "minute_start", MINUTE, names)
+    examples = materialize(lagged.dropna(), "examples")
     first_test_day = ticks.agg(F.date_sub(utc_date(F.max("ts")), test_days - 1)).first()[0]
     is_test = utc_date("minute_start") >= F.lit(first_test_day)
     return examples.where(~is_test), examples.where(is_test)
@@ -66,15 +63,20 @@ def _fit_linear(
 
 def _reported(predictions: DataFrame, loss: Column, name: str) -> Forecast:
     mean_loss, count = predictions.agg(F.avg(loss), F.count("*")).first()
-    log.info("Test %s over %d examples: %s", name, count, mean_loss)
-    return Forecast(predictions, mean_loss)
+    report = {"loss": name, "test_loss": mean_loss, "test_examples": count}
+    known = {key: value for key, value in report.items() if value is not None}
+    described = predictions.withMetadata(predictions.columns[-1], known)
+    return Forecast(described, mean_loss, f"Test {name} over {count} examples: {mean_loss}")
 
 
 def forecast_direction(training: DataFrame, test: DataFrame) -> Forecast:
-    """The probability that a minute closes higher, by logistic regression, and the log loss."""
+    """The probability that a minute closes higher, by logistic regression, and the log loss.
+
+    No such fit exists unless both outcomes occur in training. The forecast is then a constant.
+    """
     went_up = F.col("minute_return") > 0
     examples, ups = training.agg(F.count("*"), F.count_if(went_up)).first()
-    if examples >= MIN_TRAINING_EXAMPLES and 0 < ups < examples:
+    if 0 < ups < examples:
         odds = _fit_linear(LogisticRegression(), training, _lags(training), went_up.cast("double"))
         chance = 1 / (1 + F.exp(-odds))
     else:
@@ -88,14 +90,17 @@ def forecast_direction(training: DataFrame, test: DataFrame) -> Forecast:
 
 
 def forecast_move_size(training: DataFrame, test: DataFrame) -> Forecast:
-    """The size of a minute's return, by least squares on recent sizes, and the squared error."""
+    """The size of a minute's return, by least squares on recent sizes, and the squared error.
+
+    If all sizes in training are equal, the fit is that size; without any it is 0.
+    """
     move = F.abs("minute_return")
-    examples, mean_move = training.agg(F.count("*"), F.avg(move)).first()
-    if examples >= MIN_TRAINING_EXAMPLES and mean_move > 0:
+    least, greatest = training.agg(F.min(move), F.max(move)).first()
+    if least != greatest:
         sizes = [F.abs(lag) for lag in _lags(training)]
         expected = _fit_linear(LinearRegression(solver="normal"), training, sizes, move)
     else:
-        expected = F.lit(mean_move or 0.0)
+        expected = F.lit(least or 0.0)
     predictions = test.select(
         "symbol",
         "minute_start",

@@ -1,12 +1,14 @@
 """Each symbol's daily trend line by least absolute deviations, which bad prints barely move.
 
-A small day is fitted in one piece. A large day never comes together in a task. Its ticks are
-summed into a bounded grid of cells around a trial line, and the next line is fitted to the cells'
-centres. The best error on the centres is a lower bound for the best error on the ticks, so every
-pass also proves how close the trial line is (after Park and Klabjan, Machine Learning 2016).
+A day's ticks never come together in a task. They are summed into a grid of cells around a trial
+line, and the next line is fitted to the cells' centres. The best error on the centres is a lower
+bound for the best error on the ticks, so every pass also proves how close the trial line is (after
+Park and Klabjan, Machine Learning 2016). The grid gets finer for the days that stay open, until at
+worst its centres are the ticks themselves, so every day ends with a proven line.
 """
 
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -14,13 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR, MICROS, micros_between, seconds_between, utc_date
+from tickloom.functions.numbers import is_finite
 from tickloom.operators.joins import lookup
 from tickloom.operators.sketches import for_sketching
 from tickloom.operators.ticks import tradable
 from tickloom.workspace import materialize
 
 MIN_DISTINCT_TIMES = 5
-MAX_TICKS_IN_ONE_PIECE = 50_000
 
 _KEYS = ("symbol", "tick_day")
 _RESULT = (*_KEYS, "ticks", "first_ts", "start_price", "slope_per_hour", "mean_abs_error")
@@ -28,9 +30,8 @@ _RESULT = (*_KEYS, "ticks", "first_ts", "start_price", "slope_per_hour", "mean_a
 # plus this share of the mean price.
 _RELATIVE_SLACK = 0.005
 _PRICE_SLACK = 5e-7
-_CELLS_PER_DOUBLING = 3
-_MAX_PASSES = 30
-_MAX_SLOPE_TRIALS = 100
+# The grid's cells for each doubling of a distance, and the passes after which those double.
+_FIRST_DENSITY, _PASSES_PER_DENSITY = 3, 4
 
 
 def _sides(residuals: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
@@ -47,7 +48,8 @@ def fit_line(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[float,
     """``(intercept, slope, error, lower bound on the error)`` of the least-absolute-error line.
 
     The best intercept for a slope is a median, and the error is then convex in the slope. The
-    search keeps a falling and a rising tangent and tries the slope at which they meet.
+    search keeps a falling and a rising tangent and tries the slope at which they meet. There are
+    only finitely many tangents, so it ends.
     """
     weights = weights / weights.sum()
     level = np.median(y)
@@ -58,7 +60,9 @@ def fit_line(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[float,
 
     falling, rising = tangent(_sides(x, weights)[0]), tangent(_sides(-x, weights)[0])
     best, bound, slope = (np.inf, 0.0, 0.0), 0.0, 0.0
-    for _ in range(_MAX_SLOPE_TRIALS):
+    tried = set()
+    while np.isfinite(slope) and slope not in tried:
+        tried.add(slope)
         residuals = y - slope * x
         signed, intercept = _sides(residuals, weights)
         best = min(best, (weights @ np.abs(residuals - intercept), intercept + level, slope))
@@ -85,32 +89,13 @@ def _fitted(hours: Column, prices: Column, weights: Column) -> Column:
     return fit(hours, prices, weights)
 
 
-def _fit_whole(days: DataFrame) -> DataFrame:
-    times = F.col("points.ts")
-    hours = F.transform(times, lambda ts: seconds_between("first_ts", ts) / HOUR)
-    return (
-        days.groupBy(*_KEYS)
-        .agg(
-            F.count("*").alias("ticks"),
-            F.min("ts").alias("first_ts"),
-            F.sort_array(F.collect_list(F.struct("ts", "price"))).alias("points"),
-        )
-        .where(F.array_size(F.array_distinct(times)) >= MIN_DISTINCT_TIMES)
-        .withColumn(
-            "line", _fitted(hours, F.col("points.price"), F.array_repeat(F.lit(1), F.size(times)))
-        )
-        .select(*_KEYS, "ticks", "first_ts", "line.*")
-        .select(*_RESULT)
-    )
-
-
-def _cell(distance: Column, unit: Column | float) -> Column:
+def _cell(distance: Column, unit: Column | float, density: int) -> Column:
     """A signed cell number. Cells widen with the distance, so few cover any range of scales."""
     doublings = F.log2(1 + F.abs(distance) / unit)
-    return F.signum(distance) * F.ceil(doublings * _CELLS_PER_DOUBLING)
+    return F.signum(distance) * F.ceil(doublings * density)
 
 
-def _improve(days: DataFrame, lines: DataFrame) -> DataFrame:
+def _improve(days: DataFrame, lines: DataFrame, density: int) -> DataFrame:
     """Add to each trial line its exact error, and as ``next`` the best line through its cells."""
     hours = seconds_between("first_ts", "ts") / HOUR
     residual = F.col("price") - F.col("start_price") - F.col("slope_per_hour") * hours
@@ -119,8 +104,8 @@ def _improve(days: DataFrame, lines: DataFrame) -> DataFrame:
         lookup(days, lines, _KEYS, "inner")
         .groupBy(
             *_KEYS,
-            _cell(micros_between("middle_ts", "ts"), MICROS / 1000),
-            _cell(residual, F.col("mean_price") * _PRICE_SLACK),
+            _cell(micros_between("middle_ts", "ts"), MICROS / 1000, density),
+            _cell(residual, F.col("mean_price") * _PRICE_SLACK, density),
         )
         .agg(
             F.avg(hours).alias("hours"),
@@ -139,22 +124,6 @@ def _improve(days: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _fit_in_passes(days: DataFrame, large: DataFrame) -> list[DataFrame]:
-    lines = materialize(_flat_lines(lookup(days, large, _KEYS, "inner")), "trial-lines")
-    allowed = F.col("bound") * (1 + _RELATIVE_SLACK) + F.col("mean_price") * _PRICE_SLACK
-    is_final = F.col("mean_abs_error") <= allowed
-    finished = []
-    for _ in range(_MAX_PASSES):
-        if lines.isEmpty():
-            return finished
-        improved = _improve(days, lines).withColumn("bound", F.greatest("bound", "next.bound"))
-        judged = materialize(improved, "trial-lines")
-        finished.append(judged.where(is_final).select(*_RESULT))
-        moved = {name: F.col(f"next.{name}") for name in ("start_price", "slope_per_hour")}
-        lines = judged.where(~is_final).withColumns(moved).select(*lines.columns)
-    raise RuntimeError(f"Some trend lines did not settle in {_MAX_PASSES} passes")
-
-
 def _flat_lines(days: DataFrame) -> DataFrame:
     """The first trial line of each day with enough distinct times: its median price."""
     # A sketch of 2^6 entries counts exactly as long as it is not full.
@@ -175,12 +144,20 @@ def _flat_lines(days: DataFrame) -> DataFrame:
     )
 
 
-def daily_trends(ticks: DataFrame, max_in_one_piece: int = MAX_TICKS_IN_ONE_PIECE) -> DataFrame:
+def daily_trends(ticks: DataFrame) -> DataFrame:
     """Per symbol and day: the line ``start_price + slope_per_hour * hours since first_ts``."""
     days = tradable(ticks).select("symbol", utc_date("ts").alias("tick_day"), "ts", "price")
-    oversized = days.groupBy(*_KEYS).count().where(F.col("count") > max_in_one_piece)
-    large = materialize(oversized.drop("count"), "large-days")
-    if large.isEmpty():
-        return _fit_whole(days)
-    small = _fit_whole(lookup(days, large, _KEYS, "left_anti"))
-    return reduce(lambda done, more: done.unionByName(more), _fit_in_passes(days, large), small)
+    lines = materialize(_flat_lines(days), "trial-lines")
+    allowed = F.col("bound") * (1 + _RELATIVE_SLACK) + F.col("mean_price") * _PRICE_SLACK
+    # Prices near the end of the doubles' range overflow, which no further pass could mend.
+    is_final = (F.col("mean_abs_error") <= allowed) | ~is_finite(F.col("mean_abs_error"))
+    moved = {name: F.col(f"next.{name}") for name in ("start_price", "slope_per_hour")}
+    finished = []
+    for number in count():
+        improved = _improve(days, lines, _FIRST_DENSITY << number // _PASSES_PER_DENSITY)
+        judged = improved.withColumn("bound", F.greatest("bound", "next.bound"))
+        judged = materialize(judged, "trial-lines")
+        finished.append(judged.where(is_final).select(*_RESULT))
+        lines = judged.where(~is_final).withColumns(moved).select(*lines.columns)
+        if lines.isEmpty():
+            return reduce(lambda done, more: done.unionByName(more), finished)

@@ -17,6 +17,8 @@ from tickloom.operators.ticks import first_known, is_volume, last_known, placed,
 
 # A one-minute return larger than this, either way, is taken for a bad print.
 MAX_MINUTE_RETURN = 0.5
+# The most bars of one symbol that are sorted or packed together: a week of minutes.
+STRETCH_PERIODS = 10_080
 
 
 def window_totals(ticks: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
@@ -97,17 +99,33 @@ def candles(ticks: DataFrame, seconds: int = 5 * MINUTE) -> DataFrame:
     )
 
 
-def preceding(value: str, start: str, seconds: int, periods: int = 1) -> Column:
-    """The symbol's ``value`` that many periods earlier; null unless no period between is empty."""
-    by_time = Window.partitionBy("symbol").orderBy(start)
-    unbroken = F.lag(start, periods).over(by_time) == shift_time(start, -periods * seconds)
-    return F.when(unbroken, F.lag(value, periods).over(by_time))
+def with_preceding(
+    bars: DataFrame, value: str, start: str, seconds: int, names: Sequence[str]
+) -> DataFrame:
+    """Add the symbol's ``value`` of one period earlier, of two, and so on, under these ``names``.
+
+    A value is null unless no period between is empty. A symbol's bars are sorted in stretches of a
+    bounded length, each of which borrows the last few bars of the stretch before.
+    """
+    period = F.floor(F.unix_seconds(start) / seconds)
+    own, lent_to = (F.floor((period + ahead) / STRETCH_PERIODS) for ahead in (0, len(names)))
+    by_time = Window.partitionBy("symbol", "_stretch").orderBy(start)
+
+    def earlier(periods: int) -> Column:
+        unbroken = F.lag(start, periods).over(by_time) == shift_time(start, -periods * seconds)
+        return F.when(unbroken, F.lag(value, periods).over(by_time))
+
+    return (
+        bars.withColumn("_stretch", F.explode(F.sequence(own, lent_to)))
+        .withColumns({name: earlier(periods) for periods, name in enumerate(names, 1)})
+        .where(F.col("_stretch") == own)
+        .drop("_stretch")
+    )
 
 
 def hourly_volumes(ticks: DataFrame) -> DataFrame:
     """Each symbol's trailing 24-hour volume at the end of every hour, and its hourly change."""
-    hour_before = preceding("volume", "hour_start", HOUR)
-    return (
+    hours = (
         placed(ticks)
         .where(is_volume(F.col("volume")))
         .groupBy("symbol", floor_time("ts", HOUR).alias("hour_start"))
@@ -116,7 +134,11 @@ def hourly_volumes(ticks: DataFrame) -> DataFrame:
             last_known(F.col("volume")).alias("volume"),
             F.max("volume").alias("max_volume"),
         )
-        .withColumn("volume_change", relative_change(F.col("volume"), hour_before))
+    )
+    return (
+        with_preceding(hours, "volume", "hour_start", HOUR, ["before"])
+        .withColumn("volume_change", relative_change(F.col("volume"), F.col("before")))
+        .drop("before")
     )
 
 
@@ -141,23 +163,9 @@ def minute_returns(ticks: DataFrame) -> DataFrame:
 
     This puts all symbols on one clock, which comparing them needs.
     """
-    change = relative_change(F.col("close_price"), preceding("close_price", "bar_start", MINUTE))
+    change = relative_change(F.col("close_price"), F.col("before"))
     return (
-        candles(ticks, MINUTE)
+        with_preceding(candles(ticks, MINUTE), "close_price", "bar_start", MINUTE, ["before"])
         .select("symbol", F.col("bar_start").alias("minute_start"), change.alias("minute_return"))
         .where(F.abs("minute_return") <= MAX_MINUTE_RETURN)
     )
-
-
-def packed_returns(returns: DataFrame) -> DataFrame:
-    """``minute_returns`` as a row per symbol: its number of ``minutes``, ``times`` and ``returns``.
-
-    The times are epoch seconds, in order. An array has at most one entry per minute of history.
-    """
-    entry = F.struct(F.unix_seconds("minute_start").alias("at"), "minute_return")
-    entries = F.sort_array(F.collect_list(entry))
-    return returns.groupBy("symbol").agg(
-        F.count("*").alias("minutes"),
-        entries["at"].alias("times"),
-        entries["minute_return"].alias("returns"),
-    )

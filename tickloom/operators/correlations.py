@@ -4,7 +4,9 @@ Coins are never compared all against all: only pairs that share a watchlist are
 
 Joining those pairs with the returns would shuffle a row per pair and minute. Instead the coins
 are hashed into shards, and the pairs between two shards form a *block*. A block's task receives
-each series that it needs once, so even a coin on every list is sent only once per shard.
+each series that it needs once, so even a coin on every list is sent only once per shard. It does so
+for one *stretch* of time, so that no task grows with the history; the stretches' moments are merged
+afterwards.
 """
 
 import math
@@ -12,10 +14,11 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.bars import minute_returns, packed_returns
+from tickloom.functions.clock import MINUTE
+from tickloom.operators.bars import STRETCH_PERIODS, minute_returns
 from tickloom.operators.components import connected_components
 from tickloom.operators.joins import lookup
 from tickloom.operators.prices import watchlist_entries
@@ -28,10 +31,20 @@ TILE_SYMBOLS = 256
 # About the most pairs in a block, returns in a shard, and returns compared in one step.
 BLOCK_SIZE = 1_000_000
 
-_MOMENTS = (
-    "sparse string, dense string, lists bigint, shared_minutes bigint, "
-    "covariation double, spread double"
-)
+_PAIR = ("sparse", "dense")
+# A pair's shared minutes, its two mean returns, and the sums of products of their deviations.
+_MOMENTS = ("n", "x", "y", "xx", "yy", "xy")
+
+
+def _packed(returns: DataFrame, stretch_minutes: int) -> DataFrame:
+    """A row per symbol and stretch: its number of ``minutes``, ``times`` and ``returns``."""
+    minute = F.floor(F.unix_seconds("minute_start") / MINUTE)
+    entries = F.sort_array(F.collect_list(F.struct(minute.alias("at"), "minute_return")))
+    return returns.groupBy("symbol", F.floor(minute / stretch_minutes).alias("stretch")).agg(
+        F.count("*").alias("minutes"),
+        entries["at"].alias("times"),
+        entries["minute_return"].alias("returns"),
+    )
 
 
 def _watched_pairs(entries: DataFrame, tile_symbols: int) -> DataFrame:
@@ -62,7 +75,8 @@ def _watched_pairs(entries: DataFrame, tile_symbols: int) -> DataFrame:
 def _block(pairs: DataFrame, series: DataFrame, block_size: int) -> Column:
     """A pair's block. There are enough for all cores, and for each to fit in memory."""
     pair_count = pairs.agg(F.count("*")).scalar()
-    returns, compared = series.agg(F.zeroifnull(F.sum("minutes")), pair_count).first()
+    stretches = series.groupBy("stretch").agg(F.sum("minutes").alias("returns"))
+    returns, compared = stretches.agg(F.zeroifnull(F.max("returns")), pair_count).first()
     blocks = max(compared / block_size, 2 * parallelism(pairs.sparkSession))
     shards = math.ceil(max(returns / block_size, math.sqrt(2 * blocks)))
     one, other = (F.pmod(F.xxhash64(coin), F.lit(shards)) for coin in ("sparse", "dense"))
@@ -81,7 +95,7 @@ class _BlockReturns:
         self.keys = np.repeat(np.arange(len(series)), self.sizes) * self.stride + times
 
     def moments(self, sparse: np.ndarray, dense: np.ndarray) -> list[np.ndarray]:
-        """Per pair of coins: their shared minutes, and the two sides of Pearson's fraction."""
+        """The ``_MOMENTS`` of each pair of coins."""
         sizes = self.sizes[sparse]
         pair = np.repeat(np.arange(len(sparse)), sizes)
         own = np.arange(len(pair)) + (np.cumsum(self.sizes)[sparse] - np.cumsum(sizes))[pair]
@@ -94,14 +108,39 @@ class _BlockReturns:
         def total(values: np.ndarray) -> np.ndarray:
             return np.bincount(pair, values, len(sparse)).astype(float)
 
-        def centred(places: np.ndarray) -> np.ndarray:
-            values = self.values[places[is_shared]]
-            # Taking off the first value leaves exact zeros where a return is constant.
-            values -= values[(np.cumsum(shared) - shared)[pair]]
-            return values - (total(values) / np.maximum(shared, 1))[pair]
+        def mean(places: np.ndarray) -> np.ndarray:
+            values, firsts = self.values[places[is_shared]], np.zeros(len(sparse))
+            # Measured from the first value, the mean of a constant return is exactly that value.
+            firsts[shared > 0] = values[(np.cumsum(shared) - shared)[shared > 0]]
+            return firsts + total(values - firsts[pair]) / np.maximum(shared, 1)
 
-        x, y = centred(own), centred(other)
-        return [shared, total(x * y), np.sqrt(total(x * x) * total(y * y))]
+        means = mean(own), mean(other)
+        x = self.values[own[is_shared]] - means[0][pair]
+        y = self.values[other[is_shared]] - means[1][pair]
+        return [shared.astype(float), *means, total(x * x), total(y * y), total(x * y)]
+
+
+def _merged(moments: DataFrame) -> DataFrame:
+    """Each pair's ``shared_minutes`` and ``correlation``, from its moments in every stretch."""
+    # Measured from one of themselves, the means lose no digits to what they have in common.
+    shifted = {name: F.col(name) - F.min(name).over(Window.partitionBy(*_PAIR)) for name in "xy"}
+    n = F.col("n")
+
+    def deviations(one: str, other: str) -> Column:
+        a, b = F.col(one), F.col(other)
+        between = F.sum(n * a * b) - F.sum(n * a) * F.sum(n * b) / F.sum(n)
+        return F.sum(one + other) + between
+
+    spread = F.sqrt(deviations("x", "x") * deviations("y", "y"))
+    return (
+        moments.where(n > 0)
+        .withColumns(shifted)
+        .groupBy(*_PAIR, "lists")
+        .agg(
+            F.sum(n).cast("bigint").alias("shared_minutes"),
+            F.try_divide(deviations("x", "y"), spread).alias("correlation"),
+        )
+    )
 
 
 def watched_correlations(
@@ -110,44 +149,52 @@ def watched_correlations(
     min_minutes: int = MIN_SHARED_MINUTES,
     tile_symbols: int = TILE_SYMBOLS,
     block_size: int = BLOCK_SIZE,
+    stretch_minutes: int = STRETCH_PERIODS,
 ) -> DataFrame:
     """The correlation of one-minute returns for each pair of coins on a common watchlist.
 
-    Coins with too few returns are dropped before any pair is formed. The correlation is null if
-    either return is constant over the shared minutes.
+    Only the ticks of watched coins are summarised, and coins with too few returns are dropped
+    before any pair is formed. The correlation is null if either return is constant over the shared
+    minutes.
     """
 
     def correlate(pairs: pa.Table, series: pa.Table) -> pa.Table:
         returns = _BlockReturns(series)
+        pairs = pairs.filter(pc.is_in(pairs["dense"], series["symbol"])).select([*_PAIR, "lists"])
         sparse, dense = (
-            pc.index_in(pairs[coin], series["symbol"]).cast("int64").to_numpy()
-            for coin in ("sparse", "dense")
+            pc.index_in(pairs[coin], series["symbol"]).cast("int64").to_numpy() for coin in _PAIR
         )
         steps = 1 + np.flatnonzero(np.diff(np.cumsum(returns.sizes[sparse]) // block_size))
         parts = map(returns.moments, np.split(sparse, steps), np.split(dense, steps))
-        pairs = pairs.drop_columns("block")
-        for name, pieces in zip(("shared_minutes", "covariation", "spread"), zip(*parts)):
+        for name, pieces in zip(_MOMENTS, zip(*parts)):
             pairs = pairs.append_column(name, list(pieces))
         return pairs
 
-    eligible = packed_returns(minute_returns(ticks)).where(F.col("minutes") >= min_minutes)
-    series = materialize(eligible, "packed-returns")
-    entries = lookup(watchlist_entries(watchlists), series, ["symbol"], "inner")
+    watched = materialize(watchlists.select("symbol").distinct(), "watched-symbols")
+    returns = minute_returns(lookup(ticks, watched, ["symbol"], "left_semi"))
+    series = materialize(_packed(returns, stretch_minutes), "packed-returns")
+    coins = series.groupBy("symbol").agg(F.sum("minutes").alias("minutes"))
+    eligible = coins.where(F.col("minutes") >= min_minutes)
+    entries = lookup(watchlist_entries(watchlists), eligible, ["symbol"], "inner")
     pairs = materialize(_watched_pairs(entries, tile_symbols), "watched-pairs")
-    block = _block(pairs, series, block_size).alias("block")
-    needed = pairs.select(block, F.explode(F.array("sparse", "dense")).alias("symbol")).distinct()
+
+    task = ["block", "stretch"]
+    blocked = pairs.withColumn("block", _block(pairs, series, block_size))
+    active = series.select(F.col("symbol").alias("sparse"), "stretch")
+    compared = lookup(blocked, active, ["sparse"], "inner")
+    needed = compared.select(*task, F.explode(F.array(*_PAIR)).alias("symbol")).distinct()
+    supplied = materialize(needed, "needed-returns").join(series, ["symbol", "stretch"])
+    columns = ["sparse string, dense string, lists bigint", *(f"{n} double" for n in _MOMENTS)]
+    moments = compared.groupBy(*task).cogroup(supplied.groupBy(*task))
     return (
-        pairs.select("*", block)
-        .groupBy("block")
-        .cogroup(needed.join(series, "symbol").groupBy("block"))
-        .applyInArrow(correlate, _MOMENTS)
+        _merged(moments.applyInArrow(correlate, ", ".join(columns)))
         .where(F.col("shared_minutes") >= min_minutes)
         .select(
-            F.least("sparse", "dense").alias("symbol_a"),
-            F.greatest("sparse", "dense").alias("symbol_b"),
+            F.least(*_PAIR).alias("symbol_a"),
+            F.greatest(*_PAIR).alias("symbol_b"),
             "lists",
             "shared_minutes",
-            F.try_divide("covariation", "spread").alias("correlation"),
+            "correlation",
         )
     )
 

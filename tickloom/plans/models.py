@@ -1,5 +1,7 @@
 """Queries that fit a model to the stored ticks."""
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.models import clusters, factor, forecast, trend
@@ -7,6 +9,11 @@ from tickloom.operators.bars import minute_returns
 from tickloom.sources import datasets
 
 
+def _reported(result: forecast.Forecast) -> DataFrame:
+    print(result.summary, file=sys.stderr)
+    return result.predictions
+
+
 def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's part in the common move that explains most of all one-minute returns."""
     return factor.factor_loadings(minute_returns(datasets.ticks(spark, data_dir)))
@@ -20,13 +27,13 @@ def robust_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_move_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the last two days, the probability that a minute closes higher, learnt before them."""
     training, test = forecast.split_examples(datasets.ticks(spark, data_dir))
-    return forecast.forecast_direction(training, test).predictions
+    return _reported(forecast.forecast_direction(training, test))
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the last two days, the expected size of each minute's move, learnt before them."""
     training, test = forecast.split_examples(datasets.ticks(spark, data_dir))
-    return forecast.forecast_move_size(training, test).predictions
+    return _reported(forecast.forecast_move_size(training, test))
 
 
 def symbol_risk_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

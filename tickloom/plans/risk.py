@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import correlations, risk
+from tickloom.operators import backtest, correlations, risk
 from tickloom.sources import datasets
 
 
@@ -31,3 +31,8 @@ def watchlist_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of watched coins that are tied by strong correlations."""
     return correlations.comoving_groups(watchlist_correlations(spark, data_dir))
+
+
+def backtest_trend_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What holding each coin only while above its moving average would have earned."""
+    return backtest.trend_rule_returns(datasets.ticks(spark, data_dir))

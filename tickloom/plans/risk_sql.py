@@ -61,3 +61,25 @@ SELECT * FROM (SELECT symbol, min(reached) AS group_symbol, count(*) AS group_si
                FROM reach GROUP BY symbol)
 JOIN (SELECT symbol, count(*) AS links FROM links GROUP BY symbol) USING (symbol)
 """
+
+BACKTEST_TREND_RULE = f"""
+WITH closes AS (
+    SELECT symbol, date_trunc('minute', ts) AS minute_start, last(price ORDER BY ts, seq) AS price
+    FROM {TRADABLE} GROUP BY ALL
+), signals AS (
+    SELECT symbol, sma_length, minute_start + INTERVAL 1 MINUTE AS minute_start,
+           count(*) OVER recent = sma_length
+           AND price > 1.000000001 * avg(price) OVER recent AS held
+    FROM closes, (VALUES (5), (20), (60)) AS lengths(sma_length)
+    WINDOW recent AS (
+        PARTITION BY symbol, sma_length ORDER BY closes.minute_start ROWS sma_length - 1 PRECEDING)
+), positions AS (
+    SELECT *, lag(CASE WHEN held THEN minute_start END) OVER (
+        PARTITION BY symbol, sma_length ORDER BY minute_start) + INTERVAL 1 MINUTE AS held_until
+    FROM {MINUTE_RETURNS} JOIN signals USING (symbol, minute_start))
+SELECT symbol, sma_length, count(*) AS minutes, count(*) FILTER (held) AS held_minutes,
+       count(*) FILTER (held AND held_until IS DISTINCT FROM minute_start) AS trades,
+       coalesce(product(1 + minute_return) FILTER (held), 1) AS rule_growth,
+       product(1 + minute_return) AS hold_growth
+FROM positions GROUP BY ALL
+"""
