@@ -99,6 +99,12 @@ def market_prompts(questions: DataFrame, ticks: DataFrame, limit: int = RECENT_T
     return questions.where(context.isNotNull()).select("question_id", prompt.alias("prompt"))
 
 
+def _of_symbols(ticks: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ticks of the symbols in ``wanted``. If those measure few, no other tick is shuffled."""
+    symbols = materialize(wanted.select("symbol").distinct(), "wanted-symbols")
+    return lookup(ticks, symbols, ["symbol"], "left_semi")
+
+
 def personal_prompts(
     questions: DataFrame, watchlists: DataFrame, ticks: DataFrame, limit: int = RECENT_TICKS
 ) -> DataFrame:
@@ -107,14 +113,14 @@ def personal_prompts(
     A mean is over the symbol's own newest ``limit`` ticks. A context is built once per watchlist
     that asked something, and is no longer than the prompt it goes into.
     """
+    askers = questions.select("watchlist_id").distinct()
+    entries = lookup(watchlist_entries(watchlists), askers, ["watchlist_id"], "inner")
     lines = (
-        newest_per(charted(ticks), ["symbol"], limit)
+        newest_per(_of_symbols(charted(ticks), entries), ["symbol"], limit)
         .where(F.col("price").isNotNull())
         .groupBy("symbol")
         .agg(_mean_line().alias("line"))
     )
-    askers = questions.select("watchlist_id").distinct()
-    entries = lookup(watchlist_entries(watchlists), askers, ["watchlist_id"], "inner")
     contexts = (
         lookup(entries, lines, ["symbol"], "inner")
         .groupBy("watchlist_id")
@@ -146,8 +152,9 @@ def named_coin_prices(
     probes = mentions.withColumn("is_current", F.explode(F.lit([True, False]))).select(
         "question_id", "symbol", is_current, asked_or_earlier.alias("at")
     )
+    quotes = _of_symbols(tradable(ticks), mentions)
     return (
-        price_as_of(probes, tradable(ticks), "at", "question_id", by_symbol=True)
+        price_as_of(probes, quotes, "at", "question_id", by_symbol=True)
         .groupBy("question_id", "symbol")
         .agg(
             F.max(F.when(is_current, F.col("quote_price"))).alias("price"),
