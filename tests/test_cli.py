@@ -13,11 +13,15 @@ from tickloom.sources.tables import FolderTable
 
 TICKS = "--table {data}/price_ticks.parquet"
 TOPIC = "--topic {data}/tick_messages.parquet"
+REQUESTS = "--requests {data}/quote_requests.parquet"
+WATCHLISTS = "--watchlists {data}/watchlists.parquet"
 RESPONSES = "--responses {data}/quote_responses.parquet"
 QUESTIONS = "{data}/analyst_questions.parquet"
 ONCE = "--checkpoint {tmp}/checkpoint --once"
 STREAM = f"{TOPIC} {ONCE} --start earliest"
 DERIVED = "--target {out} --ledger {tmp}/ledger"
+KEPT = "--table {tmp}/kept"
+SHOWN = KEPT + " --output {out}"
 # An address of no known kind, so that a poll fails without touching the network.
 NO_FEED = "--url nowhere://feed"
 
@@ -64,16 +68,18 @@ def test_a_query_result_outlives_its_intermediate_tables(tickloom, output, odd_d
     assert_same_rows(output("seq bigint, price double"), expected)
 
 
-def test_a_query_without_an_output_is_printed(tickloom, odd_dir, capsys):
-    tickloom("query --name mean_prices --data {data}")
-    printed = capsys.readouterr().out
-    assert printed.count("\n|") == 1 + duck(odd_dir, history_sql.MEAN_PRICES).num_rows
+def test_a_query_without_an_output_is_printed_whole(tickloom, odd_dir, capsys):
+    tickloom("query --name moving_average --data {data}")
+    lines = capsys.readouterr().out.count("\n|")
+    assert lines == 1 + duck(odd_dir, history_sql.MOVING_AVERAGE).num_rows > 1200
+    tickloom("query --name mean_prices --data {data} --max-rows 3")
+    assert capsys.readouterr().out.count("\n|") == 1 + 3
 
 
 @pytest.mark.parametrize(
     "lines",
     [
-        [f"fetch {NO_FEED} --requests {{data}}/quote_requests.parquet --responses {{out}}"],
+        [f"fetch {NO_FEED} {REQUESTS} --responses {{out}} --pause 0.001"],
         [f"validate {RESPONSES} --target {{tmp}}/good --quarantine {{out}}"],
         [f"republish {TICKS} --topic {{out}}"],
         [f"ingest {STREAM} --table {{tmp}}/ticks --quarantine {{out}}"],
@@ -82,8 +88,9 @@ def test_a_query_without_an_output_is_printed(tickloom, odd_dir, capsys):
         [f"averages {STREAM} --table {{out}} --final --window 60 --slide 20 --delay 5"],
         [f"late-ticks {STREAM} --table {{tmp}}/late --report {{out}}"],
         [f"sessions {STREAM} --table {{out}}"],
-        [f"alerts {STREAM} --watchlists {{data}}/watchlists.parquet --table {{out}}"],
-        [f"current-prices {STREAM} --table {{out}}"],
+        [f"ingest {STREAM} --table {{out}} --by-day"],
+        [f"alerts {STREAM} {WATCHLISTS} {KEPT}", f"show-alerts {SHOWN}"],
+        [f"current-prices {STREAM} {KEPT} --compact-every 5", f"show-prices {SHOWN}"],
         [f"indicators {STREAM} --table {{out}} --length 3"],
         [f"end-to-end {RESPONSES} --topic {{tmp}}/t --checkpoint {{tmp}}/c --table {{out}}"],
         [f"ask --question 'Up or down?' {TICKS} --output {{out}}"],
@@ -139,6 +146,8 @@ def test_a_bad_value_is_named(option, capsys):
 
 def test_storage_options_become_session_settings():
     line = "dashboard --table lake.t --format iceberg --warehouse s3a://w --endpoint s.invalid"
-    settings = cli.session_settings(cli.parse(line.split()))
+    settings = cli.session_settings(cli.parse(f"{line} --region r --session-catalog hive".split()))
+    assert settings["spark.hadoop.fs.s3a.endpoint.region"] == "r"
+    assert settings["spark.sql.catalog.spark_catalog.type"] == "hive"
     assert settings["spark.sql.catalog.lake.warehouse"] == "s3a://w"
     assert settings["spark.hadoop.fs.s3a.endpoint"] == "s.invalid"

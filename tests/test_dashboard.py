@@ -2,17 +2,22 @@
 
 import math
 from datetime import datetime, timezone
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from tests.support import START, assert_same_rows, at, column_of, duck, rows_of, tick_frame
-from tickloom.operators.dashboard import Dashboard
+from tickloom import schemas
+from tickloom.jobs.maintenance import compact_by_day
+from tickloom.operators.dashboard import Dashboard, table_figures
 from tickloom.operators.lake import run_sql
 from tickloom.plans.dashboard import dashboard_as_of_question, dashboard_tiles, market_snapshot
 from tickloom.plans.dashboard_sql import DASHBOARD_AS_OF_QUESTION
 from tickloom.session import configured
+from tickloom.sources.tick_tables import NoTickTable
+from tickloom.streaming.ingest import start_ingest
 
 
 def test_indicators_warm_up_again_inside_the_slice(spark):
@@ -54,6 +59,39 @@ def test_a_refreshed_slice_stays_as_it_was(spark, table, limit, prices):
     assert column_of(board.price_chart(), "price") == prices
 
 
+def test_a_refresh_does_not_read_the_older_days(spark, any_table, side_table):
+    ticks = [("A", 86400 * day + step, 1.0 + step) for day in range(5) for step in range(150)]
+    side_table.append(tick_frame(spark, [*ticks, ("A", None, 1.0)]))
+    compact_by_day(spark, side_table, any_table)
+    # The three oldest days are damaged on purpose, so reading them would fail.
+    folder = Path(any_table.folder(spark).removeprefix("file:"))
+    damaged = [file.write_text("damaged") for file in folder.glob("*-0[123]/*.parquet")]
+    assert len(damaged) >= 3
+    expected = Dashboard.of(side_table.read(spark, schemas.TICKS)).snapshot()
+    assert_same_rows(Dashboard.refresh(spark, any_table).snapshot(), expected)
+
+
+def test_another_writers_table_is_read_in_place(spark, any_table, topic, run):
+    ticks = [("B", 9, price) for price in (3.0, math.nan, 1.0)] + [("A", 9, 7.0)] * 197
+    ticks += [("A", 9, 2.0), (None, 9, 5.0), ("C", None, 1.0)]
+    any_table.append(tick_frame(spark, ticks).drop("seq").withColumnRenamed("ts", "timestamp"))
+    assert rows_of(table_figures(spark, any_table).drop("volatility")) == [
+        ("A", 198, at(9), 197, 7.0, 7.0, 7.0),
+        ("B", 3, at(9), 3, 3.0, 2.0, None),
+        ("C", 1, None, 0, None, None, None),
+    ]
+    assert rows_of(run_sql(spark, any_table, "SELECT max(ts) FROM ticks")) == [(at(9),)]
+    with pytest.raises(NoTickTable, match="adopt"):
+        start_ingest(spark, topic, any_table, run)
+
+
+def test_a_table_without_a_time_is_refused(spark, any_table):
+    assert table_figures(spark, any_table).isEmpty()
+    any_table.append(tick_frame(spark, [("A", 0, 1.0)]).drop("ts"))
+    with pytest.raises(NoTickTable, match="adopt"):
+        Dashboard.refresh(spark, any_table)
+
+
 def test_past_views_carry_their_slice_across_batches(spark, odd_dir):
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         found = dashboard_as_of_question(spark, odd_dir)

@@ -7,6 +7,7 @@ import urllib.parse
 import urllib.request
 from dataclasses import replace
 from datetime import datetime, timezone
+from itertools import pairwise
 
 import pytest
 from pyspark import TaskContext
@@ -92,6 +93,23 @@ def test_ticks_of_one_instant_reach_the_dashboard_in_poll_order(spark, topic, ta
     assert rows_of(figures, *columns) == [(600, 200, 299.5, 249.75, 298.5)]
 
 
+def test_running_the_chain_again_publishes_only_what_is_new(spark, topic, any_table, run):
+    for bodies, bitcoin_ticks in [(BODIES[:1], 1), (BODIES[:1], 1), (BODIES[:2], 2)]:
+        responses = response_frame(spark, bodies)
+        figures = responses_to_figures(responses, topic, any_table, run.checkpoint)
+        assert column_of(figures, "stored_ticks", by="symbol") == [bitcoin_ticks, 1]
+
+
+def test_a_paced_fetch_keeps_each_producers_order_and_pause(spark, feed, table):
+    rows = [(poll_id, poll_id % 2, at(-poll_id), ["a"], None) for poll_id in range(6)]
+    requests, feed = frame(spark, rows, schemas.REQUESTS), replace(feed, calls_per_commit=4)
+    producer.fetch_responses(requests, feed, table, pause=0.7)
+    sent = column_of(table.read(spark, producer.RESPONSE_LOG), "fetched_at", by="poll_id")
+    assert len(sent) == 6
+    for later, earlier in [*pairwise(sent[::2]), *pairwise(sent[1::2])]:
+        assert (later - earlier).total_seconds() >= 0.7
+
+
 def test_each_request_is_sent_once_and_a_failure_becomes_a_row(spark, feed, calls, table):
     producer.fetch_responses(request_frame(spark, [1, 2, 3]), feed, table)
     producer.fetch_responses(request_frame(spark, [1, 2, 3, 4]), feed, table)

@@ -68,9 +68,21 @@ def test_addresses_choose_the_connector():
 
 
 def test_a_folder_topic_numbers_messages_in_the_order_of_publishing(spark, topic):
-    for keys in ("abc", "de"):
+    def publish(keys):
         topic.publish(frame(spark, [(key, b"{}") for key in keys], "key string, payload binary"))
-    assert column_of(topic.read(spark), "key") == list("abcde")
+
+    publish("abc")
+    oldest = {file: file.read_bytes() for file in Path(topic.path).rglob("*.parquet")}
+    publish("de")
+    # The oldest messages are damaged on purpose for a while, so reading them would fail.
+    for file in oldest:
+        file.write_bytes(b"damaged")
+    publish("")
+    publish("f")
+    for file, content in oldest.items():
+        file.write_bytes(content)
+    numbers, keys = zip(*rows_of(topic.read(spark), "seq", "key"))
+    assert keys == tuple("abcdef") and len(set(numbers)) == 6
 
 
 def test_a_missing_topic_is_an_error(spark, tmp_path):

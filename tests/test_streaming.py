@@ -1,10 +1,14 @@
 """Streams across batches, restarts and crashes. All messages are made up for the tests."""
 
 from dataclasses import replace
+from datetime import datetime
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
+    START,
     assert_same_rows,
     at,
     column_of,
@@ -16,13 +20,14 @@ from tests.support import (
     tick_frame,
 )
 from tickloom import schemas
+from tickloom.jobs.maintenance import merge_messages
 from tickloom.operators.indicators import indicator_schema, with_indicators
 from tickloom.operators.messages import decode_prices
 from tickloom.operators.ticks import symbol_series
-from tickloom.sources.tables import FolderTable
+from tickloom.sources.tables import COMMIT, FolderTable
 from tickloom.sources.topics import LATEST, follow_parquet, open_topic
 from tickloom.streaming import answers, ingest, late, prices, windows
-from tickloom.streaming.run import COMMIT, StreamRun
+from tickloom.streaming.run import StreamRun
 
 DAY = 86400
 # The second delivery closes the first window, so the price of 999 comes too late.
@@ -56,6 +61,35 @@ def test_ingest_stores_every_message_once(spark, topic, any_table, run, play):
     assert stored == [100, 102, 110, 10, 104, 120, 999, 115, 1]
 
 
+@pytest.mark.parametrize("layout", ["new", "new by day", "filled before"])
+def test_a_lost_checkpoint_loses_nothing_after_a_backfill(spark, topic, any_table, run, layout):
+    def deliver(first_seq):
+        payloads = [payload("A", 0, 1), payload("A", first_seq * DAY, 2), b"no time"]
+        topic.restore(message_frame(spark, payloads, first_seq))
+
+    def work_off(stream):
+        ingest.start_ingest(spark, topic, any_table, stream, "day" in layout).awaitTermination()
+
+    def stored():
+        return [seq for (seq,) in rows_of(any_table.read(spark, schemas.TICKS), "seq")]
+
+    anew = replace(run, checkpoint=f"{run.checkpoint}-anew", start=LATEST)
+    deliver(1)
+    if layout == "filled before":
+        any_table.append(tick_frame(spark, []))
+    work_off(run)
+    deliver(4)
+    work_off(anew)
+    deliver(7)
+    work_off(anew)
+    forget_last_commit(anew)
+    work_off(anew)
+    assert stored() == [1, 2, 3, 7, 8, 9]
+    merge_messages(topic.read(spark), any_table)
+    assert stored() == [*range(1, 10)]
+    assert len(any_table.partition_values(spark, "tick_day")) == 5 * ("day" in layout)
+
+
 def test_the_start_position_counts_only_for_a_new_checkpoint(spark, topic, table, run, play):
     runs = iter([replace(run, start=LATEST), run, replace(run, start=LATEST), run])
     play(lambda: ingest.start_ingest(spark, topic, table, next(runs)), *DELIVERIES)
@@ -87,13 +121,13 @@ def test_each_message_is_stored_or_quarantined(spark, topic, table, side_table,
     assert column_of(side_table.read(spark, ingest.FAULTY_MESSAGES), "payload") == faulty
 
 
-def test_the_console_shows_whole_values(spark, topic, run, capsys):
-    long_message = payload("A" * 500, 0, 1)
-    topic.restore(message_frame(spark, [b"no JSON", long_message]))
+def test_the_console_shows_every_message_whole(spark, topic, run, capsys):
+    sound = [payload("A" * 500, 0, 1), *(payload("A", step, 1) for step in range(1498))]
+    topic.restore(message_frame(spark, [b"no JSON", *sound]))
     ingest.start_inspection(spark, topic, None, run).awaitTermination()
     printed = capsys.readouterr().out
-    assert "Batch 0: 2 rows" in printed
-    assert long_message.decode() in printed
+    assert "Batch 0: 1500 rows" in printed
+    assert "invalid" in printed and all(message.decode() in printed for message in sound)
 
 
 def test_copies_are_recognised_across_restarts(spark, topic, any_table, run, play):
@@ -107,6 +141,49 @@ def test_copies_are_recognised_across_restarts(spark, topic, any_table, run, pla
     assert rows_of(stored, "price") == [(1.0,), (2.0,), (None,)]
 
 
+def test_the_horizon_bounds_the_state_but_loses_no_tick(spark, topic, any_table, run, play):
+    future, epoch = ((datetime(year, 1, 1) - START).total_seconds() for year in (2035, 1970))
+    first = [payload("A", seconds, 1) for seconds in (5, epoch - 1, epoch, epoch, future)]
+    later = [*first, payload("A", 6, None), payload("A", 6, None), payload("B", 5, 1)]
+    queries = []
+
+    def start():
+        queries.append(ingest.start_distinct_ingest(spark, topic, any_table, run))
+        return queries[-1]
+
+    play(start, first, later)
+    assert queries[1].lastProgress.stateOperators[0].numRowsTotal == 1
+    topic.restore(message_frame(spark, [*later, payload("C", 5, 1), payload("C", 5, 1)], 200))
+    merge_messages(topic.read(spark), any_table, distinct=True)
+    stored = rows_of(any_table.read(spark, schemas.TICKS), "seq", "event_time", "ts")
+    assert [seq for seq, *_ in stored] == [0, 1, 2, 4, 105, 107, 208]
+    assert all(event_time == ts.isoformat() for _, event_time, ts in stored)
+
+
+@pytest.mark.parametrize("job", ["tumbling", "sliding", "final", "sessions", "alerts"])
+def test_ticks_before_1970_are_not_late_in_a_first_batch(spark, topic, table, run, job):
+    times = [datetime(1, 1, 2), datetime(1969, 12, 31, 23, 53), datetime(1970, 1, 1)]
+    old = [payload("A", (ts - START).total_seconds(), price) for ts in times for price in (1, 2)]
+    topic.restore(message_frame(spark, [*old, payload("B", 0, 1)]))
+    watchlists = frame(spark, [(1, 1, "A")], schemas.WATCHLISTS)
+    sliding = windows.Windowing(slide=10)
+    start, arguments, column = {
+        "tumbling": (windows.start_live_averages, (table, run), "window_start"),
+        "sliding": (windows.start_live_averages, (table, run, sliding), "window_start"),
+        "final": (windows.start_final_averages, (table, run), "window_start"),
+        "sessions": (windows.start_feed_sessions, (table, run), "first_ts"),
+        "alerts": (windows.start_price_alerts, (watchlists, table, run), "minute_start"),
+    }[job]
+    start(spark, topic, *arguments).awaitTermination()
+    assert {(ts,) for ts in times} <= set(rows_of(table.read(spark, f"{column} timestamp")))
+
+
+def test_windows_of_any_length_are_aligned_to_the_epoch(spark):
+    ticks = tick_frame(spark, [("A", 0, 1.0)])
+    [(start,)] = rows_of(windows.Windowing(7).aggregate(ticks, F.count("*")), "window_start")
+    assert start <= START and (start - datetime(1970, 1, 1)).total_seconds() % 7 == 0
+
+
 def test_live_averages_emit_changed_windows_and_drop_late_ticks(spark, topic, table, run, play):
     play(lambda: windows.start_live_averages(spark, topic, table, run), *DELIVERIES)
     revisions = table.read(spark, windows.REVISIONS, COMMIT)
@@ -120,6 +197,8 @@ def test_live_averages_emit_changed_windows_and_drop_late_ticks(spark, topic, ta
     ]
     current = windows.current_averages(spark, table)
     assert column_of(current, "avg_price", by="window_start") == [10, 102, 110, 115, 120]
+    since = int((at(120) - datetime(1970, 1, 1)).total_seconds()) * 1_000_000
+    assert rows_of(windows.current_averages(spark, table, since), "avg_price") == [(115,), (120,)]
 
 
 def test_the_state_of_closed_windows_is_released(spark, topic, run):
@@ -170,7 +249,7 @@ def test_an_alert_widens_instead_of_repeating(spark, topic, table, run, play):
         [payload("A", 1, 100), payload("A", 2, 125), payload("B", 1, 1), payload("B", 2, 9)],
         [payload("A", 3, 150)],
     )
-    assert rows_of(table.read(spark, windows.ALERTS)) == [("A", at(0), 100, 150, 0.5, 2)]
+    assert rows_of(windows.alert_table(table).read(spark)) == [("A", at(0), 100, 150, 0.5, 2)]
 
 
 def test_a_late_tick_never_sets_the_current_price_back(spark, topic, any_table, run, play):
@@ -179,10 +258,46 @@ def test_a_late_tick_never_sets_the_current_price_back(spark, topic, any_table,
         [payload("A", DAY, 1), payload("B", 5, 2), payload("C", 5, 3)],
         [payload("A", 0, 9), payload("B", 5, -1), payload("C", 6, None)],
     )
-    current = any_table.read(spark, prices.CURRENT_PRICES)
+    current = prices.price_table(any_table).read(spark)
     assert rows_of(current, "symbol", "price") == [("A", 1.0), ("B", -1.0), ("C", 3.0)]
 
 
+@pytest.mark.parametrize("job", ["prices", "alerts"])
+def test_a_small_batch_writes_only_its_own_symbols(spark, topic, table, run, job):
+    symbols = [f"S{number}" for number in range(50)]
+    watchlists = frame(spark, [(1, 1, symbol) for symbol in symbols], schemas.WATCHLISTS)
+    start, inputs, keyed = {
+        "prices": (prices.start_current_prices, [topic], prices.price_table(table)),
+        "alerts": (windows.start_price_alerts, [topic, watchlists], windows.alert_table(table)),
+    }[job]
+
+    def work_off():
+        start(spark, *inputs, table, run).awaitTermination()
+        return rows_of(keyed.read(spark))
+
+    topic.restore(message_frame(spark, [payload(one, n, n) for one in symbols for n in (1, 2)]))
+    before, files = work_off(), set(Path(table.path).rglob("*.parquet"))
+    topic.restore(message_frame(spark, [payload("S0", 2, 3)], first_seq=500))
+    after = work_off()
+    assert after[0] != before[0] and after[1:] == before[1:]
+    forget_last_commit(run)
+    assert work_off() == after
+    assert all(file.exists() for file in files)
+    assert table.read(spark, keyed.schema).count() == 51
+
+
+def test_compaction_bounds_the_price_table_also_across_checkpoints(spark, topic, any_table, run):
+    anew = replace(run, checkpoint=f"{run.checkpoint}-anew", start=LATEST)
+    for number, stream in enumerate([run] * 5 + [anew] * 2):
+        if number != 5:
+            payloads = [payload("BUSY", number, number), payload(f"S{number}", 0, number)]
+            topic.restore(message_frame(spark, payloads, first_seq=10 * number))
+        prices.start_current_prices(spark, topic, any_table, stream, 2).awaitTermination()
+    current = rows_of(prices.price_table(any_table).read(spark), "symbol", "price")
+    assert current == [("BUSY", 6), *((f"S{number}", number) for number in (0, 1, 2, 3, 4, 6))]
+    assert len(any_table.partition_values(spark, "part")) == 4
+
+
 def test_streamed_indicators_equal_those_of_the_whole_history(spark, topic, table, run, play):
     ticks = [payload("A", step, None if 8 <= step < 30 else 50 + step % 7) for step in range(40)]
     out_of_order = payload("A", 3, 999)

@@ -10,13 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.cli.commands import COMMANDS
 from tickloom.cli.options import OPTIONS, STORAGE_OPTIONS, TABLE_OPTIONS, UsageError
+from tickloom.console import print_rows
 from tickloom.session import build_session
 from tickloom.sources.lakehouse import Lakehouse, ObjectStore
 from tickloom.sources.tables import open_table
+from tickloom.sources.tick_tables import NoTickTable
 from tickloom.workspace import scratch_scope
 
-_SHOWN_ROWS = 1000
-
 
 def build_parser() -> argparse.ArgumentParser:
     """The command line: one command per job."""
@@ -47,9 +47,10 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
 def session_settings(args: argparse.Namespace) -> dict[str, str]:
     """The settings for the object store and the catalog that the command line names."""
-    store = ObjectStore(args.endpoint) if args.endpoint else None
+    store = ObjectStore(args.endpoint, region=args.region) if args.endpoint or args.region else None
     if args.warehouse:
-        return Lakehouse(args.warehouse, table_format=args.format, store=store).settings()
+        catalogs = {"table_format": args.format, "session_catalog_type": args.session_catalog}
+        return Lakehouse(args.warehouse, store=store, **catalogs).settings()
     return store.settings() if store else {}
 
 
@@ -62,7 +63,7 @@ def execute(spark: SparkSession, args: argparse.Namespace) -> None:
         elif isinstance(result, DataFrame) and args.output:
             args.output.replace(result)
         elif isinstance(result, DataFrame):
-            result.show(_SHOWN_ROWS, truncate=False)
+            print_rows(result.limit(args.max_rows) if args.max_rows else result)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -72,5 +73,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tickloom").setLevel(logging.INFO)
     try:
         execute(build_session(f"tickloom {args.command}", session_settings(args)), args)
-    except (UsageError, AnalysisException) as problem:
+    except (UsageError, NoTickTable, AnalysisException) as problem:
         raise SystemExit(f"tickloom {args.command}: {problem}") from None

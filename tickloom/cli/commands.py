@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
 from tickloom.cli.options import UsageError
+from tickloom.console import print_rows
 from tickloom.defaults import POLL_SECONDS
 from tickloom.jobs import analyst, maintenance, producer
 from tickloom.jobs.derived_tables import IndicatorTable, WindowTable
@@ -19,6 +20,7 @@ from tickloom.operators.lake import inventory, run_sql
 from tickloom.operators.messages import decode_prices, unstored
 from tickloom.operators.prompts import Briefing, current_briefing
 from tickloom.plans.catalog import all_queries
+from tickloom.sources import tick_tables
 from tickloom.sources.feed import HttpTransport, PriceFeed
 from tickloom.sources.lakehouse import Lakehouse
 from tickloom.sources.language_model import ChatCompletionsClient, LanguageModel
@@ -52,6 +54,7 @@ _STREAM = ("topic", "checkpoint")
 _PACE = ("trigger", "once", "start")
 _FEED = ("timeout", "max-in-flight")
 _MODEL = ("limit", "model-url", "model", "key-variable", "max-in-flight")
+_RESULT = ("output", "max-rows")
 _AT_ONCE = "0 seconds"
 
 
@@ -77,6 +80,15 @@ def _input(spark: SparkSession, args: Namespace, option: str, schema: str) -> Da
     return _existing(spark, args, option).read(spark, schema)
 
 
+def _tick_table(spark: SparkSession, args: Namespace) -> Table:
+    tick_tables.require_numbered(spark, args.table)
+    return _existing(spark, args, "table")
+
+
+def _ticks(spark: SparkSession, args: Namespace) -> DataFrame:
+    return _tick_table(spark, args).read(spark, schemas.TICKS)
+
+
 def _run(args: Namespace) -> StreamRun:
     return StreamRun(args.checkpoint, None if args.once else args.trigger, args.start)
 
@@ -107,11 +119,11 @@ def produce(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return start_producer(polls, _feed(args), args.responses, args.topic, _run(args), args.source)
 
 
-@command("url", "requests", "responses", optional=_FEED)
+@command("url", "requests", "responses", optional=("pause", *_FEED))
 def fetch(spark: SparkSession, args: Namespace) -> None:
-    """Send a table of requests to the price feed and log the responses."""
+    """Send a table of requests to the price feed, pausing after each, and log the responses."""
     requests = _input(spark, args, "requests", schemas.REQUESTS)
-    producer.fetch_responses(requests, _feed(args), args.responses)
+    producer.fetch_responses(requests, _feed(args), args.responses, args.pause)
 
 
 @command("responses", "topic", optional=["source"])
@@ -131,20 +143,20 @@ def validate(spark: SparkSession, args: Namespace) -> None:
 @command("table", "topic")
 def republish(spark: SparkSession, args: Namespace) -> None:
     """Publish the stored ticks again."""
-    producer.republish_ticks(_input(spark, args, "table", schemas.TICKS), args.topic)
+    producer.republish_ticks(_ticks(spark, args), args.topic)
 
 
-@command(*_STREAM, "table", optional=("quarantine", "distinct-within", *_PACE))
+@command(*_STREAM, "table", optional=("quarantine", "distinct-within", "by-day", *_PACE))
 def ingest(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Stream the topic into a tick table."""
-    run = _run(args)
+    topic, table, run = args.topic, args.table, _run(args)
     if args.quarantine and args.distinct_within:
         raise UsageError("--quarantine and --distinct-within exclude each other")
     if args.quarantine:
-        return start_screened_ingest(spark, args.topic, args.table, args.quarantine, run)
+        return start_screened_ingest(spark, topic, table, args.quarantine, run, args.by_day)
     if args.distinct_within:
-        return start_distinct_ingest(spark, args.topic, args.table, run, args.distinct_within)
-    return start_ingest(spark, args.topic, args.table, run)
+        return start_distinct_ingest(spark, topic, table, run, args.distinct_within, args.by_day)
+    return start_ingest(spark, topic, table, run, args.by_day)
 
 
 @command(*_STREAM, optional=("table", *_PACE), trigger=_AT_ONCE)
@@ -186,10 +198,23 @@ def alerts(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return windows.start_price_alerts(spark, args.topic, watchlists, args.table, _run(args))
 
 
-@command(*_STREAM, "table", optional=_PACE)
+@command(*_STREAM, "table", optional=("compact-every", *_PACE))
 def current_prices(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep a table of every symbol's current price."""
-    return prices.start_current_prices(spark, args.topic, args.table, _run(args))
+    run = _run(args)
+    return prices.start_current_prices(spark, args.topic, args.table, run, args.compact_every)
+
+
+@command("table", optional=_RESULT)
+def show_prices(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read the table that `current-prices` keeps."""
+    return prices.price_table(_existing(spark, args, "table")).read(spark)
+
+
+@command("table", optional=_RESULT)
+def show_alerts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read the table that `alerts` keeps."""
+    return windows.alert_table(_existing(spark, args, "table")).read(spark)
 
 
 @command(*_STREAM, "table", optional=("length", *_PACE))
@@ -205,12 +230,12 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
     if board.recent.isEmpty():
         print("No ticks have been stored yet.")
         return
-    board.tiles().show(truncate=False)
+    print_rows(board.tiles())
     for chart in (board.price_chart(), board.volume_chart(), board.volatility_chart()):
-        chart.orderBy("ts", "seq").show(args.limit, truncate=False)
+        print_rows(chart.orderBy("ts", "seq"))
 
 
-@command("responses", *_STREAM, "table", optional=("source", "limit", "length", "output"))
+@command("responses", *_STREAM, "table", optional=("source", "limit", "length", *_RESULT))
 def end_to_end(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish responses, ingest them and report each symbol's figures."""
     responses = _input(spark, args, "responses", schemas.RESPONSES)
@@ -219,7 +244,7 @@ def end_to_end(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
-@command("question", "table", optional=(*_MODEL, "output"))
+@command("question", "table", optional=(*_MODEL, *_RESULT))
 def ask(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer one question: with the model if --model-url is given, else from the template."""
     briefing = _briefing(spark, args)
@@ -241,7 +266,7 @@ def answer(spark: SparkSession, args: Namespace) -> None:
     analyst.answer_questions(questions, _briefing(spark, args), _model(args), args.answers)
 
 
-@command("questions", "table", "cache", optional=(*_MODEL, "output"))
+@command("questions", "table", "cache", optional=(*_MODEL, *_RESULT))
 def answer_cached(spark: SparkSession, args: Namespace) -> DataFrame:
     """Put each distinct prompt to the model once, keeping its answers for later runs."""
     questions = _input(spark, args, "questions", schemas.QUESTIONS)
@@ -258,20 +283,19 @@ def answer_stream(spark: SparkSession, args: Namespace) -> StreamingQuery:
 @command("table", "target", "quarantine")
 def clean(spark: SparkSession, args: Namespace) -> None:
     """Split a tick table into a clean table and a quarantine."""
-    maintenance.clean_table(spark, _existing(spark, args, "table"), args.target, args.quarantine)
+    maintenance.clean_table(spark, _tick_table(spark, args), args.target, args.quarantine)
 
 
-@command("topic", "table")
+@command("topic", "table", optional=["distinct"])
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Insert the topic's messages that a tick table lacks."""
-    maintenance.merge_messages(args.topic.read(spark), args.table)
+    maintenance.merge_messages(args.topic.read(spark), args.table, args.distinct)
 
 
-@command("table", "target", optional=("rows-per-file", "output"))
+@command("table", "target", optional=("rows-per-file", *_RESULT))
 def compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rewrite a tick table into large files, partitioned by day."""
-    source = _existing(spark, args, "table")
-    maintenance.compact_by_day(spark, source, args.target, args.rows_per_file)
+    maintenance.compact_by_day(spark, _tick_table(spark, args), args.target, args.rows_per_file)
     return maintenance.partition_report(spark, args.target)
 
 
@@ -281,7 +305,7 @@ def adopt(spark: SparkSession, args: Namespace) -> None:
     maintenance.adopt_table(spark, _existing(spark, args, "table"), args.target)
 
 
-@command("inbox", "warehouse", optional=["output"])
+@command("inbox", "warehouse", optional=_RESULT)
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy a folder's new tick files into the warehouse's catalog."""
     lakehouse = Lakehouse(args.warehouse, table_format=args.format)
@@ -292,7 +316,7 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("table", "target", "ledger", optional=["length"])
 def build_indicators(spark: SparkSession, args: Namespace) -> None:
     """Compute a table of every stored tick's moving average and volatility."""
-    ticks = _input(spark, args, "table", schemas.TICKS)
+    ticks = _ticks(spark, args)
     IndicatorTable(args.target, args.ledger, args.length).build(ticks)
 
 
@@ -306,7 +330,7 @@ def update_indicators(spark: SparkSession, args: Namespace) -> None:
 @command("table", "target", "ledger", optional=["window"])
 def build_averages(spark: SparkSession, args: Namespace) -> None:
     """Compute a table of the stored ticks' window averages."""
-    ticks = _input(spark, args, "table", schemas.TICKS)
+    ticks = _ticks(spark, args)
     WindowTable(args.target, args.ledger, args.window).build(ticks)
 
 
@@ -316,17 +340,17 @@ def update_averages(spark: SparkSession, args: Namespace) -> None:
 
     --table must still hold just the ticks that the averages were built from.
     """
-    messages = unstored(args.topic.read(spark), _input(spark, args, "table", schemas.TICKS))
+    messages = unstored(args.topic.read(spark), _ticks(spark, args))
     WindowTable(args.target, args.ledger, args.window).add(decode_prices(messages))
 
 
-@command("table", "statement", optional=("parameters", "output"))
+@command("table", "statement", optional=("parameters", *_RESULT))
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL over a tick table, which the statement calls `ticks`."""
     return run_sql(spark, args.table, args.statement, args.parameters)
 
 
-@command("name", "data", optional=["output"])
+@command("name", "data", optional=_RESULT)
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query over a data folder."""
     return all_queries()[args.name](spark, args.data)

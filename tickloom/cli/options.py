@@ -8,6 +8,7 @@ from tickloom.jobs.maintenance import ROWS_PER_FILE
 from tickloom.plans.catalog import all_queries
 from tickloom.sources.language_model import KEY_VARIABLE
 from tickloom.sources.topics import EARLIEST, LATEST, open_topic
+from tickloom.streaming.prices import COMPACT_EVERY
 
 
 class UsageError(Exception):
@@ -37,13 +38,15 @@ TABLE_OPTIONS = {
     "questions": "the users' questions",
     "answers": "where the answers go",
     "cache": "where the model's answers are kept by prompt",
-    "output": "write the result there instead of printing its first rows",
+    "output": "write the result there instead of printing it",
 }
 # Every command takes these.
 STORAGE_OPTIONS = {
     "format": {"default": "parquet", "help": "the format of catalog tables, such as iceberg"},
     "warehouse": {"metavar": "FOLDER", "help": "the warehouse of a catalog called `lake`"},
     "endpoint": {"help": "an S3-compatible store; credentials come from the environment"},
+    "region": {"help": "the region of the object store"},
+    "session-catalog": {"metavar": "TYPE", "help": "such as hive, to hold Iceberg tables as well"},
 }
 _STREAM_OPTIONS = {
     "topic": {"type": open_topic, "help": "the topic of tick messages"},
@@ -51,7 +54,9 @@ _STREAM_OPTIONS = {
     "trigger": {"default": defaults.COMMIT_INTERVAL, "help": "time between batches (%(default)s)"},
     "once": {"action": "store_true", "help": "work off what has arrived, then stop"},
     "start": {"choices": (LATEST, EARLIEST), "default": LATEST, "help": "for a new checkpoint"},
-    "distinct-within": {"metavar": "HORIZON", "help": "drop copies seen within, say, '2 days'"},
+    "distinct-within": {"metavar": "HORIZON", "help": "drop copies; keep, say, '2 days' in state"},
+    "by-day": {"action": "store_true", "help": "partition a new table by the ticks' day"},
+    "compact-every": _count(COMPACT_EVERY, "batches between two compactions"),
     "window": _count(defaults.WINDOW_SECONDS, "seconds per window"),
     "slide": _count(None, "seconds from one window's start to the next"),
     "delay": {"type": int, "default": defaults.WATERMARK_SECONDS, "help": "seconds of lateness"},
@@ -62,6 +67,7 @@ _SERVICE_OPTIONS = {
     "url": {"help": "the address of the price feed"},
     "coins": {"nargs": "+", "default": [symbol.lower() for symbol in defaults.TRACKED_COINS]},
     "timeout": {"type": float, "default": defaults.REQUEST_TIMEOUT_SECONDS, "metavar": "SECONDS"},
+    "pause": {"type": float, "default": defaults.POLL_SECONDS, "help": "seconds; 0 for no pacing"},
     "source": {"default": defaults.FEED_LABEL, "help": "the feed label on every tick"},
     "max-in-flight": _count(defaults.MAX_IN_FLIGHT, "the number of calls open at once"),
     "question": {"metavar": "TEXT"},
@@ -72,6 +78,8 @@ _SERVICE_OPTIONS = {
 _BATCH_OPTIONS = {
     "limit": _count(defaults.RECENT_TICKS, "the newest ticks to use"),
     "length": _count(defaults.INDICATOR_LENGTH, "ticks per indicator"),
+    "max-rows": {"type": positive_integer, "help": "print only so many rows, instead of all"},
+    "distinct": {"action": "store_true", "help": "leave out copies of stored ticks too"},
     "rows-per-file": _count(ROWS_PER_FILE, "the most rows in a file"),
     "statement": {"metavar": "SQL"},
     "parameters": {"type": json.loads, "metavar": "JSON", "help": "values for :name or ? markers"},

@@ -39,7 +39,7 @@ def answer_questions(
     pending = questions.join(answered, "question_id", "left_anti")
     answers.append(_direct_answers(pending, briefing))
     routed = pending.where(answer_mode() == MODEL)
-    for portion in portions(routed, "question_id", model.calls_per_commit):
+    for portion in portions(routed, F.xxhash64("question_id"), model.calls_per_commit):
         answers.append(_model_answers(portion, briefing, model))
 
 
@@ -84,7 +84,7 @@ def answer_through_cache(
     )
     known = cache.read(spark, CACHE).where(F.col("answer").isNotNull())
     pending = prompts.join(known, "prompt_id", "left_anti")
-    for portion in portions(pending, "prompt_id", model.calls_per_commit):
+    for portion in portions(pending, F.xxhash64("prompt_id"), model.calls_per_commit):
         tried = model.complete(portion, "prompt_id")
         cache.append(tried.withColumn("tried_at", F.current_timestamp()))
     best = F.max_by(F.struct("answer", "error"), F.struct(F.col("answer").isNotNull(), "tried_at"))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.defaults import FEED_LABEL, INDICATOR_LENGTH, RECENT_TICKS
-from tickloom.jobs.producer import publish_responses
+from tickloom.jobs.producer import place_in_response, quote_messages
 from tickloom.operators.dashboard import Dashboard
+from tickloom.sources import files
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import Topic
 from tickloom.streaming.ingest import start_ingest
@@ -22,15 +23,24 @@ def responses_to_figures(
     limit: int = RECENT_TICKS,
     length: int = INDICATOR_LENGTH,
 ) -> DataFrame:
-    """Publish the responses, ingest the topic, and return each stored symbol's figures."""
+    """Publish the responses, ingest the topic, and return each stored symbol's figures.
+
+    Each tick is stored with its message's key. That orders the ticks of one instant by their poll
+    and their place in it, whichever partitions of the topic they went through. It also lets a later
+    run on the same checkpoint publish only the quotes that have not arrived yet.
+    """
     spark = responses.sparkSession
-    publish_responses(responses, topic, source, in_poll_order=True)
-    start_ingest(spark, topic, table, StreamRun.catch_up(checkpoint)).awaitTermination()
-    ticks = table.read(spark, schemas.TICKS)
-    shown = Dashboard.of(ticks, limit, length).figures().drop("first_ts", "last_ts")
-    return (
-        ticks.groupBy("symbol")
-        .agg(F.count("*").alias("stored_ticks"))
-        .join(shown.withColumnRenamed("ticks", "slice_ticks"), "symbol", "left")
-        .fillna({"slice_ticks": 0})
-    )
+
+    def ingested() -> DataFrame:
+        run = StreamRun.catch_up(checkpoint)
+        start_ingest(spark, topic, table, run, keep=("seq", "key")).awaitTermination()
+        return table.read(spark, f"{schemas.TICKS}, key string")
+
+    topic.create(spark)
+    messages = quote_messages(responses, source)
+    if files.exists(spark, checkpoint):
+        messages = messages.join(ingested(), "key", "left_anti")
+    files.make_folder(spark, checkpoint)
+    topic.publish(messages)
+    ticks = ingested().withColumn("seq", F.struct(*place_in_response(), "seq"))
+    return Dashboard.of(ticks, limit, length).figures_beside(ticks).drop("last_ts")

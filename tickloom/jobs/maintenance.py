@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from tickloom import schemas
 from tickloom.functions.clock import parse_iso, utc_date
 from tickloom.operators.messages import PAYLOAD_SCHEMA, decode, unstored
-from tickloom.operators.quality import with_verdict
+from tickloom.operators.quality import first_copies, unseen_ticks, with_verdict
+from tickloom.operators.ticks import placed
 from tickloom.session import configured, parallelism
+from tickloom.sources import tick_tables
 from tickloom.sources.lakehouse import Lakehouse
-from tickloom.sources.tables import CatalogTable, FolderTable, Table, require_apart
+from tickloom.sources.tables import CatalogTable, FolderTable, Table, no_rows, require_apart
 from tickloom.sources.topics import follow_parquet
-from tickloom.streaming.run import StreamRun
-from tickloom.workspace import cached
+from tickloom.streaming.run import StreamRun, create_for_commits
+from tickloom.workspace import cached, materialize
 
 REJECTED_TICKS = f"{schemas.TICKS}, verdict string"
 MERGED_TICKS = f"{schemas.TICKS}, inserted boolean"
@@ -35,14 +37,19 @@ def clean_table(spark: SparkSession, source: Table, clean: Table, quarantine: Ta
         quarantine.replace(judged.where(~is_ok))
 
 
-def merge_messages(messages: DataFrame, table: Table) -> None:
+def merge_messages(messages: DataFrame, table: Table, distinct: bool = False) -> None:
     """Insert the messages whose ``seq`` the table lacks, as after a lost checkpoint.
 
     Stored rows are never touched, so a run that was stopped is completed by the next. The new
-    rows have ``inserted`` set, which a table without that column ignores.
+    rows have ``inserted`` set, which a table without that column ignores. For the table of a
+    distinct ingest set ``distinct``, which leaves out what that ingest would have left out.
     """
-    missing = unstored(messages, table.read(messages.sparkSession, schemas.TICKS))
-    table.append(decode(missing).withColumn("inserted", F.lit(True)))
+    spark = messages.sparkSession
+    days, stored = tick_tables.partitioning(spark, table), table.read(spark, schemas.TICKS)
+    missing = decode(unstored(messages, stored))
+    if distinct:
+        missing = unseen_ticks(materialize(first_copies(placed(missing)), "missing-ticks"), stored)
+    table.append(tick_tables.with_partitions(missing, days).withColumn("inserted", F.lit(True)))
 
 
 def adopt_table(spark: SparkSession, source: Table, target: Table) -> None:
@@ -89,7 +96,7 @@ def load_into_lakehouse(
     The checkpoint lies in the warehouse too, so a rerun copies only files that are new.
     """
     table = lakehouse.table(name)
-    table.create(spark, schemas.TICKS)
+    create_for_commits(no_rows(spark, schemas.TICKS), table)
     if source.exists(spark):
         run = StreamRun.catch_up(lakehouse.checkpoint(f"load-{name}"))
         run.to_table(follow_parquet(spark, source.path, schemas.TICKS), table).awaitTermination()
@@ -98,12 +105,21 @@ def load_into_lakehouse(
 
 def partition_report(spark: SparkSession, table: Table) -> DataFrame:
     """What each day of a compacted table holds, and in how many files."""
-    ticks = table.read(spark, DAILY_TICKS, "tick_day").withColumn("file", F.input_file_name())
-    return ticks.groupBy("tick_day").agg(
-        F.count("*").alias("ticks"),
-        F.count_distinct("seq").alias("distinct_seq"),
-        F.count_distinct("symbol").alias("symbols"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.count_distinct("file").alias("data_files"),
+    ticks = table.read(spark, DAILY_TICKS, "tick_day")
+    # Several distinct counts in one aggregate would copy every row once for each of them.
+    by_file = ticks.groupBy("tick_day", "symbol", F.input_file_name().alias("file")).agg(
+        F.count("*").alias("ticks"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    numbers = ticks.groupBy("tick_day").agg(F.count_distinct("seq").alias("distinct_seq"))
+    return (
+        by_file.unionByName(numbers, allowMissingColumns=True)
+        .groupBy("tick_day")
+        .agg(
+            F.sum("ticks").alias("ticks"),
+            F.max("distinct_seq").alias("distinct_seq"),
+            F.count_distinct("symbol").alias("symbols"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.count_distinct("file").alias("data_files"),
+        )
     )

@@ -1,15 +1,17 @@
 """The producer's side: poll the price feed and put ticks on the topic."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import FEED_LABEL
 from tickloom.operators.messages import FIELDS, decode, encode
+from tickloom.operators.pacing import POLL_ORDER
 from tickloom.operators.quotes import FIRST_ERROR_STATUS, judged_quotes, quote_ticks
+from tickloom.operators.series import Series, running_count
 from tickloom.sources.feed import PriceFeed
 from tickloom.sources.tables import Table, require_apart
 from tickloom.sources.topics import Topic
-from tickloom.workspace import cached, portions
+from tickloom.workspace import cached, materialize, portions
 
 RESPONSE_LOG = (
     "poll_id bigint, ids_param string, currency string, outcome string, fetched_at timestamp, "
@@ -43,38 +45,48 @@ def logged_replies(replies: DataFrame) -> DataFrame:
     )
 
 
-def fetch_responses(requests: DataFrame, feed: PriceFeed, log: Table) -> None:
+def fetch_responses(requests: DataFrame, feed: PriceFeed, log: Table, pause: float = 0) -> None:
     """Send the requests that ``log`` has no row for, and add a row for each.
 
     Rows are stored portion by portion, so a run that is stopped loses only its last few calls.
-    The log can be read as a table of responses by the other jobs here.
+    The log can be read as a table of responses by the other jobs here. With a ``pause``, each
+    producer's requests leave in their order, at least so many seconds after its last has ended.
     """
     logged = log.read(requests.sparkSession, RESPONSE_LOG)
     pending = requests.join(logged, "poll_id", "left_anti")
-    for portion in portions(pending, "poll_id", feed.calls_per_commit):
-        log.append(logged_replies(feed.send(portion)))
+    place = F.xxhash64("poll_id")
+    if pause:
+        in_order = Series.single(pending, POLL_ORDER).split().running(place=running_count())
+        pending = materialize(in_order.to_frame(), "pending-requests")
+        place = F.floor((F.col("place") - 1) / feed.calls_per_commit)
+    for portion in portions(pending, place, feed.calls_per_commit):
+        log.append(logged_replies(feed.send(portion, pause)))
 
 
-def publish_responses(
-    responses: DataFrame, topic: Topic, source: str = FEED_LABEL, in_poll_order: bool = False
-) -> None:
-    """Publish one message per good quote, skipping failed and unreadable polls.
+def quote_messages(responses: DataFrame, source: str = FEED_LABEL) -> DataFrame:
+    """One message per good quote, skipping failed and unreadable polls.
 
     A message's key is ``poll_id:coin_no``. It traces the message to its response, and it spreads
-    a busy symbol over all partitions of the topic. With ``in_poll_order`` a folder topic numbers
-    the messages in that order, which decides between ticks of the same instant.
+    a busy symbol over all partitions of the topic.
     """
-    ticks = quote_ticks(judged_quotes(responses, in_poll_order), source)
-    topic.publish(encode(ticks, F.concat_ws(":", "poll_id", "coin_no")))
+    ticks = quote_ticks(judged_quotes(responses), source)
+    return encode(ticks, F.concat_ws(":", "poll_id", "coin_no"))
+
+
+def publish_responses(responses: DataFrame, topic: Topic, source: str = FEED_LABEL) -> None:
+    """Publish the ``quote_messages`` of the responses."""
+    topic.publish(quote_messages(responses, source))
+
+
+def place_in_response() -> list[Column]:
+    """The ``poll_id`` and ``coin_no`` in a message's key; null if it has another kind of key."""
+    poll_id, coin_no = (F.get(F.split("key", ":"), part) for part in (0, 1))
+    return [poll_id.try_cast("bigint").alias("poll_id"), coin_no.try_cast("int").alias("coin_no")]
 
 
 def published_quotes(messages: DataFrame) -> DataFrame:
     """The messages of ``publish_responses`` read back as ticks with their place in a response."""
-    place = F.split("key", ":")
-    ticks = decode(messages, keep=["key"])
-    return ticks.select(
-        place[0].cast("bigint").alias("poll_id"), place[1].cast("int").alias("coin_no"), *FIELDS
-    )
+    return decode(messages, keep=["key"]).select(*place_in_response(), *FIELDS)
 
 
 def salvage_quotes(

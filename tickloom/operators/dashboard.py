@@ -4,16 +4,14 @@ The limit comes first and spans all symbols. Indicators see only the ticks insid
 up again at its start, and a quiet symbol may not appear at all.
 """
 
-import time
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom import schemas
 from tickloom.defaults import INDICATOR_LENGTH, RECENT_TICKS, TRACKED_COINS
-from tickloom.functions.clock import HOUR, MICROS, clock_label, instant
+from tickloom.functions.clock import clock_label
 from tickloom.functions.numbers import dollars, finite
 from tickloom.operators.indicators import sma_name, with_indicators
 from tickloom.operators.ticks import (
@@ -24,6 +22,7 @@ from tickloom.operators.ticks import (
     newest_per,
     symbol_series,
 )
+from tickloom.sources import tick_tables
 from tickloom.sources.tables import Table
 from tickloom.workspace import materialize
 
@@ -59,14 +58,17 @@ class Dashboard:
     ) -> "Dashboard":
         """Fix the slice now, so that all views show the same ticks while ingest goes on.
 
-        In a live table the last hour fills the slice, and all older files are skipped. Only if it
-        does not is the whole table read.
+        Only as much of the table's newest part is read as fills the slice. Another writer's table
+        is read in place. Its ticks have no ``seq``, so those of one instant are ordered by symbol
+        and then price, and are numbered in that order.
         """
-        ticks = table.read(spark, schemas.TICKS)
-        an_hour_ago = instant(int(time.time() - HOUR) * MICROS)
-        recent = materialize(newest(ticks.where(F.col("ts") >= an_hour_ago), limit), "recent")
-        if recent.count() < limit:
-            recent = materialize(newest(ticks, limit), "recent")
+        order = ("ts", "seq", "symbol", "price")
+        for ticks in tick_tables.newest_parts(spark, table):
+            newest_ticks = newest(ticks.withColumn("price", finite(F.col("price"))), limit, order)
+            place = F.row_number().over(Window.partitionBy("ts").orderBy(*order))
+            recent = materialize(newest_ticks.withColumn("seq", F.coalesce("seq", place)), "recent")
+            if recent.count() == limit:
+                break
         return cls(recent, length)
 
     def snapshot(self) -> DataFrame:
@@ -133,6 +135,17 @@ class Dashboard:
             .drop("indicators")
         )
 
+    def figures_beside(self, ticks: DataFrame) -> DataFrame:
+        """For every symbol of ``ticks``: ``stored_ticks``, ``last_ts``, and its ``figures``."""
+        shown = self.figures().drop("first_ts", "last_ts").withColumnRenamed("ticks", "slice_ticks")
+        return (
+            ticks.where(F.col("symbol").isNotNull())
+            .groupBy("symbol")
+            .agg(F.count("*").alias("stored_ticks"), F.max("ts").alias("last_ts"))
+            .join(shown, "symbol", "left")
+            .fillna({"slice_ticks": 0})
+        )
+
     def _chart(self, *measures: str) -> DataFrame:
         return self.snapshot().select("seq", "symbol", "ts", "time_label", *measures)
 
@@ -141,3 +154,8 @@ def shown_price(symbol: str) -> Column:
     """Aggregate: the last finite price of ``symbol`` among the group's ticks, or 0."""
     own_price = F.when(F.col("symbol") == symbol, finite(F.col("price")))
     return F.coalesce(last_known(own_price), F.lit(0.0))
+
+
+def table_figures(spark: SparkSession, table: Table) -> DataFrame:
+    """Each symbol's stored ticks and dashboard figures, from any tick table where it lies."""
+    return Dashboard.refresh(spark, table).figures_beside(tick_tables.read(spark, table))

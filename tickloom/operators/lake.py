@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.clock import utc_date
+from tickloom.sources import tick_tables
 from tickloom.sources.tables import FolderTable, Table
 
 NEWEST_TICKS_STATEMENT = """
@@ -30,7 +31,7 @@ def run_sql(
     ``parameters`` fill ``:name`` or ``?`` markers. A table that does not exist yet is empty; any
     other error, such as bad SQL, is raised. The view stays in the session for later statements.
     """
-    table.read(spark, schemas.TICKS).createOrReplaceTempView(view)
+    tick_tables.read(spark, table).createOrReplaceTempView(view)
     return spark.sql(statement, parameters)
 
 

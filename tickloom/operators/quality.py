@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.defaults import INDICATOR_LENGTH, POLL_SECONDS
-from tickloom.functions.clock import MICROS, MINUTE, floor_time, micros_between, shift_time
+from tickloom.functions.clock import MICROS, MINUTE, floor_time, instant, micros_between, shift_time
 from tickloom.functions.numbers import relative_change
 from tickloom.operators.series import Series, ends_window, running_count
 from tickloom.operators.ticks import TICK_ORDER, is_tradable, placed, symbol_series, tradable
@@ -40,6 +40,27 @@ def with_verdict(ticks: DataFrame) -> DataFrame:
     )
 
 
+def first_copies(ticks: DataFrame, *measures: Column) -> DataFrame:
+    """One tick of each set of copies, that with the least ``seq``, and ``measures`` of the set."""
+    first = F.min("seq").alias("seq"), F.min_by("event_time", "seq").alias("event_time")
+    return ticks.groupBy(*TICK_IDENTITY).agg(*first, *measures)
+
+
+def unseen_ticks(ticks: DataFrame, stored: DataFrame, keep_own: bool = False) -> DataFrame:
+    """The placed ``ticks`` of which ``stored`` has no copy. Only their span of time is read.
+
+    With ``keep_own`` a stored row with a tick's own ``seq`` is no copy, since a batch that runs
+    again is about to replace that row.
+    """
+    first, last = ticks.agg(*(F.unix_micros(end("ts")) for end in (F.min, F.max))).first()
+    overlap = stored.where(F.col("ts").between(instant(first), instant(last)))
+    known = overlap.select(F.struct(*TICK_IDENTITY).alias("known"), F.col("seq").alias("known_seq"))
+    is_copy = F.struct(*TICK_IDENTITY) == F.col("known")
+    if keep_own:
+        is_copy &= ~F.col("seq").eqNullSafe(F.col("known_seq"))
+    return ticks.join(known, is_copy, "left_anti")
+
+
 def outages(ticks: DataFrame, poll_seconds: int = POLL_SECONDS, min_missed: int = 4) -> DataFrame:
     """The gaps in each symbol's series in which at least ``min_missed`` polls brought nothing.
 

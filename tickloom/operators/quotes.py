@@ -4,13 +4,14 @@ A response body maps coin ids to their figures:
 ``{"bitcoin": {"usd": 1.5, "usd_24h_vol": 20.25, "last_updated_at": 1741177664}}``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
 from tickloom.defaults import FEED_LABEL
 from tickloom.functions import json_text
 from tickloom.functions.clock import iso_text
+from tickloom.functions.evaluation import computed_once
 
 # The feed's names for a coin's price, its trailing 24-hour volume and its update time.
 PRICE_MEMBER = "usd"
@@ -32,14 +33,18 @@ def successful(responses: DataFrame) -> DataFrame:
     )
 
 
+def _figures_by_coin(*members: str) -> Column:
+    schema = StructType([StructField(name, VariantType()) for name in members])
+    return json_text.objects_by_name(F.col("body"), schema)
+
+
 def coins(bodies: DataFrame, *members: str) -> DataFrame:
     """A row per coin of each readable ``body``: ``coin_no`` from 1, ``symbol`` and ``figures``.
 
     ``figures`` holds the named ``members`` as variants, so that an absent one, which is null,
     differs from an explicit JSON null.
     """
-    schema = StructType([StructField(name, VariantType()) for name in members])
-    entries = F.posexplode(json_text.objects_by_name(F.col("body"), schema))
+    entries = F.posexplode(_figures_by_coin(*members))
     return (
         bodies.select("*", entries.alias("coin_no", "symbol", "figures"))
         .withColumns({"coin_no": F.col("coin_no") + 1, "symbol": F.upper("symbol")})
@@ -47,42 +52,43 @@ def coins(bodies: DataFrame, *members: str) -> DataFrame:
     )
 
 
-def judged_quotes(responses: DataFrame, in_poll_order: bool = False) -> DataFrame:
+def judged_quotes(responses: DataFrame) -> DataFrame:
     """One row per coin of each readable response, with a verdict on its figures.
 
     A coin needs a numeric price. Its volume may be absent and is then 0, but must otherwise be
-    numeric too. ``after_bad`` tells whether an earlier coin of the response failed. Its window
-    reuses the shuffle that drops repeated responses; ``in_poll_order`` costs a second one.
+    numeric too. ``after_bad`` tells whether an earlier coin of the response failed. That is found
+    in the response's own array, so coins are never shuffled or sorted.
     """
-    bodies = successful(responses)
-    if in_poll_order:
-        bodies = bodies.repartitionByRange("poll_id")
-    sent_volume = F.col("figures")[VOLUME_MEMBER]
-    numbers = {
-        "price": json_text.as_number(F.col("figures")[PRICE_MEMBER]),
-        "volume": F.when(sent_volume.isNull(), 0.0).otherwise(json_text.as_number(sent_volume)),
-    }
-    price, volume = F.col("price"), F.col("volume")
-    is_ok = price.isNotNull() & volume.isNotNull()
-    verdict = F.when(is_ok, "ok").when(price.isNull(), "bad_price").otherwise("bad_volume")
-    earlier_coins = (
-        Window.partitionBy("poll_id").orderBy("coin_no").rowsBetween(Window.unboundedPreceding, -1)
-    )
+
+    def numbers(entry: Column) -> Column:
+        sent_volume = entry["value"][VOLUME_MEMBER]
+        volume = F.when(sent_volume.isNull(), 0.0).otherwise(json_text.as_number(sent_volume))
+        price = json_text.as_number(entry["value"][PRICE_MEMBER])
+        return F.struct(entry["key"].alias("id"), price.alias("price"), volume.alias("volume"))
+
+    def is_good(coin: Column) -> Column:
+        return coin["price"].isNotNull() & coin["volume"].isNotNull()
+
+    coin, is_ok = F.col("coin"), is_good(F.col("coin"))
+    verdict = F.when(is_ok, "ok").when(coin["price"].isNull(), "bad_price").otherwise("bad_volume")
+    entries = F.map_entries(_figures_by_coin(PRICE_MEMBER, VOLUME_MEMBER))
     return (
-        coins(bodies.withColumn("event_time", iso_text("fetched_at")), PRICE_MEMBER, VOLUME_MEMBER)
-        .withColumns(numbers)
+        successful(responses)
+        .withColumn("event_time", iso_text("fetched_at"))
+        .withColumn("coins", computed_once(F.transform(entries, numbers)))
+        .withColumn("first_bad", F.array_position(F.transform("coins", is_good), False))
+        .select("*", F.posexplode("coins").alias("coins_before", "coin"))
         .select(
             "poll_id",
-            "coin_no",
+            (F.col("coins_before") + 1).alias("coin_no"),
             "fetched_at",
             "event_time",
-            "symbol",
+            F.upper(coin["id"]).alias("symbol"),
             verdict.alias("verdict"),
-            F.when(is_ok, price).alias("price"),
-            F.when(is_ok, volume).alias("volume"),
-            (F.count_if(~is_ok).over(earlier_coins) > 0).alias("after_bad"),
+            F.when(is_ok, coin["price"]).alias("price"),
+            F.when(is_ok, coin["volume"]).alias("volume"),
+            F.col("first_bad").between(1, F.col("coins_before")).alias("after_bad"),
         )
-        .sortWithinPartitions("poll_id", "coin_no")
     )
 
 

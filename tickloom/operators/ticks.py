@@ -62,14 +62,16 @@ def last_known(value: Column) -> Column:
     return F.max_by(value, F.when(value.isNotNull(), F.struct(*TICK_ORDER)))
 
 
-def newest(ticks: DataFrame, count: int = RECENT_TICKS) -> DataFrame:
+def newest(
+    ticks: DataFrame, count: int = RECENT_TICKS, order: Sequence[str] = TICK_ORDER
+) -> DataFrame:
     """The newest ``count`` ticks with a time, over all symbols, newest first.
 
     The oldest of their times is found from that one column. With it as a filter, the scan of the
     other columns skips nearly all of the table.
     """
     oldest = ticks.select("ts").orderBy(F.desc("ts")).limit(count).agg(F.min("ts")).scalar()
-    return ticks.where(F.col("ts") >= oldest).orderBy(*map(F.desc, TICK_ORDER)).limit(count)
+    return ticks.where(F.col("ts") >= oldest).orderBy(*map(F.desc, order)).limit(count)
 
 
 def newest_per(ticks: DataFrame, keys: Sequence[str], count: int = RECENT_TICKS) -> DataFrame:

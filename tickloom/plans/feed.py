@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.jobs import producer
 from tickloom.jobs.end_to_end import responses_to_figures
-from tickloom.operators import feed_health
+from tickloom.operators import feed_health, pacing
 from tickloom.plans.offline import offline_limits
 from tickloom.plans.outputs import Outputs
 from tickloom.sources import datasets
@@ -66,6 +66,13 @@ def quotes_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pace_quote_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each request may leave, if its producer pauses 15 seconds after every poll."""
+    return pacing.paced_timetable(
+        datasets.requests(spark, data_dir), datasets.responses(spark, data_dir)
+    )
+
+
 def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each producer's failures, latency and over-eager polls by the hour."""
     return feed_health.hourly_poll_health(

@@ -111,3 +111,20 @@ FROM (SELECT symbol, CASE WHEN json_type(figures, 'last_updated_at') IN ('BIGINT
       FROM {_COINS})
 GROUP BY symbol
 """
+
+PACE_QUOTE_REQUESTS = """
+WITH RECURSIVE polls AS MATERIALIZED (
+    SELECT poll_id, producer_id, epoch_us(requested_at) AS asked,
+           least(greatest(coalesce(epoch_us(fetched_at) - asked, 10000000), 0), 10000000) AS lasts,
+           row_number() OVER (PARTITION BY producer_id ORDER BY requested_at, poll_id) AS turn
+    FROM quote_requests LEFT JOIN (SELECT DISTINCT poll_id, fetched_at FROM quote_responses)
+    USING (poll_id)
+), sent AS (
+    SELECT *, asked AS leaves FROM polls WHERE turn = 1
+    UNION ALL
+    SELECT polls.*, greatest(polls.asked, sent.leaves + sent.lasts + 15000000)
+    FROM sent JOIN polls ON polls.producer_id = sent.producer_id AND polls.turn = sent.turn + 1)
+SELECT poll_id, producer_id, make_timestamp(leaves) AS send_at,
+       make_timestamp(leaves + lasts) AS done_at, leaves - asked AS wait_us
+FROM sent
+"""

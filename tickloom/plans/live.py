@@ -82,7 +82,7 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, table = datasets.topic(data_dir), outputs.table("alerts")
     watchlists = datasets.watchlists(spark, data_dir)
     windows.start_price_alerts(spark, topic, watchlists, table, outputs.run).awaitTermination()
-    return table.read(spark, windows.ALERTS)
+    return windows.alert_table(table).read(spark)
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = Outputs(spark, "current-prices")
     topic, table = datasets.topic(data_dir), outputs.table("prices")
     prices.start_current_prices(spark, topic, table, outputs.run).awaitTermination()
-    return table.read(spark, prices.CURRENT_PRICES)
+    return prices.price_table(table).read(spark)
 
 
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

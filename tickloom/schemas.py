@@ -4,6 +4,11 @@ TICKS = (
     "seq bigint, event_time string, symbol string, price double, volume double, "
     "source string, ts timestamp"
 )
+# A tick table as other writers keep it: without a message number, and with another name for ts.
+FOREIGN_TICKS = (
+    "event_time string, symbol string, price double, volume double, source string, "
+    "timestamp timestamp"
+)
 PRICES = "seq bigint, symbol string, ts timestamp, price double"
 MESSAGES = "seq bigint, topic_partition int, logged_at timestamp, key string, payload binary"
 REQUESTS = (

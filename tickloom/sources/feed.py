@@ -1,5 +1,6 @@
 """The price feed: how a table of requests is sent, and the transports that can carry one."""
 
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -9,7 +10,7 @@ from datetime import datetime, timezone
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -60,6 +61,11 @@ def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
+def _wait_until(moment: float) -> None:
+    if (left := moment - time.monotonic()) > 0:
+        time.sleep(left)
+
+
 @dataclass(frozen=True)
 class HttpTransport:
     """Sends each request as an HTTP GET to ``url``."""
@@ -100,27 +106,43 @@ class PriceFeed:
     max_in_flight: int = MAX_IN_FLIGHT
     calls_per_commit: int = CALLS_PER_COMMIT
 
-    def send(self, requests: DataFrame) -> DataFrame:
+    def send(self, requests: DataFrame, pause: float = 0) -> DataFrame:
         """One row per request, with its reply or its failure. A request is not tried twice.
 
         The requests go out whenever the result is computed, so write it before reading it.
-        There are ``max_in_flight`` tasks, and each sends one request at a time.
+        There are ``max_in_flight`` tasks, and each sends one request at a time. With a ``pause``,
+        a task's producers take turns, and each waits so many seconds after every one of its polls.
         """
         schema = StructType.fromDDL(REPLIES)
         arrow_schema = to_arrow_schema(schema)
 
         def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ready_at: dict[int | None, float] = {}
             for batch in batches:
-                rows = [row | self._exchange(QuoteRequest(**row)) for row in batch.to_pylist()]
+                rows = batch.to_pylist()
+                for row in rows:
+                    producer = row.pop("producer_id", None)
+                    _wait_until(ready_at.get(producer, 0))
+                    row |= self._exchange(QuoteRequest(**row))
+                    ready_at[producer] = time.monotonic() + pause
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+            # The last pauses too, since the next call of this method may follow at once.
+            _wait_until(max(ready_at.values(), default=0))
 
-        prepared = requests.select(
+        columns = [
             "poll_id",
             F.concat_ws(",", "ids").alias("ids_param"),
             F.coalesce("currency", F.lit(CURRENCY)).alias("currency"),
             *(["attachment"] if "attachment" in requests.columns else []),
-        )
-        return prepared.repartition(self.max_in_flight, "poll_id").mapInArrow(send_all, schema)
+        ]
+        if pause:
+            own = Window.partitionBy("producer_id").orderBy("requested_at", "poll_id")
+            dealt = requests.repartition(self.max_in_flight, "producer_id")
+            in_turns = dealt.withColumn("turn", F.row_number().over(own))
+            prepared = in_turns.sortWithinPartitions("turn").select("producer_id", *columns)
+        else:
+            prepared = requests.select(*columns).repartition(self.max_in_flight, "poll_id")
+        return prepared.mapInArrow(send_all, schema)
 
     def _exchange(self, request: QuoteRequest) -> dict[str, Any]:
         try:

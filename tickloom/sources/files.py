@@ -1,8 +1,10 @@
 """Small file operations on whatever file system a path names."""
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -25,21 +27,48 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def parquet_sizes(spark: SparkSession, path: str) -> Iterator[int]:
-    """The bytes in each Parquet file at or under ``path``, listed only as far as they are read."""
+class DataFile(NamedTuple):
+    """A file's full path and its size in bytes."""
+
+    path: str
+    size: int
+
+
+def parquet_files(spark: SparkSession, path: str) -> Iterator[DataFile]:
+    """The Parquet files at or under ``path``, listed only as far as they are read."""
     system, location = _locate(spark, path)
 
-    def under(folder) -> Iterator[int]:
+    def under(folder) -> Iterator[DataFile]:
         for entry in system.listStatus(folder):
             name = entry.getPath().getName()
             if entry.isDirectory() and not name.startswith(("_", ".")):
                 yield from under(entry.getPath())
             elif name.endswith(".parquet"):
-                yield entry.getLen()
+                yield DataFile(entry.getPath().toString(), entry.getLen())
 
     return under(location)
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    system, location = _locate(spark, folder)
+    if not system.isDirectory(location):
+        return []
+    # The folder's own name is no pattern. Hadoop returns the matches sorted.
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    return system.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}"))
+
+
+def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in ``folder`` that match a glob pattern, in order; none if it is no folder."""
+    return [entry.getPath().getName() for entry in _matches(spark, folder, pattern)]
+
+
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last of those ``names``, without fetching the others."""
+    entries = _matches(spark, folder, pattern)
+    return entries[len(entries) - 1].getPath().getName() if len(entries) else None
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents if they are absent."""
     system, location = _locate(spark, path)

@@ -10,15 +10,17 @@ class ObjectStore:
     """An S3-compatible store, reached through Hadoop's ``s3a`` connector.
 
     Without keys the connector looks for credentials in its usual places, such as an instance role.
+    Without an endpoint it takes that of the region.
     """
 
-    endpoint: str
+    endpoint: str | None
     access_key: str | None = field(default=None, repr=False)
     secret_key: str | None = field(default=None, repr=False)
     region: str | None = None
 
     def settings(self) -> dict[str, str]:
         """Session settings. TLS is on unless the endpoint starts with ``http://``."""
+        is_plain = (self.endpoint or "").startswith("http://")
         options = {
             "endpoint": self.endpoint,
             "endpoint.region": self.region,
@@ -26,7 +28,7 @@ class ObjectStore:
             "secret.key": self.secret_key,
             # Self-hosted stores have no host name per bucket.
             "path.style.access": "true",
-            "connection.ssl.enabled": str(not self.endpoint.startswith("http://")).lower(),
+            "connection.ssl.enabled": str(not is_plain).lower(),
         }
         return {f"spark.hadoop.fs.s3a.{name}": value for name, value in options.items() if value}
 

@@ -1,9 +1,11 @@
 """Tables that jobs read and write: a folder of Parquet files, or a table in a catalog."""
 
+import time
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,16 @@ from tickloom.sources import files
 
 Schema = StructType | str
 
+# The partition column that names the micro-batch or job which wrote a row.
+COMMIT = "commit"
+# Spark's own formats, whose tables are plain files.
+_FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
+
+
+def new_writer_id() -> str:
+    """A name for a stream or job that writes commits. Later ones sort after earlier ones."""
+    return f"s{time.time_ns() // 1_000_000}{uuid.uuid4().hex[:8]}"
+
 
 def _struct(schema: Schema) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -28,6 +40,11 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
 class Table(ABC):
     """The address of a table. The job that uses it brings the schema and the partitioning."""
 
+    @property
+    def has_transactions(self) -> bool:
+        """Whether the format commits and updates rows by itself, as Iceberg does."""
+        return False
+
     @abstractmethod
     def exists(self, spark: SparkSession) -> bool:
         """Whether the table has been created."""
@@ -37,7 +54,15 @@ class Table(ABC):
         """Where the files of the existing table lie."""
 
     @abstractmethod
-    def create(self, spark: SparkSession, schema: Schema, partition_by: str | None = None) -> None:
+    def columns(self, spark: SparkSession) -> list[str]:
+        """The names of the columns; none while nothing says what they are."""
+
+    @abstractmethod
+    def partition_columns(self, spark: SparkSession) -> list[str]:
+        """The columns by which the table is partitioned, outermost first."""
+
+    @abstractmethod
+    def create(self, spark: SparkSession, schema: Schema, *partition_by: str) -> None:
         """Create the table if it is absent."""
 
     @abstractmethod
@@ -45,7 +70,7 @@ class Table(ABC):
         """Put ``rows`` in the place of those of the previous call."""
 
     @abstractmethod
-    def replace_partitions(self, rows: DataFrame, partition_by: str) -> None:
+    def replace_partitions(self, rows: DataFrame, *partition_by: str) -> None:
         """Replace the partitions that ``rows`` fall in, and leave all others as they are."""
 
     @abstractmethod
@@ -53,8 +78,19 @@ class Table(ABC):
         """The rows of the existing table."""
 
     @abstractmethod
-    def _append(self, rows: DataFrame) -> None:
-        """Add rows to the existing table."""
+    def _append(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """Add rows to the existing table, which has these partition columns."""
+
+    def partition_values(self, spark: SparkSession, column: str) -> list[str]:
+        """The sorted values of ``column``, if all data lies in folders that are named for them."""
+        if not self.exists(spark):
+            return []
+        folder, prefix = self.folder(spark), f"{column}="
+        if not files.last_name(spark, folder, f"{prefix}*"):
+            return []
+        names = files.names(spark, folder, "[!_.]*")
+        is_whole = all(name.startswith(prefix) for name in names)
+        return [name.removeprefix(prefix) for name in names] if is_whole else []
 
     def read(
         self, spark: SparkSession, schema: Schema, partition_by: str | None = None
@@ -80,7 +116,7 @@ class Table(ABC):
         self.replace_partitions(rows.withColumn(partition_by, F.lit(value)), partition_by)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the table if it is absent."""
+        """Add rows, creating the table if it is absent. Beside a stream's they form a commit."""
         spark = rows.sparkSession
         self.create(spark, rows.schema)
         if files.exists(spark, f"{self.folder(spark)}/_spark_metadata"):
@@ -88,7 +124,10 @@ class Table(ABC):
                 f"{self} is read through a streaming file sink's log, which would hide rows "
                 "appended by a batch job; compact it into another table first"
             )
-        self._append(rows)
+        partition_by = self.partition_columns(spark)
+        if COMMIT in partition_by:
+            rows = rows.withColumn(COMMIT, F.lit(new_writer_id()))
+        self._append(rows, partition_by)
 
     def merge(
         self,
@@ -133,7 +172,18 @@ class FolderTable(Table):
     def folder(self, spark: SparkSession) -> str:
         return files.full_path(spark, self.path)
 
-    def create(self, spark: SparkSession, schema: Schema, partition_by: str | None = None) -> None:
+    def columns(self, spark: SparkSession) -> list[str]:
+        some_file = self.exists(spark) and next(files.parquet_files(spark, self.path), None)
+        return spark.read.parquet(some_file.path).columns if some_file else []
+
+    def partition_columns(self, spark: SparkSession) -> list[str]:
+        columns, folder = [], self.path
+        while name := files.last_name(spark, folder, "[!_.]*=*"):
+            columns.append(name.partition("=")[0])
+            folder = f"{folder}/{name}"
+        return columns
+
+    def create(self, spark: SparkSession, schema: Schema, *partition_by: str) -> None:
         files.make_folder(spark, self.path)
 
     def read_partition(
@@ -150,10 +200,10 @@ class FolderTable(Table):
         # Only a folder of the library's own is overwritten, so a mistyped path loses no files.
         self.write_partition(rows, "edition", "current")
 
-    def replace_partitions(self, rows: DataFrame, partition_by: str) -> None:
+    def replace_partitions(self, rows: DataFrame, *partition_by: str) -> None:
         with writing(rows) as writer:
             writer.option("partitionOverwriteMode", "dynamic").parquet(
-                self.path, mode="overwrite", partitionBy=partition_by
+                self.path, mode="overwrite", partitionBy=list(partition_by)
             )
 
     def _scan(self, spark: SparkSession, schema: Schema, partition_by: str | None) -> DataFrame:
@@ -161,9 +211,10 @@ class FolderTable(Table):
             self.path, pathGlobFilter="*.parquet", recursiveFileLookup=partition_by is None
         )
 
-    def _append(self, rows: DataFrame) -> None:
+    def _append(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        known = list(takewhile(rows.columns.__contains__, partition_by))
         with writing(rows) as writer:
-            writer.mode("append").parquet(self.path)
+            writer.mode("append").parquet(self.path, partitionBy=known)
 
 
 @dataclass(frozen=True)
@@ -174,6 +225,10 @@ class CatalogTable(Table):
     format: str = "parquet"
     location: str | None = None
 
+    @property
+    def has_transactions(self) -> bool:
+        return self.format.lower() not in _FILE_FORMATS
+
     def exists(self, spark: SparkSession) -> bool:
         return spark.catalog.tableExists(self.name)
 
@@ -181,24 +236,30 @@ class CatalogTable(Table):
         details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": self.name})
         return details.where(F.col("col_name") == "Location").first()["data_type"]
 
-    def create(self, spark: SparkSession, schema: Schema, partition_by: str | None = None) -> None:
+    def columns(self, spark: SparkSession) -> list[str]:
+        return spark.table(self.name).columns if self.exists(spark) else []
+
+    def partition_columns(self, spark: SparkSession) -> list[str]:
+        columns = spark.catalog.listColumns(self.name) if self.exists(spark) else []
+        return [column.name for column in columns if column.isPartition]
+
+    def create(self, spark: SparkSession, schema: Schema, *partition_by: str) -> None:
         if self.exists(spark):
             return
         writer = no_rows(spark, schema).write.format(self.format).mode("ignore")
         if self.location:
             writer = writer.option("path", self.location)
-        writer.saveAsTable(self.name, partitionBy=partition_by)
+        writer.saveAsTable(self.name, partitionBy=list(partition_by) or None)
 
     def replace(self, rows: DataFrame) -> None:
         self.create(rows.sparkSession, rows.schema)
         self._insert(rows, overwrite=True)
 
-    def replace_partitions(self, rows: DataFrame, partition_by: str) -> None:
+    def replace_partitions(self, rows: DataFrame, *partition_by: str) -> None:
         spark = rows.sparkSession
-        self.create(spark, rows.schema, partition_by)
-        columns = spark.catalog.listColumns(self.name)
-        if [column.name for column in columns if column.isPartition] != [partition_by]:
-            raise ValueError(f"{self.name} is not partitioned by {partition_by}")
+        self.create(spark, rows.schema, *partition_by)
+        if self.partition_columns(spark) != list(partition_by):
+            raise ValueError(f"{self.name} is not partitioned by {', '.join(partition_by)}")
         with configured(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             self._insert(rows, overwrite=True)
 
@@ -207,7 +268,7 @@ class CatalogTable(Table):
         spark.catalog.refreshTable(self.name)
         return spark.table(self.name).to(_struct(schema))
 
-    def _append(self, rows: DataFrame) -> None:
+    def _append(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
         self._insert(rows, overwrite=False)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:

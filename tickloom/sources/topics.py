@@ -28,11 +28,15 @@ _DATA_FILES = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": True}
 _PARTITION_BITS = 16
 # Payloads compress so well that a file too small for Spark to split is still long work to parse.
 _SMALL_BYTES_PER_CORE = 8 << 20
+_SEGMENT = "from-"
 
 
 class Topic(ABC):
     """An append-only log of messages."""
 
+    def create(self, spark: SparkSession) -> None:
+        """Create the topic if it is absent, unless its broker sees to that."""
+
     @abstractmethod
     def publish(self, messages: DataFrame) -> None:
         """Append ``(key, payload)`` rows. The topic numbers and timestamps them."""
@@ -71,10 +75,19 @@ class FolderTopic(Topic):
         files.make_folder(spark, self.path)
 
     def publish(self, messages: DataFrame) -> None:
-        """Append the messages, with ``seq`` rising in the order of the DataFrame."""
-        newest = self._scan(messages.sparkSession).agg(F.max("seq")).first()[0]
-        first_seq = 0 if newest is None else newest + 1
-        self.restore(
+        """Append the messages, with ``seq`` rising in the order of the DataFrame.
+
+        They form a segment that is named for its first number, so that the next call finds its own
+        first number by reading that segment alone.
+        """
+        spark = messages.sparkSession
+        last = files.last_name(spark, self.path, f"{_SEGMENT}*")
+        tail = FolderTopic(f"{self.path}/{last}") if last else self
+        first_seq = int(last.removeprefix(_SEGMENT)) if last else 0
+        if files.exists(spark, tail.path):
+            after_newest = F.coalesce(F.max("seq") + 1, F.lit(first_seq))
+            first_seq = max(tail._scan(spark).agg(after_newest).first()[0], 0)
+        FolderTopic(f"{self.path}/{_SEGMENT}{first_seq:019d}").restore(
             messages.withColumns(
                 {
                     "seq": F.monotonically_increasing_id() + first_seq,
@@ -85,7 +98,7 @@ class FolderTopic(Topic):
         )
 
     def restore(self, messages: DataFrame) -> None:
-        """Append messages of another topic with their numbers and times unchanged."""
+        """Fill a topic that was never published to with messages that keep number and time."""
         logged = messages.select("seq", "topic_partition", "logged_at", "key", "payload")
         FolderTable(self.path).append(logged)
 
@@ -111,7 +124,7 @@ class FolderTopic(Topic):
         """Deal a topic of a few small files out to all cores. A large one is never shuffled."""
         spark = messages.sparkSession
         cores = parallelism(spark)
-        sizes = list(islice(files.parquet_sizes(spark, self.path), cores))
+        sizes = [file.size for file in islice(files.parquet_files(spark, self.path), cores)]
         if 0 < len(sizes) < cores and sum(sizes) < cores * _SMALL_BYTES_PER_CORE:
             return messages.repartition(cores, "seq")
         return messages

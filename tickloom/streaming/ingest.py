@@ -1,16 +1,20 @@
 """From the topic into tables: as it comes, with faults set aside, or without copies."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators.messages import FIELDS, decode, inspect, screen
-from tickloom.operators.quality import TICK_IDENTITY
+from tickloom import schemas
+from tickloom.operators.messages import FIELDS, decode, inspect, screen, unstored
+from tickloom.operators.quality import TICK_IDENTITY, first_copies, unseen_ticks
 from tickloom.operators.ticks import placed
-from tickloom.sources.tables import Table, require_apart
+from tickloom.sources import tick_tables
+from tickloom.sources.tables import COMMIT, CatalogTable, Table, require_apart
 from tickloom.sources.topics import Topic
-from tickloom.streaming.run import Commit, StreamRun
-from tickloom.workspace import cached
+from tickloom.streaming.run import Commit, StreamRun, create_for_commits
+from tickloom.workspace import cached, materialize, scratch_scope
 
 FAULTY_MESSAGES = (
     "seq bigint, topic_partition int, logged_at timestamp, key string, payload binary, "
@@ -22,46 +26,107 @@ INSPECTED_MESSAGES = (
 )
 
 
-def start_ingest(spark: SparkSession, topic: Topic, table: Table, run: StreamRun) -> StreamingQuery:
-    """Append one tick per message to ``table``, however late, repeated or broken it is."""
-    return run.to_table(decode(run.follow(spark, topic)), table)
+def _tick_writer(
+    stream: DataFrame, table: Table, by_day: bool
+) -> Callable[[DataFrame, Commit], None]:
+    """Create the table if it is absent, and return what appends a batch to it exactly once."""
+    spark = stream.sparkSession
+    days = tick_tables.partitioning(spark, table, by_day)
+    create_for_commits(tick_tables.with_partitions(stream, days), table, days)
+    layout = table.partition_columns(spark)
+
+    def as_commit(ticks: DataFrame, commit: Commit) -> None:
+        commit.append(tick_tables.with_partitions(ticks, days), table, days)
+
+    def by_number(ticks: DataFrame, commit: Commit) -> None:
+        with cached(tick_tables.with_partitions(ticks, days)) as kept:
+            table.append(unstored(kept, table.read(kept.sparkSession, schemas.TICKS)))
+
+    # A table that was laid out without commits has no partition that a rerun could replace.
+    is_laid_out = isinstance(table, CatalogTable) or tick_tables.DAY in layout
+    return by_number if is_laid_out and COMMIT not in layout else as_commit
+
+
+def start_ingest(
+    spark: SparkSession,
+    topic: Topic,
+    table: Table,
+    run: StreamRun,
+    by_day: bool = False,
+    keep: Sequence[str] = ("seq",),
+) -> StreamingQuery:
+    """Append one tick per message to ``table``, however late, repeated or broken it is.
+
+    With ``by_day`` a new table is partitioned by the ticks' day, so that readers of recent ticks
+    never list the older ones. ``keep`` names the columns of the message that are stored too.
+    """
+    ticks = decode(run.follow(spark, topic), keep=keep)
+    if not table.has_transactions:
+        return run.to_batches(ticks, _tick_writer(ticks, table, by_day))
+    days = tick_tables.partitioning(spark, table, by_day)
+    return run.to_table(tick_tables.with_partitions(ticks, days), table, days)
 
 
 def start_screened_ingest(
-    spark: SparkSession, topic: Topic, table: Table, quarantine: Table, run: StreamRun
+    spark: SparkSession,
+    topic: Topic,
+    table: Table,
+    quarantine: Table,
+    run: StreamRun,
+    by_day: bool = False,
 ) -> StreamingQuery:
     """Append sound messages to ``table`` as ticks, and faulty ones unchanged to ``quarantine``."""
     require_apart(spark, table, quarantine)
+    messages, columns = screen(run.follow(spark, topic)), ("seq", *FIELDS, "ts")
     is_faulty = F.col("reason").isNotNull()
+    write = _tick_writer(messages.select(*columns), table, by_day)
 
     def route(batch: DataFrame, commit: Commit) -> None:
         with cached(batch.withColumn("payload", F.when(is_faulty, F.col("payload")))) as screened:
-            commit.append(screened.where(~is_faulty).select("seq", *FIELDS, "ts"), table)
+            write(screened.where(~is_faulty).select(*columns), commit)
             commit.append(screened.where(is_faulty).drop(*FIELDS, "ts"), quarantine)
 
-    return run.to_batches(screen(run.follow(spark, topic)), route)
+    return run.to_batches(messages, route)
 
 
 def start_distinct_ingest(
-    spark: SparkSession, topic: Topic, table: Table, run: StreamRun, horizon: str = "2 days"
+    spark: SparkSession,
+    topic: Topic,
+    table: Table,
+    run: StreamRun,
+    horizon: str = "2 days",
+    by_day: bool = False,
 ) -> StreamingQuery:
-    """Append each distinct tick once. Ticks older than ``horizon`` are forgotten and dropped.
+    """Append each distinct tick once, with the least ``seq`` of the batch that first brings it.
+
+    The state remembers the ticks within ``horizon`` of the newest. The horizon only bounds the
+    state: an older tick is looked up in the stored table instead, so none is ever lost.
 
     ``dropDuplicates`` would send every copy of a tick to one task. An aggregate merges copies
     before the shuffle, and a tick is new if the batch that first saw it is also the latest.
     """
-    ticks = placed(decode(run.follow(spark, topic))).withColumn("batch_at", F.current_timestamp())
-    first_sightings = (
-        ticks.withWatermark("ts", horizon)
+    ticks = placed(decode(run.follow(spark, topic)))
+    write = _tick_writer(ticks, table, by_day)
+    remembered = (
+        ticks.withColumn("batch_at", F.current_timestamp())
+        .withWatermark("ts", horizon)
         .groupBy(*TICK_IDENTITY)
         .agg((F.min("batch_at") == F.max("batch_at")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-    return run.to_batches(
-        first_sightings, lambda batch, commit: commit.append(batch, table), "update"
     )
 
+    def store(batch: DataFrame, commit: Commit) -> None:
+        session, is_new = batch.sparkSession, F.col("is_new")
+        judged = first_copies(batch, F.max(is_new).alias("is_new"))
+        with cached(judged), scratch_scope(session):
+            new, forgotten = judged.where(is_new), judged.where(is_new.isNull())
+            # Counting reads every partition, without which the state would not be saved.
+            if forgotten.count():
+                unseen = unseen_ticks(forgotten, table.read(session, schemas.TICKS), keep_own=True)
+                new = new.unionByName(materialize(unseen, "unseen-ticks"))
+            write(new.select(*ticks.columns), commit)
+
+    return run.to_batches(ticks.unionByName(remembered, allowMissingColumns=True), store, "update")
+
 
 def start_inspection(
     spark: SparkSession, topic: Topic, table: Table | None, run: StreamRun

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.defaults import WATERMARK_SECONDS, WINDOW_SECONDS
 from tickloom.functions.clock import floor_time, instant, shift_time
 from tickloom.operators.messages import decode_prices
-from tickloom.sources.tables import Table, require_apart
+from tickloom.sources.tables import COMMIT, Table, require_apart
 from tickloom.sources.topics import Topic
-from tickloom.streaming.run import COMMIT, Commit, StreamRun
+from tickloom.streaming.run import Commit, StreamRun
 from tickloom.workspace import cached
 
 LATE_TICKS = (

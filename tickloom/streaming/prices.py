@@ -12,35 +12,34 @@ from tickloom.operators.messages import decode_prices
 from tickloom.operators.ticks import TICK_ORDER, charted, placed, symbol_series
 from tickloom.sources.tables import FolderTable, Table
 from tickloom.sources.topics import Topic
+from tickloom.streaming.keyed import KeyedTable
 from tickloom.streaming.run import Commit, StreamRun
 from tickloom.workspace import cached
 
 CURRENT_PRICES = "symbol string, seq bigint, ts timestamp, price double"
+# An hour of batches, at the usual pace.
+COMPACT_EVERY = 60
+
+
+def price_table(table: Table, compact_every: int = COMPACT_EVERY) -> KeyedTable:
+    """The current prices in ``table``: each symbol's newest priced tick."""
+    return KeyedTable(table, CURRENT_PRICES, ["symbol"], TICK_ORDER, compact_every)
 
 
 def start_current_prices(
-    spark: SparkSession, topic: Topic, table: Table, run: StreamRun, buckets: int = 8
+    spark: SparkSession,
+    topic: Topic,
+    table: Table,
+    run: StreamRun,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Keep each symbol's newest priced tick in ``table``, in a fixed number of hash ``buckets``.
+    """Keep each symbol's newest priced tick in ``table``, to be read with ``price_table``.
 
-    The table is the only state. An update takes the newer of two ticks, so late messages and
-    replayed batches cannot set a price back.
+    The table is the only state, and a batch writes only the symbols that it has ticks of.
     """
-
-    def newest(ticks: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int")
-        return (
-            ticks.groupBy("symbol")
-            .agg(F.max(F.struct(*TICK_ORDER, "price")).alias("tick"))
-            .select("symbol", "tick.*", bucket.alias("bucket"))
-        )
-
-    def update(batch: DataFrame, commit: Commit) -> None:
-        with cached(newest(batch)) as rows:
-            table.merge(rows, "bucket", lambda stored, fresh: newest(stored.unionByName(fresh)))
-
+    prices = price_table(table, compact_every)
     ticks = placed(decode_prices(run.follow(spark, topic))).where(F.col("price").isNotNull())
-    return run.to_batches(ticks, update)
+    return run.to_batches(ticks, lambda batch, commit: prices.upsert(prices.current(batch), commit))
 
 
 def start_indicators(

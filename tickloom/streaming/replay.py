@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import DAY, MICROS, floor_time, instant
+from tickloom import schemas
+from tickloom.functions.clock import DAY, floor_time, instant
+from tickloom.sources.tables import FolderTable
 from tickloom.sources.topics import FolderTopic
+from tickloom.workspace import new_folder
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,10 @@ class Replay:
 
         The job is started anew each time, so all that it remembers comes from its checkpoint.
         """
-        periods = self.archive.select(F.unix_micros(floor_time("logged_at", seconds))).distinct()
-        for (since,) in sorted(periods.collect()):
-            self.deliver(since, since + seconds * MICROS)
+        spark, period = self.archive.sparkSession, F.unix_micros(floor_time("logged_at", seconds))
+        # The archive is read once, and not again for every period.
+        deliveries = FolderTable(new_folder(spark, "deliveries"))
+        deliveries.replace_partitions(self.archive.withColumn("period", period), "period")
+        for since in sorted(deliveries.partition_values(spark, "period"), key=int):
+            self.topic.restore(deliveries.read_partition(spark, schemas.MESSAGES, "period", since))
             start_job().awaitTermination()

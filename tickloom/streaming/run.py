@@ -1,24 +1,21 @@
 """How a stream is run: its checkpoint, trigger and start position, and the ways it can end."""
 
-import time
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickloom.console import print_rows
 from tickloom.defaults import COMMIT_INTERVAL
 from tickloom.session import JOB_SETTINGS, defaulted, is_local, parallelism
 from tickloom.sources import files
-from tickloom.sources.tables import CatalogTable, Table
+from tickloom.sources.tables import COMMIT, Table, new_writer_id
 from tickloom.sources.topics import EARLIEST, LATEST, Topic
 from tickloom.workspace import cached
 
-COMMIT = "commit"
-
 _STREAMING = "org.apache.spark.sql.execution.streaming"
-_CONSOLE_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -33,15 +30,26 @@ class Commit:
         """Text that sorts in commit order, also across a stream that was set up anew."""
         return f"{self.stream_id}-{self.batch_id:012d}"
 
-    def append(self, rows: DataFrame, table: Table) -> None:
-        """Add rows exactly once: they form a partition, which a rerun of the batch replaces."""
-        table.write_partition(rows, COMMIT, self.label)
+    def append(self, rows: DataFrame, table: Table, partition_by: Sequence[str] = ()) -> None:
+        """Add rows exactly once: they form partitions, which a rerun of the batch replaces."""
+        if partition_by:
+            labelled = rows.withColumn(COMMIT, F.lit(self.label))
+            table.replace_partitions(labelled, *partition_by, COMMIT)
+        else:
+            table.write_partition(rows, COMMIT, self.label)
 
     def read(self, spark: SparkSession, table: Table, schema: str) -> DataFrame:
         """The rows that this batch has appended to ``table``."""
         return table.read_partition(spark, schema, COMMIT, self.label)
 
 
+def create_for_commits(rows: DataFrame, table: Table, partition_by: Sequence[str] = ()) -> None:
+    """Create a table that a stream can append such ``rows`` to, if it is absent."""
+    if not table.has_transactions:
+        rows, partition_by = rows.withColumn(COMMIT, F.lit("")), [*partition_by, COMMIT]
+    table.create(rows.sparkSession, rows.schema, *partition_by)
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """Settings of a stream.
@@ -67,24 +75,22 @@ class StreamRun:
         """The topic's messages as a stream."""
         return topic.follow(spark, self.start, self.checkpoint)
 
-    def to_table(self, rows: DataFrame, table: Table) -> StreamingQuery:
+    def to_table(
+        self, rows: DataFrame, table: Table, partition_by: Sequence[str] = ()
+    ) -> StreamingQuery:
         """Append final rows exactly once to a table, which is created if it is absent."""
-        table.create(rows.sparkSession, rows.schema)
-        if isinstance(table, CatalogTable):
+        create_for_commits(rows, table, partition_by)
+        if table.has_transactions:
             return self._launch(rows, "append", lambda out: out.toTable(table.name, table.format))
-        # Spark's own file sink would claim the folder for this one checkpoint, and shut out both
-        # a backfill and a stream that replaces a lost checkpoint.
-        return self.to_batches(rows, lambda batch, commit: commit.append(batch, table))
+        # Spark's own file sink would claim the files for this one checkpoint. It would shut out a
+        # backfill, and silently skip the first batches of a stream that replaces a lost checkpoint.
+        return self.to_batches(rows, lambda part, commit: commit.append(part, table, partition_by))
 
     def to_batches(
         self, rows: DataFrame, handle: Callable[[DataFrame, Commit], None], mode: str = "append"
     ) -> StreamingQuery:
         """Hand each batch to ``handle``, which may be called again after a failure."""
-        stream_id = files.remember(
-            rows.sparkSession,
-            f"{self.checkpoint}/stream-id",
-            lambda: f"s{time.time_ns() // 1_000_000}{uuid.uuid4().hex[:8]}",
-        )
+        stream_id = files.remember(rows.sparkSession, f"{self.checkpoint}/stream-id", new_writer_id)
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             handle(batch, Commit(stream_id, batch_id))
@@ -92,7 +98,7 @@ class StreamRun:
         return self._launch(rows, mode, lambda out: out.foreachBatch(on_batch).start())
 
     def to_console(self, rows: DataFrame, mode: str = "append") -> StreamingQuery:
-        """Print each batch's size and first rows, with no value cut short.
+        """Print each batch's size and all its rows, with no value cut short.
 
         Spark's own console sink would first gather the whole batch in this process.
         """
@@ -100,7 +106,7 @@ class StreamRun:
         def show(batch: DataFrame, commit: Commit) -> None:
             with cached(batch) as kept:
                 print(f"Batch {commit.batch_id}: {kept.count()} rows")
-                kept.show(_CONSOLE_ROWS, truncate=False)
+                print_rows(kept)
 
         return self.to_batches(rows, show, mode)
 

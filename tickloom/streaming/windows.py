@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.defaults import WATERMARK_SECONDS, WINDOW_SECONDS
-from tickloom.functions.clock import MINUTE, utc_date
+from tickloom.functions.clock import DAY, MINUTE, instant, shift_time
 from tickloom.functions.numbers import relative_change
-from tickloom.operators.joins import lookup
 from tickloom.operators.messages import decode_prices
 from tickloom.operators.prices import watched_symbols
 from tickloom.operators.ticks import placed
-from tickloom.sources.tables import Table
+from tickloom.sources.tables import COMMIT, Table
 from tickloom.sources.topics import Topic
-from tickloom.streaming.run import COMMIT, Commit, StreamRun
+from tickloom.streaming.keyed import KeyedTable
+from tickloom.streaming.run import Commit, StreamRun
 from tickloom.workspace import cached, materialize
 
 AVERAGES = (
@@ -32,6 +32,15 @@ ALERTS = (
     "watchers bigint"
 )
 
+# Spark's first watermark is 1970, which would make every earlier tick late. So event time runs on
+# a clock that is set forward by more than the years from 0 to 1970.
+_CLOCK_LEAD = 2000 * 365 * DAY
+
+
+def _on_event_clock(ticks: DataFrame, delay: int, lead: int = _CLOCK_LEAD) -> DataFrame:
+    ahead = ticks.withColumn("clock", shift_time("ts", lead))
+    return ahead.withWatermark("clock", f"{delay} seconds")
+
 
 @dataclass(frozen=True)
 class Windowing:
@@ -43,11 +52,14 @@ class Windowing:
 
     def aggregate(self, ticks: DataFrame, *measures: Column) -> DataFrame:
         """``measures`` per window and symbol. Ticks without a time fall in no window."""
-        window = F.window("ts", f"{self.length} seconds", f"{self.slide or self.length} seconds")
-        bounds = [F.col(f"window.{side}").alias(f"window_{side}") for side in ("start", "end")]
+        slide = self.slide or self.length
+        lead = _CLOCK_LEAD + -_CLOCK_LEAD % slide
+        bounds = [
+            shift_time(f"window.{side}", -lead).alias(f"window_{side}") for side in ("start", "end")
+        ]
         return (
-            ticks.withWatermark("ts", f"{self.delay} seconds")
-            .groupBy(window, "symbol")
+            _on_event_clock(ticks, self.delay, lead)
+            .groupBy(F.window("clock", f"{self.length} seconds", f"{slide} seconds"), "symbol")
             .agg(*measures)
             .select(*bounds, "*")
             .drop("window")
@@ -78,13 +90,17 @@ def start_live_averages(
     return run.to_batches(averages, lambda batch, commit: commit.append(batch, revisions), "update")
 
 
-def current_averages(spark: SparkSession, revisions: Table) -> DataFrame:
-    """The last revision of every window and symbol."""
-    return (
-        revisions.read(spark, REVISIONS, COMMIT)
-        .groupBy("window_start", "window_end", "symbol")
-        .agg(*[F.max_by(name, COMMIT).alias(name) for name in ("ticks", "avg_price")])
-    )
+def current_averages(spark: SparkSession, revisions: Table, since: int | None = None) -> DataFrame:
+    """The last revision of every window and symbol.
+
+    With ``since``, in epoch microseconds, only the windows that start then or later are read; the
+    statistics of older commits let their files be skipped.
+    """
+    rows = revisions.read(spark, REVISIONS, COMMIT)
+    if since is not None:
+        rows = rows.where(F.col("window_start") >= instant(since))
+    last = [F.max_by(name, COMMIT).alias(name) for name in ("ticks", "avg_price")]
+    return rows.groupBy("window_start", "window_end", "symbol").agg(*last)
 
 
 def start_final_averages(
@@ -109,15 +125,19 @@ def start_feed_sessions(
 ) -> StreamingQuery:
     """Append each stretch in which a symbol was quoted without a break, once it has ended."""
     sessions = (
-        placed(decode_prices(run.follow(spark, topic)))
-        .withWatermark("ts", f"{delay_seconds} seconds")
-        .groupBy(F.session_window("ts", f"{gap_seconds} seconds"), "symbol")
+        _on_event_clock(placed(decode_prices(run.follow(spark, topic))), delay_seconds)
+        .groupBy(F.session_window("clock", f"{gap_seconds} seconds"), "symbol")
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), *_count_and_average())
         .drop("session_window")
     )
     return run.to_table(sessions, table)
 
 
+def alert_table(table: Table) -> KeyedTable:
+    """The alerts in ``table``, one for each symbol and minute: that with the widest swing."""
+    return KeyedTable(table, ALERTS, keys=["symbol", "minute_start"], version=["swing"])
+
+
 def start_price_alerts(
     spark: SparkSession,
     topic: Topic,
@@ -131,7 +151,7 @@ def start_price_alerts(
 
     An alert is written as soon as the swing is reached and updated while it widens. A swing never
     shrinks, so none has to be withdrawn. The watchlists are read when the stream starts, and are
-    joined with the few swings rather than with the ticks.
+    joined with the few swings rather than with the ticks. Read the alerts with ``alert_table``.
     """
     watched = materialize(watched_symbols(watchlists), "watched-symbols")
     ticks = placed(decode_prices(run.follow(spark, topic))).where(F.col("price") > 0)
@@ -147,8 +167,7 @@ def start_price_alerts(
         with cached(batch) as changed:
             # State is saved only for partitions that are read, and a join may skip some.
             changed.count()
-            alerts = lookup(changed, watched, ["symbol"], "inner")
-            dated = alerts.withColumn("alert_day", utc_date("minute_start"))
-            table.upsert(dated, ["minute_start", "symbol"], "alert_day")
+            # A symbol has one row a minute here, however many ticks it had, so no key is hot.
+            alert_table(table).upsert(changed.join(watched, "symbol"), commit)
 
     return run.to_batches(swings, store, "update")

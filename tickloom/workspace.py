@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.session import configured, is_local, writing
@@ -68,10 +68,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def portions(rows: DataFrame, key: str, size: int) -> Iterator[DataFrame]:
+def portions(rows: DataFrame, place: Column, size: int) -> Iterator[DataFrame]:
     """All ``rows`` in parts of about ``size``, so that a slow job can store its progress.
 
-    ``key`` is unique. Several parts are first written out, so they stay fixed while the job runs.
+    A row's part is its ``place``, such as a hash, modulo their number. Several parts are first
+    written out, so they stay fixed while the job runs.
     """
     count = math.ceil(rows.count() / size)
     if count <= 1:
@@ -79,7 +80,7 @@ def portions(rows: DataFrame, key: str, size: int) -> Iterator[DataFrame]:
         return
     spark = rows.sparkSession
     path = new_folder(spark, "portions")
-    numbered = rows.withColumn("portion", F.pmod(F.xxhash64(key), F.lit(count)))
+    numbered = rows.withColumn("portion", F.pmod(place, F.lit(count)))
     with writing(numbered.hint("rebalance", "portion")) as writer:
         writer.parquet(path, partitionBy="portion")
     stored = spark.read.schema(numbered.schema).parquet(path)
