@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, corpus, duck, prose, text, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 from tickloom.llm import queries, queries_sql
-from tickloom.llm.corpus import Corpus
+from tickloom.llm.corpus import BROADCAST_KEYS_SETTING, Corpus
 from tickloom.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
 from tickloom.llm.pigeonhole import Similarity, candidate_lists
+from tickloom.session import configured
 
 RESULT = ("doc_id", "n_shingles", "component_id", "n_links")
 
@@ -77,7 +78,8 @@ def test_repeated_and_null_ids(spark):
         (None, 5, 1),
         (None, None, 0),
     ]
-    kept = rows_of(drop_near_duplicates(docs), "doc_id", "text")
+    with configured(spark, {BROADCAST_KEYS_SETTING: 0}):
+        kept = rows_of(drop_near_duplicates(docs), "doc_id", "text")
     assert kept == [*sorted([(5, one), (5, other)]), (None, third)]
 
 

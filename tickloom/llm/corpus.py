@@ -12,6 +12,8 @@ from tickloom.workspace import materialize
 
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 COPIES_PER_TASK = 10_000
+BROADCAST_KEYS_SETTING = "spark.tickloom.broadcastKeys"
+_BROADCAST_KEYS = 1_000_000
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -39,6 +41,16 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def key_filter(rows: DataFrame) -> DataFrame:
+    """The distinct ``key`` of some rows, to semi-join or anti-join texts with.
+
+    The keys are counted. Up to a million are broadcast, which spares the texts a shuffle.
+    """
+    keys = stored(rows.select("key").distinct(), "keys")
+    limit = int(rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(_BROADCAST_KEYS)))
+    return F.broadcast(keys) if keys.count() <= limit else keys.hint("merge")
+
+
 def repeated(rows: DataFrame, count: str, number: str, spread: bool = True) -> DataFrame:
     """Each row ``count`` times, with its copies numbered from 0 in the column ``number``.
 
@@ -98,5 +110,5 @@ class Corpus:
 
     def without(self, keys: DataFrame) -> DataFrame:
         """One row for each document whose ``key`` is not among ``keys``."""
-        unwanted = keys.select(F.col("key").alias(self.key))
+        unwanted = key_filter(keys).toDF(self.key)
         return self.documents().join(unwanted, self.key, "left_anti").drop(self.key)

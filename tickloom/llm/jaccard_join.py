@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import arrays
-from tickloom.llm.corpus import Corpus, shuffle_partitions, stored
+from tickloom.llm.corpus import Corpus, key_filter, shuffle_partitions, stored
 from tickloom.llm.pigeonhole import Similarity, candidate_lists
 from tickloom.operators.components import connected_components
 from tickloom.operators.joins import lookup
@@ -131,13 +131,15 @@ def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"key": keys, "root": roots, "n_links": n_links}).filter(n_links > 0)
 
 
-def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
-    candidates = candidate_lists(sets, texts, similarity)
-    blocked = candidates.join(_blocks(candidates, sets, block_sets), "key")
+def _links(
+    candidates: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity, size: int
+) -> DataFrame:
+    blocked = candidates.join(_blocks(candidates, sets, size), "key")
     blocked = stored(blocked.select("key", "block", "list", "is_probe"), "candidates")
     members = _tile_members(blocked).join(sets.select("key", "copies"), "key")
     tile = ["probe_block", "index_block"]
-    tiles = members.join(texts.select("key", "text"), "key")
+    needed = texts.select("key", "text").join(key_filter(blocked), "key", "left_semi")
+    tiles = members.join(needed, "key")
     tiles = tiles.repartition(shuffle_partitions(sets.sparkSession), *tile).groupBy(*tile)
     schema = "key long, root long, n_links long"
     return stored(tiles.applyInArrow(lambda rows: _verify(rows, similarity), schema), "links")
@@ -153,7 +155,8 @@ def _classes(corpus: Corpus, words: int, threshold: float, block_sets: int) -> D
     sets = digests.where("n_shingles > 0").groupBy("digest", "n_shingles")
     sets = stored(sets.agg(F.min("key").alias("key"), F.count("*").alias("copies")), "sets")
 
-    links = _links(sets, texts, similarity, block_sets)
+    distinct = texts.join(key_filter(digests.join(sets, "key", "left_anti")), "key", "left_anti")
+    links = _links(candidate_lists(sets, distinct, similarity), sets, texts, similarity, block_sets)
     components = connected_components(links.select("key", "root").distinct())
     counts = links.groupBy("key").agg(F.sum("n_links").alias("n_links"))
     joined = sets.join(counts, "key", "left").join(components.toDF("key", "least"), "key", "left")
@@ -205,4 +208,4 @@ def drop_near_duplicates(
     """One row of each component of ``near_duplicate_classes``: that with the least ``doc_id``."""
     corpus = Corpus.of(docs)
     classes = _classes(corpus, shingle_words, threshold, block_sets)
-    return corpus.without(stored(classes.where("key != component").select("key"), "duplicates"))
+    return corpus.without(classes.where("key != component"))

@@ -117,8 +117,7 @@ def _shared_signatures(sets: DataFrame, texts: DataFrame, similarity: Similarity
     """``(key, drop, segment, list)``. All other signatures cost nothing and find nothing."""
     n_shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
     search = RepeatSearch(similarity.signatures, np.uint32, 2, _with_a_whole_subset)
-    expected = int(n_shingles * _SIGNATURES_PER_SHINGLE)
-    shared = search.run(texts.join(sets, "key", "left_semi"), expected)
+    shared = search.run(texts, int(n_shingles * _SIGNATURES_PER_SHINGLE))
     return shared.select("key", F.inline(F.arrays_zip("slots", "buckets", "hashes"))).select(
         "key",
         (F.col("slots") % _BANDS).alias("drop"),
@@ -167,9 +166,9 @@ def _allocate(lookups: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
 def candidate_lists(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``(key, list, length, head, is_probe)``: who reads each index list, and who is on it.
 
-    ``sets`` has the ``key`` and ``n_shingles`` of those ``texts`` that take part. Of two sets that
-    link, the larger reads a list that the smaller is on; sets of one size find each other.
-    ``length`` and ``head`` are a list's number of sets and its least key.
+    ``sets`` has the ``key`` and ``n_shingles`` of the ``texts``. Of two sets that link, the larger
+    reads a list that the smaller is on; sets of one size find each other. ``length`` and ``head``
+    are a list's number of sets and its least key.
     """
     signatures = stored(_shared_signatures(sets, texts, similarity), "shared-signatures")
     index = signatures.where("drop = 0").select("key", "list")
