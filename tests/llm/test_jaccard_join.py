@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, corpus, duck, prose, text, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
-from tickloom.llm import queries, queries_sql
+from tickloom.llm import queries, queries_sql, tiles
 from tickloom.llm.corpus import BROADCAST_KEYS_SETTING, Corpus
 from tickloom.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
 from tickloom.llm.pigeonhole import Similarity, candidate_lists
@@ -42,20 +42,44 @@ def drifting_copies(seed, n_words, count):
         yield rng.choice([" ", "\n"]).join(words).replace("w", rng.choice("wW"))
 
 
-@pytest.mark.parametrize(
-    "length, threshold, block_sets", [(4, 0.85, 512), (5, 0.8, 3), (1, 0.4, 8), (2, 1.0, 512)]
-)
-def test_classes_and_links_equal_brute_force(spark, length, threshold, block_sets):
+@pytest.fixture(scope="module")
+def texts():
     # Sizes on both sides of the bands' edges.
     sizes = [1, 3, 5, 8, 11, 16, 20, 33, 36, 64, 68, 130, 259, 520]
     texts = [copy for size in sizes for copy in drifting_copies(size, size, 16)]
     texts += [f"{text('boilerplate', 50)} {text(n, n % 12)}" for n in range(60)] + ODD_TEXTS * 2
     random.Random(0).shuffle(texts)
+    return texts
+
+
+@pytest.mark.parametrize(
+    "length, threshold, block_sets", [(4, 0.85, 512), (5, 0.8, 3), (1, 0.4, 8), (2, 1.0, 512)]
+)
+def test_classes_and_links_equal_brute_force(spark, texts, length, threshold, block_sets):
     docs = with_clashing_columns(corpus(spark, texts)).repartition(4)
     classes = near_duplicate_classes(docs, length, threshold, block_sets)
     assert rows_of(classes, *RESULT) == brute_force(texts, length, threshold)
 
 
+@pytest.mark.parametrize("length, threshold, block_sets", [(5, 0.8, 2), (1, 0.6, 16)])
+def test_the_first_of_each_component_stays(spark, texts, length, threshold, block_sets):
+    kept = drop_near_duplicates(corpus(spark, texts), length, threshold, block_sets)
+    components = {(component,) for _, _, component, _ in brute_force(texts, length, threshold)}
+    assert rows_of(kept, "doc_id") == sorted(components)
+
+
+def test_a_large_group_of_near_copies_is_dropped_in_linear_work(spark, calls, monkeypatch):
+    def counted(tile, similarity, verify=tiles._verify):
+        calls.add(len(tile))
+        return verify(tile, similarity)
+
+    monkeypatch.setattr(tiles, "_verify", counted)
+    words = prose("original", 150)
+    group = [" ".join([*words[: n % 150], f"own{n}", *words[n % 150 + 1 :]]) for n in range(1500)]
+    assert rows_of(drop_near_duplicates(corpus(spark, group), block_sets=50), "doc_id") == [(0,)]
+    assert len(group) <= calls.value < 1.1 * len(group)
+
+
 def test_a_pair_exactly_on_the_threshold_links(spark):
     texts = [text(1, 20), text(1, 17), text(2, 200), text(2, 169), text(3, 140), text(3, 119)]
     classes = near_duplicate_classes(corpus(spark, texts), shingle_words=1, threshold=0.85)

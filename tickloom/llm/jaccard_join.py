@@ -2,32 +2,25 @@
 
 1. Documents with equal sets collapse into one, so copies cost nothing further.
 2. ``pigeonhole`` finds the index lists on which the remaining sets may meet a partner.
-3. Sets that share a long list are cut into blocks. A tile holds those sets of two blocks that meet
-   on some list, and one task verifies it on the shingles themselves.
-4. A tile returns a count and one edge for each set, never its pairs, and the edges are joined up
-   into components.
+3. ``tiles`` verifies those exactly, and the edges that it returns are joined up into components.
 """
 
 from fractions import Fraction
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import arrays
-from tickloom.llm.corpus import Corpus, key_filter, shuffle_partitions, stored
+from tickloom.llm.corpus import Corpus, key_filter, stored
 from tickloom.llm.pigeonhole import Similarity, candidate_lists
-from tickloom.operators.components import connected_components
+from tickloom.llm.tiles import Verifier, components_of
 from tickloom.operators.joins import lookup
 
 SHINGLE_WORDS, THRESHOLD = 5, 0.8
 BLOCK_SETS = 512
-# A set takes one of a block's places for every so many shingles, and at least one.
-_SHINGLES_PER_PLACE = 500
-_MATRIX_COLUMNS = 4096
 
 
 def _set_digests(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -47,132 +40,20 @@ def _set_digests(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.withColumn("set", summary("text")).select("key", "doc_id", "set.*")
 
 
-def _blocks(candidates: DataFrame, sets: DataFrame, block_sets: int) -> DataFrame:
-    """``(key, block)``. A set joins the head of its longest list, and large crowds are cut up."""
-    longest = F.min(F.struct((-F.col("length")).alias("rank"), "head"))["head"]
-    crowded = candidates.groupBy("key").agg(longest.alias("head")).join(sets, "key")
-    places = F.greatest(F.col("n_shingles") / _SHINGLES_PER_PLACE, F.lit(1.0))
-    crowds = crowded.groupBy("head").agg(F.ceil(F.sum(F.ceil(places)) / block_sets).alias("parts"))
-    block = F.xxhash64("head", F.pmod(F.xxhash64("key"), "parts"))
-    return lookup(crowded, crowds, ["head"], "inner").select("key", block.alias("block"))
-
-
-def _tile_members(candidates: DataFrame) -> DataFrame:
-    """The sets of each tile ``(probe_block, index_block)``, and on which sides they stand."""
-    opposite = candidates.select(
-        "list", (~F.col("is_probe")).alias("is_probe"), F.col("block").alias("other")
-    )
-    met = lookup(candidates, opposite.distinct(), ["list", "is_probe"], "inner")
-    is_probe, own, other = F.col("is_probe"), F.col("block"), F.col("other")
-    return met.groupBy(
-        "key",
-        F.when(is_probe, own).otherwise(other).alias("probe_block"),
-        F.when(is_probe, other).otherwise(own).alias("index_block"),
-    ).agg(F.bool_or(is_probe).alias("probes"), F.bool_or(~is_probe).alias("is_indexed"))
-
-
-def _numbered_shingles(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' sets, flat, and their sizes. Equal numbers stand for equal words, not hashes."""
-    numbers: dict[bytes, int] = {}
-    flat, sizes = [], []
-    for text in texts:
-        words = text.lower().split()
-        shifted = (words[shift:] for shift in range(min(length, len(words))))
-        shingles = set(map(b" ".join, zip(*shifted)))
-        flat += [numbers.setdefault(shingle, len(numbers)) for shingle in shingles]
-        sizes.append(len(shingles))
-    return np.array(flat, np.int64), np.array(sizes, np.int64)
-
-
-def _intersections(
-    shingles: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray
-) -> np.ndarray:
-    """The sizes of the intersections of the ``left`` with the ``right`` sets, for distinct sets."""
-    is_shared = np.bincount(shingles) > 1
-    wanted = is_shared[shingles]
-    owners = np.repeat(np.arange(len(sizes)), sizes)[wanted]
-    panels, columns = np.divmod(np.cumsum(is_shared)[shingles[wanted]] - 1, _MATRIX_COLUMNS)
-    common = np.zeros((len(left), len(right)), np.int64)
-    for panel in range(panels.max(initial=-1) + 1):
-        inside = panels == panel
-        holds = np.zeros((len(sizes), columns[inside].max() + 1), np.float32)
-        holds[owners[inside], columns[inside]] = 1
-        common += (holds[left] @ holds[right].T).astype(np.int64)
-    return common
-
-
-def _roots(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For each of ``count`` nodes, the least one that the edges connect it to."""
-    roots = np.arange(count)
-    while (roots[first] != roots[second]).any():
-        np.minimum.at(roots, first, roots[second])
-        np.minimum.at(roots, second, roots[first])
-        roots = roots[roots]
-    return roots
-
-
-def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """``(key, root, n_links)`` for the sets of a tile that link. A pair counts in one tile only."""
-    tile = tile.sort_by("key")
-    keys, copies = tile["key"].to_numpy(), tile["copies"].to_numpy()
-    texts = tile["text"].cast(pa.large_binary()).to_pylist()
-    shingles, sizes = _numbered_shingles(texts, similarity.words)
-    left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("probes", "is_indexed"))
-    common = _intersections(shingles, sizes, left, right)
-    union = sizes[left, None] + sizes[right] - common
-    by_size = sizes * len(keys) + np.arange(len(keys))
-    numerator, denominator = similarity.threshold.as_integer_ratio()
-    linked = (common * denominator >= union * numerator) & (by_size[left, None] > by_size[right])
-    n_links = np.zeros(len(keys), np.int64)
-    n_links[left] += linked @ copies[right]
-    n_links[right] += copies[left] @ linked
-    first, second = np.nonzero(linked)
-    roots = keys[_roots(len(keys), left[first], right[second])]
-    return pa.table({"key": keys, "root": roots, "n_links": n_links}).filter(n_links > 0)
-
-
-def _links(
-    candidates: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity, size: int
-) -> DataFrame:
-    blocked = candidates.join(_blocks(candidates, sets, size), "key")
-    blocked = stored(blocked.select("key", "block", "list", "is_probe"), "candidates")
-    members = _tile_members(blocked).join(sets.select("key", "copies"), "key")
-    tile = ["probe_block", "index_block"]
-    needed = texts.select("key", "text").join(key_filter(blocked), "key", "left_semi")
-    tiles = members.join(needed, "key")
-    tiles = tiles.repartition(shuffle_partitions(sets.sparkSession), *tile).groupBy(*tile)
-    schema = "key long, root long, n_links long"
-    return stored(tiles.applyInArrow(lambda rows: _verify(rows, similarity), schema), "links")
-
-
-def _classes(corpus: Corpus, words: int, threshold: float, block_sets: int) -> DataFrame:
-    """``(key, n_shingles, n_links, component, component_id)``; a component is its least key."""
-    if words < 1 or not 0 < threshold <= 1:
-        raise ValueError("Shingles need a word or more, and the threshold must lie in (0, 1]")
+def _prepare(
+    corpus: Corpus, words: int, threshold: float, block_sets: int
+) -> tuple[DataFrame, DataFrame, Verifier]:
+    """Every document's digest, the distinct sets' candidates, and what verifies those."""
+    if min(words, block_sets) < 1 or not 0 < threshold <= 1:
+        raise ValueError("Sizes must be at least 1, and the threshold must lie in (0, 1]")
     similarity = Similarity(words, Fraction(threshold).limit_denominator(1_000_000))
     texts = corpus.texts()
     digests = stored(_set_digests(texts, similarity), "shingle-sets")
     sets = digests.where("n_shingles > 0").groupBy("digest", "n_shingles")
     sets = stored(sets.agg(F.min("key").alias("key"), F.count("*").alias("copies")), "sets")
-
     distinct = texts.join(key_filter(digests.join(sets, "key", "left_anti")), "key", "left_anti")
-    links = _links(candidate_lists(sets, distinct, similarity), sets, texts, similarity, block_sets)
-    components = connected_components(links.select("key", "root").distinct())
-    counts = links.groupBy("key").agg(F.sum("n_links").alias("n_links"))
-    joined = sets.join(counts, "key", "left").join(components.toDF("key", "least"), "key", "left")
-    by_set = joined.select(
-        "digest",
-        F.coalesce("least", "key").alias("least"),
-        (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
-    )
-    by_document = lookup(digests, by_set, ["digest"]).select(
-        "key",
-        "n_shingles",
-        F.zeroifnull("n_links").alias("n_links"),
-        F.coalesce("least", "key").alias("component"),
-    )
-    ids = digests.select(F.col("key").alias("component"), F.col("doc_id").alias("component_id"))
-    return lookup(by_document, ids, ["component"], "inner")
+    candidates = candidate_lists(sets, distinct, similarity)
+    return digests, candidates, Verifier(sets, texts, similarity, block_sets)
 
 
 def near_duplicate_classes(
@@ -187,7 +68,8 @@ def near_duplicate_classes(
     its distinct shingles; a text with fewer words has its whole sequence as one. Two documents link
     if their intersection is at least ``threshold`` of their union, compared as exact fractions.
     ``component_id`` is the least ``doc_id`` that links lead to, and ``n_links`` counts the
-    documents that are linked directly. A task verifies about twice ``block_sets`` sets at a time.
+    documents that are linked directly. Counting them compares all different texts within a group of
+    near copies, in tasks of about twice ``block_sets`` texts.
 
     A null, empty or blank text has no shingles and links with nothing. Rows that agree in id and
     text are one document and get the same result; different texts under one id are documents of
@@ -195,7 +77,20 @@ def near_duplicate_classes(
     no rows.
     """
     corpus = Corpus.of(docs)
-    classes = _classes(corpus, shingle_words, threshold, block_sets)
+    digests, candidates, verifier = _prepare(corpus, shingle_words, threshold, block_sets)
+    links = verifier.all_links(candidates)
+    counts = links.groupBy("key").agg(F.sum("n_links").alias("n_links"))
+    by_set = verifier.sets.join(counts, "key", "left").join(components_of(links), "key", "left")
+    by_set = by_set.select(
+        "digest",
+        F.coalesce("least", "key").alias("least"),
+        (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
+    )
+    by_document = lookup(digests, by_set, ["digest"]).withColumns(
+        {"least": F.coalesce("least", "key"), "n_links": F.zeroifnull("n_links")}
+    )
+    ids = digests.select(F.col("key").alias("least"), F.col("doc_id").alias("component_id"))
+    classes = lookup(by_document, ids, ["least"], "inner")
     return corpus.annotated(classes.select("key", "n_shingles", "component_id", "n_links"))
 
 
@@ -205,7 +100,12 @@ def drop_near_duplicates(
     threshold: float = THRESHOLD,
     block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
-    """One row of each component of ``near_duplicate_classes``: that with the least ``doc_id``."""
+    """One row of each component of ``near_duplicate_classes``: that with the least ``doc_id``.
+
+    Links need not be counted for this, so even a huge group of near copies takes linear time.
+    """
     corpus = Corpus.of(docs)
-    classes = _classes(corpus, shingle_words, threshold, block_sets)
-    return corpus.without(classes.where("key != component"))
+    digests, candidates, verifier = _prepare(corpus, shingle_words, threshold, block_sets)
+    later = components_of(verifier.spanning_links(candidates)).where("key != least")
+    copies = digests.where("n_shingles > 0").join(verifier.sets, "key", "left_anti")
+    return corpus.without(later.select("key").union(copies.select("key")))
