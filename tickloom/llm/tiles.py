@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import key_filter, shuffle_partitions, stored
@@ -67,10 +67,10 @@ def _roots(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
 def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """``(key, root, n_links)`` for the sets of a tile that link. The larger set probes."""
     tile = tile.sort_by("key")
-    keys, copies = tile["key"].to_numpy(), tile["copies"].to_numpy()
+    keys, blocks, copies = (tile[name].to_numpy() for name in ("key", "block", "copies"))
     texts = tile["text"].cast(pa.large_binary()).to_pylist()
     shingles, sizes = _numbered_shingles(texts, similarity.words)
-    left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("probes", "is_indexed"))
+    left, right = (np.flatnonzero(blocks == tile[side].to_numpy()) for side in _TILE)
     common = _intersections(shingles, sizes, left, right)
     union = sizes[left, None] + sizes[right] - common
     by_size = sizes * len(keys) + np.arange(len(keys))
@@ -85,18 +85,31 @@ def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
 
 def _tile_members(candidates: DataFrame) -> DataFrame:
-    """The sets of each tile, and on which sides they stand. Two settled sets need not meet."""
-    is_probe, own, other = F.col("is_probe"), F.col("block"), F.col("other")
-    flipped = (~is_probe).alias("is_probe")
-    sides = candidates.select("list", flipped, "is_settled", own.alias("other"))
-    meets = F.array_distinct(F.array(F.lit(False), ~F.col("is_settled")))
-    opposite = sides.distinct().withColumn("is_settled", F.explode(meets))
-    met = lookup(candidates, opposite, ["list", "is_probe", "is_settled"], "inner")
-    return met.groupBy(
-        "key",
-        F.when(is_probe, own).otherwise(other).alias("probe_block"),
-        F.when(is_probe, other).otherwise(own).alias("index_block"),
-    ).agg(F.bool_or(is_probe).alias("probes"), F.bool_or(~is_probe).alias("is_indexed"))
+    """``(key, block, probe_block, index_block)``: each set's tiles. Settled sets need not meet."""
+    is_probe, is_settled, own = F.col("is_probe"), F.col("is_settled"), F.col("block")
+    opposite = candidates.groupBy("list", (~is_probe).alias("is_probe")).agg(
+        F.collect_set(own).alias("every"),
+        F.collect_set(F.when(~is_settled, own)).alias("unsettled"),
+    )
+    met = F.when(is_settled, F.col("unsettled")).otherwise(F.col("every"))
+    probed, probed_by = (
+        F.array_distinct(F.flatten(F.collect_list(F.when(side & (F.size(met) > 0), met))))
+        for side in (is_probe, ~is_probe)
+    )
+
+    def tile(probe_block: Column, index_block: Column) -> Column:
+        return F.struct(probe_block.alias("probe_block"), index_block.alias("index_block"))
+
+    tiles = F.array_union(
+        F.transform("probed", lambda other: tile(own, other)),
+        F.transform("probed_by", lambda other: tile(other, own)),
+    )
+    return (
+        lookup(candidates, opposite, ["list", "is_probe"], "inner")
+        .groupBy("key", "block")
+        .agg(probed.alias("probed"), probed_by.alias("probed_by"))
+        .select("key", "block", F.inline(tiles))
+    )
 
 
 def components_of(links: DataFrame) -> DataFrame:
@@ -130,18 +143,16 @@ class Verifier:
         candidates = stored(candidates, "candidates").withColumn("is_settled", F.lit(False))
         with_head = F.explode(F.array("key", "head")).alias("key")
         tile = [F.col("block").alias(side) for side in _TILE]
-        both_sides = [F.lit(True).alias(side) for side in ("probes", "is_indexed")]
-        blocks = self._blocks(candidates).select(with_head, *tile, *both_sides).distinct()
-        links = self._verified(blocks)
+        alone = self._blocks(candidates).select(with_head, "block", *tile)
+        links = self._verified(alone.distinct())
 
         labelled = candidates.join(stored(components_of(links), "components"), "key", "left")
         labelled = labelled.withColumn("least", F.coalesce("least", "key"))
-        largest = F.max_by("least", F.struct("count", "least")).alias("largest")
-        lists = labelled.groupBy("list", "least").count().groupBy("list")
-        mixed = lists.agg(largest, F.count("*").alias("components")).where("components > 1")
-        remaining = lookup(labelled, stored(mixed, "mixed-lists"), ["list"], "inner")
-        is_settled = F.col("least") == F.col("largest")
-        return links.union(self._unsettled_links(remaining.withColumn("is_settled", is_settled)))
+        shares = labelled.groupBy("list", "least").count()
+        largest = shares.groupBy("list").agg(F.max(F.struct("count", "least")).alias("largest"))
+        judged = lookup(labelled, largest, ["list"], "inner")
+        judged = judged.withColumn("is_settled", F.col("least") == F.col("largest.least"))
+        return links.union(self._unsettled_links(judged.select(*candidates.columns)))
 
     def _blocks(self, candidates: DataFrame) -> DataFrame:
         """``(key, head, block)``. A set is in the crowd of its longest list's head."""
@@ -155,6 +166,7 @@ class Verifier:
         return lookup(crowded, crowds, crowd, "inner").select("key", "head", block)
 
     def _unsettled_links(self, candidates: DataFrame) -> DataFrame:
+        candidates = stored(candidates, "candidates")
         blocks = stored(self._blocks(candidates).drop("head"), "blocks")
         return self._verified(_tile_members(candidates.join(blocks, "key")))
 
