@@ -72,6 +72,15 @@ def test_every_token_is_placed_once_and_conflicts_stay_apart(spark, max_per_sour
     assert Counter(pack_sequences(docs.repartition(7), **settings).collect()) == Counter(pieces)
 
 
+def test_bins_fill_up_although_one_source_holds_a_third(spark):
+    rng = random.Random(1)
+    sources = ["hot"] * 10 + [f"source {n}" for n in range(20)]
+    rows = [(n, rng.choice(sources), str(n), int(rng.lognormvariate(6.5, 1))) for n in range(9000)]
+    pieces = pack_sequences(frame(spark, rows, LENGTHS)).collect()
+    bins = checked_bins(pieces, CAPACITY, MAX_PER_SOURCE)
+    assert sum(row[-1] for row in rows) / (len(bins) * CAPACITY) > 0.99
+
+
 def test_no_documents(spark):
     assert rows_of(pack_sequences(frame(spark, [], LENGTHS))) == []
 

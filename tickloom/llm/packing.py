@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 from tickloom.llm.corpus import repeated, shuffle_partitions, stored
 
 CAPACITY = 2048
-MAX_PER_SOURCE = 1
+# With only one piece of a source in a bin, a hot source would force many bins that stay half empty.
+MAX_PER_SOURCE = 3
 SHARD_PIECES = 4096
 _SHARDS_PER_TASK = 64
 
