@@ -21,12 +21,11 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the quality classifier on the folder's labels, and drop the documents that it rejects.
+    """Train the quality classifier on the folder's labelled documents; drop what it rejects.
 
     A null text is judged as an empty one, and repeated rows share their fate.
     """
-    docs = docs.select(*DOCUMENT_COLUMNS)
-    return quality_model(spark, docs, sf_dir).keep_good(docs)
+    return quality_model(spark, sf_dir).keep_good(docs.select(*DOCUMENT_COLUMNS))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

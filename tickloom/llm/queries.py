@@ -51,9 +51,10 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
-    """The classifier that ``docs`` and the labels that are not held out teach."""
-    return QualityModel.fit(docs, _table(spark, data_dir, "labels").where(~is_held_out()))
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The classifier that the folder's documents teach, by the labels that are not held out."""
+    labels = _table(spark, data_dir, "labels").where(~is_held_out())
+    return QualityModel.fit(documents(spark, data_dir), labels)
 
 
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +134,8 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, learnt from four fifths of the labels."""
-    docs = documents(spark, data_dir)
     predicted = (F.col("score") >= KEEP_THRESHOLD).cast("int").alias("predicted")
-    scored = quality_model(spark, docs, data_dir).score(docs)
+    scored = quality_model(spark, data_dir).score(documents(spark, data_dir))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 
