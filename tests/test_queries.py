@@ -28,12 +28,25 @@ def empty_dir(odd_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plans of everything that is written during the test, intermediate tables included."""
+    plans, kind = [], type(spark.range(0))
+
+    def recording(rows, write=kind.write.fget):
+        plans.append(plan_of(rows))
+        return write(rows)
+
+    monkeypatch.setattr(kind, "write", property(recording))
+    return plans
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_market_data(spark, data_dir, name):
+def test_matches_sql_on_market_data(spark, data_dir, written_plans, name):
     result = QUERIES[name](spark, data_dir)
     assert_same_rows(result, duck(data_dir, statement_of(QUERIES[name])))
-    plan = plan_of(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    plans = [*written_plans, plan_of(result)]
+    assert not [step for step in UNSCALABLE_STEPS for plan in plans if step in plan]
 
 
 @pytest.mark.parametrize("name", STATED)

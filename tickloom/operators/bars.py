@@ -100,16 +100,16 @@ def candles(ticks: DataFrame, seconds: int = 5 * MINUTE) -> DataFrame:
 
 
 def with_preceding(
-    bars: DataFrame, value: str, start: str, seconds: int, names: Sequence[str]
+    bars: DataFrame, value: str, start: str, seconds: int, names: Sequence[str], key: str = "symbol"
 ) -> DataFrame:
-    """Add the symbol's ``value`` of one period earlier, of two, and so on, under these ``names``.
+    """Add the ``key``'s ``value`` of one period earlier, of two, and so on, under these ``names``.
 
-    A value is null unless no period between is empty. A symbol's bars are sorted in stretches of a
+    A value is null unless no period between is empty. A key's bars are sorted in stretches of a
     bounded length, each of which borrows the last few bars of the stretch before.
     """
     period = F.floor(F.unix_seconds(start) / seconds)
     own, lent_to = (F.floor((period + ahead) / STRETCH_PERIODS) for ahead in (0, len(names)))
-    by_time = Window.partitionBy("symbol", "_stretch").orderBy(start)
+    by_time = Window.partitionBy(key, "_stretch").orderBy(start)
 
     def earlier(periods: int) -> Column:
         unbroken = F.lag(start, periods).over(by_time) == shift_time(start, -periods * seconds)

@@ -1,12 +1,13 @@
 """Reports on how well the price feed serves the producers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import POLL_SECONDS
 from tickloom.functions import json_text
 from tickloom.functions.clock import HOUR, MICROS, floor_time, micros_between, seconds_between
 from tickloom.functions.evaluation import computed_once
+from tickloom.operators.bars import with_preceding
 from tickloom.operators.quotes import FIRST_ERROR_STATUS, UPDATED_MEMBER, coins, successful
 
 _TOO_MANY_REQUESTS = 429
@@ -48,11 +49,11 @@ def hourly_poll_health(
             F.sum(seconds_between("requested_at", "fetched_at")).alias("latency"),
         )
     )
-    previous_at = F.lag("last_at").over(Window.partitionBy("producer_id").orderBy("slot"))
-    first_too_soon = micros_between(previous_at, "first_at") < pause_seconds * MICROS
+    first_too_soon = micros_between("previous_at", "first_at") < pause_seconds * MICROS
     answered = F.sum("polls") - F.sum("unanswered")
     return (
-        slots.withColumn("too_soon", F.col("polls") - F.when(first_too_soon, 0).otherwise(1))
+        with_preceding(slots, "last_at", "slot", pause_seconds, ["previous_at"], "producer_id")
+        .withColumn("too_soon", F.col("polls") - F.when(first_too_soon, 0).otherwise(1))
         .groupBy("producer_id", floor_time("slot", HOUR).alias("hour_start"))
         .agg(
             *[F.sum(name).alias(name) for name in ("polls", *_OUTCOMES, "too_soon")],

@@ -8,6 +8,7 @@ from tickloom.functions.clock import MICROS, MINUTE, floor_time, instant, micros
 from tickloom.functions.numbers import relative_change
 from tickloom.operators.series import Series, ends_window, running_count
 from tickloom.operators.ticks import TICK_ORDER, is_tradable, placed, symbol_series, tradable
+from tickloom.workspace import materialize
 
 # Two ticks are copies if they agree in all of these.
 TICK_IDENTITY = ("ts", "symbol", "price", "volume", "source")
@@ -69,13 +70,16 @@ def outages(ticks: DataFrame, poll_seconds: int = POLL_SECONDS, min_missed: int
     """
     shortest = (min_missed + 1) * poll_seconds
     gap = micros_between("gap_start", "gap_end")
+    slots = placed(ticks).groupBy("symbol", floor_time("ts", shortest).alias("slot"))
+    ends = slots.agg(F.min("ts").alias("gap_end"), F.max("ts").alias("last_ts")).drop("slot")
+
+    def add_start(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return rows.withColumn("gap_start", F.lag("last_ts").over(window))
+
     return (
-        placed(ticks)
-        .groupBy("symbol", floor_time("ts", shortest))
-        .agg(F.min("ts").alias("gap_end"), F.max("ts").alias("last_ts"))
-        .withColumn(
-            "gap_start", F.lag("last_ts").over(Window.partitionBy("symbol").orderBy("last_ts"))
-        )
+        Series(materialize(ends, "slot-ends"), ["symbol"], ["last_ts"])
+        .trailing(1, add_start)
+        .to_frame()
         .where(gap >= shortest * MICROS)
         .select(
             "symbol",
