@@ -1,5 +1,20 @@
 """The results of the corpus queries that DuckDB SQL can state, by plain exhaustive comparison."""
 
+_LOWERED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_SPACED_WORD = r"[^\x20\x09-\x0D]+"
+_PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+
+
+def _passages(text: str, word: str, length: int) -> str:
+    """Every word with its place, and the passage of up to ``length`` words that starts there."""
+    return f"""(
+    SELECT *, count(*) OVER ahead = {length} AS is_full, string_agg(word, ' ') OVER ahead AS passage
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place
+          FROM (SELECT doc_id, regexp_extract_all({text}, '{word}') AS words FROM documents))
+    WINDOW ahead AS (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {length - 1} FOLLOWING))"""
+
+
 EXACT_TOP_K = """
 WITH quantised AS (
     SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS steps
@@ -16,19 +31,11 @@ FROM scored
 QUALIFY rank <= 5
 """
 
-SUBSTRING_DEDUP = r"""
-WITH split AS (
-    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
-    FROM documents
-), placed AS (
-    SELECT doc_id, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place,
-        unnest(list_transform(range(1, len(words) - 18),
-            lambda i: array_to_string(words[i:i + 19], ' '))) AS passage
-    FROM split
-), repeats AS (
-    SELECT doc_id, word, place, passage IS NOT NULL
-        AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS is_repeat
-    FROM placed
+SUBSTRING_DEDUP = f"""
+WITH repeats AS (
+    SELECT doc_id, word, place,
+        is_full AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS is_repeat
+    FROM {_passages("text", _SPACED_WORD, 20)}
 ), covered AS (
     SELECT doc_id, word, place,
         bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS goes
@@ -40,19 +47,13 @@ FROM documents LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
 
-EXACT_LICENSE_PHRASES = r"""
-WITH split AS (
-    SELECT doc_id, regexp_extract_all(
-        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM documents
-), places AS (
-    SELECT doc_id, unnest(range(len(words))) AS place,
-        unnest(list_transform(range(1, len(words) + 1), lambda i: CASE
-            WHEN words[i:i + 1] = ['cc', 'by'] THEN 'cc-by'
-            WHEN words[i:i + 2] = ['general', 'public', 'license'] THEN 'gpl'
-            WHEN words[i:i + 2] = ['all', 'rights', 'reserved'] THEN 'reserved' END)) AS label
-    FROM split
+EXACT_LICENSE_PHRASES = f"""
+WITH places AS (
+    SELECT doc_id, place, CASE
+        WHEN starts_with(passage || ' ', 'cc by ') THEN 'cc-by'
+        WHEN passage = 'general public license' THEN 'gpl'
+        WHEN passage = 'all rights reserved' THEN 'reserved' END AS label
+    FROM {_passages(_LOWERED, _PLAIN_WORD, 3)}
 )
 SELECT doc_id, count(place) AS n_words, count(label) AS n_base,
     min(place) FILTER (label IS NOT NULL) AS first_word,
@@ -62,17 +63,11 @@ FROM documents LEFT JOIN places USING (doc_id)
 GROUP BY doc_id
 """
 
-JACCARD_JOIN = r"""
-WITH RECURSIVE split AS (
-    SELECT doc_id, regexp_extract_all(
-        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-        '[^\x20\x09-\x0D]+') AS words
-    FROM documents
-), shingles AS (
-    SELECT DISTINCT doc_id, unnest(list_transform(range(1, greatest(len(words) - 2, 2)),
-        lambda i: array_to_string(words[i:i + 3], ' '))) AS shingle
-    FROM split
-    WHERE len(words) > 0
+JACCARD_JOIN = f"""
+WITH RECURSIVE shingles AS (
+    SELECT DISTINCT doc_id, passage AS shingle
+    FROM {_passages(_LOWERED, _SPACED_WORD, 4)}
+    WHERE is_full OR place = 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles
     FROM documents LEFT JOIN shingles USING (doc_id)
