@@ -118,11 +118,11 @@ def _shared_signatures(sets: DataFrame, texts: DataFrame, similarity: Similarity
     n_shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
     search = RepeatSearch(similarity.signatures, np.uint32, 2, _with_a_whole_subset)
     shared = search.run(texts, int(n_shingles * _SIGNATURES_PER_SHINGLE))
-    return shared.select("key", F.inline(F.arrays_zip("slots", "buckets", "hashes"))).select(
+    return shared.select(
         "key",
-        (F.col("slots") % _BANDS).alias("drop"),
-        F.call_function("div", "slots", F.lit(_BANDS)).alias("segment"),
-        (F.shiftleft("buckets", 32) + F.col("hashes")).alias("list"),
+        (F.col("slot") % _BANDS).alias("drop"),
+        F.call_function("div", "slot", F.lit(_BANDS)).alias("segment"),
+        (F.shiftleft("bucket", 32) + F.col("hash")).alias("list"),
     )
 
 

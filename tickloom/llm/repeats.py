@@ -28,7 +28,7 @@ _BUCKET_SIZE, _FAN_OUT, _BUCKETS_PER_TASK = 1_000_000, 4096, 4
 
 # A parcel without a route holds known repeats.
 _PARCELS = "route long, hashes binary, places binary"
-_REPEATS = "key long, slots array<long>, buckets array<long>, hashes array<long>"
+_REPEATS = "key long, slot long, bucket long, hash long"
 
 
 class Occurrences(NamedTuple):
@@ -76,7 +76,7 @@ class RepeatSearch:
     def run(self, texts: DataFrame, expected: int) -> DataFrame:
         """The reported occurrences in ``(key, text)``, of about ``expected`` in all.
 
-        A row is ``(key, slots, buckets, hashes)``, with some of one document's occurrences.
+        Each is a row ``(key, slot, bucket, hash)``.
         """
         spark = texts.sparkSession
         bucket_size = int(spark.conf.get(BUCKET_SIZE_SETTING, str(_BUCKET_SIZE)))
@@ -160,7 +160,5 @@ class RepeatSearch:
         found = self._unpack(parcels)
         if not parcels["route"].null_count:
             found = found.take(self.judge(found))
-        keys, *columns = found.take(np.argsort(found.keys))
-        bounds = arrays.run_bounds(keys)
-        lists = [pa.ListArray.from_arrays(bounds, column.astype(np.int64)) for column in columns]
-        return pa.table([keys[bounds[:-1]], *lists], ["key", "slots", "buckets", "hashes"])
+        columns = [column.astype(np.int64) for column in found.take(np.argsort(found.keys))]
+        return pa.table(columns, ["key", "slot", "bucket", "hash"])

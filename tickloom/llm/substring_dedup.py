@@ -36,7 +36,7 @@ def _removal_intervals(texts: DataFrame, window: int) -> DataFrame:
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     search = RepeatSearch(partial(_window_hashes, window), np.uint64, 1, _all_but_the_earliest)
     repeats = search.run(texts, n_bytes // _BYTES_PER_WORD)
-    starts = F.sort_array(F.flatten(F.collect_list(F.col("slots").cast("array<int>"))))
+    starts = F.sort_array(F.collect_list(F.col("slot").cast("int")))
 
     def far_from(step: int):
         return lambda start, at: F.coalesce(
