@@ -3,8 +3,9 @@ import random
 import pytest
 
 from tests.llm.support import ODD_TEXTS, corpus, duck, split, text, with_clashing_columns
-from tests.support import assert_same_rows, column_of, records_of, rows_of
+from tests.support import assert_same_rows, column_of, plan_of, records_of, rows_of
 from tickloom.llm import queries, queries_sql
+from tickloom.llm.corpus import BROADCAST_KEYS_SETTING
 from tickloom.llm.repeats import BUCKET_SIZE_SETTING, FAN_OUT_SETTING
 from tickloom.llm.substring_dedup import remove_repeated_passages
 from tickloom.session import configured
@@ -23,7 +24,12 @@ def removed_places(texts, window):
 
 
 @pytest.mark.parametrize(
-    "window, settings", [(1, {}), (6, {}), (6, {BUCKET_SIZE_SETTING: 3000, FAN_OUT_SETTING: 3})]
+    "window, settings",
+    [
+        (1, {}),
+        (6, {BROADCAST_KEYS_SETTING: 0}),
+        (6, {BUCKET_SIZE_SETTING: 3000, FAN_OUT_SETTING: 3}),
+    ],
 )
 def test_removal_equals_brute_force(spark, window, settings):
     rng = random.Random(window)
@@ -36,6 +42,7 @@ def test_removal_equals_brute_force(spark, window, settings):
     docs = with_clashing_columns(corpus(spark, texts)).repartition(5)
     with configured(spark, settings):
         cleaned = remove_repeated_passages(docs, window)
+    assert ("Broadcast" in plan_of(cleaned)) == (BROADCAST_KEYS_SETTING not in settings)
     results = cleaned.select("doc_id", "text", "n_words", "n_removed", "removed", "key").collect()
     assert len(results) == len(texts)
     for row, body, gone in zip(sorted(results), texts, removed_places(texts, window)):

@@ -41,14 +41,19 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
-def key_filter(rows: DataFrame) -> DataFrame:
-    """The distinct ``key`` of some rows, to semi-join or anti-join texts with.
+def joinable(rows: DataFrame, n_entries: int) -> DataFrame:
+    """Narrow ``rows`` that hold so many keys or intervals, to join texts with.
 
-    The keys are counted. Up to a million are broadcast, which spares the texts a shuffle.
+    Up to a million entries are broadcast, which spares the texts a shuffle.
     """
-    keys = stored(rows.select("key").distinct(), "keys")
     limit = int(rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(_BROADCAST_KEYS)))
-    return F.broadcast(keys) if keys.count() <= limit else keys.hint("merge")
+    return rows.hint("broadcast" if n_entries <= limit else "merge")
+
+
+def key_filter(rows: DataFrame) -> DataFrame:
+    """The distinct ``key`` of some rows, to semi-join or anti-join texts with."""
+    keys = stored(rows.select("key").distinct(), "keys")
+    return joinable(keys, keys.count())
 
 
 def repeated(rows: DataFrame, count: str, number: str, spread: bool = True) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import arrays
-from tickloom.llm.corpus import Corpus, stored, unused_name, whole_text
+from tickloom.llm.corpus import Corpus, joinable, stored, unused_name, whole_text
 from tickloom.llm.repeats import Occurrences, RepeatSearch
 
 WINDOW_WORDS = 20
@@ -94,6 +94,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
         raise ValueError("A window needs at least one word")
     corpus = Corpus.of(docs)
     intervals = stored(_removal_intervals(corpus.texts(), window), "removal-intervals")
+    intervals = joinable(intervals, intervals.agg(F.sum(F.size("removed"))).first()[0] or 0)
     cut = unused_name(docs, "cut")
     cutter = F.arrow_udf(_cut, "n_words long, text string")
     removed = F.coalesce("removed", F.array())
