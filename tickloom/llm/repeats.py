@@ -91,9 +91,11 @@ class RepeatSearch:
             widths.insert(0, widths[0] * fan_out)
 
         def gathered(parcels: DataFrame, width: int) -> GroupedData:
+            # A route's parcels are dealt into as many lots as it has buckets.
             lot = F.pmod(F.xxhash64("places"), F.nvl2("route", F.lit(width), F.lit(n_buckets)))
-            dealt = parcels.withColumn("lot", lot).repartition(tasks, "route", "lot")
-            return dealt.groupBy("route", "lot")
+            task = ((F.zeroifnull("route") * width + lot) % tasks).cast("int")
+            dealt = parcels.withColumns({"lot": lot, "task": task}).repartitionById(tasks, "task")
+            return dealt.groupBy("task", "route", "lot")
 
         # Sorted, a task that runs again makes the same parcels.
         ordered = texts.select("key", "text").sortWithinPartitions("key")
@@ -116,7 +118,7 @@ class RepeatSearch:
     def _forwarder(self, width: int) -> Callable:
         def forward(parcels: pa.Table) -> pa.Table:
             if parcels["route"].null_count:
-                return parcels.drop_columns("lot")
+                return parcels.drop_columns(["lot", "task"])
             found = self._unpack(parcels)
             return self._deal(found.take(np.lexsort(found[::-1])), width)
 
