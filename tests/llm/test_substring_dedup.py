@@ -65,6 +65,11 @@ def test_repeated_rows_are_one_document_and_rows_without_an_id_come_last(spark):
     assert cleaned == [(-7, 0), (-7, 0), (2**62, 0), (2**62, 2), (None, 2)]
 
 
+def test_a_filter_on_the_result_does_not_cut_the_texts_again(spark):
+    kept = remove_repeated_passages(corpus(spark, ["a b"])).where("n_removed < n_words")
+    assert plan_of(kept).count("ArrowEvalPython") == 1
+
+
 def test_no_documents(spark):
     assert records_of(remove_repeated_passages(corpus(spark, []))) == []
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.evaluation import computed_once
 from tickloom.llm import arrays
 from tickloom.llm.corpus import Corpus, joinable, stored, unused_name, whole_text
 from tickloom.llm.repeats import Occurrences, RepeatSearch
@@ -105,5 +106,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
         "n_removed": n_removed,
         "removed": removed,
     }
-    marked = corpus.annotated(intervals).withColumn(cut, cutter(whole_text(), "removed"))
+    marked = corpus.annotated(intervals)
+    marked = marked.withColumn(cut, computed_once(cutter(whole_text(), "removed")))
     return marked.withColumns(results).drop(cut)
