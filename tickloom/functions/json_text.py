@@ -78,8 +78,9 @@ def last_number(text: Column, fields: Column, name: str) -> Column:
     name twice, or an escape that could hide it, are read a second time.
     """
     is_doubtful = fields[_COMPLAINT].isNotNull() & text.rlike(rf'(?s)"{name}".*"{name}"|\\u')
-    is_outdated = is_doubtful & (member_kind(quoted_members(text), name) != "number")
-    return F.when(is_outdated, None).otherwise(fields[name])
+    last = F.from_json(text, f"{name} variant", _STRICT)[name]
+    number = F.when(~F.schema_of_variant(last).isin("STRING", "BOOLEAN"), last.try_cast("double"))
+    return F.when(is_doubtful, number).otherwise(fields[name])
 
 
 def member_names(text: Column) -> Column:

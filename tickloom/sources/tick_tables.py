@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.clock import HOUR, MICROS, instant, utc_date
-from tickloom.sources.tables import Table
+from tickloom.sources.tables import COMMIT, Table
 
 DAY = "tick_day"
 
@@ -44,8 +44,10 @@ def partitioning(spark: SparkSession, table: Table, by_day: bool = False) -> lis
 
     That is by day if the table is, or if it has no data yet and ``by_day`` is set.
     """
-    require_numbered(spark, table)
-    if DAY in table.partition_columns(spark):
+    layout = table.partition_columns(spark)
+    if COMMIT not in layout:
+        require_numbered(spark, table)
+    if DAY in layout:
         return [DAY]
     if by_day and table.columns(spark):
         raise NoTickTable(f"{table} is not partitioned by day; `compact` it into one that is")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.clock import instant
-from tickloom.session import parallelism
+from tickloom.session import defaulted, parallelism
 from tickloom.sources import files
 from tickloom.sources.tables import FolderTable
 
@@ -28,6 +28,8 @@ _DATA_FILES = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": True}
 _PARTITION_BITS = 16
 # Payloads compress so well that a file too small for Spark to split is still long work to parse.
 _SMALL_BYTES_PER_CORE = 8 << 20
+# For the same reason, small shuffle partitions are not merged into one task while publishing.
+_PUBLISHING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
 _SEGMENT = "from-"
 
 
@@ -37,9 +39,14 @@ class Topic(ABC):
     def create(self, spark: SparkSession) -> None:
         """Create the topic if it is absent, unless its broker sees to that."""
 
-    @abstractmethod
     def publish(self, messages: DataFrame) -> None:
         """Append ``(key, payload)`` rows. The topic numbers and timestamps them."""
+        with defaulted(messages.sparkSession, _PUBLISHING):
+            self._append(messages)
+
+    @abstractmethod
+    def _append(self, messages: DataFrame) -> None:
+        """Hand the messages to the broker, or to what stands in for it."""
 
     @abstractmethod
     def read(self, spark: SparkSession) -> DataFrame:
@@ -74,7 +81,7 @@ class FolderTopic(Topic):
         """Create the topic if it is absent, so that consumers can start before any publisher."""
         files.make_folder(spark, self.path)
 
-    def publish(self, messages: DataFrame) -> None:
+    def _append(self, messages: DataFrame) -> None:
         """Append the messages, with ``seq`` rising in the order of the DataFrame.
 
         They form a segment that is named for its first number, so that the next call finds its own
@@ -168,7 +175,7 @@ class KafkaTopic(Topic):
         """The connector's options for publishing."""
         return {**self._connection(), "topic": self.name}
 
-    def publish(self, messages: DataFrame) -> None:
+    def _append(self, messages: DataFrame) -> None:
         records = messages.select("key", F.col("payload").alias("value"))
         records.write.format("kafka").options(**self.write_options()).save()
 
