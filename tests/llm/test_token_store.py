@@ -2,6 +2,7 @@ import struct
 import zlib
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.errors import PythonException
@@ -9,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, corpus, text, with_clashing_columns
 from tests.support import rows_of
-from tickloom.llm import queries
+from tickloom.llm import queries, token_ids
 from tickloom.llm.token_store import TokenStore
 
 
@@ -36,6 +37,17 @@ def test_odd_rows_come_back_exactly_and_in_order(spark, tmp_path, name, end_id):
     assert found == [(start, row[0], len(own), own) for start, row, own in zip(starts, rows, ids)]
 
 
+@pytest.mark.parametrize("memory", [0, 500, 10**6])
+def test_remembered_words_get_the_same_ids(monkeypatch, memory):
+    monkeypatch.setattr(token_ids, "_MEMORY_BYTES", memory)
+    with open(queries.tokenizer_file(queries.STORING_TOKENIZER), encoding="utf-8") as file:
+        encoder = token_ids.Encoder(file.read(), end_id=2)
+    texts = [f"{text(n % 3, n)} {body}" for n, body in enumerate(ODD_TEXTS[1:-1] * 3)]
+    found = [ids for body in texts for ids in encoder.encode(pa.array([body]))]
+    expected = library_ids(queries.STORING_TOKENIZER, texts, 2)
+    assert found == [struct.pack(f"<{len(ids)}H", *ids) for ids in expected]
+
+
 def test_short_documents_are_small_and_readable_alone(spark, tmp_path):
     texts = [f"{text(n % 7, 12)} number {n} {text(n % 5, 12)}" for n in range(600)]
     folder = tmp_path / "store"

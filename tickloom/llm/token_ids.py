@@ -10,7 +10,9 @@ from tokenizers import Tokenizer
 
 from tickloom.llm import arrays
 
-_WORD_BATCH_BYTES, _LIBRARY_BYTES = 16 << 20, 16 << 10
+_WORD_BATCH_BYTES, _MEMORY_BYTES = 12 << 20, 48 << 20
+# The library is fastest on short inputs.
+_LIBRARY_BYTES = 512
 _PROBE = " It's 12 3,\tof the\nsame  in to\r\n\x0b\x0c? ! "
 
 
@@ -18,7 +20,7 @@ class Encoder:
     """Encodes whole texts, without truncation, padding or added special tokens, and ends each.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands. With such a
-    one, the library is asked only once for each distinct word of a batch.
+    one, the library is asked only for the words that are new; a bounded number are remembered.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int) -> None:
@@ -30,6 +32,8 @@ class Encoder:
         self._end = np.array([end_id], self.id_type).tobytes()
         whole, *words = self._whole(pa.array([_PROBE, *_PROBE.split()]))
         self._drops_white_space = whole == b"".join(words)
+        self._known_words = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text and the end id, as little-endian ``id_type``."""
@@ -52,10 +56,19 @@ class Encoder:
         bounds = arrays.bounds_of(counts * self.id_type.itemsize)
         return arrays.byte_strings(np.concatenate(ids).view(np.uint8), bounds)
 
+    def _recalled(self, words: pa.Array) -> pa.Array:
+        is_new = pc.is_null(at := pc.index_in(words, self._known_words))
+        new = words.filter(is_new).cast(pa.large_string())
+        ids = pa.concat_arrays([self._known_ids, self._each_word(new)])
+        new_places = pa.array(np.arange(len(self._known_ids), len(ids), dtype=np.int32))
+        if self._known_words.nbytes + self._known_ids.nbytes < _MEMORY_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(pc.replace_with_mask(at, is_new, new_places))
+
     def _by_word(self, texts: pa.Array) -> Iterator[bytes]:
         for chunk in arrays.chunks(texts, _WORD_BATCH_BYTES):
             lists = pc.ascii_split_whitespace(texts[chunk])
             words = lists.values.dictionary_encode()
-            data, bounds = arrays.text_bytes(self._each_word(words.dictionary).take(words.indices))
+            data, bounds = arrays.text_bytes(self._recalled(words.dictionary).take(words.indices))
             for start, end in pairwise(bounds[lists.offsets.to_numpy()].tolist()):
                 yield data[start:end].tobytes()

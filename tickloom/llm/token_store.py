@@ -37,7 +37,7 @@ from tickloom.sources import files
 
 DICTIONARY_BYTES = 112 << 10
 SAMPLE_DOCUMENTS, SAMPLE_TEXT_BYTES = 4000, 8 << 10
-SHARD_TEXT_BYTES = 128 << 20
+SHARD_TEXT_BYTES = 256 << 20
 _LEVEL = 3
 _READ_BYTES = 1 << 20
 _FRAME = ("shard", "offset", "n_bytes", "start", "n_tokens")
@@ -124,7 +124,7 @@ class TokenStore:
         store = cls(files.full_path(spark, path), encoder.id_type.str, end_id, *hashes)
         files.make_folder(spark, store.path)
         _write_file(f"{store.path}/dictionary.bin", dictionary)
-        n_shards = max(math.ceil((n_bytes or 0) / shard_text_bytes), 2 * parallelism(spark))
+        n_shards = max(math.ceil((n_bytes or 0) / shard_text_bytes), parallelism(spark))
         store._write_shards(texts, n_shards, spark.sparkContext.broadcast(tokenizer))
         store._write_shard_list(spark)
         manifest = {name: value for name, value in asdict(store).items() if name != "path"}
@@ -163,8 +163,8 @@ class TokenStore:
         # The index is small beside what it points to, so its own size would give too few tasks.
         spark = entries.sparkSession
         tasks = max(spark.read.parquet(f"{self.path}/shards").count(), 1)
-        ordered = entries.repartition(tasks, "shard").sortWithinPartitions("shard", "offset")
-        return ordered.mapInArrow(read_frames, schema)
+        ranges = entries.repartitionByRange(tasks, "shard", "offset")
+        return ranges.sortWithinPartitions("shard", "offset").mapInArrow(read_frames, schema)
 
     def _shard_path(self, shard: int) -> str:
         return f"{self.path}/shard-{shard:06d}.bin"
