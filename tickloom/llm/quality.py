@@ -6,7 +6,6 @@ sums the moments of all labelled rows, so it needs no sample; scoring is one pas
 """
 
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -101,28 +100,20 @@ def _class_moments(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     side = len(STATISTICS) + 1
 
     @F.arrow_udf("array<double>")
-    def statistics(texts: pa.Array) -> pa.Array:
-        bounds = np.arange(len(texts) + 1) * len(STATISTICS)
-        return pa.ListArray.from_arrays(bounds, text_statistics(texts).ravel())
-
-    def task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, side, side))
-        for batch in batches:
-            rows = batch["statistics"].flatten().to_numpy().reshape(-1, len(STATISTICS))
-            for label in (0, 1):
-                own = np.insert(rows[batch["label"].to_numpy() == label], 0, 1, axis=1)
-                sums[label] += own.T @ own
-        yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
+    def describe(texts: pa.Array) -> pa.Array:
+        rows = np.insert(text_statistics(texts), 0, 1, axis=1)
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * side, rows.ravel())
 
     known = labels.where(F.col("quality").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
     # The statistics are joined rather than the texts, which are many times as large.
-    described = docs.select("doc_id", statistics(whole_text()).alias("statistics"))
-    examples = lookup(described, known, ["doc_id"], "inner").select("label", "statistics")
-    cells = examples.mapInArrow(task_moments, "cell long, value double")
+    described = docs.select("doc_id", describe(whole_text()).alias("x"))
+    examples = lookup(described, known, ["doc_id"], "inner")
+    rows, columns = np.triu_indices(side)
+    products = [F.expr(f"sum(x[{row}] * x[{column}])") for row, column in zip(rows, columns)]
     moments = np.zeros((2, side, side))
-    for cell, value in cells.groupBy("cell").sum("value").collect():
-        moments.flat[cell] = value
+    for label, *sums in examples.groupBy("label").agg(*products).collect():
+        moments[label, rows, columns] = moments[label, columns, rows] = sums
     return moments
 
 
