@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, corpus, prose, split, text, with_clashing_columns
 from tests.support import frame, plan_of, rows_of
