@@ -10,7 +10,11 @@ from tickloom.operators.joins import lookup
 from tickloom.session import defaulted
 from tickloom.workspace import materialize
 
-_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over, outside the heap, on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": 8 << 20,
+}
 COPIES_PER_TASK = 10_000
 BROADCAST_KEYS_SETTING = "spark.tickloom.broadcastKeys"
 _BROADCAST_KEYS = 1_000_000
@@ -37,7 +41,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """``rows`` as a table in the shared folder. The shuffle files that led to it are released."""
-    with defaulted(rows.sparkSession, _SHUFFLE_CLEANUP):
+    with defaulted(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows, label)
 
 
