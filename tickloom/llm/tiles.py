@@ -174,5 +174,7 @@ class Verifier:
         members, similarity = stored(members, "tile-members"), self.similarity
         texts = self.texts.select("key", "text").join(key_filter(members), "key", "left_semi")
         rows = members.join(self.sets.select("key", "copies"), "key").join(texts, "key")
-        tiles = rows.repartition(shuffle_partitions(rows.sparkSession), *_TILE).groupBy(*_TILE)
+        # Tiles differ much in size. Ranges of them give every task about as many sets.
+        tasks = shuffle_partitions(rows.sparkSession)
+        tiles = rows.repartitionByRange(tasks, *_TILE).groupBy(*_TILE)
         return stored(tiles.applyInArrow(lambda tile: _verify(tile, similarity), _LINKS), "links")
