@@ -8,7 +8,7 @@ under each of those subsets less one shingle.
 A set looks for partners that are no larger. If a partner may differ in ``h`` shingles, the set
 spends ``h + 1`` units on its segments. One unit finds the sets that are equal in that segment, and
 a second those that differ there by one shingle. A set that none of them finds differs in more than
-``h``. The units go where the index lists are shortest, which steers round boilerplate.
+``h``. The units go where the index lists are shortest, which avoids boilerplate.
 """
 
 from dataclasses import dataclass
