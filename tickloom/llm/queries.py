@@ -5,14 +5,10 @@ are taken from ``tokenizer_dir``, or else from the folder that ``TOKENIZER_DIR``
 """
 
 import os
-import zlib
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import arrays
 from tickloom.llm.corpus import whole_text
 from tickloom.llm.jaccard_join import near_duplicate_classes
 from tickloom.llm.licenses import scan_licenses
@@ -68,12 +64,6 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(documents(spark, data_dir))
 
 
-def _ids_crc32(lists: pa.Array) -> pa.Array:
-    ids = lists.flatten().to_numpy().view("<u4")
-    spans = pairwise(arrays.bounds_of(lists.value_lengths().to_numpy()).tolist())
-    return pa.array([zlib.crc32(ids[start:end]) for start, end in spans], pa.int64())
-
-
 def token_id_files(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -81,11 +71,11 @@ def token_id_files(
     path, tokenizer = new_folder(spark, "tokens"), tokenizer_file(STORING_TOKENIZER, tokenizer_dir)
     TokenStore.write(documents(spark, data_dir), path, tokenizer, END_ID)
     store = TokenStore.open(spark, path)
-    return store.read(store.index(spark)).select(
+    return store.read(store.index(spark), as_bytes=True).select(
         "doc_id",
         "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_crc32, "long")("ids").alias("ids_crc32"),
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
         "shard",
         "offset",
         "n_bytes",

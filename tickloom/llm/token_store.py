@@ -143,10 +143,13 @@ class TokenStore:
         start = F.col("first_token") + F.col("start")
         return frames.join(shards, "shard").withColumn("start", start).select("doc_id", *_FRAME)
 
-    def read(self, entries: DataFrame) -> DataFrame:
-        """Add ``ids`` to some or all rows of the ``index``, reading only their own frames."""
-        entries = entries.select("doc_id", *_FRAME)
-        schema = entries.withColumn("ids", F.lit(None).cast("array<int>")).schema
+    def read(self, entries: DataFrame, as_bytes: bool = False) -> DataFrame:
+        """Add ``ids`` to some or all rows of the ``index``, reading only their own frames.
+
+        They are an array, or with ``as_bytes`` a run of little-endian unsigned 32-bit integers.
+        """
+        entries, kind = entries.select("doc_id", *_FRAME), "binary" if as_bytes else "array<int>"
+        schema = entries.withColumn("ids", F.lit(None).cast(kind)).schema
 
         def read_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             decompress = zstandard.ZstdDecompressor(self._dictionary()).decompress
@@ -158,7 +161,7 @@ class TokenStore:
                         bounds = arrays.bounds_of(run["n_bytes"].to_numpy())
                         data = source.read_at(bounds[-1], run["offset"][0].as_py())
                         parts = [decompress(data[a:b]) for a, b in pairwise(bounds)]
-                        yield run.append_column("ids", self._id_lists(parts))
+                        yield run.append_column("ids", self._id_column(parts, as_bytes))
 
         # The index is small beside what it points to, so its own size would give too few tasks.
         spark = entries.sparkSession
@@ -175,9 +178,12 @@ class TokenStore:
             raise ValueError(f"The dictionary in {self.path} is not the one of its frames")
         return zstandard.ZstdCompressionDict(dictionary)
 
-    def _id_lists(self, parts: list[bytes]) -> pa.Array:
+    def _id_column(self, parts: list[bytes], as_bytes: bool) -> pa.Array:
         ids = np.frombuffer(b"".join(parts), self.id_type)
         bounds = arrays.bounds_of(np.array([len(part) for part in parts])) // ids.itemsize
+        if as_bytes:
+            wide = ids.astype("<u4")
+            return arrays.byte_strings(wide.view(np.uint8), 4 * bounds).cast(pa.binary())
         return pa.ListArray.from_arrays(bounds, ids.astype(np.int32))
 
     def _write_shard(
