@@ -15,6 +15,7 @@ from tickloom.defaults import POLL_SECONDS
 from tickloom.jobs import analyst, maintenance, producer
 from tickloom.jobs.derived_tables import IndicatorTable, WindowTable
 from tickloom.jobs.end_to_end import responses_to_figures
+from tickloom.jobs.retention import TickArchive
 from tickloom.operators.dashboard import Dashboard
 from tickloom.operators.lake import inventory, run_sql
 from tickloom.operators.messages import decode_prices, unstored
@@ -299,6 +300,20 @@ def compact(spark: SparkSession, args: Namespace) -> DataFrame:
     return maintenance.partition_report(spark, args.target)
 
 
+@command("table", "archive", "before")
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Move a catalog table's old ticks to an hourly archive; print the folders now unused."""
+    table = _existing(spark, args, "table")
+    for folder in TickArchive(args.archive).expire(spark, table, args.before):
+        print(folder)
+
+
+@command("archive", optional=_RESULT)
+def show_archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read the archive that `expire` keeps."""
+    return TickArchive(_existing(spark, args, "archive")).read(spark)
+
+
 @command("table", "target")
 def adopt(spark: SparkSession, args: Namespace) -> None:
     """Make a tick table out of one whose rows have no message number."""

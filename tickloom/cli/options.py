@@ -1,6 +1,7 @@
 """The command line's options. An option means the same in every command that takes it."""
 
 import json
+from datetime import datetime
 from typing import Any
 
 from tickloom import defaults
@@ -30,6 +31,7 @@ TABLE_OPTIONS = {
     "table": "the job's main table",
     "target": "the table to write",
     "ledger": "where the job keeps what its next run needs to know",
+    "archive": "the hourly summaries of expired ticks",
     "requests": "the polls to send",
     "responses": "the feed's responses",
     "quarantine": "where faulty rows go",
@@ -81,6 +83,7 @@ _BATCH_OPTIONS = {
     "max-rows": {"type": positive_integer, "help": "print only so many rows, instead of all"},
     "distinct": {"action": "store_true", "help": "leave out copies of stored ticks too"},
     "rows-per-file": _count(ROWS_PER_FILE, "the most rows in a file"),
+    "before": {"type": datetime.fromisoformat, "metavar": "TIME", "help": "UTC if without a zone"},
     "statement": {"metavar": "SQL"},
     "parameters": {"type": json.loads, "metavar": "JSON", "help": "values for :name or ? markers"},
     "name": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},

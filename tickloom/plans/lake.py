@@ -1,6 +1,7 @@
 """Queries that look into the stored table or maintain it."""
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,17 @@ from tickloom import schemas
 from tickloom.defaults import RECENT_TICKS
 from tickloom.jobs import maintenance
 from tickloom.jobs.derived_tables import IndicatorTable, WindowTable
+from tickloom.jobs.retention import TickArchive, hourly_summary
 from tickloom.operators import lake
 from tickloom.operators.messages import decode_prices, unstored
 from tickloom.plans.outputs import Outputs
 from tickloom.sources import datasets
 from tickloom.sources.lakehouse import Lakehouse
+from tickloom.sources.tables import CatalogTable
 from tickloom.workspace import new_folder
 
+RETENTION_CUTOFF = datetime(2025, 2, 28, tzinfo=timezone.utc)
+
 
 def lake_sql_recent_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 200 stored rows, unfiltered, through the SQL entry point."""
@@ -65,6 +70,20 @@ def compact_lake_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.partition_report(spark, compacted)
 
 
+def expire_old_ticks(
+    spark: SparkSession, data_dir: str, cutoff: datetime = RETENTION_CUTOFF
+) -> DataFrame:
+    """Move the old ticks of a copy of the stored table to an archive, and show both by hour."""
+    outputs = Outputs(spark, "retention")
+    table = CatalogTable(f"ticks_{uuid.uuid4().hex[:12]}", location=outputs.table("ticks").path)
+    table.append(datasets.ticks(spark, data_dir))
+    archive = TickArchive(outputs.table("archive"))
+    archive.expire(spark, table, cutoff)
+    archived = archive.read(spark).select(F.lit("archived").alias("tier"), "*")
+    kept = hourly_summary(table.read(spark, schemas.TICKS))
+    return archived.unionByName(kept.withColumn("tier", F.lit("kept")))
+
+
 def _new_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = datasets.ticks(spark, data_dir)
     return decode_prices(unstored(datasets.messages(spark, data_dir), stored))

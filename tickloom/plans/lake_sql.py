@@ -30,6 +30,14 @@ SELECT seq, event_time, symbol, price, volume, source, ts, true
 FROM {DECODED} WHERE seq NOT IN (SELECT seq FROM price_ticks)
 """
 
+EXPIRE_OLD_TICKS = f"""
+SELECT CASE WHEN ts < TIMESTAMP '2025-02-28' THEN 'archived' ELSE 'kept' END AS tier, symbol,
+       {bucket("ts", 3600)} AS hour_start, count(*) AS ticks, count(price) AS priced_ticks,
+       avg(price) AS avg_price, min(price) AS min_price, max(price) AS max_price
+FROM (SELECT symbol, ts, CASE WHEN isfinite(price) THEN price END AS price FROM {TICKS})
+GROUP BY ALL
+"""
+
 REFRESH_INDICATORS = f"""
 WITH merged AS ({MERGE_TOPIC_BACKFILL})
 SELECT seq, symbol, ts, price, sma_5, volatility FROM {indicators(charted("merged"))}
