@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import key_filter, shuffle_partitions, stored
@@ -20,6 +20,7 @@ from tickloom.operators.joins import lookup
 # A set takes one of a block's places for every so many shingles.
 _SHINGLES_PER_PLACE = 500
 _MATRIX_COLUMNS = 4096
+_SETS_PER_LOT = 1 << 16
 _TILE = ("probe_block", "index_block")
 _LINKS = "key long, root long, n_links long"
 
@@ -86,29 +87,21 @@ def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
 def _tile_members(candidates: DataFrame) -> DataFrame:
     """``(key, block, probe_block, index_block)``: each set's tiles. Settled sets need not meet."""
-    is_probe, is_settled, own = F.col("is_probe"), F.col("is_settled"), F.col("block")
-    opposite = candidates.groupBy("list", (~is_probe).alias("is_probe")).agg(
-        F.collect_set(own).alias("every"),
-        F.collect_set(F.when(~is_settled, own)).alias("unsettled"),
-    )
-    met = F.when(is_settled, F.col("unsettled")).otherwise(F.col("every"))
-    probed, probed_by = (
-        F.array_distinct(F.flatten(F.collect_list(F.when(side & (F.size(met) > 0), met))))
-        for side in (is_probe, ~is_probe)
-    )
-
-    def tile(probe_block: Column, index_block: Column) -> Column:
-        return F.struct(probe_block.alias("probe_block"), index_block.alias("index_block"))
-
-    tiles = F.array_union(
-        F.transform("probed", lambda other: tile(own, other)),
-        F.transform("probed_by", lambda other: tile(other, own)),
-    )
+    is_probe, own, other = F.col("is_probe"), F.col("block"), F.col("other")
+    side = ["list", "is_probe", "is_settled"]
+    # A settled set is offered only to unsettled ones, and a long list's blocks go in several lots.
+    offered_to = F.when(F.col("is_settled"), F.lit([False])).otherwise(F.lit([False, True]))
+    lot = F.pmod(own, F.ceil(F.col("length") / _SETS_PER_LOT)).alias("lot")
+    offers = candidates.withColumn("is_settled", F.explode(offered_to))
+    offers = offers.withColumn("is_probe", ~is_probe).groupBy(*side, lot)
+    tile = (F.when(is_probe, a).otherwise(b) for a, b in ((own, other), (other, own)))
     return (
-        lookup(candidates, opposite, ["list", "is_probe"], "inner")
-        .groupBy("key", "block")
-        .agg(probed.alias("probed"), probed_by.alias("probed_by"))
-        .select("key", "block", F.inline(tiles))
+        lookup(candidates, offers.agg(F.collect_set(own).alias("met")), side, "inner")
+        .groupBy("key", "block", "is_probe", "lot")
+        .agg(F.array_distinct(F.flatten(F.collect_list("met"))).alias("met"))
+        .withColumn("other", F.explode("met"))
+        .select("key", "block", *(block.alias(name) for block, name in zip(tile, _TILE)))
+        .distinct()
     )
 
 
