@@ -68,16 +68,45 @@ def test_the_first_of_each_component_stays(spark, texts, length, threshold, bloc
     assert rows_of(kept, "doc_id") == sorted(components)
 
 
-def test_a_large_group_of_near_copies_is_dropped_in_linear_work(spark, calls, monkeypatch):
+@pytest.fixture
+def verified(calls, monkeypatch):
+    """The number of texts in all tiles that are verified."""
+
     def counted(tile, similarity, verify=tiles._verify):
         calls.add(len(tile))
         return verify(tile, similarity)
 
     monkeypatch.setattr(tiles, "_verify", counted)
+    return calls
+
+
+def near_copies(count):
     words = prose("original", 150)
-    group = [" ".join([*words[: n % 150], f"own{n}", *words[n % 150 + 1 :]]) for n in range(1500)]
+    return [" ".join([*words[: n % 150], f"own{n}", *words[n % 150 + 1 :]]) for n in range(count)]
+
+
+def test_a_large_group_of_near_copies_is_dropped_in_linear_work(spark, verified):
+    group = near_copies(1500)
     assert rows_of(drop_near_duplicates(corpus(spark, group), block_sets=50), "doc_id") == [(0,)]
-    assert len(group) <= calls.value < 1.1 * len(group)
+    assert len(group) <= verified.value < 1.1 * len(group)
+
+
+def test_the_links_of_close_copies_are_counted_without_comparing_pairs(spark, verified):
+    classes = near_duplicate_classes(corpus(spark, near_copies(600) * 2), block_sets=50)
+    assert rows_of(classes, "component_id", "n_links") == [(0, 1199)] * 1200
+    assert verified.value == 0
+
+
+def test_copies_at_any_distance_from_their_original_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "_SETS_PER_LOT", 16)
+    rng, texts = random.Random(1), []
+    for n in range(240):
+        words = prose("original", 100)
+        for at in rng.sample(range(100), n % 8):
+            words[at] = rng.choice(["", "other", f"own{n}"])
+        texts.append(" ".join(words))
+    classes = near_duplicate_classes(corpus(spark, texts), 2, 0.8, block_sets=20)
+    assert rows_of(classes, *RESULT) == brute_force(texts, 2, 0.8)
 
 
 def test_a_pair_exactly_on_the_threshold_links(spark):

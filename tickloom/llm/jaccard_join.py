@@ -68,8 +68,9 @@ def near_duplicate_classes(
     its distinct shingles; a text with fewer words has its whole sequence as one. Two documents link
     if their intersection is at least ``threshold`` of their union, compared as exact fractions.
     ``component_id`` is the least ``doc_id`` that links lead to, and ``n_links`` counts the
-    documents that are linked directly. Counting them compares all different texts within a group of
-    near copies, in tasks of about twice ``block_sets`` texts.
+    documents that are linked directly. In a large group of near copies, the texts close to its
+    common wording are counted in linear time; the others are compared with all their candidates, in
+    tasks of about twice ``block_sets`` texts.
 
     A null, empty or blank text has no shingles and links with nothing. Rows that agree in id and
     text are one document and get the same result; different texts under one id are documents of

@@ -3,15 +3,23 @@
 Sets that share a long index list form a crowd, which is cut into blocks of a bounded size. A tile
 holds those sets of two blocks that meet on some list. One task compares them on their shingles
 themselves, and returns only a count and one edge for each set.
+
+A large group of near copies would fill quadratically many tiles. So each block is first looked at
+alone, to find groups whose inner pairs need no comparing. On each list the largest such group is
+settled, and only the other sets go to tiles.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm import arrays
 from tickloom.llm.corpus import key_filter, shuffle_partitions, stored
 from tickloom.llm.pigeonhole import Similarity
 from tickloom.operators.components import connected_components
@@ -23,19 +31,20 @@ _MATRIX_COLUMNS = 4096
 _SETS_PER_LOT = 1 << 16
 _TILE = ("probe_block", "index_block")
 _LINKS = "key long, root long, n_links long"
+_CENTRAL = "key long, copies long, centre binary"
 
 
-def _numbered_shingles(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' sets, flat, and their sizes. Equal numbers stand for equal words, not hashes."""
+def _numbered_shingles(tile: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """The texts' sets, flat, their sizes, and the words (not hashes) that each number means."""
     numbers: dict[bytes, int] = {}
     flat, sizes = [], []
-    for text in texts:
+    for text in tile["text"].cast(pa.large_binary()).to_pylist():
         words = text.lower().split()
         shifted = (words[shift:] for shift in range(min(length, len(words))))
         shingles = set(map(b" ".join, zip(*shifted)))
         flat += [numbers.setdefault(shingle, len(numbers)) for shingle in shingles]
         sizes.append(len(shingles))
-    return np.array(flat, np.int64), np.array(sizes, np.int64)
+    return np.array(flat, np.int64), np.array(sizes, np.int64), list(numbers)
 
 
 def _intersections(
@@ -66,17 +75,18 @@ def _roots(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """``(key, root, n_links)`` for the sets of a tile that link. The larger set probes."""
+    """``(key, root, n_links)`` for a tile's links between groups. The larger set probes."""
     tile = tile.sort_by("key")
     keys, blocks, copies = (tile[name].to_numpy() for name in ("key", "block", "copies"))
-    texts = tile["text"].cast(pa.large_binary()).to_pylist()
-    shingles, sizes = _numbered_shingles(texts, similarity.words)
+    groups = tile["least"].to_numpy()
+    shingles, sizes, _ = _numbered_shingles(tile, similarity.words)
     left, right = (np.flatnonzero(blocks == tile[side].to_numpy()) for side in _TILE)
     common = _intersections(shingles, sizes, left, right)
     union = sizes[left, None] + sizes[right] - common
     by_size = sizes * len(keys) + np.arange(len(keys))
     numerator, denominator = similarity.threshold.as_integer_ratio()
     linked = (common * denominator >= union * numerator) & (by_size[left, None] > by_size[right])
+    linked &= groups[left, None] != groups[right]
     n_links = np.zeros(len(keys), np.int64)
     n_links[left] += linked @ copies[right]
     n_links[right] += copies[left] @ linked
@@ -85,6 +95,31 @@ def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"key": keys, "root": roots, "n_links": n_links}).filter(n_links > 0)
 
 
+def _central_sets(block: pa.Table, similarity: Similarity) -> pa.Table:
+    """The sets near a block's ``centre``: a digest of the shingles that most of its sets hold.
+
+    Near means within half the Jaccard distance that a link may span. That distance is a metric, so
+    any two sets near one centre link, whichever blocks they are in.
+    """
+    shingles, sizes, words = _numbered_shingles(block, similarity.words)
+    in_centre = 2 * np.bincount(shingles) > len(sizes)
+    common = arrays.part_sums(in_centre[shingles], arrays.bounds_of(sizes))
+    numerator, denominator = ((1 + similarity.threshold) / 2).as_integer_ratio()
+    is_near = common * denominator >= (sizes + in_centre.sum() - common) * numerator
+    centre = xxhash.xxh3_128_digest(b"\n".join(sorted(compress(words, in_centre))))
+    near = block.select(["key", "copies"]).filter(is_near)
+    return near.append_column("centre", pa.array([centre] * len(near), pa.binary()))
+
+
+def _each_block_alone(blocks: DataFrame) -> DataFrame:
+    return blocks.select("key", "block", *(F.col("block").alias(side) for side in _TILE))
+
+
+def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add ``least``, which names a set's group; a set that is in none is its own."""
+    return rows.join(groups, "key", "left").withColumn("least", F.coalesce("least", "key"))
+
+
 def _tile_members(candidates: DataFrame) -> DataFrame:
     """``(key, block, probe_block, index_block)``: each set's tiles. Settled sets need not meet."""
     is_probe, own, other = F.col("is_probe"), F.col("block"), F.col("other")
@@ -123,32 +158,33 @@ class Verifier:
     block_sets: int
 
     def all_links(self, candidates: DataFrame) -> DataFrame:
-        """Verify every candidate pair once, so that a set's ``n_links`` add up to its links."""
-        return self._unsettled_links(candidates.withColumn("is_settled", F.lit(False)))
+        """Find every link once, so that a set's ``n_links`` add up to its links.
+
+        In a crowd of several blocks, the sets near one centre all link with each other, so their
+        links are counted from their number. All other candidate pairs are compared.
+        """
+        candidates = stored(candidates, "candidates").withColumn("is_settled", F.lit(False))
+        crowded = _each_block_alone(self._blocks(candidates).where("parts > 1"))
+        central = self._per_tile(crowded, _central_sets, _CENTRAL)
+        totals = F.min("key").alias("root"), F.sum("copies").alias("size")
+        cliques = lookup(central, central.groupBy("centre").agg(*totals), ["centre"], "inner")
+        inner = stored(cliques.selectExpr("key", "root", "size - copies AS n_links"), "cliques")
+        return inner.union(self._links_across(candidates, inner.selectExpr("key", "root AS least")))
 
     def spanning_links(self, candidates: DataFrame) -> DataFrame:
         """Verify only as many pairs as decide the components; ``n_links`` then mean nothing.
 
         First each block is verified by itself, together with its crowd's head. That joins up a
-        group of near copies in time linear in its size. On each list, the sets of the component
-        that is largest there are then settled among themselves, and only the others remain.
+        group of near copies in time linear in its size, and leaves the links between such groups.
         """
         candidates = stored(candidates, "candidates").withColumn("is_settled", F.lit(False))
-        with_head = F.explode(F.array("key", "head")).alias("key")
-        tile = [F.col("block").alias(side) for side in _TILE]
-        alone = self._blocks(candidates).select(with_head, "block", *tile)
-        links = self._verified(alone.distinct())
-
-        labelled = candidates.join(stored(components_of(links), "components"), "key", "left")
-        labelled = labelled.withColumn("least", F.coalesce("least", "key"))
-        shares = labelled.groupBy("list", "least").count()
-        largest = shares.groupBy("list").agg(F.max(F.struct("count", "least")).alias("largest"))
-        judged = lookup(labelled, largest, ["list"], "inner")
-        judged = judged.withColumn("is_settled", F.col("least") == F.col("largest.least"))
-        return links.union(self._unsettled_links(judged.select(*candidates.columns)))
+        with_head = self._blocks(candidates).withColumn("key", F.explode(F.array("key", "head")))
+        alone = _each_block_alone(with_head).distinct().withColumn("least", F.col("key"))
+        inner = self._per_tile(alone, _verify, _LINKS)
+        return inner.union(self._links_across(candidates, stored(components_of(inner), "groups")))
 
     def _blocks(self, candidates: DataFrame) -> DataFrame:
-        """``(key, head, block)``. A set is in the crowd of its longest list's head."""
+        """``(key, head, parts, block)``. A set is in the crowd of its longest list's head."""
         crowd = ["head", "is_settled"]
         longest = F.min(F.struct((-F.col("length")).alias("rank"), *crowd)).alias("longest")
         crowded = candidates.groupBy("key").agg(longest).select("key", "longest.*")
@@ -156,18 +192,29 @@ class Verifier:
         places = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
         crowds = crowded.groupBy(*crowd).agg(F.ceil(places / self.block_sets).alias("parts"))
         block = F.xxhash64(*crowd, F.pmod(F.xxhash64("key"), "parts")).alias("block")
-        return lookup(crowded, crowds, crowd, "inner").select("key", "head", block)
-
-    def _unsettled_links(self, candidates: DataFrame) -> DataFrame:
-        candidates = stored(candidates, "candidates")
-        blocks = stored(self._blocks(candidates).drop("head"), "blocks")
-        return self._verified(_tile_members(candidates.join(blocks, "key")))
-
-    def _verified(self, members: DataFrame) -> DataFrame:
+        return lookup(crowded, crowds, crowd, "inner").select("key", "head", "parts", block)
+
+    def _links_across(self, candidates: DataFrame, groups: DataFrame) -> DataFrame:
+        """The links whose ends are not in the same of the ``(key, least)`` groups."""
+        if not groups.isEmpty():
+            labelled = _with_group(candidates, groups)
+            shares = labelled.groupBy("list", "least").count()
+            largest = shares.groupBy("list").agg(F.max(F.struct("count", "least")).alias("largest"))
+            judged = lookup(labelled, largest, ["list"], "inner")
+            judged = judged.withColumn("is_settled", F.col("least") == F.col("largest.least"))
+            candidates = stored(judged.select(*candidates.columns), "candidates")
+        blocks = stored(self._blocks(candidates).select("key", "block"), "blocks")
+        members = _with_group(_tile_members(candidates.join(blocks, "key")), groups)
+        return self._per_tile(members, _verify, _LINKS)
+
+    def _per_tile(
+        self, members: DataFrame, work: Callable[[pa.Table, Similarity], pa.Table], schema: str
+    ) -> DataFrame:
+        """What ``work`` makes of each tile's members, with their texts and copies."""
         members, similarity = stored(members, "tile-members"), self.similarity
         texts = self.texts.select("key", "text").join(key_filter(members), "key", "left_semi")
         rows = members.join(self.sets.select("key", "copies"), "key").join(texts, "key")
         # Tiles differ much in size. Ranges of them give every task about as many sets.
         tasks = shuffle_partitions(rows.sparkSession)
         tiles = rows.repartitionByRange(tasks, *_TILE).groupBy(*_TILE)
-        return stored(tiles.applyInArrow(lambda tile: _verify(tile, similarity), _LINKS), "links")
+        return stored(tiles.applyInArrow(lambda tile: work(tile, similarity), schema), "tiles")
