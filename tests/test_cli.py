@@ -100,6 +100,11 @@ def test_a_query_without_an_output_is_printed_whole(tickloom, odd_dir, capsys):
         [f"clean {TICKS} --target {{out}} --quarantine {{tmp}}/rejected"],
         [f"backfill {TOPIC} --table {{out}}"],
         [f"compact {TICKS} --target {{out}} --rows-per-file 500"],
+        [
+            f"compact {TICKS} --target ageing_ticks",
+            "expire --table ageing_ticks --archive {tmp}/archive --before 2025-02-28",
+            "show-archive --archive {tmp}/archive --output {out}",
+        ],
         [f"adopt {TICKS} --target {{out}}"],
         ["load --inbox {data}/price_ticks.parquet --warehouse {out}"],
         [f"build-indicators {TICKS} {DERIVED}", f"update-indicators {TOPIC} {DERIVED}"],

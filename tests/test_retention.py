@@ -91,6 +91,12 @@ def test_a_stopped_run_loses_no_tick_and_counts_none_twice(spark, stored, archiv
     assert state(spark, stored, archive) == (TICKS[5:], WITH_LATE_TICK)
 
 
+def test_the_days_of_a_table_are_those_of_its_catalog(spark, stored, tmp_path):
+    spark.sql(f"ALTER TABLE {stored.name} SET LOCATION '{tmp_path}/elsewhere'")
+    days = ["2024-01-01", "2024-01-02", "2024-01-03"] if stored.partition_columns(spark) else []
+    assert stored.partition_values(spark, "tick_day")[:3] == days
+
+
 def test_a_bare_folder_is_refused(spark, table, archive):
     with pytest.raises(ValueError, match="catalog table"):
         archive.expire(spark, table, at(0))

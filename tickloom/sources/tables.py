@@ -243,6 +243,14 @@ class CatalogTable(Table):
         columns = spark.catalog.listColumns(self.name) if self.exists(spark) else []
         return [column.name for column in columns if column.isPartition]
 
+    def partition_values(self, spark: SparkSession, column: str) -> list[str]:
+        # The catalog also knows the partitions that lie outside the table's folder.
+        if self.has_transactions or self.partition_columns(spark)[:1] != [column]:
+            return []
+        paths = spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": self.name})
+        values = paths.select(F.regexp_extract("partition", "=([^/]*)", 1)).distinct()
+        return sorted(value for (value,) in values.collect())
+
     def create(self, spark: SparkSession, schema: Schema, *partition_by: str) -> None:
         if self.exists(spark):
             return
