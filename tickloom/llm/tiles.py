@@ -160,12 +160,12 @@ class Verifier:
     def all_links(self, candidates: DataFrame) -> DataFrame:
         """Find every link once, so that a set's ``n_links`` add up to its links.
 
-        In a crowd of several blocks, the sets near one centre all link with each other, so their
-        links are counted from their number. All other candidate pairs are compared.
+        The sets near one centre all link with each other, so their links are counted from their
+        number. All other candidate pairs are compared.
         """
         candidates = stored(candidates, "candidates").withColumn("is_settled", F.lit(False))
-        crowded = _each_block_alone(self._blocks(candidates).where("parts > 1"))
-        central = self._per_tile(crowded, _central_sets, _CENTRAL)
+        alone = _each_block_alone(self._blocks(candidates))
+        central = self._per_tile(alone, _central_sets, _CENTRAL)
         totals = F.min("key").alias("root"), F.sum("copies").alias("size")
         cliques = lookup(central, central.groupBy("centre").agg(*totals), ["centre"], "inner")
         inner = stored(cliques.selectExpr("key", "root", "size - copies AS n_links"), "cliques")
@@ -184,7 +184,7 @@ class Verifier:
         return inner.union(self._links_across(candidates, stored(components_of(inner), "groups")))
 
     def _blocks(self, candidates: DataFrame) -> DataFrame:
-        """``(key, head, parts, block)``. A set is in the crowd of its longest list's head."""
+        """``(key, head, block)``. A set is in the crowd of its longest list's head."""
         crowd = ["head", "is_settled"]
         longest = F.min(F.struct((-F.col("length")).alias("rank"), *crowd)).alias("longest")
         crowded = candidates.groupBy("key").agg(longest).select("key", "longest.*")
@@ -192,18 +192,17 @@ class Verifier:
         places = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
         crowds = crowded.groupBy(*crowd).agg(F.ceil(places / self.block_sets).alias("parts"))
         block = F.xxhash64(*crowd, F.pmod(F.xxhash64("key"), "parts")).alias("block")
-        return lookup(crowded, crowds, crowd, "inner").select("key", "head", "parts", block)
+        return lookup(crowded, crowds, crowd, "inner").select("key", "head", block)
 
     def _links_across(self, candidates: DataFrame, groups: DataFrame) -> DataFrame:
         """The links whose ends are not in the same of the ``(key, least)`` groups."""
-        if not groups.isEmpty():
-            labelled = _with_group(candidates, groups)
-            shares = labelled.groupBy("list", "least").count()
-            largest = shares.groupBy("list").agg(F.max(F.struct("count", "least")).alias("largest"))
-            judged = lookup(labelled, largest, ["list"], "inner")
-            judged = judged.withColumn("is_settled", F.col("least") == F.col("largest.least"))
-            candidates = stored(judged.select(*candidates.columns), "candidates")
-        blocks = stored(self._blocks(candidates).select("key", "block"), "blocks")
+        labelled = _with_group(candidates, groups)
+        shares = labelled.groupBy("list", "least").count()
+        largest = shares.groupBy("list").agg(F.max(F.struct("count", "least")).alias("largest"))
+        judged = lookup(labelled, largest, ["list"], "inner")
+        judged = judged.withColumn("is_settled", F.col("least") == F.col("largest.least"))
+        candidates = stored(judged.select(*candidates.columns), "candidates")
+        blocks = stored(self._blocks(candidates).drop("head"), "blocks")
         members = _with_group(_tile_members(candidates.join(blocks, "key")), groups)
         return self._per_tile(members, _verify, _LINKS)
 
